@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicmill.storage import files
-from topicmill.storage.scratch import cached
+from topicmill.storage.scratch import cached, materialize
 from topicmill.storage.versioned import VersionedTable
 
 
@@ -55,13 +55,8 @@ class StreamJob(ABC):
         return VersionedTable(self.spark, files.join(self.folder, name), schema, key)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.stateful:
-            self.apply(batch, batch_id)
-            return
         # Spark commits its state as the batch is read, so read it exactly once, even if every table already has it.
-        with cached(batch):
-            batch.write.format("noop").mode("append").save()
-            self.apply(batch, batch_id)
+        self.apply(materialize(batch) if self.stateful else batch, batch_id)
 
 
 def add_to_stored(table: VersionedTable, increments: DataFrame, batch_id: int) -> None:
