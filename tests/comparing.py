@@ -1,6 +1,5 @@
 """Compare Spark's results with DuckDB's and with values worked out by hand."""
 
-import math
 from pathlib import Path
 
 import duckdb
@@ -50,14 +49,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
     """The DataFrame has these rows, in any order."""
-
-    def order(row: tuple) -> str:
-        return repr([round(value, 6) if isinstance(value, float) and math.isfinite(value) else value for value in row])
-
-    kinds = [kind for _, kind in frame.dtypes]
-    typed = [
-        tuple(float(value) if kind == "double" and value is not None else value for value, kind in zip(row, kinds, strict=True))
-        for row in expected
-    ]
-    actual = sorted(map(tuple, frame.collect()), key=order)
-    assert actual == [pytest.approx(row, rel=1e-12, abs=1e-15) for row in sorted(typed, key=order)]
+    actual = frame.toArrow()
+    rows = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+    assert_same_table(actual, pa.Table.from_pylist(rows, actual.schema))
