@@ -5,13 +5,15 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, assert_same_table
 from tests.examples import dense_shares, load, states_of
-from topicmill.analysis import relations
+from topicmill.analysis import matching, relations
 from topicmill.operators.bounds import local_table
-from topicmill.plans import topics
-from topicmill.sources.tables import SCHEMAS
+from topicmill.operators.weights import TOPIC_TOKEN, pair_counts
+from topicmill.plans import chains, topics
+from topicmill.sources.tables import SCHEMAS, read_table
 
 
 def distributions(data_dir):
@@ -71,4 +73,19 @@ def test_equal_and_disjoint_topics_have_the_extreme_distances(twins):
 
 def test_without_current_topics_nothing_is_matched(spark):
     saved = local_table(spark, [(1, 2, 3, 0.5)], SCHEMAS["saved_topic_weights"])
-    assert_rows(relations.match_topics(states_of(spark), saved), [(1, 2, None, None)])
+    assert_rows(matching.match_topics(states_of(spark), saved), [(1, 2, None, None)])
+
+
+def test_alignment_matches_each_state_like_a_saved_model(spark, data_dir):
+    states = read_table(spark, data_dir, "state_tokens")
+    first = min(load(data_dir, "state_tokens", "topic_id", "token_id").state_id, default=0)
+    counts = pair_counts(states, *TOPIC_TOKEN).toDF("model_id", "topic_id", "token_id", "weight")
+    expected = matching.match_topics(states.where(F.col("state_id") == int(first)), counts)
+    assert_rows(chains.align_state_topics(spark, data_dir), expected.collect())
+
+
+def test_alignment_undoes_a_renumbering(spark, medium_dir):
+    states = read_table(spark, medium_dir, "state_tokens").where("topic_id BETWEEN 0 AND 39")
+    shuffled = states.withColumn("topic_id", (F.col("topic_id") + 7 * F.col("state_id")) % 40)
+    restored = matching.relabel_topics(shuffled, matching.align_states(shuffled))
+    assert_same_table(restored.toArrow(), states.toArrow())

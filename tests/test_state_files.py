@@ -6,9 +6,8 @@ from tests.comparing import assert_rows
 from tests.examples import HEADER, STATE_A, STATE_B, lines_of, write_lines, write_state
 from topicmill.analysis.audits import state_priors
 from topicmill.functions.fields import Dialect
-from topicmill.operators.vocabulary import dictionary, type_dictionary
+from topicmill.operators.vocabulary import ROW_ORDER, dictionary, type_dictionary
 from topicmill.sources.state_files import (
-    FILE_ORDER,
     locate_states,
     parse_states,
     read_lines,
@@ -16,11 +15,11 @@ from topicmill.sources.state_files import (
     read_vocabulary,
     with_line_numbers,
 )
-from topicmill.sources.state_lines import HEADINGS
+from topicmill.sources.state_lines import HEADINGS, rename_headings
 
 
 def in_order(spark, paths, dialect=Dialect.PLAIN):
-    return [tuple(row) for row in read_states(spark, paths, dialect).orderBy(*FILE_ORDER).select(*HEADINGS).collect()]
+    return [tuple(row) for row in read_states(spark, paths, dialect).orderBy(*ROW_ORDER).select(*HEADINGS).collect()]
 
 
 def test_awkward_words_stay_text(spark, tmp_path):
@@ -78,7 +77,7 @@ def test_runs_of_whitespace(spark, tmp_path):
 def test_only_plain_integers_are_ids(spark, tmp_path):
     good, bad = ["-3", "007", "9" * 18, ""], ["+3", "3.0", "1e3", "x", "-", "9" * 19, "3\t", "\N{ARABIC-INDIC DIGIT ONE}"]
     path = write_lines(tmp_path / "state.txt", [HEADER, *(f"0 NA 0 0 word {topic}" for topic in good + bad)])
-    statuses = [row.status for row in parse_states(spark, [path]).orderBy(*FILE_ORDER).collect()]
+    statuses = [row.status for row in parse_states(spark, [path]).orderBy(*ROW_ORDER).collect()]
     assert statuses == ["comment"] + ["accepted"] * len(good) + ["rejected"] * len(bad)
 
 
@@ -89,7 +88,7 @@ def test_vocabulary_is_found_by_position(spark, tmp_path):
 
 def test_priors_are_read_from_files(spark, tmp_path):
     path = write_lines(tmp_path / "state.txt", [HEADER, "#alpha : 0.5 x 2E-1", "#beta : 0.01", "#alpha : 9"])
-    priors = state_priors(read_lines(spark, locate_states(spark, [path])), FILE_ORDER)
+    priors = state_priors(read_lines(spark, locate_states(spark, [path])))
     assert_rows(priors, [(0, 0, 0.5, 0.01), (0, 1, None, 0.01), (0, 2, 0.2, 0.01)])
 
 
@@ -110,11 +109,16 @@ def test_order_and_line_numbers_survive_split_files(spark, tmp_path, configure,
     assert sorted(map(tuple, numbered.collect())) == expected
 
     rows = read_states(spark, paths)
-    assert all(row.token == f"first{row.token_id}" for row in dictionary(rows, FILE_ORDER).collect())
-    types = type_dictionary(rows, FILE_ORDER).collect()
+    assert all(row.token == f"first{row.token_id}" for row in dictionary(rows).collect())
+    types = type_dictionary(rows).collect()
     assert len(types) == 2 * 7001 and all(row.token == f"{('first', 'b')[row.state_id]}{row.type_id}" for row in types)
 
 
+def test_sampler_headings_are_renamed(spark):
+    table = spark.range(1).select(*["id"] * 6).toDF(*HEADER.split())
+    assert rename_headings(table).columns == ["document_id", "source", "pos", "token_id", "token", "topic_id"]
+
+
 def test_bad_lists_are_refused(spark, tmp_path):
     good = write_state(tmp_path / "state.txt", STATE_A)
     with pytest.raises(ValueError, match="no state files"):

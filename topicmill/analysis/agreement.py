@@ -21,13 +21,22 @@ _STATE_PAIR = ["state_a", "state_b"]
 def topic_flows(states: DataFrame, sampler_states: DataFrame) -> DataFrame:
     """How many positions go from each topic to each topic between one listed state of a chain and the next."""
     in_chain = Window.partitionBy("chain_name").orderBy("iteration", "state_id")
-    steps = sampler_states.select("state_id", F.lead("state_id").over(in_chain).alias("to_state"))
-    trail = F.map_from_entries(F.collect_list(F.struct("state_id", "topic_id"))).alias("trail")
-    trails = assignments(states).repartition(*POSITION).groupBy(*POSITION).agg(trail)
-    visits = listed_rows(trails.select("trail", F.explode("trail").alias("state_id", "from_topic")), steps, "to_state")
-    moves = visits.withColumn("to_topic", F.try_element_at("trail", F.col("to_state"))).where(present("to_topic"))
-
-    flows = moves.groupBy(F.col("state_id").alias("from_state"), "to_state", "from_topic", "to_topic")
+    steps = sampler_states.select(
+        "state_id",
+        F.first("state_id").over(in_chain).alias("chain"),
+        F.row_number().over(in_chain).alias("step"),
+    )
+    visits = listed_rows(assignments(states), steps, "chain", "step")
+    trail = Window.partitionBy("chain", *POSITION).orderBy("step")
+    moves = visits.select(
+        F.col("state_id").alias("from_state"),
+        F.lead("state_id").over(trail).alias("to_state"),
+        F.col("topic_id").alias("from_topic"),
+        F.lead("topic_id").over(trail).alias("to_topic"),
+        (F.lead("step").over(trail) - F.col("step")).alias("steps"),
+    ).where(F.col("steps") == 1)
+
+    flows = moves.groupBy("from_state", "to_state", "from_topic", "to_topic")
     leaving = F.sum("n").over(Window.partitionBy("from_state", "from_topic"))
     return flows.agg(F.count("*").alias("n")).withColumn("share", F.col("n") / leaving)
 

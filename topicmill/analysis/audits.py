@@ -1,12 +1,10 @@
 """Checks to run on state files, loaded states and earlier exports before relying on them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.fields import Dialect, as_number
-from topicmill.functions.numeric import denoise
+from topicmill.functions.numeric import bit_group, count_in_bit_group, denoise
 from topicmill.functions.predicates import is_finite, is_positive, present
 from topicmill.operators.positions import POSITION
 from topicmill.operators.weights import DOCUMENT_TOPIC, document_mixes, with_total
@@ -36,15 +34,15 @@ def audit_lines(lines: DataFrame, state_ids: DataFrame) -> DataFrame:
     )
 
 
-def state_priors(lines: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Each topic's ``alpha`` and the ``beta`` from the first such comment lines of a state, by the ``order`` columns.
+def state_priors(lines: DataFrame, order: str = "row_id") -> DataFrame:
+    """Each topic's ``alpha`` and the ``beta`` from the first such comment lines of a state, by the column ``order``.
 
     A value that is no number gives null and keeps its place. A state without an alpha line gives no rows.
     """
     text = F.col("line_text")
 
     def first_values(start: str) -> Column:
-        line = F.min_by(text, F.when(text.startswith(start), F.struct(*order)))
+        line = F.min_by(text, F.when(text.startswith(start), F.col(order)))
         return F.regexp_extract_all(F.substr(line, F.lit(len(start) + 1)), F.lit("[^ \t]+"), 0)
 
     comments = lines.where(text.startswith(ALPHA_LINE) | text.startswith(BETA_LINE))
@@ -59,8 +57,11 @@ def state_priors(lines: DataFrame, order: Sequence[str]) -> DataFrame:
 def corpus_mismatches(states: DataFrame) -> DataFrame:
     """The documents that some state lacks, has only in part, or has with other words; these combine badly."""
     rows = states.where(present(*POSITION))
-    positions = rows.groupBy(*POSITION).agg(
-        F.count_distinct("state_id").alias("covered_by"), (F.min("token_id") != F.max("token_id")).alias("conflict")
+    partial = rows.groupBy(*POSITION, bit_group("state_id")).agg(
+        count_in_bit_group("state_id").alias("states"), F.min("token_id").alias("low"), F.max("token_id").alias("high")
+    )
+    positions = partial.groupBy(*POSITION).agg(
+        F.sum("states").alias("covered_by"), (F.min("low") != F.max("high")).alias("conflict")
     )
     coverage = positions.groupBy("document_id", "covered_by").agg(
         F.count("*").alias("positions"), F.count_if("conflict").alias("conflicts")

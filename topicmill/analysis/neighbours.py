@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.numeric import uniform_hash
+from topicmill.functions.numeric import TIE_DECIMALS, uniform_hash
 from topicmill.operators.bounds import local_table
 from topicmill.operators.centres import MAX_CENTRE_CELLS, assign_cells, cell_statistics, remoteness
 from topicmill.operators.ranking import require_positive, top_per_group
@@ -141,7 +141,7 @@ def _closest_pairs(seekers: pa.Table, members: pa.Table, axis: TopicAxis, k: int
         other_ids, cells = others["document_id"].to_numpy(), others["cell"].to_numpy()
         for rows, block in axis.blocks(seekers.to_batches(), width=len(targets)):
             cosines = block @ targets.T
-            best = best_columns(cosines.round(9), k + 1)
+            best = best_columns(cosines.round(TIE_DECIMALS), k + 1)
             ids = np.broadcast_to(rows["document_id"].to_numpy()[:, None], best.shape)
             columns = (ids, other_ids[best], np.take_along_axis(cosines, best, axis=1), cells[best])
             yield pa.record_batch([column[ids != other_ids[best]] for column in columns], schema=_pair_schema())
@@ -152,4 +152,4 @@ def _pair_schema() -> pa.Schema:
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
-    return top_per_group(pairs, ["document_id"], [F.round("similarity", 9).desc(), "neighbor_id"], k)
+    return top_per_group(pairs, ["document_id"], [F.round("similarity", TIE_DECIMALS).desc(), "neighbor_id"], k)

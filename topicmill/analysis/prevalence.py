@@ -7,7 +7,7 @@ other. The two reports on words can't do that and use :func:`topicmill.operators
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.functions.numeric import decade_of
+from topicmill.functions.numeric import TIE_DECIMALS, decade_of
 from topicmill.functions.predicates import present
 from topicmill.operators.numbering import with_ordinal
 from topicmill.operators.ranking import top_per_group
@@ -91,7 +91,7 @@ def signature_topics(
     shared = sized.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("speaker_id")))
     competing = shared.where((F.col("n_documents") >= min_documents) & (F.col("share") >= min_share))
     lifted = competing.withColumn("lift", F.col("share") / (F.col("topic_rows") / cells.agg(F.sum("n")).scalar()))
-    top = top_per_group(lifted, ["speaker_id"], [F.round("lift", 9).desc(), "topic_id"], n_topics)
+    top = top_per_group(lifted, ["speaker_id"], [F.round("lift", TIE_DECIMALS).desc(), "topic_id"], n_topics)
     return top.select("speaker_id", "rank", "topic_id", "n_documents", "share", "lift")
 
 

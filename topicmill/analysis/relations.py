@@ -1,32 +1,18 @@
-"""How topics relate to each other and to the topics of other models. All figures pool the rows of all states."""
+"""How topics relate to each other. All figures pool the rows of all states."""
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.numeric import denoise
-from topicmill.functions.predicates import is_positive, present
-from topicmill.operators.bounds import TooLargeError
-from topicmill.operators.vectors import (
-    MAX_TOPICS,
-    TopicAxis,
-    as_vectors,
-    gram,
-    mix_vectors,
-    sum_topic_pairs,
-    with_diagonals,
-)
-from topicmill.operators.weights import TOPIC_TOKEN, topic_distributions, with_total
-from topicmill.storage.scratch import materialize
-
-TIE_DECIMALS = 9
+from topicmill.functions.numeric import TIE_DECIMALS, denoise
+from topicmill.operators.vectors import gram, mix_vectors, sum_topic_pairs, with_diagonals, word_vectors
 
 
 def topic_distances(states: DataFrame) -> DataFrame:
     """For every two topics: the Jensen-Shannon divergence in bits, the cosine, and the number of shared words."""
     pairs = sum_topic_pairs(
-        *_word_vectors(states),
+        *word_vectors(states),
         dot=gram,
         shared=lambda block: gram((block > 0).astype(float)),
         common_bits=_common_bits,
@@ -65,44 +51,11 @@ def topic_hierarchy(states: DataFrame) -> DataFrame:
 
     The vocabulary is summed up in parallel. The merging sees only the topic-by-topic matrix.
     """
-    pairs = sum_topic_pairs(*_word_vectors(states), similarity=lambda block: gram(np.sqrt(block)))
+    pairs = sum_topic_pairs(*word_vectors(states), similarity=lambda block: gram(np.sqrt(block)))
     schema = "step int, group_a long, group_b long, similarity double, n_topics long"
     return pairs.groupBy().applyInPandas(_merge_closest, schema)
 
 
-def match_topics(states: DataFrame, saved_weights: DataFrame) -> DataFrame:
-    """Match each saved model's topics one to one with the current ones, greedily by Bhattacharyya coefficient.
-
-    A saved topic for which no current one is left has nulls.
-    """
-    saved_topic = ["model_id", "saved_topic_id"]
-    usable = saved_weights.where(present(*TOPIC_TOKEN) & is_positive("weight"))
-    usable = usable.withColumnRenamed("topic_id", "saved_topic_id")
-    if not usable.select(saved_topic).distinct().groupBy("model_id").count().where(F.col("count") > MAX_TOPICS).isEmpty():
-        raise TooLargeError(f"a saved model has more than {MAX_TOPICS} topics")
-    cells = usable.groupBy(*saved_topic, "token_id").agg(F.sum("weight").alias("n"))
-    saved = with_total(cells, saved_topic, "token_id").withColumn("share", F.col("n") / F.col("total"))
-
-    vectors, axis = _word_vectors(states)
-    products = saved.join(vectors, "token_id", "left").select(*saved_topic, "share", F.inline_outer("entries"))
-    similarity = F.sum(F.sqrt(F.col("share") * F.col("weight"))).alias("similarity")
-    similarities = products.groupBy(*saved_topic, "topic_id").agg(similarity)
-    # A column with nulls would reach pandas as floats, which can't hold every id.
-    filled = similarities.fillna({"topic_id": 0, "similarity": 0.0})
-
-    def match(model: pd.DataFrame) -> pd.DataFrame:
-        return _match_greedily(model, axis.ids)
-
-    schema = "model_id long, saved_topic_id long, topic_id long, similarity double"
-    return filled.groupBy("model_id").applyInPandas(match, schema)
-
-
-def _word_vectors(states: DataFrame) -> tuple[DataFrame, TopicAxis]:
-    """Every word's weights in the topics that have it."""
-    weights = materialize(topic_distributions(states).select(*TOPIC_TOKEN, "weight"))
-    return as_vectors(weights, "token_id"), TopicAxis.of(weights)
-
-
 def _common_bits(block: np.ndarray) -> np.ndarray:
     """One minus the Jensen-Shannon divergence. Only words that both topics have add to it, so it needs no others."""
     bits = np.zeros((block.shape[1], block.shape[1]))
@@ -135,22 +88,3 @@ def _merge_closest(pairs: pd.DataFrame) -> pd.DataFrame:
             matrix[low, :] = matrix[:, low] = values
             matrix[high, :] = matrix[:, high] = -np.inf
     return pd.DataFrame(merges, columns=["step", "group_a", "group_b", "similarity", "n_topics"])
-
-
-def _match_greedily(model: pd.DataFrame, current_ids: np.ndarray) -> pd.DataFrame:
-    saved_ids = np.unique(model["saved_topic_id"])
-    related = model[model["similarity"] > 0]
-    similarity = np.zeros((len(saved_ids), len(current_ids)))
-    cells = np.searchsorted(saved_ids, related["saved_topic_id"]), np.searchsorted(current_ids, related["topic_id"])
-    similarity[cells] = related["similarity"]
-
-    partners = pd.array([None] * len(saved_ids), dtype="Int64")
-    scores = pd.array([None] * len(saved_ids), dtype="Float64")
-    ranking = similarity.round(TIE_DECIMALS)
-    for _ in range(min(ranking.shape)):
-        saved, current = np.unravel_index(ranking.argmax(), ranking.shape)
-        partners[saved], scores[saved] = current_ids[current], similarity[saved, current]
-        ranking[saved, :] = ranking[:, current] = -np.inf
-    return pd.DataFrame(
-        {"model_id": model["model_id"].iloc[0], "saved_topic_id": saved_ids, "topic_id": partners, "similarity": scores}
-    )

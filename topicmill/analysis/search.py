@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.numeric import TIE_DECIMALS
 from topicmill.functions.predicates import present
 from topicmill.functions.text import lower_case
 from topicmill.operators.bounds import TooLargeError, broadcast_budget, collect_bounded, local_table
@@ -47,7 +48,7 @@ def topic_search(states: DataFrame, search_terms: DataFrame, n_documents: int =
     scores = [local_table(spark, [], _SCORES)]
     for searches in _in_loads(_probabilities(term_counts, axis, divisors, beta), broadcast_budget(spark)):
         scores.append(_leading_scores(vectors, axis, searches, n_documents))
-    order = [F.round("score", 9).desc(), "document_id"]
+    order = [F.round("score", TIE_DECIMALS).desc(), "document_id"]
     top = top_per_group(reduce(DataFrame.union, scores), ["search_id"], order, n_documents)
     return top.select("search_id", "rank", "document_id", "score")
 
@@ -86,7 +87,7 @@ def _leading_scores(vectors: DataFrame, axis: TopicAxis, searches: Searches, k:
         by_id = (batch.sort_by("document_id") for batch in batches)
         for rows, block in axis.blocks(by_id, width=len(shared.value)):
             scores = np.add.reduceat(np.log(shared.value @ block.T), starts)
-            best = best_columns(scores.round(9), k)
+            best = best_columns(scores.round(TIE_DECIMALS), k)
             yield pa.record_batch(
                 {
                     "search_id": np.repeat(search_ids, best.shape[1]),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.functions.numeric import denoise
+from topicmill.functions.numeric import TIE_DECIMALS, denoise
 from topicmill.functions.predicates import present
 from topicmill.operators.ranking import top_per_group
 from topicmill.operators.vocabulary import first_words, with_tokens
@@ -60,7 +60,7 @@ def relevant_words(states: DataFrame, n_words: int = 30, frequency_weight: float
         (frequency_weight * F.log(p) + (1 - frequency_weight) * F.log(p / q)).alias("relevance"),
         (p / F.sum(p).over(word)).alias("exclusivity"),
     )
-    top = top_per_group(scored, ["topic_id"], [F.round("relevance", 9).desc(), "token_id"], n_words)
+    top = top_per_group(scored, ["topic_id"], [F.round("relevance", TIE_DECIMALS).desc(), "token_id"], n_words)
     labelled = with_tokens(top, first_words(states))
     return labelled.select("topic_id", "rank", "token_id", "token", "relevance", "exclusivity")
 

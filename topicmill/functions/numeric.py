@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 NOISE = 1e-9
 """Differences below this come from floating-point sums and are reported as 0."""
 
+TIE_DECIMALS = 9
+"""Scores that are equal to this many decimals are ties, which an id then decides."""
+
 _DIGIT = float(2**40)
 
 # Coefficients of 1/x, 1/x^3, 1/x^5 and so on in Stirling's series for the logarithm of the gamma function.
@@ -75,6 +78,16 @@ def uniform_hash(seed: int, *names: str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *names), 12) + 0.5) / float(2**52)
 
 
+def bit_group(name: str) -> Column:
+    """Which run of 64 consecutive integers a value lies in. Group by it to use :func:`count_in_bit_group`."""
+    return F.shiftright(name, 6)
+
+
+def count_in_bit_group(name: str) -> Column:
+    """Aggregate: the distinct values within one :func:`bit_group`. They are shuffled as the bits of one integer."""
+    return F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, int({name} & 63))")))
+
+
 def jaccard(left: Column, right: Column) -> Column:
     """The size of two non-empty arrays' intersection over that of their union."""
     return F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))

@@ -1,6 +1,8 @@
 """Expressions on words."""
 
-import pandas as pd
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -14,10 +16,10 @@ def lower_case(text: Column | str) -> Column:
 def composed(text: Column) -> Column:
     """Unicode form NFC. Spark has no such function, so apply this one to distinct words, not to every occurrence."""
 
-    def normalize(words: pd.Series) -> pd.Series:
-        return words.str.normalize("NFC")
+    def normalize(words: pa.Array) -> pa.Array:
+        return pa.array([word and unicodedata.normalize("NFC", word) for word in words.to_pylist()], words.type)
 
-    return F.pandas_udf(normalize, StringType())(text)
+    return F.arrow_udf(normalize, StringType())(text)
 
 
 def join_in_order(text: Column, order: str) -> Column:

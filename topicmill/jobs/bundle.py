@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.fields import Dialect
 from topicmill.jobs.running import JobResult, run_together
-from topicmill.jobs.tally import Tally, tally_states
+from topicmill.jobs.tally import Tally, tally_files
+from topicmill.operators.bounds import MAX_STATES, collect_bounded
 from topicmill.operators.numbering import with_ordinal
 from topicmill.operators.ranking import TOP_WORDS, require_positive, top_tokens, topic_overview
-from topicmill.operators.vocabulary import as_dictionary, first_words
+from topicmill.operators.selection import listed_rows
+from topicmill.operators.vocabulary import ROW_ORDER, as_dictionary, first_words
 from topicmill.operators.weights import DOCUMENT_TOPIC, TOPIC_TOKEN, combine_cells
-from topicmill.sources.state_files import FILE_ORDER, StatePaths, locate_states
+from topicmill.sources.state_files import StatePaths, locate_states
 from topicmill.storage import files
+from topicmill.storage.scratch import materialize
 from topicmill.storage.tsv import ORDINAL, read_tsv, write_tsv
 
 # The tables of a bundle and their columns, as the tools that read bundles expect them.
@@ -30,6 +33,8 @@ LAYOUT = {
 DEFAULT_FOLDER = "tm-bundle-%Y%m%d-%H%M%S"
 MANIFEST = "_bundle.json"
 
+_SPELLING = ("token_id", "token")
+
 
 def write_bundle(
     spark: SparkSession,
@@ -45,28 +50,24 @@ def write_bundle(
     """
     require_positive("n_tokens", n_tokens)
     states = locate_states(spark, paths)
-    folder = str(target_folder or datetime.now().strftime(DEFAULT_FOLDER))
-    tally = tally_states(spark, states, Dialect.PLAIN)
-    n_states = len(states) if with_counts else None
+    tally, dropped = tally_files(spark, states, Dialect.PLAIN, _SPELLING)
+    sources = [{"state_id": state.state_id, "path": state.path, "dropped_lines": dropped[state.state_id]} for state in states]
+    return _write(tally, sources, target_folder, with_counts, n_tokens)
 
-    manifest = files.join(folder, MANIFEST)
-    files.write_line(spark, manifest, json.dumps({"complete": False}))
-    run_together(
-        spark,
-        partial(_write_topics, tally, folder, n_states, n_tokens),
-        partial(_write_documents, tally, folder, n_states),
-        partial(_write_dictionary, tally, folder),
-    )
-    contents = {
-        "complete": True,
-        "tables": [name for name in LAYOUT if with_counts or not name.endswith("sufficient_statistics")],
-        "states": [
-            {"state_id": state.state_id, "path": state.path, "dropped_lines": tally.dropped_lines[state.state_id]}
-            for state in states
-        ],
-    }
-    files.write_line(spark, manifest, json.dumps(contents))
-    return read_bundle(spark, folder)
+
+def write_bundle_from_table(
+    states: DataFrame,
+    sampler_states: DataFrame,
+    target_folder: str | None = None,
+    with_counts: bool = False,
+    n_tokens: int = TOP_WORDS,
+) -> JobResult:
+    """Like :func:`write_bundle`, for the listed states of a table: imported, cleaned or newly trained ones."""
+    require_positive("n_tokens", n_tokens)
+    state_ids = sorted(row.state_id for row in collect_bounded(sampler_states.select("state_id"), MAX_STATES, "states"))
+    tally = Tally.of(listed_rows(states, sampler_states), _SPELLING)
+    sources = [{"state_id": state_id, "dropped_lines": 0} for state_id in state_ids]
+    return _write(tally, sources, target_folder, with_counts, n_tokens)
 
 
 def read_bundle(spark: SparkSession, folder: str) -> JobResult:
@@ -80,35 +81,43 @@ def read_bundle(spark: SparkSession, folder: str) -> JobResult:
     return JobResult(tables, {state["state_id"]: state["dropped_lines"] for state in manifest["states"]}, folder)
 
 
-def _write_documents(tally: Tally, folder: str, n_states: int | None) -> None:
-    matrix = _numbered_matrix(tally.document_cells, DOCUMENT_TOPIC)
-    writes = _matrix_writes(matrix, DOCUMENT_TOPIC, files.join(folder, "document_topic"), n_states)
-    run_together(matrix.sparkSession, *writes)
-
-
-def _write_topics(tally: Tally, folder: str, n_states: int | None, n_tokens: int) -> None:
-    matrix = _numbered_matrix(tally.topic_cells, TOPIC_TOKEN)
-    overview = topic_overview(top_tokens(matrix, n_tokens), first_words(tally.first_rows, FILE_ORDER))
-    run_together(
-        matrix.sparkSession,
-        partial(write_tsv, overview.orderBy("topic_id"), files.join(folder, "top_types_per_topic")),
-        *_matrix_writes(matrix, TOPIC_TOKEN, files.join(folder, "topic_type"), n_states),
-    )
-
-
-def _write_dictionary(tally: Tally, folder: str) -> None:
-    entries = first_words(tally.first_rows, FILE_ORDER).orderBy(*FILE_ORDER)
-    write_tsv(as_dictionary(entries), files.join(folder, "dictionary"))
-
+def _write(tally: Tally, sources: list[dict], target_folder: str | None, with_counts: bool, n_tokens: int) -> JobResult:
+    spark = tally.counts.sparkSession
+    folder = str(target_folder or datetime.now().strftime(DEFAULT_FOLDER))
+    values = {"weights": F.col("weight")}
+    if with_counts:
+        values["sufficient_statistics"] = (F.col("n") / len(sources)).alias("n_z")
+
+    def write(name: str, rows: DataFrame) -> None:
+        write_tsv(rows, files.join(folder, name))
+
+    def write_matrix(stem: str, matrix: DataFrame, keys: tuple[str, str]) -> None:
+        """Weights and counts have the same keys, so they are sorted and numbered together."""
+        numbered = with_ordinal(matrix, keys, name=ORDINAL)
+        tables = {f"{stem}_{kind}": numbered.select(ORDINAL, *keys, value) for kind, value in values.items()}
+        run_together(spark, *(partial(write, name, rows) for name, rows in tables.items()))
+
+    def write_words() -> None:
+        matrix, entries = run_together(
+            spark,
+            lambda: materialize(_combined(tally.topic_cells("token_id"), TOPIC_TOKEN)),
+            lambda: materialize(first_words(tally.spellings())),
+        )
+        run_together(
+            spark,
+            lambda: write_matrix("topic_type", matrix, TOPIC_TOKEN),
+            lambda: write("dictionary", as_dictionary(entries.orderBy(*ROW_ORDER))),
+            lambda: write("top_types_per_topic", topic_overview(top_tokens(matrix, n_tokens), entries).sort("topic_id")),
+        )
 
-def _numbered_matrix(cells: DataFrame, keys: tuple[str, str]) -> DataFrame:
-    """Weights and counts have the same keys, so they are sorted and numbered together."""
-    return with_ordinal(combine_cells(cells, *keys).select(*keys, F.col("averaged").alias("weight"), "n"), keys)
+    manifest = files.join(folder, MANIFEST)
+    files.write_line(spark, manifest, json.dumps({"complete": False}))
+    documents = _combined(tally.document_cells(), DOCUMENT_TOPIC)
+    run_together(spark, write_words, lambda: write_matrix("document_topic", documents, DOCUMENT_TOPIC))
+    names = [name for name in LAYOUT if with_counts or not name.endswith("sufficient_statistics")]
+    files.write_line(spark, manifest, json.dumps({"complete": True, "tables": names, "states": sources}))
+    return read_bundle(spark, folder)
 
 
-def _matrix_writes(matrix: DataFrame, keys: tuple[str, str], stem: str, n_states: int | None) -> list[partial]:
-    writes = [partial(write_tsv, matrix.select(ORDINAL, *keys, "weight"), f"{stem}_weights")]
-    if n_states is not None:
-        mean_counts = matrix.select(ORDINAL, *keys, (F.col("n") / n_states).alias("n_z"))
-        writes.append(partial(write_tsv, mean_counts, f"{stem}_sufficient_statistics"))
-    return writes
+def _combined(cells: DataFrame, keys: tuple[str, str]) -> DataFrame:
+    return combine_cells(cells, *keys).select(*keys, F.col("averaged").alias("weight"), "n")

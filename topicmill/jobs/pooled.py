@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.fields import Dialect
+from topicmill.functions.predicates import present
 from topicmill.jobs.exports import export_plain
 from topicmill.jobs.running import JobResult, run_together
-from topicmill.jobs.tally import tally_states
+from topicmill.jobs.tally import tally_files
 from topicmill.operators.weights import DOCUMENT_TOPIC, TOPIC_TOKEN, shares
 from topicmill.sources.state_files import StatePaths, locate_states
 from topicmill.storage import files
@@ -19,18 +20,18 @@ def write_pooled(spark: SparkSession, paths: StatePaths, target_folder: str) ->
 
     The states are read in the quoted dialect. A rerun replaces older or half-written tables.
     """
-    tally = tally_states(spark, locate_states(spark, paths), Dialect.QUOTED, first_rows=False)
+    tally, dropped = tally_files(spark, locate_states(spark, paths), Dialect.QUOTED, ["token_id"])
     matrices = {
-        "doc_topic_weights": (tally.document_cells, DOCUMENT_TOPIC),
-        "topic_token_weights": (tally.topic_cells, TOPIC_TOKEN),
+        "doc_topic_weights": (tally.document_cells(), DOCUMENT_TOPIC),
+        "topic_token_weights": (tally.spellings(), TOPIC_TOKEN),
     }
     writes = [
         partial(export_plain, _pooled(cells, *keys), keys, files.join(target_folder, name))
         for name, (cells, keys) in matrices.items()
     ]
-    return JobResult(dict(zip(matrices, run_together(spark, *writes))), tally.dropped_lines, str(target_folder))
+    return JobResult(dict(zip(matrices, run_together(spark, *writes))), dropped, str(target_folder))
 
 
 def _pooled(cells: DataFrame, a: str, b: str) -> DataFrame:
-    together = cells.groupBy(a, b).agg(F.sum("n").alias("n"))
+    together = cells.where(present(a)).groupBy(a, b).agg(F.sum("n").alias("n"))
     return shares(together, a, b, within=()).select(a, b, "weight")

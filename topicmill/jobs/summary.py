@@ -4,10 +4,10 @@ from pyspark.sql import SparkSession
 
 from topicmill.functions.fields import Dialect
 from topicmill.jobs.running import JobResult
-from topicmill.jobs.tally import tally_states
+from topicmill.jobs.tally import tally_files
 from topicmill.operators.vocabulary import pruned_type_weights, type_dictionary
 from topicmill.operators.weights import DOCUMENT_TOPIC, MIN_WEIGHT, pruned_shares
-from topicmill.sources.state_files import FILE_ORDER, StatePaths, locate_states
+from topicmill.sources.state_files import StatePaths, locate_states
 
 
 def summarize_states(spark: SparkSession, paths: StatePaths, min_weight: float = MIN_WEIGHT) -> JobResult:
@@ -16,11 +16,11 @@ def summarize_states(spark: SparkSession, paths: StatePaths, min_weight: float =
     The states are read in the whitespace dialect. Words are told apart by their text and numbered by first
     appearance. Weights below ``min_weight`` are left out, and the others are not rescaled.
     """
-    tally = tally_states(spark, locate_states(spark, paths), Dialect.WHITESPACE, word="token")
-    types = type_dictionary(tally.first_rows, FILE_ORDER)
+    tally, dropped = tally_files(spark, locate_states(spark, paths), Dialect.WHITESPACE, ["token"])
+    types = type_dictionary(tally.spellings())
     tables = {
         "dictionary": types,
-        "document_topic": pruned_shares(tally.document_cells, *DOCUMENT_TOPIC, min_weight),
-        "topic_type": pruned_type_weights(tally.topic_cells, types, min_weight),
+        "document_topic": pruned_shares(tally.document_cells(), *DOCUMENT_TOPIC, min_weight),
+        "topic_type": pruned_type_weights(tally.topic_cells("token"), types, min_weight),
     }
-    return JobResult(tables, tally.dropped_lines)
+    return JobResult(tables, dropped)

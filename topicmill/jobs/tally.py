@@ -1,7 +1,7 @@
-"""One pass over state files that counts everything the export jobs need.
+"""One pass over states that counts everything the export jobs need.
 
-Reading and parsing text is by far the largest cost of those jobs, so it happens once. The counts are stored in the
-shared folder, and every output table is derived from them.
+Reading the states, and above all parsing their text, is by far the largest cost of those jobs, so it happens once.
+The counts are stored in the shared folder, and every output table is derived from them.
 """
 
 import logging
@@ -12,59 +12,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.fields import Dialect
-from topicmill.operators.bounds import collect_bounded
-from topicmill.sources.state_files import FILE_ORDER, StateFile, read_lines
+from topicmill.functions.predicates import present
+from topicmill.operators.bounds import MAX_STATES, collect_bounded
+from topicmill.sources.state_files import StateFile, read_lines
 from topicmill.sources.state_lines import REJECTED, parse_lines
-from topicmill.storage import files
-from topicmill.storage.scratch import new_folder
+from topicmill.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Tally:
-    """Counted cells per state, the first line of each word in each split, and the lines dropped per state."""
+    """Rows ``n`` per state, document and topic, and per state, topic and spelling with the first ``row_id``."""
 
-    document_cells: DataFrame
-    topic_cells: DataFrame
-    first_rows: DataFrame | None
-    dropped_lines: dict[int, int]
+    counts: DataFrame
 
+    @classmethod
+    def of(cls, rows: DataFrame, spelling: Sequence[str]) -> "Tally":
+        """Count a state table, telling words apart by the ``spelling`` columns."""
+        if "rejected" not in rows.columns:
+            rows = rows.withColumn("rejected", F.lit(False))
+        sets = [["state_id", "topic_id", "document_id", "rejected"], ["state_id", "topic_id", *spelling]]
+        counts = rows.groupingSets(sets, *sets[0], *spelling).agg(
+            F.count("*").alias("n"), F.min("row_id").alias("row_id"), (F.grouping("document_id") == 1).alias("by_word")
+        )
+        return cls(materialize(counts))
 
-def tally_states(
-    spark: SparkSession, states: Sequence[StateFile], dialect: Dialect, word: str = "token_id", first_rows: bool = True
-) -> Tally:
-    """Count ``states``, telling words apart by the column ``word``: ``token_id`` or ``token``."""
-    spelling = list(dict.fromkeys([word, "token"]))
-    sets = [["state_id", "document_id", "topic_id", "rejected"], ["state_id", "topic_id", word]]
-    if first_rows:
-        sets.append(["state_id", "block", *spelling])
-    columns = list(dict.fromkeys(name for names in sets for name in names))
+    def document_cells(self) -> DataFrame:
+        """The cells of the document-topic matrix, as :func:`topicmill.operators.weights.count_cells` gives them."""
+        return self.counts.where(present("document_id")).select("state_id", "document_id", "topic_id", "n")
 
-    part = (
-        F.when(F.col("rejected"), "dropped")
-        .when(F.grouping("document_id") == 0, F.when(F.col("document_id").isNotNull(), "documents"))
-        .when(F.grouping("topic_id") == 0, F.when(F.col("topic_id").isNotNull(), "topics"))
-        .when(F.col(word).isNotNull(), "words")
-    )
-    lines = parse_lines(read_lines(spark, states), dialect).withColumn("rejected", F.col("status") == REJECTED)
-    counted = lines.groupingSets(sets, *columns).agg(
-        F.count("*").alias("n"), F.min("row_id").alias("row_id"), part.alias("part")
-    )
-    folder = new_folder(spark, "tally")
-    counted.where(F.col("part").isNotNull()).write.partitionBy("part").parquet(folder)
-    stored = spark.read.schema(counted.schema).parquet(files.literal(folder))
+    def topic_cells(self, word: str) -> DataFrame:
+        """The cells of the topic-word matrix, by one of the spelling columns."""
+        cells = self.spellings().where(present("topic_id")).groupBy("state_id", "topic_id", word)
+        return cells.agg(F.sum("n").alias("n"))
 
-    def section(name: str, *wanted: str) -> DataFrame:
-        return stored.where(F.col("part") == name).select(*wanted)
+    def spellings(self) -> DataFrame:
+        """The counts per spelling. With their first rows, they stand in for the states when making a dictionary."""
+        return self.counts.where("by_word")
 
-    dropped = dict(collect_bounded(section("dropped", "state_id", "n"), len(states), "states"))
+    def rejected_rows(self) -> dict[int, int]:
+        """How many rows were marked ``rejected``, for the states that have any."""
+        return dict(collect_bounded(self.counts.where("rejected").select("state_id", "n"), MAX_STATES, "states"))
+
+
+def tally_files(
+    spark: SparkSession, states: Sequence[StateFile], dialect: Dialect, spelling: Sequence[str]
+) -> tuple[Tally, dict[int, int]]:
+    """Count state files. Also returns, and logs, how many lines of each state were dropped for having bad ids."""
+    lines = parse_lines(read_lines(spark, states), dialect)
+    tally = Tally.of(lines.withColumn("rejected", F.col("status") == REJECTED), spelling)
+    dropped = {state.state_id: 0 for state in states} | tally.rejected_rows()
     for state in states:
-        if state.state_id in dropped:
+        if dropped[state.state_id]:
             log.warning("%s: dropped %d lines with ids that are not integers", state.path, dropped[state.state_id])
-    return Tally(
-        document_cells=section("documents", "state_id", "document_id", "topic_id", "n"),
-        topic_cells=section("topics", "state_id", "topic_id", word, "n"),
-        first_rows=section("words", *FILE_ORDER, *spelling) if first_rows else None,
-        dropped_lines={state.state_id: dropped.get(state.state_id, 0) for state in states},
-    )
+    return tally, dropped

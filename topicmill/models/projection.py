@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.numeric import TIE_DECIMALS
 from topicmill.operators.vectors import MixVectors, gram, mix_vectors, sum_topic_pairs
 
 _NO_VARIANCE = 1e-13
@@ -32,7 +33,7 @@ def principal_directions(mixes: MixVectors, count: int) -> np.ndarray:
     directions = np.zeros((count, len(mixes.axis)))
     for direction, variance, vector in zip(directions, variances[::-1], vectors.T[::-1]):
         if variance > _NO_VARIANCE * variances[-1]:
-            direction[:] = vector * np.sign(vector[np.abs(vector).round(9).argmax()])
+            direction[:] = vector * np.sign(vector[np.abs(vector).round(TIE_DECIMALS).argmax()])
     return directions
 
 

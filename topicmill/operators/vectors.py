@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.operators.bounds import collect_bounded
-from topicmill.operators.weights import document_mixes
+from topicmill.operators.weights import TOPIC_TOKEN, document_mixes, topic_distributions
 from topicmill.storage.scratch import materialize
 
 MAX_TOPICS = 5000
@@ -113,6 +113,12 @@ def mix_vectors(states: DataFrame) -> MixVectors:
     )
 
 
+def word_vectors(states: DataFrame) -> tuple[DataFrame, TopicAxis]:
+    """Every word's pooled weights in the topics that have it, as ``token_id, entries``, and those topics."""
+    weights = materialize(topic_distributions(states).select(*TOPIC_TOKEN, "weight"))
+    return as_vectors(weights, "token_id"), TopicAxis.of(weights)
+
+
 def gram(block: np.ndarray) -> np.ndarray:
     """The sum, over a block's rows, of the products of every two columns."""
     return block.T @ block

@@ -1,7 +1,6 @@
 """Dictionaries: which word an id stands for, and fresh numbers for words.
 
-Both depend on which row comes first. DataFrames have no order, so it is carried in columns, the last of which is an
-integer: ``TABLE_ORDER`` for loaded states, or ``FILE_ORDER`` of :mod:`topicmill.sources.state_files` for text.
+Both depend on which row comes first. DataFrames have no order, so that means first by ``state_id``, then ``row_id``.
 """
 
 from collections.abc import Sequence
@@ -14,16 +13,15 @@ from topicmill.operators.numbering import with_ordinal
 from topicmill.operators.skew import lookup
 from topicmill.operators.weights import MIN_WEIGHT, pruned_shares
 
-TABLE_ORDER = ("state_id", "row_id")
+ROW_ORDER = ("state_id", "row_id")
 
 
-def first_words(states: DataFrame, order: Sequence[str] = TABLE_ORDER, within: Sequence[str] = ()) -> DataFrame:
-    """Each ``token_id`` with the ``token`` of its first row, even if null, and the ``order`` columns of that row."""
+def first_words(states: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each ``token_id`` with the ``token`` of its first row, even if null, and that row's ``state_id`` and ``row_id``."""
     # Reducing to spellings first needs only an integer minimum, which Spark does by hashing instead of sorting.
-    *leading, last = order
-    spellings = states.where(present("token_id")).groupBy("token_id", "token", *leading).agg(F.min(last).alias(last))
-    first = spellings.groupBy(*within, "token_id").agg(F.min(F.struct(*order, "token")).alias("first"))
-    return first.select("token_id", "first.token", *(f"first.{name}" for name in order))
+    spellings = _first_rows(states.where(present("token_id")), "token_id", "token")
+    first = spellings.groupBy(*within, "token_id").agg(F.min(F.struct(*ROW_ORDER, "token")).alias("first"))
+    return first.select("token_id", "first.token", "first.state_id", "first.row_id")
 
 
 def as_dictionary(entries: DataFrame) -> DataFrame:
@@ -31,9 +29,9 @@ def as_dictionary(entries: DataFrame) -> DataFrame:
     return entries.select("token_id", "token", F.lit(0).cast("long").alias("dfs"))
 
 
-def dictionary(states: DataFrame, order: Sequence[str] = TABLE_ORDER) -> DataFrame:
+def dictionary(states: DataFrame) -> DataFrame:
     """The dictionary of all states. Where they spell an id differently, the first row wins."""
-    return as_dictionary(first_words(states, order))
+    return as_dictionary(first_words(states))
 
 
 def new_entries(entries: DataFrame, known: DataFrame) -> DataFrame:
@@ -52,20 +50,15 @@ def label_tokens(rows: DataFrame, entries: DataFrame) -> DataFrame:
     return labelled.select(*rows.columns, F.coalesce("token", F.lit("")).alias("token"))
 
 
-def type_dictionary(states: DataFrame, order: Sequence[str] = TABLE_ORDER) -> DataFrame:
+def type_dictionary(states: DataFrame) -> DataFrame:
     """Number each state's distinct non-null words from 0 by first appearance: ``state_id, type_id, token``."""
-    *leading, last = order
-    first = states.where(present("token")).groupBy("token", *leading).agg(F.min(last).alias(last))
-    in_state = [name for name in order if name != "state_id"]
-    if len(in_state) > 1:
-        earliest = first.groupBy("state_id", "token").agg(F.min(F.struct(*in_state)).alias("first"))
-        first = earliest.select("state_id", "token", "first.*")
-    return with_ordinal(first, in_state, within=["state_id"], name="type_id").select("state_id", "type_id", "token")
+    words = _first_rows(states.where(present("token")), "token")
+    return with_ordinal(words, ["row_id"], within=["state_id"], name="type_id").select("state_id", "type_id", "token")
 
 
-def enumerate_types(states: DataFrame, order: Sequence[str] = TABLE_ORDER) -> DataFrame:
+def enumerate_types(states: DataFrame) -> DataFrame:
     """Put its word's number from :func:`type_dictionary` on every row as ``type_id``; null for a null word."""
-    numbered = lookup(states, type_dictionary(states, order), ["state_id", "token"], "left")
+    numbered = lookup(states, type_dictionary(states), ["state_id", "token"], "left")
     return numbered.select(*states.columns, "type_id")
 
 
@@ -74,3 +67,7 @@ def pruned_type_weights(cells: DataFrame, types: DataFrame, min_weight: float =
     # Pruning comes first, so that only the few surviving weights have to look up their word's number.
     kept = pruned_shares(cells, "topic_id", "token", min_weight)
     return kept.join(types, ["state_id", "token"]).select("state_id", "topic_id", "type_id", "weight")
+
+
+def _first_rows(states: DataFrame, *keys: str) -> DataFrame:
+    return states.groupBy("state_id", *keys).agg(F.min("row_id").alias("row_id"))

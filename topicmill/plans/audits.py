@@ -15,7 +15,7 @@ def state_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_state_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priors that the comment lines of each state file hold."""
-    return audits.state_priors(listed_lines(*read_tables(spark, data_dir, "state_files", "state_lines")), ["line_id"])
+    return audits.state_priors(listed_lines(*read_tables(spark, data_dir, "state_files", "state_lines")), "line_id")
 
 
 def state_corpus_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

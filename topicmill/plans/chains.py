@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicmill.analysis import agreement, convergence
+from topicmill.analysis import agreement, convergence, matching
 from topicmill.sources.tables import read_table, read_tables
 from topicmill.storage.parquet import write_parquet
 from topicmill.storage.scratch import new_folder
@@ -48,3 +48,8 @@ def consensus_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_word_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each topic's top words differ from state to state."""
     return agreement.top_word_stability(read_table(spark, data_dir, "state_tokens"))
+
+
+def align_state_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's topics matched to those of the first state, to find and undo renumbering before averaging."""
+    return matching.align_states(read_table(spark, data_dir, "state_tokens"))

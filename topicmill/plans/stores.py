@@ -5,17 +5,27 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.predicates import is_finite, present
 from topicmill.jobs import cleaning
+from topicmill.jobs.bundle import write_bundle_from_table
 from topicmill.jobs.exports import export_keyed, export_numbered, export_plain
 from topicmill.jobs.incremental import IncrementalBundle
 from topicmill.jobs.publishing import PublishedDictionary, PublishedWeights
+from topicmill.jobs.running import stack_tables
 from topicmill.operators.bounds import MAX_STATES, collect_bounded
 from topicmill.operators.ranking import top_tokens, topic_overview
+from topicmill.operators.selection import settled
 from topicmill.operators.weights import DOCUMENT_TOPIC, TOPIC_TOKEN
 from topicmill.plans import vocabulary, weights
 from topicmill.sources.tables import read_tables
 from topicmill.storage.scratch import new_folder
 
 
+def settled_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six-table bundle of the loaded states after burn-in, as one long table."""
+    states, listing = read_tables(spark, data_dir, "state_tokens", "sampler_states")
+    bundle = write_bundle_from_table(states, settled(listing), new_folder(spark, "bundle"), with_counts=True)
+    return stack_tables(bundle.tables)
+
+
 def export_numbered_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document-topic mean counts as a compressed table with row numbers."""
     counts = weights.document_topic_mean_counts(spark, data_dir)

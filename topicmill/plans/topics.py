@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicmill.analysis import coherence, reading, relations, sketches, topics
+from topicmill.analysis import coherence, matching, reading, relations, sketches, topics
 from topicmill.sources.tables import read_table, read_tables
 from topicmill.storage.parquet import write_parquet
 from topicmill.storage.scratch import new_folder
@@ -55,7 +55,7 @@ def topic_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics of each saved model, matched one to one with the current ones."""
-    return relations.match_topics(*read_tables(spark, data_dir, "state_tokens", "saved_topic_weights"))
+    return matching.match_topics(*read_tables(spark, data_dir, "state_tokens", "saved_topic_weights"))
 
 
 def approx_topic_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -18,11 +19,15 @@ def cluster_session(app_name: str = "topicmill") -> SparkSession:
 
 
 def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session on this machine, with shuffles and file splits sized for ``cores`` threads."""
+    """A session on this machine, with shuffles, file splits and memory pages sized for ``cores`` threads."""
     local = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.files.openCostInBytes": str(512 * 1024),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("topicmill")

@@ -8,6 +8,7 @@ parts. ``state_id`` is the place of a path in the list, and a path that is liste
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,11 +20,12 @@ from topicmill.sources.state_lines import ACCEPTED, HEADINGS, WORD_FIELD, header
 from topicmill.storage import files
 from topicmill.storage.scratch import materialize
 
-FILE_ORDER = ("state_id", "block", "row_id")
-"""Columns that put lines in file order: the byte offset of their split in the state, then a rising number."""
-
 MAX_PARTS = 500_000
 
+# A line's row_id is the number of its split in the state, followed by 33 bits that rise from line to line in a task.
+_LINE_BITS = 33
+_MAX_SPLITS = 2**29
+
 StatePaths = Sequence[str] | Mapping[int, str]
 """Paths in order, or paths by the ``state_id`` that they are to get."""
 
@@ -55,14 +57,17 @@ def locate_states(spark: SparkSession, paths: StatePaths) -> list[StateFile]:
 
 
 def read_lines(spark: SparkSession, states: Sequence[StateFile]) -> DataFrame:
-    """Every line, headers included, with the :data:`FILE_ORDER` columns, ``layout`` and ``line_text``."""
+    """Every line, headers included, as ``state_id, row_id, layout, line_text``.
+
+    ``row_id`` rises through a state in file order, with gaps, however Spark splits the files and packs them into tasks.
+    """
     listing = []
     for state in states:
-        offset = 0
-        for part in state.parts:
-            listing.append((part.uri, state.state_id, offset, state.header))
-            offset += part.size
-    parts = local_table(spark, listing, "uri string, state_id long, offset long, header string")
+        offsets = [0, *accumulate(part.size for part in state.parts)]
+        stride = offsets[-1] // _MAX_SPLITS + 1
+        for place, part in enumerate(state.parts):
+            listing.append((part.uri, state.state_id, offsets[place] + place * stride, stride, state.header))
+    parts = local_table(spark, listing, "uri string, state_id long, offset long, stride long, header string")
     layouts = parts.withColumn("layout", header_layout(F.col("header"))).drop("header")
 
     paths = sorted({files.literal(part.path) for state in states for part in state.parts})
@@ -70,11 +75,11 @@ def read_lines(spark: SparkSession, states: Sequence[StateFile]) -> DataFrame:
     scanned = spark.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("row_id"),
+        F.monotonically_increasing_id().bitwiseAND(2**_LINE_BITS - 1).alias("place"),
         F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line_text"),
     )
-    block = (F.col("offset") + F.col("start")).alias("block")
-    return scanned.join(F.broadcast(layouts), "uri").select("state_id", block, "row_id", "layout", "line_text")
+    row_id = (F.shiftleft(F.expr("(offset + start) div stride"), _LINE_BITS) + F.col("place")).alias("row_id")
+    return scanned.join(F.broadcast(layouts), "uri").select("state_id", row_id, "layout", "line_text")
 
 
 def parse_states(spark: SparkSession, paths: StatePaths, dialect: Dialect = Dialect.PLAIN) -> DataFrame:
@@ -83,8 +88,9 @@ def parse_states(spark: SparkSession, paths: StatePaths, dialect: Dialect = Dial
 
 
 def read_states(spark: SparkSession, paths: StatePaths, dialect: Dialect = Dialect.PLAIN) -> DataFrame:
-    """The accepted lines as a state table, which any operator takes. Its row order is :data:`FILE_ORDER`."""
-    return parse_states(spark, paths, dialect).where(F.col("status") == ACCEPTED).select(*FILE_ORDER, *HEADINGS)
+    """The accepted lines as a state table, which any operator takes."""
+    accepted = parse_states(spark, paths, dialect).where(F.col("status") == ACCEPTED)
+    return accepted.select("state_id", "row_id", *HEADINGS)
 
 
 def read_vocabulary(spark: SparkSession, paths: StatePaths) -> DataFrame:
@@ -93,19 +99,21 @@ def read_vocabulary(spark: SparkSession, paths: StatePaths) -> DataFrame:
     fields = split_fields(F.col("line_text"), Dialect.PLAIN)
     token_id = as_integer(F.get(fields, WORD_FIELD - 1)).alias("token_id")
     token = field_value(F.get(fields, WORD_FIELD), Dialect.PLAIN).alias("token")
-    return lines.select(*FILE_ORDER, token_id, token).where(F.col("token_id").isNotNull())
+    return lines.select("state_id", "row_id", token_id, token).where(F.col("token_id").isNotNull())
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Replace ``block`` and ``row_id`` of :func:`read_lines` by ``line_no``, the header being line 1.
+    """Replace the ``row_id`` of :func:`read_lines` by ``line_no``, the header being line 1.
 
     A first pass counts the lines of every split; the lines themselves are never shuffled.
     """
-    splits = lines.groupBy("state_id", "block").agg(F.count("*").alias("length"), F.min("row_id").alias("first"))
-    earlier = F.sum("length").over(Window.partitionBy("state_id").orderBy("block")) - F.col("length")
-    shifts = materialize(splits.select("state_id", "block", (earlier + 1 - F.col("first")).alias("shift")))
-    numbered = lookup(lines, shifts, ["state_id", "block"]).withColumn("line_no", F.col("row_id") + F.col("shift"))
-    return numbered.drop("block", "row_id", "shift")
+    split = ["state_id", "split"]
+    lines = lines.withColumn("split", F.shiftright("row_id", _LINE_BITS))
+    splits = lines.groupBy(split).agg(F.count("*").alias("length"), F.min("row_id").alias("first"))
+    earlier = F.sum("length").over(Window.partitionBy("state_id").orderBy("split")) - F.col("length")
+    shifts = materialize(splits.select(*split, (earlier + 1 - F.col("first")).alias("shift")))
+    numbered = lookup(lines, shifts, split).withColumn("line_no", F.col("row_id") + F.col("shift"))
+    return numbered.drop("split", "row_id", "shift")
 
 
 def _locate(spark: SparkSession, state_id: int, path: str) -> StateFile:

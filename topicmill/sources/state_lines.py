@@ -21,6 +21,11 @@ ID_FIELDS = ("document_id", "token_id", "topic_id")
 BLANK, COMMENT, REJECTED, ACCEPTED = "blank", "comment", "rejected", "accepted"
 
 
+def rename_headings(table: DataFrame) -> DataFrame:
+    """Give a table that was loaded under a sampler's own headings the column names used here; others pass through."""
+    return table.withColumnsRenamed({heading: name for name, heading in HEADINGS.items()})
+
+
 def header_layout(header: Column) -> Column:
     """For each dialect, the place of each column in a state's lines, from 0; -1 where the header lacks it."""
     return F.struct(*(_places(header, dialect).alias(dialect.value) for dialect in Dialect))

@@ -67,15 +67,18 @@ class VersionedTable:
         """The table now, or as it was ``before`` a step.
 
         ``matching`` holds some or all key columns. Only rows with those values are returned, and the others are
-        dropped before the steps are merged.
+        dropped before the steps are merged. Files are sorted by key, so values from a narrow range, such as the
+        documents that a sampler has just written, leave most of the table unread.
         """
         live = self._live(before)
         if not live:
             return local_table(self.spark, [], self.schema)
         steps = [self._scan([version]) for version in live] if self.key else [self._scan(live)]
         if matching is not None:
+            leading = F.col(matching.columns[0])
+            in_range = leading.between(*matching.agg(F.min(leading), F.max(leading)).first())
             wanted = broadcast_if_small(matching)
-            steps = [step.join(wanted, matching.columns, "left_semi") for step in steps]
+            steps = [step.where(in_range).join(wanted, matching.columns, "left_semi") for step in steps]
         return self._merge(steps)
 
     def write(self, rows: DataFrame, version: int) -> None:
@@ -92,7 +95,9 @@ class VersionedTable:
 
     def _publish(self, rows: DataFrame, version: Version, note: dict) -> None:
         if version.number >= self.next_version():
-            self._typed(rows).write.mode("overwrite").parquet(self._data(version))
+            typed = self._typed(rows)
+            ordered = typed.sortWithinPartitions(self.key) if self.key else typed
+            ordered.write.mode("overwrite").parquet(self._data(version))
             files.publish_line(self.spark, self._marker(version), json.dumps(note))
 
     def _live(self, before: int | None = None) -> list[Version]:
