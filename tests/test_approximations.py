@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, assert_same_table
 from tests.examples import dense_mixes, load, states_of, with_topics
+from topicmill.analysis import neighbours
 from topicmill.analysis.documents import reading_sample
 from topicmill.analysis.neighbours import similar_documents
 from topicmill.analysis.sketches import frequent_words
@@ -98,7 +99,10 @@ def test_the_sample_depends_on_the_seed_but_not_on_stored_order(spark, medium_di
     assert set(reading_sample(states, seed=1).collect()) != sample
 
 
-def test_similar_documents(spark, data_dir):
+@pytest.mark.parametrize("limits", [{}, {"FLAT_TARGETS": 4, "MAX_CENTRE_CELLS": 100}], ids=["flat", "nested"])
+def test_similar_documents(spark, data_dir, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(neighbours, name, limit)
     mixes = dense_mixes(data_dir)
     units = mixes.to_numpy() / np.linalg.norm(mixes, axis=1, keepdims=True)
     cosines = units @ units.T
@@ -115,10 +119,11 @@ def test_similar_documents(spark, data_dir):
         assert (result.similarity >= np.sort(cosines)[rows, -10] - 1e-9).mean() >= 0.94
 
 
-def test_neighbours_do_not_depend_on_tiles_or_stored_order(spark, medium_dir, many_partitions):
+def test_neighbours_do_not_depend_on_tiles_or_stored_order(spark, medium_dir, many_partitions, monkeypatch):
     states = read_table(spark, medium_dir, "state_tokens")
-    tiled = similar_documents(states.repartition(5, "token"), tile_documents=7)
-    assert_same_table(tiled.toArrow(), similar_documents(states).toArrow())
+    whole = similar_documents(states).toArrow()
+    monkeypatch.setattr(neighbours, "TILE_CELLS", 300)
+    assert_same_table(similar_documents(states.repartition(5, "token")).toArrow(), whole)
 
 
 def test_neighbours_among_many_equal_mixes_and_a_loner(spark):

@@ -1,8 +1,11 @@
 """Each document's nearest neighbours by the cosine of their topic mixes, without comparing all pairs.
 
-Documents are divided into cells around centres, and each is compared only with those in the few cells nearest to it.
-How many cells that takes depends on the data, so it is measured: the exact neighbours of a fixed-size sample are found
-in one pass, and as many cells are probed as that sample needed to reach the recall that was asked for.
+Documents are divided into cells around centres, and each is shuffled only to the few cells nearest to it. How many
+that takes depends on the data, so it is measured: the exact neighbours of a few hundred documents are found in one
+pass, and every document probes as many cells as those needed to reach the recall that was asked for.
+
+Where the centres or the members of a cell are many, a task divides them once more in the same way. A document's work
+then grows only with the fourth root of the corpus.
 """
 
 import math
@@ -10,146 +13,187 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from topicmill.functions.numeric import TIE_DECIMALS, uniform_hash
+from topicmill.functions.predicates import present
 from topicmill.operators.bounds import local_table
-from topicmill.operators.centres import MAX_CENTRE_CELLS, assign_cells, cell_statistics, remoteness
+from topicmill.operators.centres import MAX_CENTRE_CELLS, cell_statistics
 from topicmill.operators.ranking import require_positive, top_per_group
+from topicmill.operators.sharding import shard_of
 from topicmill.operators.vectors import BLOCK_CELLS, TopicAxis, as_vectors, best_columns
-from topicmill.operators.weights import DOCUMENT_TOPIC, document_mixes
+from topicmill.operators.weights import document_mixes
 from topicmill.storage.scratch import materialize
 
-SCHEMA = "document_id long, rank int, neighbor_id long, similarity double"
-CALIBRATION_DOCUMENTS = 500
-MAX_CELLS = 2**18
-TILE_DOCUMENTS = 20_000
-"""About how many seeking and how many candidate documents meet in one task. Larger cells are cut into tiles."""
+MEASURED_DOCUMENTS = 500
+SAMPLE_PER_CELL = 64
+
+TILE_CELLS = 2**23
+"""About the most documents times topics on either side of one comparison. Busier cells are cut into tiles."""
+
+FLAT_TARGETS = 2048
+"""Up to this many targets, a task compares a document with each of them."""
 
-_PAIRS = "document_id long, neighbor_id long, similarity double, cell int"
+_RANKED = "document_id long, rank int, neighbor_id long, similarity double"
+_FOUND_COLUMNS = ("document_id", "neighbor_ids", "similarities")
+_FOUND = "document_id long, neighbor_ids array<long>, similarities array<double>"
 
 
-def similar_documents(
-    states: DataFrame, n_neighbours: int = 10, recall: float = 0.97, tile_documents: int = TILE_DOCUMENTS
-) -> DataFrame:
+def similar_documents(states: DataFrame, n_neighbours: int = 10, recall: float = 0.97) -> DataFrame:
     """For every document, ``n_neighbours`` others by descending cosine; about ``recall`` of them are the true ones."""
     require_positive("n_neighbours", n_neighbours)
-    vectors = materialize(_unit_vectors(states))
-    # Ties go to the lower id, so of the documents with one and the same mix only the first few can be anyone's neighbour.
-    candidates = materialize(top_per_group(vectors, ["entries"], ["document_id"], n_neighbours + 1).drop("rank"))
-    n_candidates = candidates.count()
+    with_self = n_neighbours + 1
+    documents = materialize(_with_lots(as_vectors(document_mixes(states), "document_id"), with_self))
+    n_documents, n_candidates = documents.agg(F.count("*"), F.count("lot")).first()
     if n_candidates < 2:
-        return local_table(states.sparkSession, [], SCHEMA)
-
-    axis = TopicAxis.of(candidates.select(F.inline("entries")))
-    n_cells = min(math.isqrt(n_candidates), MAX_CELLS, MAX_CENTRE_CELLS // len(axis))
-    seeds = axis.dense(_sample(candidates, n_cells, n_candidates, seed=1)["entries"].combine_chunks())
-    around_seeds = cell_statistics(assign_cells(candidates, axis, seeds), axis, len(seeds))
-    centres = around_seeds.means[around_seeds.sizes > 0]
-
-    members = materialize(assign_cells(candidates, axis, centres).drop("distance"))
-    sizes = _rows_per_cell(members, len(centres))
-    sample = _sample(vectors, CALIBRATION_DOCUMENTS, n_candidates, seed=2)
-    n_probes = _probes_needed(sample, members, axis, centres, n_neighbours, recall)
-    seekers = _probe(vectors, axis, centres, sizes, n_probes, n_neighbours)
-    return _best(_compare_in_tiles(seekers, members, axis, sizes, n_neighbours, tile_documents), n_neighbours).select(
-        "document_id", "rank", "neighbor_id", "similarity"
-    )
+        return local_table(states.sparkSession, [], _RANKED)
 
+    axis = TopicAxis.of(documents.select(F.inline("entries")))
+    centres = _centres(documents, n_candidates, axis, with_self)
+    n_probes = _probes_needed(documents, axis, centres, n_neighbours, recall)
+    routed = materialize(_route(documents, axis, centres, n_probes))
+    return _ranked(_search_cells(routed, axis, with_self, n_probes), n_documents * n_probes, n_neighbours)
 
-def _unit_vectors(states: DataFrame) -> DataFrame:
-    vectors = as_vectors(document_mixes(states).select(*DOCUMENT_TOPIC, "weight"), "document_id")
 
-    def scaled(squares: Column) -> Column:
-        return F.transform("entries", lambda entry: entry.withField("weight", entry["weight"] / F.sqrt(squares)))
+def _with_lots(vectors: DataFrame, n_copies: int) -> DataFrame:
+    """Give every candidate a ``lot`` between 0 and 1, by which samples are taken.
 
-    unit = F.aggregate("entries", F.lit(0.0), lambda total, entry: total + entry["weight"] * entry["weight"], scaled)
-    return vectors.select("document_id", unit.alias("entries"))
+    Ties go to the lower id, so of the documents with one and the same mix only the first few can be anyone's
+    neighbour. The others get no lot. They still seek their own neighbours, but they crowd no cell.
+    """
+    hashed = vectors.withColumn("mix", F.xxhash64("entries"))
+    candidates = top_per_group(hashed, ["mix", "entries"], ["document_id"], n_copies)
+    lots = candidates.select("document_id", uniform_hash(1, "document_id").alias("lot"))
+    return vectors.join(lots, "document_id", "left")
 
 
-def _sample(vectors: DataFrame, size: int, at_least: int, seed: int) -> pa.Table:
-    """The ``size`` vectors with the lowest hashes, of a table known to have ``at_least`` that many rows."""
-    draw = uniform_hash(seed, "document_id")
-    return vectors.where(draw < (2 * size + 50) / at_least).orderBy(draw).limit(size).toArrow()
+def _centres(documents: DataFrame, n_candidates: int, axis: TopicAxis, min_members: int) -> np.ndarray:
+    """Random documents, moved once to the mean of their cell. Every cell has enough members, or there is only one."""
+    n_cells = min(math.isqrt(n_candidates), MAX_CENTRE_CELLS // len(axis))
+    sample = documents.where(F.col("lot") < SAMPLE_PER_CELL * n_cells / n_candidates)
 
+    def around(centres: np.ndarray):
+        homes = _route(sample, axis, centres, 1).withColumns({"cell": F.get("cells", 0), "distance": F.lit(0.0)})
+        return cell_statistics(homes, axis, len(centres))
 
-def _rows_per_cell(rows: DataFrame, n_cells: int) -> np.ndarray:
-    counts = rows.groupBy("cell").count().toArrow()
-    return np.bincount(counts["cell"].to_numpy(), counts["count"].to_numpy(), n_cells).astype(np.int64)
+    seeds = sample.where(F.col("lot") < (2 * n_cells + 50) / n_candidates).orderBy("lot").limit(n_cells).toArrow()
+    first = around(_unit(axis.dense(seeds["entries"].combine_chunks())))
+    centres = _unit(first.means[first.sizes > 0])
+    sizes = around(centres).sizes
+    return centres[sizes >= min_members] if sizes.max() >= min_members else centres[:1]
 
 
-def _probes_needed(
-    sample: pa.Table, members: DataFrame, axis: TopicAxis, centres: np.ndarray, n_neighbours: int, recall: float
-) -> int:
-    """How many of their nearest cells the sampled documents must visit to find ``recall`` of their true neighbours."""
+def _probes_needed(documents: DataFrame, axis: TopicAxis, centres: np.ndarray, n_neighbours: int, recall: float) -> int:
+    """How many of their nearest cells the measured documents must visit to find ``recall`` of their neighbours."""
+    measured = documents.orderBy(uniform_hash(2, "document_id")).limit(MEASURED_DOCUMENTS).toArrow()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _closest_pairs(sample, pa.Table.from_batches([batch]), axis, n_neighbours)
-
-    truth = _best(members.mapInArrow(compare, _PAIRS), n_neighbours).toArrow()
-    sample = sample.sort_by("document_id")
-    distances = remoteness(axis.dense(sample["entries"].combine_chunks()), centres)
-    seeker = np.searchsorted(sample["document_id"].to_numpy(), truth["document_id"].to_numpy())
-    depths = [(distances[row] <= distances[row, cell]).sum() for row, cell in zip(seeker, truth["cell"].to_numpy())]
+            yield from _found(measured, pa.Table.from_batches([batch]), axis, n_neighbours + 1, None).to_batches()
+
+    found = documents.mapInArrow(compare, _FOUND)
+    close = found.select("document_id", F.inline(F.arrays_zip(*found.columns[1:])).alias("neighbor_id", "similarity"))
+    others = close.where(F.col("neighbor_id") != F.col("document_id"))
+    order = [F.round("similarity", TIE_DECIMALS).desc(), "neighbor_id"]
+    truth = top_per_group(others, ["document_id"], order, n_neighbours)
+    pairs = documents.withColumnRenamed("document_id", "neighbor_id").join(F.broadcast(truth), "neighbor_id").toArrow()
+    homes, _ = _closest(_unit(axis.dense(pairs["entries"].combine_chunks())), centres, 1, None)
+    depths = []
+    for document_id, mix in zip(measured["document_id"].to_numpy(), axis.dense(measured["entries"].combine_chunks())):
+        nearness = centres @ _unit(mix)
+        needed = nearness[homes[pairs["document_id"].to_numpy() == document_id]]
+        depths.extend((nearness >= needed).sum(axis=1))
     return int(np.quantile(depths, recall, method="higher"))
 
 
-def _probe(
-    vectors: DataFrame, axis: TopicAxis, centres: np.ndarray, sizes: np.ndarray, n_probes: int, n_neighbours: int
-) -> DataFrame:
-    """Each document once per ``cell`` that it visits: its nearest ones, and more until they hold enough candidates."""
-    shared = vectors.sparkSession.sparkContext.broadcast((centres, sizes))
+def _route(documents: DataFrame, axis: TopicAxis, centres: np.ndarray, n_probes: int) -> DataFrame:
+    """Add each document's nearest ``cells``. The first is its home."""
+    shared = documents.sparkSession.sparkContext.broadcast(centres)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        points, counts = shared.value
-        occupied = np.flatnonzero(counts)
-        for rows, block in axis.blocks(batches, width=len(points)):
-            nearest = occupied[best_columns(-remoteness(block, points)[:, occupied], max(n_probes, n_neighbours + 1))]
-            found_before = counts[nearest].cumsum(axis=1) - counts[nearest]
-            visits = (np.arange(nearest.shape[1]) < n_probes) | (found_before <= n_neighbours)
-            offsets = np.concatenate([[0], visits.sum(axis=1).cumsum()])
-            yield rows.append_column("cells", pa.ListArray.from_arrays(offsets, pa.array(nearest[visits], pa.int32())))
-
-    routed = materialize(vectors.mapInArrow(choose, f"{vectors.schema.toDDL()}, cells array<int>"))
-    return routed.select("document_id", "entries", F.explode("cells").alias("cell"))
-
-
-def _compare_in_tiles(
-    seekers: DataFrame, members: DataFrame, axis: TopicAxis, sizes: np.ndarray, n_neighbours: int, tile_documents: int
-) -> DataFrame:
+        for batch in batches:
+            cells, _ = _closest(_unit(axis.dense(batch["entries"])), shared.value, n_probes, n_probes)
+            yield batch.append_column("cells", _as_lists(cells.astype(np.int32), cells >= 0))
+
+    return documents.mapInArrow(choose, f"{documents.schema.toDDL()}, cells array<int>")
+
+
+def _search_cells(routed: DataFrame, axis: TopicAxis, k: int, n_probes: int) -> DataFrame:
     """Cut each cell's seekers into rows and its members into columns, and compare them tile by tile."""
-    n_rows, n_columns = (count // tile_documents + 1 for count in (_rows_per_cell(seekers, len(sizes)), sizes))
-    cuts = zip(range(len(sizes)), n_rows.tolist(), n_columns.tolist())
-    grid = F.broadcast(local_table(seekers.sparkSession, cuts, "cell int, n_rows long, n_columns long"))
+    visits = routed.select("document_id", "entries", "lot", F.posexplode("cells").alias("place", "cell"))
+    is_member = (F.col("place") == 0) & present("lot")
+    side = max(1, TILE_CELLS // len(axis))
+    cuts = visits.groupBy("cell").agg(
+        F.ceil(F.count("*") / side).alias("n_rows"), (F.floor(F.count_if(is_member) / side) + 1).alias("n_columns")
+    )
+    with_cuts = visits.join(F.broadcast(materialize(cuts)), "cell")
 
-    def tiled(documents: DataFrame, own: str, every: str):
-        placed = documents.join(grid, "cell").withColumn(own, F.pmod(F.xxhash64("document_id"), F.col(f"n_{own}s")))
+    def tiled(rows: DataFrame, own: str, every: str) -> GroupedData:
+        placed = rows.withColumn(own, F.pmod(F.xxhash64("document_id"), F.col(f"n_{own}s")))
         copies = placed.withColumn(every, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"n_{every}s") - 1)))
-        return copies.select("document_id", "entries", "cell", "row", "column").groupBy("cell", "row", "column")
+        names = ["document_id", "entries", "cell", "row", "column"]
+        return copies.select(names).toDF(*names).groupBy("cell", "row", "column")
+
+    def compare(seekers: pa.Table, members: pa.Table) -> pa.Table:
+        return _found(seekers, members, axis, k, n_probes) if len(seekers) and len(members) else pa.table({})
+
+    tiles = tiled(with_cuts, "row", "column").cogroup(tiled(with_cuts.where(is_member), "column", "row"))
+    return tiles.applyInArrow(compare, _FOUND)
+
 
-    def compare(tile_seekers: pa.Table, tile_members: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(list(_closest_pairs(tile_seekers, tile_members, axis, n_neighbours)), _pair_schema())
+def _ranked(found: DataFrame, n_visits: int, n_neighbours: int) -> DataFrame:
+    """Merge what each document found in its cells, and leave out the document itself."""
 
-    return tiled(seekers, "row", "column").cogroup(tiled(members, "column", "row")).applyInArrow(compare, _PAIRS)
+    def merge(visits: pa.Table) -> pa.Table:
+        document_id = visits["document_id"].take(pc.list_parent_indices(visits["neighbor_ids"])).to_numpy()
+        neighbor_id, similarity = (pc.list_flatten(visits[name]).to_numpy() for name in _FOUND_COLUMNS[1:])
+        order = np.lexsort([neighbor_id, -similarity.round(TIE_DECIMALS), document_id])
+        order = order[neighbor_id[order] != document_id[order]]
+        rank = np.arange(1, len(order) + 1) - np.searchsorted(document_id[order], document_id[order])
+        best = pa.table({"document_id": document_id, "neighbor_id": neighbor_id, "similarity": similarity})
+        leading = rank <= n_neighbours
+        return best.take(order[leading]).add_column(1, "rank", pa.array(rank[leading], pa.int32()))
 
+    shard = shard_of(math.ceil(n_visits * n_neighbours / BLOCK_CELLS), "document_id")
+    return found.withColumn("shard", shard).groupBy("shard").applyInArrow(merge, _RANKED)
 
-def _closest_pairs(seekers: pa.Table, members: pa.Table, axis: TopicAxis, k: int) -> Iterator[pa.RecordBatch]:
-    """Each seeker's ``k`` best members besides itself, block by block."""
-    for others, targets in axis.blocks(members.sort_by("document_id").to_batches(BLOCK_CELLS // 64)):
-        other_ids, cells = others["document_id"].to_numpy(), others["cell"].to_numpy()
-        for rows, block in axis.blocks(seekers.to_batches(), width=len(targets)):
+
+def _found(seekers: pa.Table, members: pa.Table, axis: TopicAxis, k: int, n_probes: int | None) -> pa.Table:
+    members = members.sort_by("document_id")
+    points, targets = (_unit(axis.dense(side["entries"].combine_chunks())) for side in (seekers, members))
+    best, cosines = _closest(points, targets, k, n_probes)
+    neighbor_ids = _as_lists(members["document_id"].to_numpy()[best], best >= 0)
+    return pa.table([seekers["document_id"], neighbor_ids, _as_lists(cosines, best >= 0)], names=_FOUND_COLUMNS)
+
+
+def _closest(points: np.ndarray, targets: np.ndarray, k: int, n_probes: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's ``k`` best targets and their cosines, filled up with -1. Exact if ``n_probes`` is None."""
+    if n_probes is None or len(targets) <= FLAT_TARGETS:
+        pieces = []
+        for block in np.array_split(points, len(points) * len(targets) // BLOCK_CELLS + 1):
             cosines = block @ targets.T
-            best = best_columns(cosines.round(TIE_DECIMALS), k + 1)
-            ids = np.broadcast_to(rows["document_id"].to_numpy()[:, None], best.shape)
-            columns = (ids, other_ids[best], np.take_along_axis(cosines, best, axis=1), cells[best])
-            yield pa.record_batch([column[ids != other_ids[best]] for column in columns], schema=_pair_schema())
+            best = best_columns(cosines, k)
+            pieces.append((best, np.take_along_axis(cosines, best, axis=1)))
+        return tuple(map(np.concatenate, zip(*pieces)))
+
+    # What is lost here isn't part of the measured recall, so these groups are probed generously.
+    pivots = targets[:: math.isqrt(len(targets))]
+    homes, visits = _closest(targets, pivots, 1, None)[0], _closest(points, pivots, 2 * n_probes + 8, None)[0]
+    best, cosines = np.full((len(points), k), -1), np.full((len(points), k), -1.0)
+    for pivot in np.unique(homes):
+        group, rows = np.flatnonzero(homes == pivot), np.flatnonzero((visits == pivot).any(axis=1))
+        local, scores = _closest(points[rows], targets[group], k, None)
+        known, scores = np.hstack([best[rows], group[local]]), np.hstack([cosines[rows], scores])
+        kept = best_columns(scores, k)
+        best[rows], cosines[rows] = np.take_along_axis(known, kept, axis=1), np.take_along_axis(scores, kept, axis=1)
+    return best, cosines
 
 
-def _pair_schema() -> pa.Schema:
-    return pa.schema({"document_id": pa.int64(), "neighbor_id": pa.int64(), "similarity": pa.float64(), "cell": pa.int32()})
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
-def _best(pairs: DataFrame, k: int) -> DataFrame:
-    return top_per_group(pairs, ["document_id"], [F.round("similarity", TIE_DECIMALS).desc(), "neighbor_id"], k)
+def _as_lists(values: np.ndarray, filled: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate([[0], filled.sum(axis=1).cumsum()]), values[filled])

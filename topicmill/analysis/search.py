@@ -87,7 +87,7 @@ def _leading_scores(vectors: DataFrame, axis: TopicAxis, searches: Searches, k:
         by_id = (batch.sort_by("document_id") for batch in batches)
         for rows, block in axis.blocks(by_id, width=len(shared.value)):
             scores = np.add.reduceat(np.log(shared.value @ block.T), starts)
-            best = best_columns(scores.round(TIE_DECIMALS), k)
+            best = best_columns(scores, k)
             yield pa.record_batch(
                 {
                     "search_id": np.repeat(search_ids, best.shape[1]),

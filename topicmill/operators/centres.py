@@ -24,11 +24,6 @@ class CellStatistics:
     costs: np.ndarray
 
 
-def remoteness(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances from vectors to centres, up to a constant per vector."""
-    return (centres**2).sum(axis=1) - 2 * block @ centres.T
-
-
 def assign_cells(vectors: DataFrame, axis: TopicAxis, centres: np.ndarray) -> DataFrame:
     """Add to ``document_id, entries`` the nearest centre as ``cell``, and the Euclidean ``distance`` to it."""
     if centres.size > MAX_CENTRE_CELLS:
@@ -37,7 +32,7 @@ def assign_cells(vectors: DataFrame, axis: TopicAxis, centres: np.ndarray) -> Da
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in axis.blocks(batches, width=len(shared.value)):
-            cell = remoteness(block, shared.value).argmin(axis=1)
+            cell = ((shared.value**2).sum(axis=1) - 2 * block @ shared.value.T).argmin(axis=1)
             distance = np.linalg.norm(block - shared.value[cell], axis=1)
             yield rows.append_column("cell", pa.array(cell, pa.int32())).append_column("distance", pa.array(distance))
 

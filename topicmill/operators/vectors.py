@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.functions.numeric import TIE_DECIMALS
 from topicmill.operators.bounds import collect_bounded
 from topicmill.operators.weights import TOPIC_TOKEN, document_mixes, topic_distributions
 from topicmill.storage.scratch import materialize
@@ -21,7 +22,7 @@ from topicmill.storage.scratch import materialize
 MAX_TOPICS = 5000
 """The most topics that an operator holding a topic-by-topic matrix accepts; such a matrix then takes 200 MB."""
 
-BLOCK_CELLS = 2**21
+BLOCK_CELLS = 2**18
 """The most numbers in one dense block of vectors."""
 
 
@@ -155,11 +156,13 @@ def with_diagonals(pairs: DataFrame, *measures: str) -> DataFrame:
 
 
 def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
-    """Per row, the columns of the ``k`` highest scores in descending order, ties to the lower column. No row is sorted whole."""
-    k = min(k, scores.shape[1])
-    cut = np.partition(scores, -k, axis=1)[:, [-k]]
-    above, level = scores > cut, scores == cut
-    chosen = above | (level & (level.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
-    columns = np.nonzero(chosen)[1].reshape(len(scores), k)
-    order = np.argsort(-np.take_along_axis(scores, columns, axis=1), axis=1, kind="stable")
-    return np.take_along_axis(columns, order, axis=1)
+    """Per row, the columns of the ``k`` highest scores in descending order. Ties go to the lower column."""
+    width = scores.shape[1]
+    k = min(k, width)
+    # Score and column are packed into one integer, so that a plain selection settles the ties too.
+    scaled = scores * -(10.0**TIE_DECIMALS)
+    packed = np.rint(scaled, out=scaled).astype(np.int64)
+    packed *= width
+    packed += np.arange(width)
+    packed.partition(k - 1)
+    return np.sort(packed[:, :k]) % width
