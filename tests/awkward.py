@@ -14,20 +14,87 @@ from topicmill.sources.tables import SCHEMAS
 HIGHEST, LOWEST = 2**63 - 1, -(2**63)
 TOPICS = [0, 0, 0, 1, 1, 2, 3, 4, -1, 2**53 + 1]
 WORDS = [
-    *("river", "River", "RIVER ", " river", "bank", "loan", "tax", "null", "NA", "nan", "0042", "", " ", "#tag"),
-    *('"', '""', '"open', 'close"', 'a"b', "a\\b", "back\\", '\\"', "new york", "tab\there", "line\nbreak", "cr\rlf\r\n"),
-    *("café", "café", "CAFÉ", "no break", "\U0001d4b6", "ａ", "жук", "long" * 2000),
+    "river",
+    "River",
+    "RIVER ",
+    " river",
+    "bank",
+    "loan",
+    "tax",
+    "null",
+    "NA",
+    "nan",
+    "0042",
+    "",
+    " ",
+    "#tag",
+    '"',
+    '""',
+    '"open',
+    'close"',
+    'a"b',
+    "a\\b",
+    "back\\",
+    '\\"',
+    "new york",
+    "tab\there",
+    "line\nbreak",
+    "cr\rlf\r\n",
+    "café",
+    "cafe\u0301",
+    "CAFÉ",
+    "no\u00a0break",
+    "\U0001d4b6",
+    "\uff41",
+    "жук",
+    "long" * 2000,
     *(f"word{number}" for number in range(25)),
 ]
 HEADER = "#doc source pos typeindex type topic"
 DAMAGED_LINES = [
-    *("", " \t ", "   ", "# resumed", HEADER, " #1 NA 0 1 a 1", "7", "7 NA 3", "7 NA 3 4 cut", " NA 3 4 a 1"),
-    *("7 NA 3  a 1", "7 NA 3 90  1", "7 NA x 4 a 1 more 5", "7\tNA\t3\t4\ta\t1", "  7  NA  3  4  a  1 ", "7 NA 3 4 a 1.0"),
-    *("+7 NA 3 4 a 1", "-7 NA -3 -4 a -1", "007 NA 3 04 a 01", "7 NA 3 4 a ١", "- NA 3 4 a 1", "7 NA 3 4 a 1\t"),
-    *(f"{'9' * 18} NA 3 4 a 1", f"{'1' * 19} NA 3 4 a 1", f"7 NA {'9' * 30} 4 a 1", '"7" NA "3" "4" "a" "1"'),
-    *('7 NA 3 91 "new york" 1', '7 NA 3 92 "a""b" 1', '7 NA 3 93 "" 1', '7 NA 3 94 " 1', '7 " 3 95 " 1', '7 NA 3 96 "a"b 1'),
-    *('7 NA 3 97 """" 1', '7 NA 3 98 "a\tb" 1', '"" NA 3 4 a ""', "7 NA 3 99 in\rside 1", f'7 NA 3 100 "{"x y" * 5000}" 1'),
-    *("#alpha : 0.5\t2.5E-02  NaN x -1 +.5 7.", "#alpha : 9 9", "#beta :0.01 2", "#Alpha : 3", "#alpha: 4", "#beta : inf"),
+    "",
+    " \t ",
+    "   ",
+    "# resumed",
+    HEADER,
+    " #1 NA 0 1 a 1",
+    "7",
+    "7 NA 3",
+    "7 NA 3 4 cut",
+    " NA 3 4 a 1",
+    "7 NA 3  a 1",
+    "7 NA 3 90  1",
+    "7 NA x 4 a 1 more 5",
+    "7\tNA\t3\t4\ta\t1",
+    "  7  NA  3  4  a  1 ",
+    "7 NA 3 4 a 1.0",
+    "+7 NA 3 4 a 1",
+    "-7 NA -3 -4 a -1",
+    "007 NA 3 04 a 01",
+    "7 NA 3 4 a \u0661",
+    "- NA 3 4 a 1",
+    "7 NA 3 4 a 1\t",
+    f"{'9' * 18} NA 3 4 a 1",
+    f"{'1' * 19} NA 3 4 a 1",
+    f"7 NA {'9' * 30} 4 a 1",
+    '"7" NA "3" "4" "a" "1"',
+    '7 NA 3 91 "new york" 1',
+    '7 NA 3 92 "a""b" 1',
+    '7 NA 3 93 "" 1',
+    '7 NA 3 94 " 1',
+    '7 " 3 95 " 1',
+    '7 NA 3 96 "a"b 1',
+    '7 NA 3 97 """" 1',
+    '7 NA 3 98 "a\tb" 1',
+    '"" NA 3 4 a ""',
+    "7 NA 3 99 in\rside 1",
+    '7 NA 3 100 "' + "x y" * 5000 + '" 1',
+    "#alpha : 0.5\t2.5E-02  NaN x -1 +.5 7.",
+    "#alpha : 9 9",
+    "#beta :0.01 2",
+    "#Alpha : 3",
+    "#alpha: 4",
+    "#beta : inf",
 ]
 _TYPES = {
     "long": pa.int64(),
@@ -70,6 +137,7 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
 
     weights = [0.0, 0.125, 0.25, 0.25, 0.5, 40.0, -0.25, math.nan, math.inf, -math.inf]
     ids = [*range(len(WORDS) + 5), HIGHEST]
+    themes = ["Tax", " tax ", "ÅNGA", "", "Unassigned"]
     days = [date(1989, 12, 31) + timedelta(days) for days in (0, 1, 2, 95, 96, 190, 800, 3700, 3701, 11000)]
     return {
         "state_tokens": _state_tokens(chance, documents),
@@ -96,7 +164,7 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         ],
         "incoming_documents": with_repeats([_incoming(chance, document) for document in documents]),
         "saved_document_weights": with_repeats(
-            [(chance.choice([1, 2, 3]), pick([*documents[4:], 98, 99]), pick(TOPICS), pick(weights)) for _ in range(200)]
+            [(chance.randint(1, 3), pick([*documents[4:], 98, 99]), pick(TOPICS), pick(weights)) for _ in range(200)]
             + [(4, None, 1, 0.5), (1, 97, 0, 0.0), (1, 96, 0, 0.25), (2, 96, 1, -0.25)]
         ),
         "saved_topic_weights": with_repeats(
@@ -104,7 +172,7 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
             + [(3, HIGHEST, 12345, 1.0)]
         ),
         "saved_dictionary": [(token_id, pick(WORDS, 0.1), token_id % 3) for token_id in ids[::2]],
-        "topic_themes": with_repeats([(pick(TOPICS[:6]), pick(["Tax", " tax ", "ÅNGA", "", "Unassigned"])) for _ in range(9)]),
+        "topic_themes": with_repeats([(pick(TOPICS[:6]), pick(themes)) for _ in range(9)]),
         "stop_words": [("BANK",), ("bank",), ("",), (None,), ("café",), ("unheard",)],
         "search_terms": [(1, "RIVER"), (1, "river"), (1, "tax"), (2, None), (2, "unheard"), (3, ""), (HIGHEST, "tax")],
         "events": with_repeats([(event, pick(documents[-6:]), pick(WORDS[:14], 0.2)) for event in range(80)]),
@@ -126,10 +194,11 @@ def _state_tokens(chance: random.Random, documents: list[int]) -> list[tuple]:
         absent = chance.sample(documents, 3)
         for document, pos, word, topic in text + chance.sample(text, 40):
             token_id = chance.choices([word, word + 1, HIGHEST, LOWEST], [400, 3, 1, 1])[0]
-            values = (document, "NA", pos, token_id, WORDS[word], topic if chance.random() < 0.9 else chance.choice(TOPICS))
+            topic_id = topic if chance.random() < 0.9 else chance.choice(TOPICS)
+            values = (document, "NA", pos, token_id, WORDS[word], topic_id)
             if document not in absent:
                 rows.append((state_id, *(None if chance.random() < 0.02 else value for value in values)))
-    rows += [(88, None, None, None, None, None, None), (1, 500, None, 0, None, None, 9), (1, None, None, 0, 700, None, 8)]
+    rows += [(88, *[None] * 6), (1, 500, None, 0, None, None, 9), (1, None, None, 0, 700, None, 8)]
     numbered = [(3 * row_id - 1000, *row) for row_id, row in enumerate(rows)]
     chance.shuffle(numbered)
     return numbered
@@ -156,7 +225,7 @@ def _state_text(chance: random.Random) -> dict[str, list[tuple]]:
 
 
 def _incoming(chance: random.Random, document: int) -> tuple:
-    midnight = chance.choice([datetime(2024, 3, 1, tzinfo=UTC), datetime(2024, 3, 5, tzinfo=UTC), datetime(1970, 1, 1, tzinfo=UTC)])
+    midnight = datetime(*chance.choice([(2024, 3, 1), (2024, 3, 5), (1970, 1, 1)]), tzinfo=UTC)
     published = midnight + timedelta(microseconds=chance.choice([0, -1, 1, 50 * 10**9]))
     received = published + timedelta(hours=chance.choice([-2, 1, 48]), microseconds=chance.choice([0, 1]))
     words = chance.choices([*WORDS, None, "unheard"], k=chance.choice([0, 1, 2, 9, 40]))

@@ -11,8 +11,12 @@ from topicmill.session import local_session
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # A zone far from UTC shows up any result that depends on the session's.
-    settings = {"spark.sql.session.timeZone": "Pacific/Auckland"}
+    settings = {
+        # A zone far from UTC shows up any result that depends on the session's.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        # Thousands of tiny jobs end before the JVM's optimizing compiler would pay off.
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = local_session(cores=8, memory="6g", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

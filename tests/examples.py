@@ -35,7 +35,9 @@ def states_of(spark: SparkSession, *states: list[tuple]) -> DataFrame:
 def with_topics(*documents: list[int | None]) -> list[tuple]:
     """A state in which only the topics matter."""
     return [
-        (document, pos, 0, "word", topic) for document, topics in enumerate(documents) for pos, topic in enumerate(topics)
+        (document, pos, 0, "word", topic)
+        for document, topics in enumerate(documents)
+        for pos, topic in enumerate(topics)
     ]
 
 

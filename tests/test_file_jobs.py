@@ -33,16 +33,31 @@ def test_bundle_files(spark, tmp_path, paths, caplog, many_partitions):
     assert "a.txt.gz: dropped 1 lines" in caplog.text
     assert all(part.suffix == ".gz" for part in folder.glob("*/part-*"))
     assert table_lines(folder / "document_topic_weights") == [
-        *("\tdocument_id\ttopic_id\tweight", "0\t0\t0\t0.625", "1\t0\t1\t0.375", "2\t1\t1\t1.0", "3\t2\t2\t1.0")
+        "\tdocument_id\ttopic_id\tweight",
+        "0\t0\t0\t0.625",
+        "1\t0\t1\t0.375",
+        "2\t1\t1\t1.0",
+        "3\t2\t2\t1.0",
     ]
     assert table_lines(folder / "document_topic_sufficient_statistics") == [
-        *("\tdocument_id\ttopic_id\tn_z", "0\t0\t0\t2.0", "1\t0\t1\t1.0", "2\t1\t1\t1.0", "3\t2\t2\t0.5")
+        "\tdocument_id\ttopic_id\tn_z",
+        "0\t0\t0\t2.0",
+        "1\t0\t1\t1.0",
+        "2\t1\t1\t1.0",
+        "3\t2\t2\t0.5",
     ]
     assert table_lines(folder / "dictionary") == [
-        *("token_id\ttoken\tdfs", "2\triver\t0", "0\tbank\t0", "1\tloan\t0", "3\ttax\t0")
+        "token_id\ttoken\tdfs",
+        "2\triver\t0",
+        "0\tbank\t0",
+        "1\tloan\t0",
+        "3\ttax\t0",
     ]
     assert table_lines(folder / "top_types_per_topic") == [
-        *("topic_id\ttokens\talpha", "0\tbank loan river\t0.0", "1\triver bank loan\t0.0", "2\ttax\t0.0")
+        "topic_id\ttokens\talpha",
+        "0\tbank loan river\t0.0",
+        "1\triver bank loan\t0.0",
+        "2\ttax\t0.0",
     ]
     keys = [(0, 0, 0), (1, 0, 1), (2, 0, 2), (3, 1, 0), (4, 1, 1), (5, 1, 2), (6, 2, 3)]
     for name, values in (
@@ -96,11 +111,22 @@ def test_pooled_files_from_the_command_line(spark, tmp_path, paths, capsys, monk
     assert capsys.readouterr().out.split() == [str(tmp_path)] * 2
     assert not list(tmp_path.glob("*/part-*.gz"))
     assert table_lines(tmp_path / "doc_topic_weights") == [
-        *("document_id\ttopic_id\tweight", f"0\t0\t{2 / 3}", f"0\t1\t{1 / 3}", "1\t1\t1.0", "2\t2\t1.0")
+        "document_id\ttopic_id\tweight",
+        f"0\t0\t{2 / 3}",
+        f"0\t1\t{1 / 3}",
+        "1\t1\t1.0",
+        "2\t2\t1.0",
     ]
     assert table_lines(tmp_path / "topic_token_weights") == [
-        *("topic_id\ttoken_id\tweight", "0\t0\t0.5", "0\t1\t0.25", "0\t2\t0.25"),
-        *("1\t0\t0.5", "1\t1\t0.25", "1\t2\t0.25", "2\t3\t0.5", "2\t4\t0.5"),
+        "topic_id\ttoken_id\tweight",
+        "0\t0\t0.5",
+        "0\t1\t0.25",
+        "0\t2\t0.25",
+        "1\t0\t0.5",
+        "1\t1\t0.25",
+        "1\t2\t0.25",
+        "2\t3\t0.5",
+        "2\t4\t0.5",
     ]
 
 
@@ -111,7 +137,9 @@ def test_summary_treats_each_state_alone(spark, paths):
         result.tables["dictionary"],
         [(0, 0, "river"), (0, 1, "bank"), (0, 2, "loan"), (1, 0, "stream"), (1, 1, "bank"), (1, 2, "tax")],
     )
-    assert_rows(result.tables["document_topic"], [(0, 0, 0, 0.75), (0, 1, 1, 1), (1, 0, 0, 0.5), (1, 0, 1, 0.5), (1, 2, 2, 1)])
+    assert_rows(
+        result.tables["document_topic"], [(0, 0, 0, 0.75), (0, 1, 1, 1), (1, 0, 0, 0.5), (1, 0, 1, 0.5), (1, 2, 2, 1)]
+    )
     assert_rows(result.tables["topic_type"], [(0, 1, 1, 2 / 3), (1, 0, 1, 1), (1, 1, 0, 1), (1, 2, 2, 1)])
 
 

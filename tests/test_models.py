@@ -76,7 +76,7 @@ def test_alpha(spark, data_dir):
 
     expected = []
     for state_id, state in load(data_dir, "state_tokens", "document_id", "topic_id").groupby("state_id"):
-        counts = {int(topic): rows.groupby("document_id").size().to_numpy() for topic, rows in state.groupby("topic_id")}
+        counts = {int(topic): rows.document_id.value_counts().to_numpy() for topic, rows in state.groupby("topic_id")}
         lengths = state.groupby("document_id").size().to_numpy()
         alphas = dict.fromkeys(counts, 0.1)
         for _ in range(50):
@@ -101,8 +101,8 @@ def test_effects(spark, data_dir):
     if len(mixes):
         terms = pd.get_dummies("party:" + index.party, dtype=float)
         terms = terms.assign(decades=[(day.year - 2005) / 10 for day in index.spoken_on], intercept=1.0)
-        design = terms.to_numpy()
-        solution = np.linalg.solve(design.T @ design + np.diag(terms.columns != "intercept"), design.T @ mixes.to_numpy())
+        design, penalties = terms.to_numpy(), np.diag(terms.columns != "intercept")
+        solution = np.linalg.solve(design.T @ design + penalties, design.T @ mixes.to_numpy())
         coefficients = pd.DataFrame(np.where(abs(solution) < 1e-9, 0, solution), terms.columns, mixes.columns)
         expected = [(topic, term, value) for (term, topic), value in coefficients.stack().items()]
     assert_rows(prevalence.topic_prevalence_effects(spark, data_dir), expected)
@@ -120,14 +120,16 @@ def test_map(spark, data_dir):
 
 def test_map_axes_without_variance_give_zero(spark):
     assert_rows(document_map(states_of(spark, with_topics([0], [1]))), [(0, 0.5**0.5, 0), (1, -(0.5**0.5), 0)])
-    assert_rows(document_map(states_of(spark, with_topics(*[[0, 1, 1]] * 7))), [(document, 0, 0) for document in range(7)])
+    alike = states_of(spark, with_topics(*[[0, 1, 1]] * 7))
+    assert_rows(document_map(alike), [(document, 0, 0) for document in range(7)])
 
 
 @pytest.mark.parametrize("folder", ["small", "large", "awkward"])
 def test_clusters(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(f"{folder}_dir")
     mixes = dense_mixes(data_dir)
-    result = cluster_documents(read_table(spark, data_dir, "state_tokens"), tmp_path).toPandas().sort_values("document_id")
+    states = read_table(spark, data_dir, "state_tokens")
+    result = cluster_documents(states, tmp_path).toPandas().sort_values("document_id")
     stored = pd.read_parquet(tmp_path)
     centres = stored.pivot(index="cluster_id", columns="topic_id", values="weight").to_numpy()
 
@@ -176,7 +178,7 @@ def test_the_stored_classifier_labels_later_documents(spark, tmp_path):
 
 def test_classifier_with_one_label_or_none(spark, tmp_path):
     states = states_of(spark, with_topics([0], [1]))
-    assert_rows(classify_documents(states, subjects(spark, "a", "b"), tmp_path), [(0, "test", "b", 1), (1, "train", "b", 1)])
-    assert_rows(
-        classify_documents(states, subjects(spark, "a"), tmp_path), [(0, "test", None, None), (1, "unlabelled", None, None)]
-    )
+    one_label = classify_documents(states, subjects(spark, "a", "b"), tmp_path)
+    assert_rows(one_label, [(0, "test", "b", 1), (1, "train", "b", 1)])
+    no_label = classify_documents(states, subjects(spark, "a"), tmp_path)
+    assert_rows(no_label, [(0, "test", None, None), (1, "unlabelled", None, None)])

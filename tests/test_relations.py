@@ -45,7 +45,8 @@ def test_matching(spark, data_dir):
         for saved_topic, rows in model.groupby("topic_id"):
             shares = (rows.groupby("token_id").weight.sum() / rows.weight.sum()).to_dict()
             for topic, own in current.items():
-                similarity[saved_topic, topic] = sum(math.sqrt(shares[word] * own[word]) for word in shares.keys() & own)
+                common = shares.keys() & own.keys()
+                similarity[saved_topic, topic] = sum(math.sqrt(shares[word] * own[word]) for word in common)
         matches = {}
         for saved_topic, topic in sorted(similarity, key=lambda pair: (-round(similarity[pair], 9), pair)):
             if saved_topic not in matches and topic not in matches.values():

@@ -80,7 +80,8 @@ def test_ordinals_within_a_hot_group(skewed):
 @pytest.mark.parametrize("k", [3, 1500])
 def test_top_rows_on_both_sides_of_the_optimizer_threshold(skewed, k):
     plain = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id"))))
-    assert_same_table(top_per_group(skewed, ["key"], [F.desc("id")], k).toArrow(), plain.where(f"rank <= {k}").toArrow())
+    top = top_per_group(skewed, ["key"], [F.desc("id")], k)
+    assert_same_table(top.toArrow(), plain.where(f"rank <= {k}").toArrow())
 
 
 @pytest.mark.parametrize("local_edges", [1, 10_000])

@@ -75,7 +75,8 @@ def test_runs_of_whitespace(spark, tmp_path):
 
 
 def test_only_plain_integers_are_ids(spark, tmp_path):
-    good, bad = ["-3", "007", "9" * 18, ""], ["+3", "3.0", "1e3", "x", "-", "9" * 19, "3\t", "\N{ARABIC-INDIC DIGIT ONE}"]
+    good = ["-3", "007", "9" * 18, ""]
+    bad = ["+3", "3.0", "1e3", "x", "-", "9" * 19, "3\t", "\N{ARABIC-INDIC DIGIT ONE}"]
     path = write_lines(tmp_path / "state.txt", [HEADER, *(f"0 NA 0 0 word {topic}" for topic in good + bad)])
     statuses = [row.status for row in parse_states(spark, [path]).orderBy(*ROW_ORDER).collect()]
     assert statuses == ["comment"] + ["accepted"] * len(good) + ["rejected"] * len(bad)

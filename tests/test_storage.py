@@ -24,7 +24,14 @@ def test_quoting_is_minimal(spark, tmp_path):
     table = local_table(spark, enumerate([" a b ", 'a"b', "a\tb", "a\\b", "", None, "#a,'"]), PAIRS)
     export_keyed(table.select("value", "key"), ["key"], tmp_path / "table")
     assert table_lines(tmp_path / "table") == [
-        *("key\tvalue", "0\t a b ", '1\t"a""b"', '2\t"a\tb"', "3\ta\\b", "4\t", "5\t", "6\t#a,'")
+        "key\tvalue",
+        "0\t a b ",
+        '1\t"a""b"',
+        '2\t"a\tb"',
+        "3\ta\\b",
+        "4\t",
+        "5\t",
+        "6\t#a,'",
     ]
 
 
@@ -32,7 +39,8 @@ def test_row_numbers_run_through_all_parts(spark, tmp_path, many_partitions):
     table = spark.range(1000).select((F.col("id") * 37 % 1000 - 500).alias("key"), F.lit(1 / 3).alias("weight"))
     stored = export_numbered(table, ["key"], tmp_path / "table")
     assert len(list((tmp_path / "table").glob("part-*.gz"))) > 4
-    assert table_lines(tmp_path / "table") == ["\tkey\tweight", *(f"{row}\t{row - 500}\t{1 / 3}" for row in range(1000))]
+    rows = [f"{row}\t{row - 500}\t{1 / 3}" for row in range(1000)]
+    assert table_lines(tmp_path / "table") == ["\tkey\tweight", *rows]
     assert stored.columns == ["ordinal", "key", "weight"]
 
 

@@ -39,7 +39,8 @@ def test_dictionary_entries_are_added_once_and_never_changed(spark, tmp_path):
         store.start_from(published)
         store.merge(states_of(spark, *states))
     assert_rows(
-        store.read(), [(0, None, 5, None), (9, "unused", 0, None), (1, "loan", 0, 0), (2, "river", 0, 0), (3, "tax", 0, 1)]
+        store.read(),
+        [(0, None, 5, None), (9, "unused", 0, None), (1, "loan", 0, 0), (2, "river", 0, 0), (3, "tax", 0, 1)],
     )
 
 

@@ -60,8 +60,10 @@ def test_lines_are_appended_once(follow, awkward_dir):
     job = follow(StateLineFollower, "state_lines", 3, "state_files")
     assert_same_table(job.read().toArrow(), run_sql(awkward_dir, statement("stream_state_files")))
     audit = run_sql(awkward_dir, statement("state_file_audit")).to_pandas().query("dialect == 'plain'")
-    for table, expected in ((job.tokens, audit.n_partial + audit.n_complete), (job.quarantine, audit.n_rejected)):
-        assert table.read().count() == table.read().select("state_id", "line_id").distinct().count() == expected.sum()
+    accepted = job.tokens.read().select("state_id", "row_id")
+    assert accepted.count() == accepted.distinct().count() == (audit.n_partial + audit.n_complete).sum()
+    rejected = job.quarantine.read().select("state_id", "line_id")
+    assert rejected.count() == rejected.distinct().count() == audit.n_rejected.sum()
 
 
 def test_documents_are_scored_or_set_aside_once(follow, awkward_dir):
@@ -69,7 +71,7 @@ def test_documents_are_scored_or_set_aside_once(follow, awkward_dir):
     expected = run_sql(awkward_dir, statement("stream_score_documents"))
     assert_same_table(job.read().toArrow(), expected)
     unscored = {row[0] for row in awkward.tables()["incoming_documents"]} - set(expected["document_id"].to_pylist())
-    assert unscored and sorted(row[0] for row in job.unscored.read().select("document_id").collect()) == sorted(unscored)
+    assert unscored and sorted(job.unscored.read().toArrow()["document_id"].to_pylist()) == sorted(unscored)
 
 
 def test_late_and_undated_documents_are_set_aside_once(follow, awkward_dir):

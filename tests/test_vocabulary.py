@@ -30,7 +30,8 @@ def test_types_are_numbered_by_first_appearance_in_each_state(spark, many_partit
 
 def test_a_topic_of_only_rare_words_is_pruned_away(spark):
     states = states_of(spark, [(0, 0, 0, f"word{number}", 0) for number in range(1001)] + [(0, 0, 0, "word5", 1)])
-    pruned = vocabulary.pruned_type_weights(count_cells(states, "topic_id", "token"), vocabulary.type_dictionary(states))
+    cells = count_cells(states, "topic_id", "token")
+    pruned = vocabulary.pruned_type_weights(cells, vocabulary.type_dictionary(states))
     assert_rows(pruned, [(0, 1, 5, 1)])
 
 
@@ -58,4 +59,4 @@ def test_at_least_one_top_word_is_required(spark, n_tokens):
 def test_folding_follows_the_full_unicode_rules(spark):
     words = ["ΟΔΟΣ", "οδος", "İ", " CAFÉ ", "café", "\tx"]
     folded = folded_topic_weights(states_of(spark, [(0, 0, token_id, word, 0) for token_id, word in enumerate(words)]))
-    assert_rows(folded.select("word", "n"), [(words[1], 2), ("i̇", 1), ("café", 2), ("\tx", 1)])
+    assert_rows(folded.select("word", "n"), [(words[1], 2), ("i\u0307", 1), ("café", 2), ("\tx", 1)])

@@ -60,14 +60,16 @@ def test_a_null_topic_counts_in_the_length_except_when_pruning(spark):
 
 def test_pruning_keeps_the_cut_itself_and_does_not_rescale(spark):
     cells = weights.count_cells(states_of(spark, with_topics([0] * 999 + [1], [0] * 1000 + [1])), *DOCUMENT_TOPIC)
-    assert_rows(weights.pruned_shares(cells, *DOCUMENT_TOPIC), [(0, 0, 0, 0.999), (0, 0, 1, 0.001), (0, 1, 0, 1000 / 1001)])
+    pruned = weights.pruned_shares(cells, *DOCUMENT_TOPIC)
+    assert_rows(pruned, [(0, 0, 0, 0.999), (0, 0, 1, 0.001), (0, 1, 0, 1000 / 1001)])
 
 
 def test_unusable_weights_count_as_zero(spark):
     rows = [(1, 1, 30.0), (1, 1, 30.0), (1, 2, 20.0), (1, 3, math.nan), (2, 1, math.inf), (2, 2, None), (None, 1, 1.0)]
     table = local_table(spark, rows, "topic_id long, token_id long, weight double")
     assert_rows(
-        weights.combine_weights([table], *TOPIC_TOKEN), [(1, 1, 0.75), (1, 2, 0.25), (1, 3, 0), (2, 1, None), (2, 2, None)]
+        weights.combine_weights([table], *TOPIC_TOKEN),
+        [(1, 1, 0.75), (1, 2, 0.25), (1, 3, 0), (2, 1, None), (2, 2, None)],
     )
 
 

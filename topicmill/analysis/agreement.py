@@ -42,9 +42,9 @@ def topic_flows(states: DataFrame, sampler_states: DataFrame) -> DataFrame:
 
 
 def state_agreement(states: DataFrame) -> DataFrame:
-    """For every two states, over the positions they share: the share of equal topics, and normalized mutual information.
+    """For every two states, over the positions that they share: the share of equal topics, and ``nmi``.
 
-    The latter doesn't change when a state's topics are renumbered.
+    That is the normalized mutual information, which doesn't change when a state's topics are renumbered.
     """
     trail = F.collect_list(F.struct("state_id", "topic_id")).alias("trail")
     trails = assignments(states).repartition(*POSITION).groupBy(*POSITION).agg(trail).select("trail")

@@ -29,9 +29,8 @@ def audit_lines(lines: DataFrame, state_ids: DataFrame) -> DataFrame:
 
     counts = state_ids.select("state_id").join(lines.groupBy("state_id", *dialects).count(), "state_id", "left")
     by_dialect = counts.unpivot(["state_id", "count"], dialects, "dialect", "class").groupBy("state_id", "dialect")
-    return by_dialect.agg(
-        *(F.sum(F.when(F.col("class") == name, F.col("count")).otherwise(0)).alias(f"n_{name}") for name in LINE_CLASSES)
-    )
+    in_class = {name: F.when(F.col("class") == name, F.col("count")).otherwise(0) for name in LINE_CLASSES}
+    return by_dialect.agg(*(F.sum(count).alias(f"n_{name}") for name, count in in_class.items()))
 
 
 def state_priors(lines: DataFrame, order: str = "row_id") -> DataFrame:
@@ -104,7 +103,7 @@ def audit_exports(exports: DataFrame, document_index: DataFrame) -> DataFrame:
 
 
 def export_drift(exports: DataFrame, states: DataFrame) -> DataFrame:
-    """The total variation distance from each document's mix in each export to its mix now, and topics gained and lost."""
+    """Per export and document: the total variation distance to its mix now, and the topics gained and lost."""
     usable = exports.where(present(*DOCUMENT_TOPIC) & is_positive("weight"))
     cells = usable.groupBy("bundle_id", *DOCUMENT_TOPIC).agg(F.sum("weight").alias("saved")).repartition("document_id")
     saved = with_total(cells, ["document_id", "bundle_id"], "topic_id", "saved")

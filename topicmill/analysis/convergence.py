@@ -25,7 +25,8 @@ def log_likelihood(states: DataFrame, sampler_states: DataFrame) -> DataFrame:
         .when(present("topic_id"), F.when(present("token_id"), "topic_cell").otherwise("topic"))
         .otherwise("word")
     )
-    histogram = counts.groupBy("state_id", kind.alias("kind"), F.col("count").alias("n")).agg(F.count("*").alias("times"))
+    by_value = counts.groupBy("state_id", kind.alias("kind"), F.col("count").alias("n"))
+    histogram = by_value.agg(F.count("*").alias("times"))
 
     def summed(kinds: list[str], value: Column) -> Column:
         return F.sum(F.when(F.col("kind").isin(kinds), value))

@@ -62,8 +62,9 @@ def smoothed_weights(states: DataFrame, sampler_states: DataFrame) -> DataFrame:
     """The dense document-topic matrix with each state's ``alpha`` added, averaged over the settled states."""
     priors = settled(sampler_states).where(is_positive("alpha"))
     state = ["state_id", "n_topics", "alpha"]
-    cells = pair_counts(rows_in_range(states, priors, "alpha"), *DOCUMENT_TOPIC, within=state).repartition("document_id")
-    documents = cells.groupBy("document_id", *state).agg(
+    cells = pair_counts(rows_in_range(states, priors, "alpha"), *DOCUMENT_TOPIC, within=state)
+    in_state = cells.repartition("document_id").groupBy("document_id", *state)
+    documents = in_state.agg(
         F.sum("n").alias("length"), F.map_from_entries(F.collect_list(F.struct("topic_id", "n"))).alias("counts")
     )
     counted = documents.withColumn("n_states", F.count("*").over(Window.partitionBy("document_id")))

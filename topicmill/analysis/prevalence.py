@@ -86,7 +86,8 @@ def signature_topics(
     states: DataFrame, document_index: DataFrame, n_topics: int = 3, min_share: float = 0.05, min_documents: int = 2
 ) -> DataFrame:
     """The topics that each speaker dwells on most compared with everyone, by the ``lift`` of their share."""
-    cells = materialize(_row_sums(states, document_index.where(present("speaker_id")).select("document_id", "speaker_id")))
+    speakers = document_index.where(present("speaker_id")).select("document_id", "speaker_id")
+    cells = materialize(_row_sums(states, speakers))
     sized = with_group_values(cells, ["topic_id"], "speaker_id", topic_rows=(F.sum, "n"))
     shared = sized.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("speaker_id")))
     competing = shared.where((F.col("n_documents") >= min_documents) & (F.col("share") >= min_share))
@@ -135,7 +136,8 @@ def _document_weights(states: DataFrame) -> DataFrame:
 
 
 def _weight_sums(weights: DataFrame, *group: str) -> DataFrame:
-    return weights.groupBy(*group, "topic_id").agg(F.sum("weight").alias("mass"), F.count_if("leads").alias("documents"))
+    groups = weights.groupBy(*group, "topic_id")
+    return groups.agg(F.sum("weight").alias("mass"), F.count_if("leads").alias("documents"))
 
 
 def _row_sums(states: DataFrame, facts: DataFrame) -> DataFrame:

@@ -34,8 +34,8 @@ def topic_search(states: DataFrame, search_terms: DataFrame, n_documents: int =
     require_positive("n_documents", n_documents)
     spark = states.sparkSession
     rows = states.where(present(*DOCUMENT_TOPIC, "token"))
-    spellings = rows.groupBy("token", "topic_id").count()
-    words = materialize(spellings.groupBy(lower_case("token").alias("word"), "topic_id").agg(F.sum("count").alias("weight")))
+    spellings = rows.groupBy("token", "topic_id").count().withColumn("word", lower_case("token"))
+    words = materialize(spellings.groupBy("word", "topic_id").agg(F.sum("count").alias("weight")))
 
     n_words = words.agg(F.count_distinct("word")).scalar()
     sizes = words.groupBy("topic_id").agg(F.sum("weight").alias("n")).select("topic_id", F.col("n") + beta * n_words)

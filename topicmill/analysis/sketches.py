@@ -34,9 +34,9 @@ def topic_reach(sketches: DataFrame) -> DataFrame:
 
 
 def frequent_words(states: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """Every word with ``min_share`` of a topic's rows, and none below four fifths of that, from a fixed set of counters.
+    """Every word with ``min_share`` of a topic's rows, and none below four fifths of that.
 
-    The estimate ``n`` is within a tenth of ``min_share * topic_rows`` of the true count.
+    Each topic has a fixed number of counters. The estimate ``n`` is off by at most ``min_share * topic_rows / 10``.
     """
     if not 0.0001 <= min_share <= 1:
         raise ValueError(f"min_share must lie between 0.0001 and 1, not {min_share}")

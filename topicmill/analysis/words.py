@@ -62,7 +62,8 @@ def filtered_topic_weights(
 ) -> DataFrame:
     """Pooled topic-word weights without stop words and without words that are in too few or too many documents."""
     n_documents = states.agg(F.count_distinct("document_id")).scalar()
-    frequencies = states.where(present("token_id")).groupBy("token_id").agg(F.count_distinct("document_id").alias("dfs"))
+    ids = states.where(present("token_id")).groupBy("token_id")
+    frequencies = ids.agg(F.count_distinct("document_id").alias("dfs"))
     usual = frequencies.where((F.col("dfs") >= min_documents) & (F.col("dfs") <= n_documents * max_document_share))
     allowed = first_words(states).join(stop_words, lower_case("token") == lower_case("word"), "left_anti")
     kept = usual.join(allowed, "token_id").select("token_id", "token")

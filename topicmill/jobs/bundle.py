@@ -51,7 +51,9 @@ def write_bundle(
     require_positive("n_tokens", n_tokens)
     states = locate_states(spark, paths)
     tally, dropped = tally_files(spark, states, Dialect.PLAIN, _SPELLING)
-    sources = [{"state_id": state.state_id, "path": state.path, "dropped_lines": dropped[state.state_id]} for state in states]
+    sources = [
+        {"state_id": state.state_id, "path": state.path, "dropped_lines": dropped[state.state_id]} for state in states
+    ]
     return _write(tally, sources, target_folder, with_counts, n_tokens)
 
 
@@ -103,11 +105,12 @@ def _write(tally: Tally, sources: list[dict], target_folder: str | None, with_co
             lambda: materialize(_combined(tally.topic_cells("token_id"), TOPIC_TOKEN)),
             lambda: materialize(first_words(tally.spellings())),
         )
+        overview = topic_overview(top_tokens(matrix, n_tokens), entries)
         run_together(
             spark,
             lambda: write_matrix("topic_type", matrix, TOPIC_TOKEN),
             lambda: write("dictionary", as_dictionary(entries.orderBy(*ROW_ORDER))),
-            lambda: write("top_types_per_topic", topic_overview(top_tokens(matrix, n_tokens), entries).sort("topic_id")),
+            lambda: write("top_types_per_topic", overview.orderBy("topic_id")),
         )
 
     manifest = files.join(folder, MANIFEST)

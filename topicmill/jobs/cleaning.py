@@ -58,7 +58,7 @@ def with_outcome(states: DataFrame, sampler_states: DataFrame) -> DataFrame:
 
 
 def clean_states(states: DataFrame, sampler_states: DataFrame, folder: str) -> CleanedStates:
-    """Write the tables ``clean`` and ``quarantine`` under ``folder``, replacing older ones; return them as read back."""
+    """Write ``clean`` and ``quarantine`` under ``folder``, replacing older tables; return them as read back."""
     rows = with_outcome(states, sampler_states)
     good = F.col("outcome") == OK
     clean, quarantine = run_together(

@@ -36,7 +36,8 @@ class IncrementalBundle:
         contributions = self.sums.read()
         for name, (a, b) in MATRICES.items():
             weights = shares(count_cells(rows, a, b, within=()), a, b, within=())
-            contributions = contributions.union(weights.select(F.lit(name), a, b, "n", *to_fixed_point(F.col("weight"))))
+            high, low = to_fixed_point(F.col("weight"))
+            contributions = contributions.union(weights.select(F.lit(name), a, b, "n", high, low))
         sums = contributions.groupBy(_KEYS).agg(*(F.sum(name).alias(name) for name in _SUMS))
         self.sums.replace(sums, len(held), {"state_ids": [*held, state_id]})
         return True

@@ -35,12 +35,15 @@ class SubjectModel:
     @classmethod
     def fit(cls, examples: DataFrame, penalty: float = 0.002) -> "SubjectModel":
         """Learn from mix vectors that have a ``subject``."""
-        labels = sorted(row.subject for row in collect_bounded(examples.select("subject").distinct(), MAX_LABELS, "labels"))
+        subjects = collect_bounded(examples.select("subject").distinct(), MAX_LABELS, "labels")
+        labels = sorted(row.subject for row in subjects)
         axis = TopicAxis.of(examples.select(F.inline("entries")))
         if len(labels) < 2:
             return cls(labels, axis, np.zeros(len(labels)), np.zeros((len(labels), len(axis))))
         label = (F.array_position(F.lit(labels), F.col("subject")) - 1).alias("label")
-        learner = LogisticRegression(family="multinomial", regParam=penalty, standardization=False, maxIter=30, tol=1e-4)
+        learner = LogisticRegression(
+            family="multinomial", regParam=penalty, standardization=False, maxIter=30, tol=1e-4
+        )
         fitted = learner.fit(examples.select(label, axis.features(F.sqrt).alias("features")))
         return cls(labels, axis, fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray())
 

@@ -47,7 +47,7 @@ def prevalence_effects(
 
 
 def _party_sums(states: DataFrame, document_index: DataFrame, base_year: int) -> DataFrame:
-    """For every party and every topic: the documents ``n`` and the sums of time ``x``, weight ``y`` and their products."""
+    """For every party and topic: the documents ``n`` and sums of time ``x``, weight ``y`` and their products."""
     facts = document_index.where(present("spoken_on", "party"))
     facts = facts.select("document_id", "party", ((F.year("spoken_on") - base_year) / 10).alias("time"))
     documents = as_vectors(document_mixes(states), "document_id").join(facts, "document_id")

@@ -17,7 +17,7 @@ ROW_ORDER = ("state_id", "row_id")
 
 
 def first_words(states: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Each ``token_id`` with the ``token`` of its first row, even if null, and that row's ``state_id`` and ``row_id``."""
+    """Each ``token_id`` with the ``token`` of its first row, even if null, and the place of that row."""
     # Reducing to spellings first needs only an integer minimum, which Spark does by hashing instead of sorting.
     spellings = _first_rows(states.where(present("token_id")), "token_id", "token")
     first = spellings.groupBy(*within, "token_id").agg(F.min(F.struct(*ROW_ORDER, "token")).alias("first"))

@@ -59,7 +59,7 @@ def match_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_topic_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per state and topic, and estimate from those how many words and documents each topic has reached."""
+    """Store a sketch per state and topic, and estimate from those the words and documents that topics reach."""
     summaries = sketches.reach_sketches(read_table(spark, data_dir, "state_tokens"))
     return sketches.topic_reach(write_parquet(summaries, new_folder(spark, "reach")))
 

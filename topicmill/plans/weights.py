@@ -67,7 +67,8 @@ def document_topic_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_type_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's topic-word weights without the negligible ones, keyed on fresh word numbers."""
     states = read_table(spark, data_dir, "state_tokens")
-    return vocabulary.pruned_type_weights(weights.count_cells(states, "topic_id", "token"), vocabulary.type_dictionary(states))
+    cells = weights.count_cells(states, "topic_id", "token")
+    return vocabulary.pruned_type_weights(cells, vocabulary.type_dictionary(states))
 
 
 def document_topic_averaged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] |
     """A session on this machine, with shuffles, file splits and memory pages sized for ``cores`` threads."""
     local = {
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MaxNewSize=1g -XX:MetaspaceSize=256m",
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",

@@ -40,7 +40,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_folder(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Follow the Parquet files that appear in ``folder``, by the schema of table ``name``, in batches of bounded size."""
+    """Follow the Parquet files that appear in ``folder``, by the schema of table ``name``, in bounded batches."""
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(str(folder))
 
 

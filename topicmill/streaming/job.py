@@ -40,7 +40,7 @@ class StreamJob(ABC):
         """The job's result as it is stored now."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. With an ``interval`` such as "1 minute" it keeps following; without, it stops when caught up."""
+        """Start or resume. It stops when it has caught up, unless given an ``interval`` such as "1 minute"."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", files.join(self.folder, "checkpoint")).start()

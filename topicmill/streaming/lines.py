@@ -9,21 +9,21 @@ from topicmill.sources.state_lines import ACCEPTED, HEADINGS, REJECTED, listed_l
 from topicmill.storage.scratch import cached
 from topicmill.streaming.job import StreamJob, add_to_stored
 
+_TOKENS = "state_id long, row_id long, document_id long, pos long, token_id long, token string, topic_id long"
+
 
 class StateLineFollower(StreamJob):
     """Parse a stream of ``line_id, file_path, line_text`` by the headers in ``state_files``.
 
-    Accepted lines are appended to ``tokens``, once for each state that lists their file, and rejected ones to
-    ``quarantine``. ``counts`` keeps each state's rows per topic and word.
+    Accepted lines are appended to the state table ``tokens``, once for each state that lists their file, and rejected
+    ones to ``quarantine``. ``counts`` keeps each state's rows per topic and word.
     """
 
     def __init__(self, spark: SparkSession, folder: str, state_files: DataFrame, dialect: Dialect = Dialect.PLAIN):
         super().__init__(spark, folder)
         self.state_files = state_files
         self.dialect = dialect
-        self.tokens = self.table(
-            "tokens", "state_id long, line_id long, document_id long, pos long, token_id long, token string, topic_id long"
-        )
+        self.tokens = self.table("tokens", _TOKENS)
         self.quarantine = self.table("quarantine", "state_id long, line_id long, line_text string")
         self.counts = self.table(
             "counts", "state_id long, topic_id long, token_id long, n long", key=["state_id", *TOPIC_TOKEN]
@@ -35,7 +35,7 @@ class StateLineFollower(StreamJob):
         bad_text = F.when(rejected, F.col("line_text")).alias("line_text")
         with cached(parsed.select("state_id", "line_id", "status", bad_text, *HEADINGS)) as lines:
             accepted = lines.where(F.col("status") == ACCEPTED)
-            self.tokens.write(accepted, batch_id)
+            self.tokens.write(accepted.withColumnRenamed("line_id", "row_id"), batch_id)
             self.quarantine.write(lines.where(rejected), batch_id)
             add_to_stored(self.counts, pair_counts(accepted, *TOPIC_TOKEN), batch_id)
 

@@ -1,5 +1,7 @@
 """Tables that follow a stream of state rows. Rows may come in any order and none is ever too late."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,29 +115,28 @@ class LiveAssignmentChanges(StreamJob):
             stored = self.trails.read(before=batch_id, matching=arrived.select(*POSITION))
             both = arrived.join(stored.withColumnRenamed("trail", "old"), list(POSITION), "left")
             in_order = F.sort_array(F.coalesce(F.concat("old", "arrived"), "arrived"))
-            trails = both.withColumn("visits", in_order).select(*POSITION, "old", _first_per_state("visits").alias("trail"))
-            with cached(trails):
+            merged = both.withColumn("visits", in_order).withColumn("trail", _turns("visits", "state_id"))
+            with cached(merged.select(*POSITION, "old", "trail")) as trails:
                 self.trails.write(trails, batch_id)
-                now, before = _trail_figures("trail"), _trail_figures("old")
-                gains = (F.sum(now[name] - F.when(present("old"), before[name]).otherwise(0)).alias(name) for name in now)
-                add_to_stored(self.figures, trails.groupBy("document_id").agg(*gains), batch_id)
+                add_to_stored(self.figures, _gains(trails), batch_id)
 
     def read(self) -> DataFrame:
         return self.figures.read().withColumn("change_rate", F.try_divide("n_changes", "n_comparisons"))
 
 
-def _new_values(trail: str, field: str) -> Column:
-    """The visits at which ``field`` differs from the visit before, and the first."""
+def _turns(trail: str, field: str) -> Column:
+    """The first visit of a trail, and those at which ``field`` differs from the visit before."""
     return F.filter(trail, lambda visit, place: ~visit[field].eqNullSafe(F.get(trail, place - 1)[field]))
 
 
-def _first_per_state(visits: str) -> Column:
-    return _new_values(visits, "state_id")
+def _gains(trails: DataFrame) -> DataFrame:
+    """Per document, how much the figures of the new trails exceed those of the ``old`` ones."""
 
+    def gain(length: Callable[[str], Column]) -> Column:
+        return F.sum(length("trail") - F.coalesce(length("old"), F.lit(1)))
 
-def _trail_figures(trail: str) -> dict[str, Column]:
-    return {
-        "n_positions": F.lit(1),
-        "n_comparisons": F.size(trail) - 1,
-        "n_changes": F.size(_new_values(trail, "topic_id")) - 1,
-    }
+    return trails.groupBy("document_id").agg(
+        F.count_if(F.col("old").isNull()).alias("n_positions"),
+        gain(F.array_size).alias("n_comparisons"),
+        gain(lambda trail: F.array_size(_turns(trail, "topic_id"))).alias("n_changes"),
+    )
