@@ -57,6 +57,16 @@ def test_lookup_beyond_the_broadcast_budget_spreads_hot_and_null_keys(spark, ske
     assert "SortMergeJoin" in final_plan(result)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_lookup_salts_hot_keys_whose_entries_are_too_large(spark, skewed, configure, how):
+    configure(BROADCAST_SETTING, 0)
+    configure("spark.sql.shuffle.partitions", 32)
+    table = spark.range(900).select(F.col("id").alias("key"), F.col("id").cast("string").alias("label"))
+    result = lookup(skewed, table, ["key"], how, hot_keys=3)
+    assert_same_table(result.toArrow(), skewed.join(table, "key", how).toArrow())
+    assert largest_partition(result) < ROWS / 5
+
+
 def test_the_broadcast_check_weighs_nested_values(spark, configure):
     configure(BROADCAST_SETTING, 1000)
     assert fits_broadcast(local_table(spark, [(["a", None],), (None,)], "words array<string>"))

@@ -33,6 +33,7 @@ def test_each_state_is_read_by_its_own_header(spark, tmp_path):
     commented = [HEADER, "#alpha : 0.1 0.1", "#beta : 0.01", *lines_of(STATE_B), "", HEADER]
     paths = [write_lines(tmp_path / "z.txt", reordered), write_lines(tmp_path / "a.txt", commented)]
     assert in_order(spark, paths) == STATE_A + STATE_B
+    assert parse_states(spark, paths).where("status = 'rejected'").isEmpty()
 
 
 def test_a_path_listed_twice_is_two_states(spark, tmp_path):

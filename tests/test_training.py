@@ -1,6 +1,8 @@
 """The sampler finds planted topics, and the training jobs built on it keep their promises."""
 
+import math
 import random
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -11,7 +13,7 @@ from tests.examples import load, states_of, table_lines
 from tests.stopping import stopped_at_step
 from topicmill.analysis.convergence import log_likelihood
 from topicmill.jobs.cleaning import with_outcome
-from topicmill.models.sampler import Chain
+from topicmill.models.sampler import Chain, Sampler
 from topicmill.models.training import ContinuedChains, compare_topic_counts, refit_model, train
 from topicmill.operators.bounds import local_table
 from topicmill.operators.positions import BLOCK_SIZE
@@ -42,6 +44,35 @@ def test_planted_topics_are_found_whatever_the_partitioning(spark, configure):
     assert_same_table(train(states.repartition(5), {0: Chain(6)}, exchanges=2).toArrow(), result)
 
 
+def test_chains_keep_the_exact_posterior_of_a_tiny_corpus(spark):
+    """Chains that start from the posterior must still follow it afterwards, though their shards share a word."""
+    text = [(0, 0, 0), (0, 1, 1), (0, BLOCK_SIZE, 2), (1, 0, 0), (1, 1, 3), (1, 2, 4)]
+    documents, _, words = np.array(text).T
+    alpha, beta, n_chains = 0.3, 0.2, 600
+
+    def density(topics):
+        by_document, by_word = np.zeros((2, 2)), np.zeros((2, 5))
+        np.add.at(by_document, (documents, topics), 1)
+        np.add.at(by_word, (topics, words), 1)
+        gamma = np.vectorize(math.gamma)
+        return gamma(by_document + alpha).prod() * gamma(by_word + beta).prod() / gamma((by_word + beta).sum(1)).prod()
+
+    def agreements(states):
+        return np.array([states[:, a] == states[:, b] for a, b in combinations(range(len(text)), 2)])
+
+    possible = np.array(list(product(range(2), repeat=len(text))))
+    posterior = np.array([density(topics) for topics in possible]) / sum(map(density, possible))
+    starts = np.random.default_rng(0).choice(possible, n_chains, p=posterior)
+    rows = [(chain, *token, topic) for chain, topics in enumerate(starts) for token, topic in zip(text, topics)]
+    tokens = local_table(spark, rows, "state_id long, document_id long, pos long, token_id long, topic_id long")
+    sampler = Sampler(tokens, {chain: Chain(2, alpha, beta, seed=chain) for chain in range(n_chains)})
+    sampler.run(exchanges=1, sweeps=5)
+
+    ends = sampler.tokens.orderBy("state_id", "document_id", "pos").toPandas().topic_id.to_numpy().reshape(starts.shape)
+    assert (ends != starts).mean() > 0.15
+    np.testing.assert_allclose(agreements(ends).mean(axis=1), agreements(possible) @ posterior, atol=0.06)
+
+
 @pytest.mark.parametrize(("folder", "gain"), [("medium", 0.3), ("awkward", 0.0)])
 def test_refit_beats_word_frequencies(spark, request, tmp_path, folder, gain):
     data_dir = request.getfixturevalue(f"{folder}_dir")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep the regex engine from recursing on very long fields.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
 
 class Dialect(StrEnum):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.predicates import present
-from topicmill.operators.bounds import broadcast_if_small, fits_broadcast
+from topicmill.operators.bounds import fits_broadcast
 from topicmill.storage.scratch import materialize
 
 HOT_KEYS = 4096
@@ -17,10 +17,15 @@ SALT = "_salt"
 Aggregate = tuple[Callable[[Column | str], Column], Column | str]
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session divides a shuffle among."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    """Add the column :data:`SALT`, which cuts any group into as many slices as there are shuffle partitions."""
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn(SALT, F.xxhash64(spread_by).bitwiseAND(2 ** (slices - 1).bit_length() - 1))
+    """Add the column :data:`SALT`, which cuts any group into at least as many slices as a shuffle has tasks."""
+    slices = 2 ** (shuffle_partitions(rows) - 1).bit_length()
+    return rows.withColumn(SALT, F.xxhash64(spread_by).bitwiseAND(slices - 1))
 
 
 def with_group_values(cells: DataFrame, keys: Sequence[str], spread_by: str, **values: Aggregate) -> DataFrame:
@@ -44,16 +49,31 @@ def lookup(
 
     A table within the broadcast budget is broadcast. Of a larger one, only the entries of the most frequent keys
     are, so the facts with those keys, or with a null key, never move; the long tail is joined by an even shuffle.
-    ``table`` is read more than once: pass a stored or materialized one.
+    If even those entries are too large, their keys are salted. ``table`` is read more than once: pass a stored or
+    materialized one.
     """
     on = list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), on, how)
 
     frequencies = facts.where(present(*on)).groupBy(*on).agg(F.count("*").alias("_rows"))
-    hot = F.broadcast(materialize(frequencies.orderBy(F.desc("_rows"), *on).limit(hot_keys)))
-    hot_entries = broadcast_if_small(materialize(table.join(hot, on, "left_semi")))
-    marked = facts.join(hot, on, "left")
-    stays = F.col("_rows").isNotNull() | ~present(*on)
-    in_place = marked.where(stays).drop("_rows").join(hot_entries, on, how)
-    return in_place.unionByName(marked.where(~stays).drop("_rows").join(table, on, how))
+    hot = materialize(frequencies.orderBy(F.desc("_rows"), *on).limit(hot_keys))
+    marked = facts.join(F.broadcast(hot), on, "left")
+    is_hot = F.col("_rows").isNotNull() | ~present(*on)
+    hot_facts, hot_entries = marked.where(is_hot), materialize(table.join(F.broadcast(hot), on))
+    if fits_broadcast(hot_entries):
+        head = hot_facts.join(F.broadcast(hot_entries), on, how)
+    else:
+        head = _salted_join(hot_facts, hot_entries, on, how, hot.agg(F.sum("_rows")).first()[0])
+    return head.drop("_rows").unionByName(marked.where(~is_hot).drop("_rows").join(table, on, how))
+
+
+def _salted_join(facts: DataFrame, entries: DataFrame, on: list[str], how: str, n_rows: int) -> DataFrame:
+    """Cut each key into slices in proportion to its ``_rows``, which takes about one copy of an entry per task."""
+    tasks = shuffle_partitions(facts)
+    slices = F.coalesce(F.ceil(F.col("_rows") / n_rows * tasks), F.lit(tasks)).cast("int")
+    # A hash of a row's integers and its partition, unlike a random salt, stays the same when a lost task runs again.
+    ids = [name for name, kind in facts.dtypes if kind == "bigint"]
+    spread = facts.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *ids), slices))
+    copies = entries.withColumn(SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return spread.join(copies, [*on, SALT], how).drop(SALT)

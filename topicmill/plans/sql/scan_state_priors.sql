@@ -2,7 +2,7 @@
 WITH priors AS (
     SELECT state_id, split_part(line_text, ' ', 1) AS prior, list_transform(
         regexp_extract_all(line_text[instr(line_text, ':') + 1:], '[^ \t]+'),
-        lambda x: if(regexp_full_match(x, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?'), try_cast(x AS DOUBLE), NULL)
+        lambda x: if(regexp_full_match(x, '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?'), try_cast(x AS DOUBLE), NULL)
     ) AS numbers
     FROM state_files JOIN state_lines USING (file_path)
     WHERE starts_with(line_text, '#alpha :') OR starts_with(line_text, '#beta :')

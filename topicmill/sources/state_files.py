@@ -57,7 +57,7 @@ def locate_states(spark: SparkSession, paths: StatePaths) -> list[StateFile]:
 
 
 def read_lines(spark: SparkSession, states: Sequence[StateFile]) -> DataFrame:
-    """Every line, headers included, as ``state_id, row_id, layout, line_text``.
+    """Every line, headers included, as ``state_id, row_id, layout, is_header, line_text``.
 
     ``row_id`` rises through a state in file order, with gaps, however Spark splits the files and packs them into tasks.
     """
@@ -68,7 +68,7 @@ def read_lines(spark: SparkSession, states: Sequence[StateFile]) -> DataFrame:
         for place, part in enumerate(state.parts):
             listing.append((part.uri, state.state_id, offsets[place] + place * stride, stride, state.header))
     parts = local_table(spark, listing, "uri string, state_id long, offset long, stride long, header string")
-    layouts = parts.withColumn("layout", header_layout(F.col("header"))).drop("header")
+    layouts = parts.withColumn("layout", header_layout(F.col("header")))
 
     paths = sorted({files.literal(part.path) for state in states for part in state.parts})
     value = F.col("value")
@@ -79,7 +79,8 @@ def read_lines(spark: SparkSession, states: Sequence[StateFile]) -> DataFrame:
         F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line_text"),
     )
     row_id = (F.shiftleft(F.expr("(offset + start) div stride"), _LINE_BITS) + F.col("place")).alias("row_id")
-    return scanned.join(F.broadcast(layouts), "uri").select("state_id", row_id, "layout", "line_text")
+    is_header = (F.col("line_text") == F.col("header")).alias("is_header")
+    return scanned.join(F.broadcast(layouts), "uri").select("state_id", row_id, "layout", is_header, "line_text")
 
 
 def parse_states(spark: SparkSession, paths: StatePaths, dialect: Dialect = Dialect.PLAIN) -> DataFrame:

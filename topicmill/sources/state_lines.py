@@ -32,17 +32,17 @@ def header_layout(header: Column) -> Column:
 
 
 def listed_lines(state_files: DataFrame, state_lines: DataFrame) -> DataFrame:
-    """Lines kept in a table, once for every state that lists their file, with ``state_id`` and ``layout``."""
+    """The lines after the header, kept in a table, once for every state that lists their file."""
     layouts = state_files.select("file_path", "state_id", header_layout(F.col("header_line")).alias("layout"))
-    return lookup(state_lines, layouts, ["file_path"]).drop("file_path")
+    return lookup(state_lines, layouts, ["file_path"]).drop("file_path").withColumn("is_header", F.lit(False))
 
 
 def parse_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Add the typed columns and a ``status`` to rows that have ``line_text`` and ``layout``.
+    """Add the typed columns and a ``status`` to rows that have ``line_text``, ``layout`` and ``is_header``.
 
-    The status is the first that fits of ``blank``, ``comment`` (led by ``#``), ``rejected`` (an id is neither absent
-    nor an integer) and ``accepted``. Absent and empty fields are null, and so are all fields of a line that isn't
-    accepted. Words stay text, also ``null``, ``NA`` and ``0042``.
+    The status is the first that fits of ``blank``, ``comment`` (a header, or led by ``#``), ``rejected`` (an id is
+    neither absent nor an integer) and ``accepted``. Absent and empty fields are null, and so are all fields of a line
+    that isn't accepted. Words stay text, also ``null``, ``NA`` and ``0042``.
     """
     line = F.col("line_text")
     split = _computed_once(lines, _fields=split_fields(line, dialect))
@@ -54,7 +54,8 @@ def parse_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
     for name in ID_FIELDS:
         malformed = malformed | (F.col(name).isNull() & F.col(f"_{name}").isNotNull())
     blank = F.col("document_id").isNull() & is_blank(line)
-    status = F.when(blank, BLANK).when(line.startswith("#"), COMMENT).when(malformed, REJECTED).otherwise(ACCEPTED)
+    comment = F.col("is_header") | line.startswith("#")
+    status = F.when(blank, BLANK).when(comment, COMMENT).when(malformed, REJECTED).otherwise(ACCEPTED)
 
     values = {name: F.col(name) for name in ID_FIELDS} | {"pos": as_integer(F.col("_pos")), "token": F.col("_token")}
     accepted = F.col("status") == ACCEPTED
