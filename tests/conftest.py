@@ -37,8 +37,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def many_partitions(configure: Callable[[str, object], None]) -> None:
-    """Keep small data spread over all shuffle partitions, as large data would be."""
+    """Keep small data spread over all shuffle partitions and over many Arrow batches, as large data would be."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
 
 
 @pytest.fixture(scope="session")
@@ -68,4 +69,6 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(params=["small", "awkward", "empty"])
 def data_dir(request: pytest.FixtureRequest) -> str:
+    if request.param == "awkward":
+        request.getfixturevalue("many_partitions")
     return request.getfixturevalue(f"{request.param}_dir")

@@ -18,6 +18,8 @@ from topicmill.sources.tables import read_table
 @pytest.fixture(params=["large", "awkward", "empty"])
 def data_dir(request):
     """Sketches are exact on little data, so these tests take the large folder in place of the small one."""
+    if request.param == "awkward":
+        request.getfixturevalue("many_partitions")
     return request.getfixturevalue(f"{request.param}_dir")
 
 

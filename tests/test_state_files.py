@@ -1,12 +1,14 @@
 """Reading state text. The damaged lines are made up for these tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.examples import HEADER, STATE_A, STATE_B, lines_of, write_lines, write_state
 from topicmill.analysis.audits import state_priors
 from topicmill.functions.fields import Dialect
 from topicmill.operators.vocabulary import ROW_ORDER, dictionary, type_dictionary
+from topicmill.sources import state_files
 from topicmill.sources.state_files import (
     locate_states,
     parse_states,
@@ -15,7 +17,7 @@ from topicmill.sources.state_files import (
     read_vocabulary,
     with_line_numbers,
 )
-from topicmill.sources.state_lines import HEADINGS, rename_headings
+from topicmill.sources.state_lines import HEADINGS, parse_lines, rename_headings
 
 
 def in_order(spark, paths, dialect=Dialect.PLAIN):
@@ -116,6 +118,17 @@ def test_order_and_line_numbers_survive_split_files(spark, tmp_path, configure,
     assert len(types) == 2 * 7001 and all(row.token == f"{('first', 'b')[row.state_id]}{row.type_id}" for row in types)
 
 
+def test_a_large_gzip_file_is_parsed_by_many_tasks_and_keeps_its_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state_files, "LARGE_COMPRESSED_BYTES", 1000)
+    large = write_state(tmp_path / "large.gz", [(0, pos, 0, "word", 0) for pos in range(80_000)])
+    small = write_state(tmp_path / "small.gz", STATE_A[:4])
+    lines = read_lines(spark, locate_states(spark, [large, small]))
+    tasks = lines.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(task["count"] for task in tasks.collect()) < 40_000
+    rows = parse_lines(with_line_numbers(lines), Dialect.PLAIN).where("status = 'accepted'")
+    assert_rows(rows.groupBy("state_id", F.col("line_no") - F.col("pos")).count(), [(0, 2, 80_000), (1, 2, 4)])
+
+
 def test_sampler_headings_are_renamed(spark):
     table = spark.range(1).select(*["id"] * 6).toDF(*HEADER.split())
     assert rename_headings(table).columns == ["document_id", "source", "pos", "token_id", "token", "topic_id"]

@@ -80,6 +80,16 @@ def test_a_failed_step_is_invisible_and_a_repeated_one_ignored(spark, tmp_path):
     assert_rows(table.read(), [(1, "a"), (1, "b")])
 
 
+def test_a_reader_sees_later_steps_and_no_step_can_be_skipped(spark, tmp_path):
+    reader, writer = (VersionedTable(spark, str(tmp_path), PAIRS) for _ in range(2))
+    rows = local_table(spark, [(1, "a")], PAIRS)
+    for version in range(2):
+        writer.write(rows, version)
+        assert reader.read().count() == version + 1
+    with pytest.raises(ValueError, match="lacks step 2"):
+        writer.write(rows, 3)
+
+
 def stand_in_session(master, settings):
     chosen = []
     context = SimpleNamespace(

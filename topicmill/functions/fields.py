@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep the regex engine from recursing on very long fields.
 _QUOTED = r'"(?:[^"]++|"")*+"'
+_INTEGER = r"\A-?[0-9]{1,18}\z"
 _NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
 
@@ -50,9 +51,7 @@ def field_value(field: Column, dialect: Dialect) -> Column:
 
 def as_integer(text: Column) -> Column:
     """An optional minus and 1 to 18 ASCII digits as a bigint; null for anything else."""
-    # This runs three times per line, and trimming is cheaper than matching a pattern.
-    digits = F.when(text.startswith("-"), F.substr(text, F.lit(2))).otherwise(text)
-    return F.when(_holds_only(digits, "0123456789") & F.octet_length(digits).between(1, 18), text.cast("long"))
+    return F.when(text.rlike(_INTEGER), text.cast("long"))
 
 
 def as_number(text: Column) -> Column:
@@ -62,8 +61,4 @@ def as_number(text: Column) -> Column:
 
 def is_blank(line: Column) -> Column:
     """True for a line of nothing but spaces and tabs."""
-    return _holds_only(line, " \t")
-
-
-def _holds_only(text: Column, characters: str) -> Column:
-    return F.btrim(text, F.lit(characters)) == ""
+    return F.btrim(line, F.lit(" \t")) == ""

@@ -33,7 +33,7 @@ def import_states(
     """Load states into ``folder/status=accepted/state_id=N`` and their bad lines into ``status=rejected``.
 
     A state that is loaded again replaces its own rows and no others. To add to an existing table, pass the paths as a
-    mapping from ``state_id``. Lines go from the scan to the writer without a shuffle.
+    mapping from ``state_id``. Each line is parsed once, and the rows are not sorted.
     """
     states = locate_states(spark, paths)
     partitions = [

@@ -9,6 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.models.features import feature_vector
 from topicmill.operators.bounds import collect_bounded, local_table
 from topicmill.operators.vectors import TopicAxis, as_vectors
 from topicmill.operators.weights import document_mixes
@@ -44,7 +45,7 @@ class SubjectModel:
         learner = LogisticRegression(
             family="multinomial", regParam=penalty, standardization=False, maxIter=30, tol=1e-4
         )
-        fitted = learner.fit(examples.select(label, axis.features(F.sqrt).alias("features")))
+        fitted = learner.fit(examples.select(label, feature_vector(axis, F.sqrt)))
         return cls(labels, axis, fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray())
 
     @classmethod

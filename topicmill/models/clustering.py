@@ -5,6 +5,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.models.features import feature_vector
 from topicmill.operators.bounds import local_table
 from topicmill.operators.centres import assign_cells, cell_statistics
 from topicmill.operators.ranking import require_positive
@@ -40,7 +41,7 @@ def cluster_documents(states: DataFrame, centres_folder: str, n_clusters: int =
 def _kmeans_centres(mixes: MixVectors, n_clusters: int, seed: int) -> np.ndarray:
     if n_clusters == 1 or mixes.n_documents < 2:
         return mixes.means[None, :]
-    features = mixes.vectors.select(mixes.axis.features().alias("features"))
+    features = mixes.vectors.select(feature_vector(mixes.axis))
     return np.array(KMeans(k=n_clusters, seed=seed, maxIter=20, tol=1e-3).fit(features).clusterCenters())
 
 

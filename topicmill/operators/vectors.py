@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,13 +49,6 @@ class TopicAxis:
         """The ids as an array literal."""
         return F.expr(f"array({', '.join(map(str, self.ids))})").cast("array<long>")
 
-    def features(self, scale: Callable[[Column], Column] = lambda weight: weight) -> Column:
-        """The column ``entries`` as a dense vector for Spark's machine-learning estimators."""
-        weights = F.map_from_entries("entries")
-        zeros = F.map_from_arrays(self.column(), F.array_repeat(F.lit(0.0), len(self)))
-        filled = F.map_zip_with(zeros, weights, lambda _, zero, weight: F.coalesce(scale(weight), zero))
-        return array_to_vector(F.slice(F.map_values(filled), 1, len(self)))
-
     def dense(self, entries: pa.ListArray) -> np.ndarray:
         """One row per list of ``(topic_id, weight)`` entries. Topics that aren't on the axis are left out."""
         block = np.zeros((len(entries), len(self)))

@@ -1,26 +1,33 @@
 """Read an ordered list of state text files in one scan.
 
 A state is a file, plain or compressed as its extension says, or a folder of part files whose first part starts with
-the header. Large plain files are split among tasks. A gzip file can't be, so store a very large compressed state as
-parts. ``state_id`` is the place of a path in the list, and a path that is listed twice is two states.
+the header. Large plain files are split among tasks. A gzip file can't be: one task unpacks it, and if it is large,
+deals its lines out to the others for parsing. ``state_id`` is the place of a path in the list, and a path that is
+listed twice is two states.
 """
 
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import reduce
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.fields import Dialect, as_integer, field_value, split_fields
 from topicmill.operators.bounds import TooLargeError, local_table
-from topicmill.operators.skew import lookup
+from topicmill.operators.skew import lookup, shuffle_partitions
 from topicmill.sources.state_lines import ACCEPTED, HEADINGS, WORD_FIELD, header_layout, parse_lines
 from topicmill.storage import files
 from topicmill.storage.scratch import materialize
 
 MAX_PARTS = 500_000
+LARGE_COMPRESSED_BYTES = 16 * 2**20
+"""From this size, a compressed file holds more text than one task should parse."""
+
+_UNSPLITTABLE = (".gz", ".zst", ".lz4", ".snappy", ".deflate")
+_DEALT_LINES = 10_000
 
 # A line's row_id is the number of its split in the state, followed by 33 bits that rise from line to line in a task.
 _LINE_BITS = 33
@@ -70,17 +77,11 @@ def read_lines(spark: SparkSession, states: Sequence[StateFile]) -> DataFrame:
     parts = local_table(spark, listing, "uri string, state_id long, offset long, stride long, header string")
     layouts = parts.withColumn("layout", header_layout(F.col("header")))
 
-    paths = sorted({files.literal(part.path) for state in states for part in state.parts})
-    value = F.col("value")
-    scanned = spark.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().bitwiseAND(2**_LINE_BITS - 1).alias("place"),
-        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line_text"),
-    )
+    scanned = _scan(spark, {part for state in states for part in state.parts})
     row_id = (F.shiftleft(F.expr("(offset + start) div stride"), _LINE_BITS) + F.col("place")).alias("row_id")
     is_header = (F.col("line_text") == F.col("header")).alias("is_header")
-    return scanned.join(F.broadcast(layouts), "uri").select("state_id", row_id, "layout", is_header, "line_text")
+    state_id = F.coalesce("state_id", F.raise_error(F.concat(F.lit("unlisted file: "), "uri"))).alias("state_id")
+    return scanned.join(F.broadcast(layouts), "uri", "left").select(state_id, row_id, "layout", is_header, "line_text")
 
 
 def parse_states(spark: SparkSession, paths: StatePaths, dialect: Dialect = Dialect.PLAIN) -> DataFrame:
@@ -106,7 +107,7 @@ def read_vocabulary(spark: SparkSession, paths: StatePaths) -> DataFrame:
 def with_line_numbers(lines: DataFrame) -> DataFrame:
     """Replace the ``row_id`` of :func:`read_lines` by ``line_no``, the header being line 1.
 
-    A first pass counts the lines of every split; the lines themselves are never shuffled.
+    A first pass counts the lines of every split; the lines themselves are not sorted.
     """
     split = ["state_id", "split"]
     lines = lines.withColumn("split", F.shiftright("row_id", _LINE_BITS))
@@ -117,6 +118,27 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     return numbered.drop("split", "row_id", "shift")
 
 
+def _scan(spark: SparkSession, parts: set[files.Entry]) -> DataFrame:
+    """The lines of the files, with their file, the offset of their split and their place in the task that read them."""
+    value = F.col("value")
+    scans = []
+    for must_deal, group in groupby(sorted(parts, key=lambda part: (_must_deal(part), part.path)), _must_deal):
+        lines = spark.read.text([files.literal(part.path) for part in group], lineSep="\n").select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().bitwiseAND(2**_LINE_BITS - 1).alias("place"),
+            F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line_text"),
+        )
+        if must_deal:
+            lines = lines.repartition(shuffle_partitions(lines), "uri", F.floor(F.col("place") / _DEALT_LINES))
+        scans.append(lines)
+    return reduce(DataFrame.union, scans)
+
+
+def _must_deal(part: files.Entry) -> bool:
+    return part.name.endswith(_UNSPLITTABLE) and part.size > LARGE_COMPRESSED_BYTES
+
+
 def _locate(spark: SparkSession, state_id: int, path: str) -> StateFile:
     entries = [entry for entry in files.list_entries(spark, path) if not files.is_hidden(entry.name)]
     if any(entry.is_folder for entry in entries):

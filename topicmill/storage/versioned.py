@@ -43,15 +43,22 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self.merge_after = merge_after
+        self._known: list[Version] = []
 
     def versions(self) -> list[Version]:
         """The published steps, oldest first."""
-        names = files.list_names(self.spark, files.join(self.folder, "_published"))
-        return [Version(int(name[:10]), name.endswith("whole")) for name in names if not files.is_hidden(name)]
+        if not self._known:
+            names = files.list_names(self.spark, files.join(self.folder, "_published"))
+            markers = (name for name in names if not files.is_hidden(name))
+            self._known = [Version(number, name.endswith("whole")) for number, name in enumerate(markers)]
+        # Steps are consecutive and never change, so a long history is listed once and then only probed for more.
+        while newer := self._published_as(len(self._known)):
+            self._known.append(newer)
+        return list(self._known)
 
     def next_version(self) -> int:
         """The number of the step to write next; 0 for a new table."""
-        return max((version.number for version in self.versions()), default=-1) + 1
+        return len(self.versions())
 
     def note(self) -> dict:
         """What the latest step recorded along with its rows."""
@@ -94,12 +101,19 @@ class VersionedTable:
         self._publish(rows, Version(version, whole=True), note or {})
 
     def _publish(self, rows: DataFrame, version: Version, note: dict) -> None:
-        if version.number >= self.next_version():
+        expected = self.next_version()
+        if version.number > expected:
+            raise ValueError(f"{self.folder} lacks step {expected}, so it can't take step {version.number}")
+        if version.number == expected:
             typed = self._typed(rows)
             ordered = typed.sortWithinPartitions(self.key) if self.key else typed
             ordered.write.mode("overwrite").parquet(self._data(version))
             files.publish_line(self.spark, self._marker(version), json.dumps(note))
 
+    def _published_as(self, number: int) -> Version | None:
+        kinds = (Version(number, whole) for whole in (False, True))
+        return next((version for version in kinds if files.exists(self.spark, self._marker(version))), None)
+
     def _live(self, before: int | None = None) -> list[Version]:
         versions = [version for version in self.versions() if before is None or version.number < before]
         start = max((place for place, version in enumerate(versions) if version.whole), default=0)
