@@ -1,5 +1,6 @@
 """Two tiny states whose results can be worked out by hand, and ways to build more."""
 
+import bz2
 import gzip
 from pathlib import Path
 
@@ -48,7 +49,7 @@ def lines_of(state: list[tuple]) -> list[str]:
 def write_lines(path: Path, lines: list[str], line_end: str = "\n") -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     content = "".join(line + line_end for line in lines).encode()
-    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
+    path.write_bytes({".gz": gzip.compress, ".bz2": bz2.compress}.get(path.suffix, bytes)(content))
     return str(path)
 
 

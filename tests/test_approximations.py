@@ -101,10 +101,11 @@ def test_the_sample_depends_on_the_seed_but_not_on_stored_order(spark, medium_di
     assert set(reading_sample(states, seed=1).collect()) != sample
 
 
-@pytest.mark.parametrize("limits", [{}, {"FLAT_TARGETS": 4, "MAX_CENTRE_CELLS": 100}], ids=["flat", "nested"])
-def test_similar_documents(spark, data_dir, monkeypatch, limits):
-    for name, limit in limits.items():
-        monkeypatch.setattr(neighbours, name, limit)
+@pytest.mark.parametrize("cells", ["small", "divided again"])
+def test_similar_documents(spark, data_dir, monkeypatch, cells):
+    if cells == "divided again":
+        monkeypatch.setattr(neighbours, "MAX_CENTRE_CELLS", 100)
+        monkeypatch.setattr("topicmill.operators.cosines.FLAT_TARGETS", 4)
     mixes = dense_mixes(data_dir)
     units = mixes.to_numpy() / np.linalg.norm(mixes, axis=1, keepdims=True)
     cosines = units @ units.T

@@ -45,7 +45,7 @@ def test_a_path_listed_twice_is_two_states(spark, tmp_path):
 
 
 def test_compression_and_odd_names(spark, tmp_path):
-    names = ["state.txt.gz", "with space/z 1.txt", "100%20sure.txt", "run[1]/{a,b}*.txt", "k=v/å#+.txt"]
+    names = ["state.txt.gz", "state.bz2", "a b/z 1.txt", "100%20sure.txt", "run[1]/{a,b}*.txt", "k=v/å#+.txt"]
     assert in_order(spark, [write_state(tmp_path / name, STATE_A) for name in names]) == STATE_A * len(names)
 
 
@@ -85,9 +85,10 @@ def test_only_plain_integers_are_ids(spark, tmp_path):
     assert statuses == ["comment"] + ["accepted"] * len(good) + ["rejected"] * len(bad)
 
 
-def test_vocabulary_is_found_by_position(spark, tmp_path):
+def test_vocabulary_is_found_by_position(spark, tmp_path, caplog):
     path = write_lines(tmp_path / "state.txt", ["a b c d e f", *lines_of(STATE_B)])
     assert_rows(read_vocabulary(spark, [path]).select("token_id", "token"), [(2, "stream"), (0, "bank"), (3, "tax")])
+    assert "the header lacks #doc, typeindex, topic" in caplog.text
 
 
 def test_priors_are_read_from_files(spark, tmp_path):
@@ -140,6 +141,8 @@ def test_bad_lists_are_refused(spark, tmp_path):
         locate_states(spark, [])
     with pytest.raises(FileNotFoundError, match="gone.txt"):
         locate_states(spark, [good, str(tmp_path / "gone.txt")])
+    with pytest.raises(ValueError, match="archive"):
+        locate_states(spark, [write_state(tmp_path / "state.zip", STATE_A)])
     with pytest.raises(TypeError):
         locate_states(spark, good)
     for path in (write_lines(tmp_path / "empty.txt", []), write_state(tmp_path / "_hidden.txt", STATE_A)):

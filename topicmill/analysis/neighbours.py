@@ -9,7 +9,8 @@ then grows only with the fourth root of the corpus.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from topicmill.functions.numeric import TIE_DECIMALS, uniform_hash
 from topicmill.functions.predicates import present
 from topicmill.operators.bounds import local_table
-from topicmill.operators.centres import MAX_CENTRE_CELLS, cell_statistics
+from topicmill.operators.centres import MAX_CENTRE_CELLS, CellStatistics, cell_statistics
+from topicmill.operators.cosines import exact_matches, probed_matches, unit
 from topicmill.operators.ranking import require_positive, top_per_group
 from topicmill.operators.sharding import shard_of
-from topicmill.operators.vectors import BLOCK_CELLS, TopicAxis, as_vectors, best_columns
+from topicmill.operators.skew import lookup
+from topicmill.operators.vectors import BLOCK_CELLS, TopicAxis, as_vectors
 from topicmill.operators.weights import document_mixes
 from topicmill.storage.scratch import materialize
 
@@ -33,9 +36,6 @@ SAMPLE_PER_CELL = 64
 TILE_CELLS = 2**23
 """About the most documents times topics on either side of one comparison. Busier cells are cut into tiles."""
 
-FLAT_TARGETS = 2048
-"""Up to this many targets, a task compares a document with each of them."""
-
 _RANKED = "document_id long, rank int, neighbor_id long, similarity double"
 _FOUND_COLUMNS = ("document_id", "neighbor_ids", "similarities")
 _FOUND = "document_id long, neighbor_ids array<long>, similarities array<double>"
@@ -74,13 +74,13 @@ def _centres(documents: DataFrame, n_candidates: int, axis: TopicAxis, min_membe
     n_cells = min(math.isqrt(n_candidates), MAX_CENTRE_CELLS // len(axis))
     sample = documents.where(F.col("lot") < SAMPLE_PER_CELL * n_cells / n_candidates)
 
-    def around(centres: np.ndarray):
+    def around(centres: np.ndarray) -> CellStatistics:
         homes = _route(sample, axis, centres, 1).withColumns({"cell": F.get("cells", 0), "distance": F.lit(0.0)})
         return cell_statistics(homes, axis, len(centres))
 
     seeds = sample.where(F.col("lot") < (2 * n_cells + 50) / n_candidates).orderBy("lot").limit(n_cells).toArrow()
-    first = around(_unit(axis.dense(seeds["entries"].combine_chunks())))
-    centres = _unit(first.means[first.sizes > 0])
+    first = around(_unit_vectors(seeds, axis))
+    centres = unit(first.means[first.sizes > 0])
     sizes = around(centres).sizes
     return centres[sizes >= min_members] if sizes.max() >= min_members else centres[:1]
 
@@ -88,24 +88,29 @@ def _centres(documents: DataFrame, n_candidates: int, axis: TopicAxis, min_membe
 def _probes_needed(documents: DataFrame, axis: TopicAxis, centres: np.ndarray, n_neighbours: int, recall: float) -> int:
     """How many of their nearest cells the measured documents must visit to find ``recall`` of their neighbours."""
     measured = documents.orderBy(uniform_hash(2, "document_id")).limit(MEASURED_DOCUMENTS).toArrow()
+    neighbours = _exact_neighbours(measured, documents, axis, n_neighbours)
+    homes, _ = exact_matches(_unit_vectors(neighbours, axis), centres, 1)
+    depths = []
+    for document_id, mix in zip(measured["document_id"].to_numpy(), _unit_vectors(measured, axis)):
+        nearness = centres @ mix
+        needed = nearness[homes[neighbours["document_id"].to_numpy() == document_id]]
+        depths.extend((nearness >= needed).sum(axis=1))
+    return int(np.quantile(depths, recall, method="higher"))
+
+
+def _exact_neighbours(measured: pa.Table, documents: DataFrame, axis: TopicAxis, n_neighbours: int) -> pa.Table:
+    """``n_neighbours`` rows per measured document, each with a true neighbour's ``entries``."""
+    matches = partial(exact_matches, k=n_neighbours + 1)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _found(measured, pa.Table.from_batches([batch]), axis, n_neighbours + 1, None).to_batches()
+            yield from _found(measured, pa.Table.from_batches([batch]), axis, matches).to_batches()
 
-    found = documents.mapInArrow(compare, _FOUND)
-    close = found.select("document_id", F.inline(F.arrays_zip(*found.columns[1:])).alias("neighbor_id", "similarity"))
-    others = close.where(F.col("neighbor_id") != F.col("document_id"))
+    pairs = F.inline(F.arrays_zip("neighbor_ids", "similarities")).alias("neighbor_id", "similarity")
+    found = documents.mapInArrow(compare, _FOUND).select("document_id", pairs).where("neighbor_id != document_id")
     order = [F.round("similarity", TIE_DECIMALS).desc(), "neighbor_id"]
-    truth = top_per_group(others, ["document_id"], order, n_neighbours)
-    pairs = documents.withColumnRenamed("document_id", "neighbor_id").join(F.broadcast(truth), "neighbor_id").toArrow()
-    homes, _ = _closest(_unit(axis.dense(pairs["entries"].combine_chunks())), centres, 1, None)
-    depths = []
-    for document_id, mix in zip(measured["document_id"].to_numpy(), axis.dense(measured["entries"].combine_chunks())):
-        nearness = centres @ _unit(mix)
-        needed = nearness[homes[pairs["document_id"].to_numpy() == document_id]]
-        depths.extend((nearness >= needed).sum(axis=1))
-    return int(np.quantile(depths, recall, method="higher"))
+    best = top_per_group(found, ["document_id"], order, n_neighbours)
+    return documents.withColumnRenamed("document_id", "neighbor_id").join(F.broadcast(best), "neighbor_id").toArrow()
 
 
 def _route(documents: DataFrame, axis: TopicAxis, centres: np.ndarray, n_probes: int) -> DataFrame:
@@ -114,7 +119,8 @@ def _route(documents: DataFrame, axis: TopicAxis, centres: np.ndarray, n_probes:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells, _ = _closest(_unit(axis.dense(batch["entries"])), shared.value, n_probes, n_probes)
+            mixes = unit(axis.dense(batch["entries"]))
+            cells, _ = probed_matches(mixes, shared.value, n_probes, _local_probes(n_probes))
             yield batch.append_column("cells", _as_lists(cells.astype(np.int32), cells >= 0))
 
     return documents.mapInArrow(choose, f"{documents.schema.toDDL()}, cells array<int>")
@@ -128,7 +134,7 @@ def _search_cells(routed: DataFrame, axis: TopicAxis, k: int, n_probes: int) ->
     cuts = visits.groupBy("cell").agg(
         F.ceil(F.count("*") / side).alias("n_rows"), (F.floor(F.count_if(is_member) / side) + 1).alias("n_columns")
     )
-    with_cuts = visits.join(F.broadcast(materialize(cuts)), "cell")
+    with_cuts = lookup(visits, materialize(cuts), ["cell"])
 
     def tiled(rows: DataFrame, own: str, every: str) -> GroupedData:
         placed = rows.withColumn(own, F.pmod(F.xxhash64("document_id"), F.col(f"n_{own}s")))
@@ -137,7 +143,8 @@ def _search_cells(routed: DataFrame, axis: TopicAxis, k: int, n_probes: int) ->
         return copies.select(names).toDF(*names).groupBy("cell", "row", "column")
 
     def compare(seekers: pa.Table, members: pa.Table) -> pa.Table:
-        return _found(seekers, members, axis, k, n_probes) if len(seekers) and len(members) else pa.table({})
+        matches = partial(probed_matches, k=k, n_groups=_local_probes(n_probes))
+        return _found(seekers, members, axis, matches) if len(seekers) and len(members) else pa.table({})
 
     tiles = tiled(with_cuts, "row", "column").cogroup(tiled(with_cuts.where(is_member), "column", "row"))
     return tiles.applyInArrow(compare, _FOUND)
@@ -160,39 +167,21 @@ def _ranked(found: DataFrame, n_visits: int, n_neighbours: int) -> DataFrame:
     return found.withColumn("shard", shard).groupBy("shard").applyInArrow(merge, _RANKED)
 
 
-def _found(seekers: pa.Table, members: pa.Table, axis: TopicAxis, k: int, n_probes: int | None) -> pa.Table:
+def _found(seekers: pa.Table, members: pa.Table, axis: TopicAxis, matches: Callable) -> pa.Table:
+    """One row per seeker with the members that ``matches`` picks for it."""
     members = members.sort_by("document_id")
-    points, targets = (_unit(axis.dense(side["entries"].combine_chunks())) for side in (seekers, members))
-    best, cosines = _closest(points, targets, k, n_probes)
+    best, cosines = matches(_unit_vectors(seekers, axis), _unit_vectors(members, axis))
     neighbor_ids = _as_lists(members["document_id"].to_numpy()[best], best >= 0)
     return pa.table([seekers["document_id"], neighbor_ids, _as_lists(cosines, best >= 0)], names=_FOUND_COLUMNS)
 
 
-def _closest(points: np.ndarray, targets: np.ndarray, k: int, n_probes: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's ``k`` best targets and their cosines, filled up with -1. Exact if ``n_probes`` is None."""
-    if n_probes is None or len(targets) <= FLAT_TARGETS:
-        pieces = []
-        for block in np.array_split(points, len(points) * len(targets) // BLOCK_CELLS + 1):
-            cosines = block @ targets.T
-            best = best_columns(cosines, k)
-            pieces.append((best, np.take_along_axis(cosines, best, axis=1)))
-        return tuple(map(np.concatenate, zip(*pieces)))
-
-    # What is lost here isn't part of the measured recall, so these groups are probed generously.
-    pivots = targets[:: math.isqrt(len(targets))]
-    homes, visits = _closest(targets, pivots, 1, None)[0], _closest(points, pivots, 2 * n_probes + 8, None)[0]
-    best, cosines = np.full((len(points), k), -1), np.full((len(points), k), -1.0)
-    for pivot in np.unique(homes):
-        group, rows = np.flatnonzero(homes == pivot), np.flatnonzero((visits == pivot).any(axis=1))
-        local, scores = _closest(points[rows], targets[group], k, None)
-        known, scores = np.hstack([best[rows], group[local]]), np.hstack([cosines[rows], scores])
-        kept = best_columns(scores, k)
-        best[rows], cosines[rows] = np.take_along_axis(known, kept, axis=1), np.take_along_axis(scores, kept, axis=1)
-    return best, cosines
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+def _local_probes(n_probes: int) -> int:
+    """What a task loses by dividing its targets again isn't part of the measured recall, so it probes generously."""
+    return 2 * n_probes + 8
+
+
+def _unit_vectors(documents: pa.Table, axis: TopicAxis) -> np.ndarray:
+    return unit(axis.dense(documents["entries"].combine_chunks()))
 
 
 def _as_lists(values: np.ndarray, filled: np.ndarray) -> pa.ListArray:

@@ -6,6 +6,7 @@ deals its lines out to the others for parsing. ``state_id`` is the place of a pa
 listed twice is two states.
 """
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -18,18 +19,24 @@ from pyspark.sql import functions as F
 from topicmill.functions.fields import Dialect, as_integer, field_value, split_fields
 from topicmill.operators.bounds import TooLargeError, local_table
 from topicmill.operators.skew import lookup, shuffle_partitions
-from topicmill.sources.state_lines import ACCEPTED, HEADINGS, WORD_FIELD, header_layout, parse_lines
+from topicmill.sources.state_lines import ACCEPTED, HEADINGS, ID_FIELDS, WORD_FIELD, header_layout, parse_lines
 from topicmill.storage import files
 from topicmill.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 MAX_PARTS = 500_000
+"""The most files in one list of states. A row for each is broadcast."""
+
 LARGE_COMPRESSED_BYTES = 16 * 2**20
 """From this size, a compressed file holds more text than one task should parse."""
 
 _UNSPLITTABLE = (".gz", ".zst", ".lz4", ".snappy", ".deflate")
+_ARCHIVES = (".zip", ".xz", ".tar", ".tgz", ".tar.gz", ".tar.bz2")
 _DEALT_LINES = 10_000
 
 # A line's row_id is the number of its split in the state, followed by 33 bits that rise from line to line in a task.
+# A split's number is its byte offset divided by a stride, which is far below any split's size but keeps it in 30 bits.
 _LINE_BITS = 33
 _MAX_SPLITS = 2**29
 
@@ -143,11 +150,16 @@ def _locate(spark: SparkSession, state_id: int, path: str) -> StateFile:
     entries = [entry for entry in files.list_entries(spark, path) if not files.is_hidden(entry.name)]
     if any(entry.is_folder for entry in entries):
         raise ValueError(f"{path} holds folders; a state is a file or a folder of part files")
+    if any(entry.name.endswith(_ARCHIVES) for entry in entries):
+        raise ValueError(f"{path} is an archive that Spark can't open; unpack it, or use gzip or bzip2")
     parts = sorted((entry for entry in entries if entry.size), key=lambda entry: _natural_order(entry.name))
     first_lines = (files.first_line(spark, part.path) for part in parts)
     header = next((line for line in first_lines if line is not None), None)
     if header is None:
         raise ValueError(f"{path} is empty or has a name that Spark skips, one that starts with '_' or '.'")
+    lacking = [HEADINGS[name] for name in ID_FIELDS if HEADINGS[name] not in header.replace('"', "").split()]
+    if lacking:
+        log.warning("%s: the header lacks %s, so those ids are read as null", path, ", ".join(lacking))
     return StateFile(state_id, path, tuple(parts), header)
 
 
