@@ -163,6 +163,13 @@ def test_classifier_beats_the_commonest_label_on_held_out_documents(spark, reque
     assert (test.predicted == test.subject).mean() >= (test.subject == train.subject.mode()[0]).mean() + margin
 
 
+def test_classifier_labels_every_odd_document(spark, awkward_dir):
+    result = models.classify_documents(spark, awkward_dir).toPandas()
+    assert sorted(result.document_id) == list(dense_mixes(awkward_dir).index)
+    assert set(result.role) == {"train", "test", "unlabelled"}
+    assert result.predicted.isin(["tax", "rivers", "Tax"]).all() and result.confidence.between(1 / 3, 1).all()
+
+
 def subjects(spark, *labels):
     return local_table(spark, enumerate(labels), "document_id long, subject string")
 

@@ -133,6 +133,12 @@ def test_the_planted_number_of_topics_is_recommended(spark):
     assert list(report.n_topics[report.recommended]) == [4]
 
 
+def test_one_number_of_topics_is_recommended_for_odd_rows(spark, awkward_dir):
+    report = models.choose_topic_count(spark, awkward_dir).toPandas().sort_values(["mean_rank", "n_topics"])
+    assert list(report.recommended) == [True, False, False, False]
+    assert (report.perplexity > 1).all() and report.stability.between(0, 1).all() and report.coherence.notna().all()
+
+
 @pytest.mark.parametrize("query", [models.refit_topic_model, models.continue_training, models.choose_topic_count])
 def test_an_empty_corpus_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
