@@ -1 +1,7 @@
-"""Reports on states: each takes DataFrames and returns one."""
+"""Reports on states: each takes DataFrames and returns one.
+
+Documents and words are many and may be very unequal; topics and states are few. Rows are therefore counted first, and a
+window or a list is only ever taken over something with one row per topic, state or period. A group that could hold a
+vocabulary, a corpus or a document's text goes through :mod:`topicmill.operators.skew`,
+:mod:`topicmill.operators.ranking` or :mod:`topicmill.operators.positions` instead.
+"""

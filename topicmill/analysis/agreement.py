@@ -21,21 +21,20 @@ _STATE_PAIR = ["state_a", "state_b"]
 def topic_flows(states: DataFrame, sampler_states: DataFrame) -> DataFrame:
     """How many positions go from each topic to each topic between one listed state of a chain and the next."""
     in_chain = Window.partitionBy("chain_name").orderBy("iteration", "state_id")
-    steps = sampler_states.select(
-        "state_id",
-        F.first("state_id").over(in_chain).alias("chain"),
-        F.row_number().over(in_chain).alias("step"),
+    successors = sampler_states.select("state_id", F.lead("state_id").over(in_chain))
+    steps = successors.toDF("from_state", "to_state").where(present("to_state"))
+    # A row goes to the step that its state starts and to the one that it ends, so one shuffle both folds and pairs.
+    ends = steps.withColumn("state_id", F.explode(F.array("from_state", "to_state")))
+    rows = listed_rows(states.where(present(*POSITION, "topic_id")), ends, "from_state", "to_state")
+
+    def topic_in(state: str) -> Column:
+        return F.min_by("topic_id", F.when(F.col("state_id") == F.col(state), F.col("row_id")))
+
+    moves = (
+        rows.groupBy("from_state", "to_state", *POSITION)
+        .agg(topic_in("from_state").alias("from_topic"), topic_in("to_state").alias("to_topic"))
+        .where(present("from_topic", "to_topic"))
     )
-    visits = listed_rows(assignments(states), steps, "chain", "step")
-    trail = Window.partitionBy("chain", *POSITION).orderBy("step")
-    moves = visits.select(
-        F.col("state_id").alias("from_state"),
-        F.lead("state_id").over(trail).alias("to_state"),
-        F.col("topic_id").alias("from_topic"),
-        F.lead("topic_id").over(trail).alias("to_topic"),
-        (F.lead("step").over(trail) - F.col("step")).alias("steps"),
-    ).where(F.col("steps") == 1)
-
     flows = moves.groupBy("from_state", "to_state", "from_topic", "to_topic")
     leaving = F.sum("n").over(Window.partitionBy("from_state", "from_topic"))
     return flows.agg(F.count("*").alias("n")).withColumn("share", F.col("n") / leaving)
