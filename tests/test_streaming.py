@@ -84,6 +84,28 @@ def test_late_and_undated_documents_are_set_aside_once(follow, awkward_dir):
     assert_same_table(job.set_aside.read().select("document_id", "reason").toArrow(), run_sql(awkward_dir, expected))
 
 
+@pytest.mark.parametrize(
+    ("job_class", "name"), [(LiveTopWords, "stream_top_words"), (LiveDocumentWeights, "stream_document_weights")]
+)
+def test_many_batches_and_a_replay_of_one_that_was_fully_stored(spark, awkward_dir, tmp_path, job_class, name):
+    class Unlucky(job_class):
+        def apply(self, batch, batch_id):
+            super().apply(batch, batch_id)
+            if batch_id == 8:
+                raise RuntimeError("stopped on purpose")
+
+    rows = awkward.tables()["state_tokens"]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for delivery in range(10):
+        pq.write_table(awkward.as_arrow("state_tokens", rows[delivery::10]), inbox / f"delivery-{delivery}.parquet")
+    stream = stream_folder(spark, inbox, "state_tokens", batch_bytes=1)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        Unlucky(spark, str(tmp_path / "job")).catch_up(stream)
+    result = job_class(spark, str(tmp_path / "job")).catch_up(stream)
+    assert_same_table(result.toArrow(), run_sql(awkward_dir, statement(name)))
+
+
 def test_a_word_leaves_the_board_and_returns_with_its_whole_count(spark, tmp_path):
     inbox = tmp_path / "state_tokens.parquet"
     inbox.mkdir()
