@@ -93,13 +93,16 @@ def test_a_reader_sees_later_steps_and_no_step_can_be_skipped(spark, tmp_path):
 def stand_in_session(master, settings):
     chosen = []
     context = SimpleNamespace(
-        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: chosen[0] if chosen else None
+        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: chosen[-1] if chosen else None
     )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
 def test_the_shared_folder_comes_from_the_session():
     assert shared_folder(stand_in_session("yarn", {CHECKPOINT_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
-    assert Path(shared_folder(stand_in_session("local[2]", {}))).is_dir()
+    local = stand_in_session("local[2]", {})
+    assert Path(shared_folder(local)).is_dir()
+    local.conf[CHECKPOINT_SETTING] = "/mnt/shared"
+    assert shared_folder(local) == "/mnt/shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(stand_in_session("yarn", {}))

@@ -13,8 +13,10 @@ from tests.examples import load, states_of, table_lines
 from tests.stopping import stopped_at_step
 from topicmill.analysis.convergence import log_likelihood
 from topicmill.jobs.cleaning import with_outcome
+from topicmill.models.continuation import ContinuedChains
 from topicmill.models.sampler import Chain, Sampler
-from topicmill.models.training import ContinuedChains, compare_topic_counts, refit_model, train
+from topicmill.models.topic_count import compare_topic_counts
+from topicmill.models.training import refit_model, train
 from topicmill.operators.bounds import local_table
 from topicmill.operators.positions import BLOCK_SIZE
 from topicmill.plans import models
@@ -73,6 +75,11 @@ def test_chains_keep_the_exact_posterior_of_a_tiny_corpus(spark):
     np.testing.assert_allclose(agreements(ends).mean(axis=1), agreements(possible) @ posterior, atol=0.06)
 
 
+def test_size_estimates_do_not_explode_over_exchanges(spark):
+    tokens = train(states_of(spark, planted(10, seed=0)), {0: Chain(2)}, exchanges=4)
+    assert tokens._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**15
+
+
 @pytest.mark.parametrize(("folder", "gain"), [("medium", 0.3), ("awkward", 0.0)])
 def test_refit_beats_word_frequencies(spark, request, tmp_path, folder, gain):
     data_dir = request.getfixturevalue(f"{folder}_dir")

@@ -1,11 +1,13 @@
 """Intermediate results in the cluster's shared checkpoint folder, where the loss of an executor can't reach them."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out. It then gets a temporary folder that goes when Python exits.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _temporary_folder(context.master))
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if current is None or (configured and posixpath.normpath(urlparse(configured).path or "/") not in current):
+        context.setCheckpointDir(configured or _temporary_folder(context.master))
     return context.getCheckpointDir()
 
 
