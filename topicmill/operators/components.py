@@ -58,14 +58,15 @@ def _contract_locally(links: DataFrame, limit: int) -> DataFrame:
         for batch in batches:
             pending = np.hstack([pending, [column.to_numpy() for column in batch.columns]])
             while pending.shape[1] >= limit:
-                yield _stars(pending[:, :limit])
+                yield stars(pending[:, :limit])
                 pending = pending[:, limit:]
-        yield _stars(pending)
+        yield stars(pending)
 
     return links.mapInArrow(contract, "node long, root long")
 
 
-def _stars(edges: np.ndarray) -> pa.RecordBatch:
+def stars(edges: np.ndarray) -> pa.RecordBatch:
+    """``node, root`` for the components of edges in memory, given as an array of two rows."""
     nodes, ends = np.unique(edges, return_inverse=True)
     parent = np.arange(len(nodes))
     while True:

@@ -33,6 +33,12 @@ def is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The full, percent-encoded address of ``path``, for readers and writers that don't know Spark's defaults."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, target = _resolve(spark, path)

@@ -15,6 +15,13 @@ from topicmill.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+STAGING_SETTINGS = {
+    # Nothing reads the shuffles behind a staged table again, so they needn't wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Keeps Python workers small when rows are wide.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -39,6 +46,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``rows`` to the shared folder as compressed Parquet and return them as read back.
+
+    Unlike :func:`materialize` this keeps neither partitions nor order. It takes a fraction of the room, and later
+    reads can skip columns.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    with _settings(spark, STAGING_SETTINGS):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(files.literal(folder))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a ``with`` block. Lost partitions are computed again."""
@@ -49,6 +69,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of a ``with`` block, those of ``settings`` that the session hasn't set itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def _temporary_folder(master: str) -> str:
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors of {master} share")
