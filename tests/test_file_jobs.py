@@ -158,3 +158,30 @@ def test_loading_a_state_again_replaces_only_its_rows(spark, tmp_path, paths):
     imported = import_states(spark, again, tmp_path / "table")
     assert_rows(imported.tokens.groupBy("state_id").count(), [(0, 6), (1, 1)])
     assert imported.quarantine.isEmpty()
+
+
+def test_a_state_without_its_header_is_reported_or_refused(spark, tmp_path, paths, monkeypatch):
+    states, folder = [paths[0], write_lines(tmp_path / "bare.txt", lines_of(STATE_B))], str(tmp_path / "bundle")
+    write_bundle(spark, states, folder)
+
+    monkeypatch.setattr(command_line, "cluster_session", lambda name: spark)
+    for job in ("bundle", "pooled", "import"):
+        with pytest.raises(ValueError, match="bare.txt: the header lacks #doc, typeindex, topic"):
+            command_line.main([job, states[1], "--target-folder", folder])
+    assert read_bundle(spark, folder).missing_headings == {1: ["#doc", "typeindex", "topic"]}
+
+
+def test_only_the_first_line_is_a_header(spark, tmp_path):
+    header = "topic pos #doc typeindex type"
+    path = write_lines(tmp_path / "state.txt", [header, "1 0 0 7 word", header, "2 1 0 7 word"])
+    imported = import_states(spark, [path], tmp_path / "states")
+    assert_rows(imported.quarantine, [(0, 3, header)])
+    assert_rows(imported.tokens.select("line_no", "topic_id"), [(2, 1), (4, 2)])
+    assert summarize_states(spark, [path]).dropped_lines == {0: 1}
+
+
+def test_old_counts_are_not_left_beside_new_weights(spark, tmp_path, paths):
+    write_bundle(spark, paths, tmp_path / "bundle", with_counts=True)
+    with pytest.raises(FileExistsError, match="older document_topic_sufficient_statistics"):
+        write_bundle(spark, paths[:1], tmp_path / "bundle")
+    assert len(read_bundle(spark, str(tmp_path / "bundle")).tables) == 6

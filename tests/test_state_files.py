@@ -1,12 +1,15 @@
 """Reading state text. The damaged lines are made up for these tests."""
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.examples import HEADER, STATE_A, STATE_B, lines_of, write_lines, write_state
 from topicmill.analysis.audits import state_priors
 from topicmill.functions.fields import Dialect
+from topicmill.operators.bounds import BROADCAST_SETTING
 from topicmill.operators.vocabulary import ROW_ORDER, dictionary, type_dictionary
 from topicmill.sources import state_files
 from topicmill.sources.state_files import (
@@ -119,6 +122,47 @@ def test_order_and_line_numbers_survive_split_files(spark, tmp_path, configure,
     assert len(types) == 2 * 7001 and all(row.token == f"{('first', 'b')[row.state_id]}{row.type_id}" for row in types)
 
 
+@pytest.mark.parametrize(("suffix", "n_files"), [(".txt", 2), (".gz", 12)])
+def test_line_numbers_survive_a_change_of_parallelism(spark, tmp_path, configure, suffix, n_files):
+    configure("spark.sql.files.openCostInBytes", 0)
+    configure("spark.sql.leafNodeDefaultParallelism", 4)
+    texts = [[HEADER, *(f"{file} NA {pos} 0 w 0" for pos in range(3000 + file))] for file in range(n_files)]
+    paths = [write_lines(tmp_path / f"{file}{suffix}", lines) for file, lines in enumerate(texts)]
+    numbered = with_line_numbers(read_lines(spark, locate_states(spark, paths)))
+
+    for path in paths:
+        write_lines(tmp_path / path, ["the text must not be read again"])
+    expected = [(file, *line) for file, lines in enumerate(texts) for line in enumerate(lines, start=1)]
+    for parallelism in (3, 6):
+        configure("spark.sql.leafNodeDefaultParallelism", parallelism)
+        assert_rows(numbered.select("state_id", "line_no", "line_text"), expected)
+
+
+@pytest.mark.parametrize(("read", "n_rejected"), [(read_states, 2), (read_vocabulary, 1)])
+def test_rejected_lines_are_counted_or_refused(spark, tmp_path, read, n_rejected):
+    path = write_lines(tmp_path / "state.txt", [HEADER, "0 NA 0 x word 0", "", "0 NA 0 1 word x", *lines_of(STATE_B)])
+    observation = Observation()
+    assert len(read(spark, [path], observation=observation).collect()) == len(STATE_B) + 2 - n_rejected
+    assert observation.get == {"rejected": n_rejected}
+    with pytest.raises(PySparkException, match="state 0 has a line with an id that is no integer: 0 NA 0 x word 0"):
+        read(spark, [path], strict=True).where("token_id > 0").count()
+    assert read(spark, [write_state(tmp_path / "good.txt", STATE_B)], strict=True).count() == len(STATE_B)
+
+
+def test_the_source_column_is_read_on_request(spark, tmp_path):
+    named = write_lines(tmp_path / "named.txt", [HEADER, '0  "a b.txt"\t0 1 word 2'])
+    unnamed = write_lines(tmp_path / "unnamed.txt", ["#doc pos typeindex type topic", "0 0 1 word 2"])
+    rows = read_states(spark, [named, unnamed], Dialect.WHITESPACE, with_source=True)
+    assert_rows(rows.select("state_id", "source_name", "topic_id"), [(0, "a b.txt", 2), (1, None, 2)])
+
+
+def test_more_parts_than_fit_a_broadcast(spark, tmp_path, configure):
+    configure(BROADCAST_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    paths = [write_state(tmp_path / "z.txt", STATE_A), write_state(tmp_path / "a.txt", STATE_B)]
+    assert in_order(spark, paths) == STATE_A + STATE_B
+
+
 def test_a_large_gzip_file_is_parsed_by_many_tasks_and_keeps_its_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(state_files, "LARGE_COMPRESSED_BYTES", 1000)
     large = write_state(tmp_path / "large.gz", [(0, pos, 0, "word", 0) for pos in range(80_000)])

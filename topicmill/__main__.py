@@ -16,13 +16,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = cluster_session(f"topicmill {options.job}")
-    folder = options.target_folder
+    folder, strict = options.target_folder, not options.lenient
     if options.job == "bundle":
-        folder = write_bundle(spark, options.states, folder, options.with_counts, options.top_words).folder
+        folder = write_bundle(spark, options.states, folder, options.with_counts, options.top_words, strict).folder
     elif options.job == "pooled":
-        write_pooled(spark, options.states, folder)
+        write_pooled(spark, options.states, folder, strict)
     else:
-        import_states(spark, options.states, folder)
+        import_states(spark, options.states, folder, strict=strict)
     print(folder)
 
 
@@ -39,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     importing.add_argument("--target-folder", required=True)
     for job in (bundle, pooled, importing):
         job.add_argument("states", nargs="+", help="state files or folders of parts, in order")
+        job.add_argument("--lenient", action="store_true", help="read ids that a header lacks as null, with a warning")
     return parser
 
 

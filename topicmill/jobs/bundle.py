@@ -42,19 +42,31 @@ def write_bundle(
     target_folder: str | None = None,
     with_counts: bool = False,
     n_tokens: int = TOP_WORDS,
+    strict: bool = False,
 ) -> JobResult:
     """Write both averaged weight matrices, the dictionary and each topic's top words; return them as read back.
 
     ``with_counts`` adds the mean counts of both matrices. The folder is named after the time by default and may
-    exist. Its manifest is marked complete last, and a rerun replaces whatever a stopped run left.
+    exist. Its manifest is marked complete last, and a rerun replaces whatever a stopped run left. A folder with mean
+    counts is refused without ``with_counts``, as they would no longer fit the weights.
+
+    A state whose header lacks an id column is named in the result and the manifest. With ``strict`` it is an error,
+    and nothing is written.
     """
     require_positive("n_tokens", n_tokens)
-    states = locate_states(spark, paths)
+    states = locate_states(spark, paths, strict)
+    folder = _checked_folder(spark, target_folder, with_counts)
     tally, dropped = tally_files(spark, states, Dialect.PLAIN, _SPELLING)
     sources = [
-        {"state_id": state.state_id, "path": state.path, "dropped_lines": dropped[state.state_id]} for state in states
+        {
+            "state_id": state.state_id,
+            "path": state.path,
+            "dropped_lines": dropped[state.state_id],
+            "missing_headings": state.missing_headings,
+        }
+        for state in states
     ]
-    return _write(tally, sources, target_folder, with_counts, n_tokens)
+    return _write(tally, sources, folder, with_counts, n_tokens)
 
 
 def write_bundle_from_table(
@@ -66,10 +78,11 @@ def write_bundle_from_table(
 ) -> JobResult:
     """Like :func:`write_bundle`, for the listed states of a table: imported, cleaned or newly trained ones."""
     require_positive("n_tokens", n_tokens)
+    folder = _checked_folder(states.sparkSession, target_folder, with_counts)
     state_ids = sorted(row.state_id for row in collect_bounded(sampler_states.select("state_id"), MAX_STATES, "states"))
     tally = Tally.of(listed_rows(states, sampler_states), _SPELLING)
     sources = [{"state_id": state_id, "dropped_lines": 0} for state_id in state_ids]
-    return _write(tally, sources, target_folder, with_counts, n_tokens)
+    return _write(tally, sources, folder, with_counts, n_tokens)
 
 
 def read_bundle(spark: SparkSession, folder: str) -> JobResult:
@@ -80,12 +93,25 @@ def read_bundle(spark: SparkSession, folder: str) -> JobResult:
         raise FileNotFoundError(f"{folder} holds no complete bundle")
     tables = {name: read_tsv(spark, files.join(folder, name), LAYOUT[name]) for name in manifest["tables"]}
     tables["top_types_per_topic"] = tables["top_types_per_topic"].fillna({"tokens": ""})
-    return JobResult(tables, {state["state_id"]: state["dropped_lines"] for state in manifest["states"]}, folder)
+    dropped = {state["state_id"]: state["dropped_lines"] for state in manifest["states"]}
+    lacking = {state["state_id"]: names for state in manifest["states"] if (names := state.get("missing_headings"))}
+    return JobResult(tables, dropped, lacking, folder)
 
 
-def _write(tally: Tally, sources: list[dict], target_folder: str | None, with_counts: bool, n_tokens: int) -> JobResult:
-    spark = tally.counts.sparkSession
+def _table_names(with_counts: bool) -> list[str]:
+    return [name for name in LAYOUT if with_counts or not name.endswith("sufficient_statistics")]
+
+
+def _checked_folder(spark: SparkSession, target_folder: str | None, with_counts: bool) -> str:
     folder = str(target_folder or datetime.now().strftime(DEFAULT_FOLDER))
+    stale = sorted((LAYOUT.keys() - _table_names(with_counts)).intersection(files.list_names(spark, folder)))
+    if stale:
+        raise FileExistsError(f"{folder} holds an older {stale[0]}; write the counts too, or choose another folder")
+    return folder
+
+
+def _write(tally: Tally, sources: list[dict], folder: str, with_counts: bool, n_tokens: int) -> JobResult:
+    spark = tally.counts.sparkSession
     values = {"weights": F.col("weight")}
     if with_counts:
         values["sufficient_statistics"] = (F.col("n") / len(sources)).alias("n_z")
@@ -117,7 +143,7 @@ def _write(tally: Tally, sources: list[dict], target_folder: str | None, with_co
     files.write_line(spark, manifest, json.dumps({"complete": False}))
     documents = _combined(tally.document_cells(), DOCUMENT_TOPIC)
     run_together(spark, write_words, lambda: write_matrix("document_topic", documents, DOCUMENT_TOPIC))
-    names = [name for name in LAYOUT if with_counts or not name.endswith("sufficient_statistics")]
+    names = _table_names(with_counts)
     files.write_line(spark, manifest, json.dumps({"complete": True, "tables": names, "states": sources}))
     return read_bundle(spark, folder)
 

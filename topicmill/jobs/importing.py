@@ -28,14 +28,15 @@ class ImportedStates:
 
 
 def import_states(
-    spark: SparkSession, paths: StatePaths, folder: str, dialect: Dialect = Dialect.PLAIN
+    spark: SparkSession, paths: StatePaths, folder: str, dialect: Dialect = Dialect.PLAIN, strict: bool = False
 ) -> ImportedStates:
     """Load states into ``folder/status=accepted/state_id=N`` and their bad lines into ``status=rejected``.
 
     A state that is loaded again replaces its own rows and no others. To add to an existing table, pass the paths as a
-    mapping from ``state_id``. Each line is parsed once, and the rows are not sorted.
+    mapping from ``state_id``. Each line is read and parsed once, and the rows are not sorted. With ``strict``, a
+    header that lacks an id column is an error.
     """
-    states = locate_states(spark, paths)
+    states = locate_states(spark, paths, strict)
     partitions = [
         files.join(folder, f"status={status}", f"state_id={state.state_id}")
         for status in (ACCEPTED, REJECTED)

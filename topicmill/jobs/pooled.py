@@ -11,16 +11,18 @@ from topicmill.jobs.exports import export_plain
 from topicmill.jobs.running import JobResult, run_together
 from topicmill.jobs.tally import tally_files
 from topicmill.operators.weights import DOCUMENT_TOPIC, TOPIC_TOKEN, shares
-from topicmill.sources.state_files import StatePaths, locate_states
+from topicmill.sources.state_files import StatePaths, locate_states, missing_headings
 from topicmill.storage import files
 
 
-def write_pooled(spark: SparkSession, paths: StatePaths, target_folder: str) -> JobResult:
+def write_pooled(spark: SparkSession, paths: StatePaths, target_folder: str, strict: bool = False) -> JobResult:
     """Write ``doc_topic_weights`` and ``topic_token_weights`` as plain tables in key order; return them as read back.
 
-    The states are read in the quoted dialect. A rerun replaces older or half-written tables.
+    The states are read in the quoted dialect. A rerun replaces older or half-written tables. With ``strict``, a header
+    that lacks an id column is an error.
     """
-    tally, dropped = tally_files(spark, locate_states(spark, paths), Dialect.QUOTED, ["token_id"])
+    states = locate_states(spark, paths, strict)
+    tally, dropped = tally_files(spark, states, Dialect.QUOTED, ["token_id"])
     matrices = {
         "doc_topic_weights": (tally.document_cells(), DOCUMENT_TOPIC),
         "topic_token_weights": (tally.spellings(), TOPIC_TOKEN),
@@ -29,7 +31,8 @@ def write_pooled(spark: SparkSession, paths: StatePaths, target_folder: str) ->
         partial(export_plain, _pooled(cells, *keys), keys, files.join(target_folder, name))
         for name, (cells, keys) in matrices.items()
     ]
-    return JobResult(dict(zip(matrices, run_together(spark, *writes))), dropped, str(target_folder))
+    tables = dict(zip(matrices, run_together(spark, *writes)))
+    return JobResult(tables, dropped, missing_headings(states), str(target_folder))
 
 
 def _pooled(cells: DataFrame, a: str, b: str) -> DataFrame:

@@ -15,10 +15,11 @@ T = TypeVar("T")
 
 @dataclass(frozen=True)
 class JobResult:
-    """A job's tables by name, and how many lines it dropped from each state for having bad ids."""
+    """A job's tables by name and, by state, the lines dropped for bad ids and the id columns that a header lacks."""
 
     tables: Mapping[str, DataFrame]
     dropped_lines: Mapping[int, int]
+    missing_headings: Mapping[int, list[str]]
     folder: str | None = None
 
 

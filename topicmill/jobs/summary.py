@@ -7,20 +7,24 @@ from topicmill.jobs.running import JobResult
 from topicmill.jobs.tally import tally_files
 from topicmill.operators.vocabulary import pruned_type_weights, type_dictionary
 from topicmill.operators.weights import DOCUMENT_TOPIC, MIN_WEIGHT, pruned_shares
-from topicmill.sources.state_files import StatePaths, locate_states
+from topicmill.sources.state_files import StatePaths, locate_states, missing_headings
 
 
-def summarize_states(spark: SparkSession, paths: StatePaths, min_weight: float = MIN_WEIGHT) -> JobResult:
+def summarize_states(
+    spark: SparkSession, paths: StatePaths, min_weight: float = MIN_WEIGHT, strict: bool = False
+) -> JobResult:
     """For each state on its own: a ``dictionary`` of fresh word numbers, ``document_topic`` and ``topic_type``.
 
     The states are read in the whitespace dialect. Words are told apart by their text and numbered by first
-    appearance. Weights below ``min_weight`` are left out, and the others are not rescaled.
+    appearance. Weights below ``min_weight`` are left out, and the others are not rescaled. With ``strict``, a header
+    that lacks an id column is an error.
     """
-    tally, dropped = tally_files(spark, locate_states(spark, paths), Dialect.WHITESPACE, ["token"])
+    states = locate_states(spark, paths, strict)
+    tally, dropped = tally_files(spark, states, Dialect.WHITESPACE, ["token"])
     types = type_dictionary(tally.spellings())
     tables = {
         "dictionary": types,
         "document_topic": pruned_shares(tally.document_cells(), *DOCUMENT_TOPIC, min_weight),
         "topic_type": pruned_type_weights(tally.topic_cells("token"), types, min_weight),
     }
-    return JobResult(tables, dropped)
+    return JobResult(tables, dropped, missing_headings(states))

@@ -13,27 +13,34 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate, groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.fields import Dialect, as_integer, field_value, split_fields
-from topicmill.operators.bounds import TooLargeError, local_table
+from topicmill.operators.bounds import broadcast_budget, local_table
 from topicmill.operators.skew import lookup, shuffle_partitions
-from topicmill.sources.state_lines import ACCEPTED, HEADINGS, ID_FIELDS, WORD_FIELD, header_layout, parse_lines
+from topicmill.sources.state_lines import (
+    ACCEPTED,
+    HEADINGS,
+    ID_FIELDS,
+    REJECTED,
+    WORD_FIELD,
+    header_layout,
+    parse_lines,
+    source_name,
+)
 from topicmill.storage import files
-from topicmill.storage.scratch import materialize
+from topicmill.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 
-MAX_PARTS = 500_000
-"""The most files in one list of states. A row for each is broadcast."""
-
 LARGE_COMPRESSED_BYTES = 16 * 2**20
 """From this size, a compressed file holds more text than one task should parse."""
 
 _UNSPLITTABLE = (".gz", ".zst", ".lz4", ".snappy", ".deflate")
 _ARCHIVES = (".zip", ".xz", ".tar", ".tgz", ".tar.gz", ".tar.bz2")
 _DEALT_LINES = 10_000
+_PART_BYTES, _STATE_BYTES = 40, 300
 
 # A line's row_id is the number of its split in the state, followed by 33 bits that rise from line to line in a task.
 # A split's number is its byte offset divided by a stride, which is far below any split's size but keeps it in 30 bits.
@@ -53,9 +60,17 @@ class StateFile:
     parts: tuple[files.Entry, ...]
     header: str
 
+    @property
+    def missing_headings(self) -> list[str]:
+        """The id columns that the header doesn't name. A file without a header lacks them all."""
+        return [HEADINGS[name] for name in ID_FIELDS if HEADINGS[name] not in self.header.replace('"', "").split()]
+
+
+def locate_states(spark: SparkSession, paths: StatePaths, strict: bool = False) -> list[StateFile]:
+    """Check the list of states and read their headers. An empty list or a missing path is an error.
 
-def locate_states(spark: SparkSession, paths: StatePaths) -> list[StateFile]:
-    """Check the list of states and read their headers. An empty list or a missing path is an error."""
+    With ``strict``, so is a header that lacks an id column. Otherwise those ids are read as null, with a warning.
+    """
     if isinstance(paths, str):
         raise TypeError("pass a list of state paths, not a single string")
     numbered = sorted(paths.items()) if isinstance(paths, Mapping) else list(enumerate(paths))
@@ -65,30 +80,45 @@ def locate_states(spark: SparkSession, paths: StatePaths) -> list[StateFile]:
     if missing:
         raise FileNotFoundError(f"state files not found: {', '.join(missing)}")
     states = [_locate(spark, state_id, str(path)) for state_id, path in numbered]
-    if sum(len(state.parts) for state in states) > MAX_PARTS:
-        raise TooLargeError(f"more than {MAX_PARTS} part files")
+    for state in (state for state in states if state.missing_headings):
+        fault = f"{state.path}: the header lacks {', '.join(state.missing_headings)}"
+        if strict:
+            raise ValueError(fault)
+        log.warning("%s, so those ids are read as null", fault)
     return states
 
 
+def missing_headings(states: Sequence[StateFile]) -> dict[int, list[str]]:
+    """The id columns that a header lacks, for the states that lack any."""
+    return {state.state_id: state.missing_headings for state in states if state.missing_headings}
+
+
 def read_lines(spark: SparkSession, states: Sequence[StateFile]) -> DataFrame:
     """Every line, headers included, as ``state_id, row_id, layout, is_header, line_text``.
 
     ``row_id`` rises through a state in file order, with gaps, however Spark splits the files and packs them into tasks.
     """
-    listing = []
+    listing, headers = [], []
     for state in states:
         offsets = [0, *accumulate(part.size for part in state.parts)]
         stride = offsets[-1] // _MAX_SPLITS + 1
         for place, part in enumerate(state.parts):
-            listing.append((part.uri, state.state_id, offsets[place] + place * stride, stride, state.header))
-    parts = local_table(spark, listing, "uri string, state_id long, offset long, stride long, header string")
-    layouts = parts.withColumn("layout", header_layout(F.col("header")))
-
-    scanned = _scan(spark, {part for state in states for part in state.parts})
+            listing.append((part.uri, state.state_id, offsets[place] + place * stride))
+        headers.append((state.state_id, stride, state.header))
+    parts = local_table(spark, listing, "uri string, state_id long, offset long").withColumns(_file_key()).drop("uri")
+    layouts = local_table(spark, headers, "state_id long, stride long, header string")
+    layouts = layouts.withColumn("layout", header_layout(F.col("header")))
+    if len(listing) * _PART_BYTES + sum(_STATE_BYTES + len(state.header) for state in states) <= broadcast_budget(spark):
+        parts, layouts = F.broadcast(parts), F.broadcast(layouts)
+
+    scanned = _scan(spark, {part for state in states for part in state.parts}).withColumns(_file_key())
+    state_id = F.coalesce("state_id", F.raise_error(F.concat(F.lit("unlisted file: "), "uri")))
+    listed = scanned.join(parts, list(_file_key()), "left").withColumn("state_id", state_id)
     row_id = (F.shiftleft(F.expr("(offset + start) div stride"), _LINE_BITS) + F.col("place")).alias("row_id")
     is_header = (F.col("line_text") == F.col("header")).alias("is_header")
-    state_id = F.coalesce("state_id", F.raise_error(F.concat(F.lit("unlisted file: "), "uri"))).alias("state_id")
-    return scanned.join(F.broadcast(layouts), "uri", "left").select(state_id, row_id, "layout", is_header, "line_text")
+    lines = listed.join(layouts, "state_id", "left").select("state_id", row_id, "layout", is_header, "line_text")
+    # The repeat of a header that starts with "#" is a comment anyway.
+    return lines if all(state.header.startswith("#") for state in states) else _with_one_header(lines)
 
 
 def parse_states(spark: SparkSession, paths: StatePaths, dialect: Dialect = Dialect.PLAIN) -> DataFrame:
@@ -96,35 +126,80 @@ def parse_states(spark: SparkSession, paths: StatePaths, dialect: Dialect = Dial
     return parse_lines(read_lines(spark, locate_states(spark, paths)), dialect)
 
 
-def read_states(spark: SparkSession, paths: StatePaths, dialect: Dialect = Dialect.PLAIN) -> DataFrame:
-    """The accepted lines as a state table, which any operator takes."""
-    accepted = parse_states(spark, paths, dialect).where(F.col("status") == ACCEPTED)
-    return accepted.select("state_id", "row_id", *HEADINGS)
+def read_states(
+    spark: SparkSession,
+    paths: StatePaths,
+    dialect: Dialect = Dialect.PLAIN,
+    strict: bool = False,
+    observation: Observation | None = None,
+    with_source: bool = False,
+) -> DataFrame:
+    """The accepted lines as a state table, which any operator takes. ``with_source`` adds their ``source_name``.
+
+    Lines with an id that is no integer are left out. An ``observation`` gets their number as ``rejected`` once the
+    table has been read. With ``strict`` such a line is an error, as is a header that lacks an id column.
+    """
+    lines = parse_lines(read_lines(spark, locate_states(spark, paths, strict)), dialect)
+    accepted = _watched(lines, F.col("status") == REJECTED, strict, observation).where(F.col("status") == ACCEPTED)
+    return accepted.select("state_id", "row_id", *HEADINGS, *([source_name(dialect)] if with_source else []))
 
 
-def read_vocabulary(spark: SparkSession, paths: StatePaths) -> DataFrame:
-    """``token_id`` and ``token`` from the fourth and fifth field of each line, whatever the header calls them."""
-    lines = read_lines(spark, locate_states(spark, paths)).where(~F.col("line_text").startswith("#"))
+def read_vocabulary(
+    spark: SparkSession, paths: StatePaths, strict: bool = False, observation: Observation | None = None
+) -> DataFrame:
+    """``token_id`` and ``token`` from the fourth and fifth field of each line, whatever the header calls them.
+
+    Lines whose id is no integer are counted or refused as in :func:`read_states`.
+    """
+    lines = read_lines(spark, locate_states(spark, paths))
+    lines = lines.where(~F.col("is_header") & ~F.col("line_text").startswith("#"))
     fields = split_fields(F.col("line_text"), Dialect.PLAIN)
-    token_id = as_integer(F.get(fields, WORD_FIELD - 1)).alias("token_id")
-    token = field_value(F.get(fields, WORD_FIELD), Dialect.PLAIN).alias("token")
-    return lines.select("state_id", "row_id", token_id, token).where(F.col("token_id").isNotNull())
+    written_id, token = (field_value(F.get(fields, place), Dialect.PLAIN) for place in (WORD_FIELD - 1, WORD_FIELD))
+    entries = lines.withColumns({"token_id": as_integer(written_id), "token": token})
+    entries = _watched(entries, written_id.isNotNull() & F.col("token_id").isNull(), strict, observation)
+    return entries.where(F.col("token_id").isNotNull()).select("state_id", "row_id", "token_id", "token")
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Replace the ``row_id`` of :func:`read_lines` by ``line_no``, the header being line 1.
+    """Replace the ``row_id`` of :func:`read_lines` by ``line_no``, the header being line 1. Lines are not sorted.
 
-    A first pass counts the lines of every split; the lines themselves are not sorted.
+    Two scans may split the files differently, for instance after an executor is lost. So the text is read once and
+    stored, and both the lengths of the splits and the lines are taken from that copy.
     """
     split = ["state_id", "split"]
-    lines = lines.withColumn("split", F.shiftright("row_id", _LINE_BITS))
+    lines = stage(lines, "lines").withColumn("split", F.shiftright("row_id", _LINE_BITS))
     splits = lines.groupBy(split).agg(F.count("*").alias("length"), F.min("row_id").alias("first"))
     earlier = F.sum("length").over(Window.partitionBy("state_id").orderBy("split")) - F.col("length")
-    shifts = materialize(splits.select(*split, (earlier + 1 - F.col("first")).alias("shift")))
-    numbered = lookup(lines, shifts, split).withColumn("line_no", F.col("row_id") + F.col("shift"))
+    shifts = stage(splits.select(*split, (earlier + 1 - F.col("first")).alias("shift")), "shifts")
+    shift = F.coalesce("shift", F.raise_error("a stored line belongs to no counted split"))
+    numbered = lookup(lines, shifts, split, "left").withColumn("line_no", F.col("row_id") + shift)
     return numbered.drop("split", "row_id", "shift")
 
 
+def _watched(lines: DataFrame, rejected: Column, strict: bool, observation: Observation | None) -> DataFrame:
+    if observation is not None:
+        lines = lines.observe(observation, F.count_if(rejected).alias("rejected"))
+    if not strict:
+        return lines
+    # The error sits in every parsed value. In a filter of its own, Spark could put another one in front of it.
+    fault = F.format_string("state %d has a line with an id that is no integer: %s", "state_id", "line_text")
+    parsed = [name for name in ("status", *HEADINGS) if name in lines.columns]
+    return lines.withColumns({name: F.when(rejected, F.raise_error(fault)).otherwise(lines[name]) for name in parsed})
+
+
+def _with_one_header(lines: DataFrame) -> DataFrame:
+    """Leave ``is_header`` only on each state's first line, so that a repeat of it is judged like any other line."""
+    lines = stage(lines, "lines")
+    firsts = stage(lines.where("is_header").groupBy("state_id").agg(F.min("row_id").alias("first")), "headers")
+    marked = lookup(lines, firsts, ["state_id"], "left")
+    return marked.withColumn("is_header", F.col("row_id").eqNullSafe(F.col("first"))).drop("first")
+
+
+def _file_key() -> dict[str, Column]:
+    """128 bits that stand for a file's ``uri``, so that the list of a million parts fits the broadcast budget."""
+    return {f"file_{half}": F.xxhash64(F.lit(half), "uri") for half in range(2)}
+
+
 def _scan(spark: SparkSession, parts: set[files.Entry]) -> DataFrame:
     """The lines of the files, with their file, the offset of their split and their place in the task that read them."""
     value = F.col("value")

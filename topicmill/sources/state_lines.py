@@ -13,6 +13,7 @@ from topicmill.operators.skew import lookup
 
 # The headings that samplers give to the columns of a state.
 HEADINGS = {"document_id": "#doc", "pos": "pos", "token_id": "typeindex", "token": "type", "topic_id": "topic"}
+SOURCE_HEADING = "source"
 WORD_FIELD = 4
 """Where the word is, from 0. Only the whitespace dialect looks for its heading instead."""
 
@@ -63,9 +64,16 @@ def parse_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
     return typed.withColumn("status", status).select(*lines.columns, "status", *fields)
 
 
+def source_name(dialect: Dialect) -> Column:
+    """The origin of a line's document, as the sampler wrote it; null if the header or the line has none."""
+    field = F.get(split_fields(F.col("line_text"), dialect), F.col(f"layout.{dialect}.source_name"))
+    return field_value(field, dialect).alias("source_name")
+
+
 def _places(header: Column, dialect: Dialect) -> Column:
     headings = F.transform(split_fields(header, dialect), lambda field: field_value(field, dialect))
-    places = {name: (F.array_position(headings, heading) - 1).cast("int") for name, heading in HEADINGS.items()}
+    known = HEADINGS | {"source_name": SOURCE_HEADING}
+    places = {name: (F.array_position(headings, heading) - 1).cast("int") for name, heading in known.items()}
     if dialect != Dialect.WHITESPACE:
         places["token"] = F.lit(WORD_FIELD)
     return F.struct(*(place.alias(name) for name, place in places.items()))
