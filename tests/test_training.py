@@ -7,6 +7,7 @@ from itertools import combinations, product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, assert_same_table
 from tests.examples import load, states_of, table_lines
@@ -17,6 +18,7 @@ from topicmill.models.continuation import ContinuedChains
 from topicmill.models.sampler import Chain, Sampler
 from topicmill.models.topic_count import compare_topic_counts
 from topicmill.models.training import refit_model, train
+from topicmill.models.variates import keyed_gamma
 from topicmill.operators.bounds import local_table
 from topicmill.operators.positions import BLOCK_SIZE
 from topicmill.plans import models
@@ -75,6 +77,26 @@ def test_chains_keep_the_exact_posterior_of_a_tiny_corpus(spark):
     np.testing.assert_allclose(agreements(ends).mean(axis=1), agreements(possible) @ posterior, atol=0.06)
 
 
+@pytest.mark.parametrize("shape", [0.05, 0.9, 1.0, 40.0])
+def test_keyed_draws_are_gamma_and_depend_only_on_key_and_seeds(shape):
+    shapes, keys = np.full((20_000, 2), shape), np.arange(-10_000, 10_000)
+    draws = keyed_gamma(shapes, keys, 1, -2)
+    assert np.array_equal(keyed_gamma(shapes[:3], keys[[9, 17_000, 4]], 1, -2), draws[[9, 17_000, 4]])
+    others = [draws[:, 1], np.roll(draws[:, 0], 1), keyed_gamma(shapes, keys, 1, 3)[:, 0]]
+    assert np.abs(np.corrcoef(draws[:, 0], others)[0, 1:]).max() < 0.03
+
+    ranks = np.linspace(0.05, 0.95, 19)
+    marks = np.quantile(np.random.default_rng(0).standard_gamma(shape, 10**6), ranks)
+    np.testing.assert_allclose((draws.reshape(-1, 1) < marks).mean(axis=0), ranks, atol=0.01)
+
+
+def test_the_first_sweep_covers_every_token(spark):
+    tokens = states_of(spark, planted(50, seed=0)).withColumn("topic_id", F.lit(None))
+    sampler = Sampler(tokens, {0: Chain(3)})
+    sampler.run(exchanges=1, sweeps=1)
+    assert sampler.tokens.where("topic_id IS NOT NULL").count() == tokens.count()
+
+
 def test_size_estimates_do_not_explode_over_exchanges(spark):
     tokens = train(states_of(spark, planted(10, seed=0)), {0: Chain(2)}, exchanges=4)
     assert tokens._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**15
@@ -107,7 +129,9 @@ def test_chains_resume_after_a_stop_as_if_there_had_been_none(spark, small_dir,
     assert stopped.sampler_states().count() == stopped.states().select("state_id").distinct().count() == 2
     stopped.train(states, listing)
     assert_same_table(stopped.sampler_states().toArrow(), steady.sampler_states().toArrow())
-    assert_same_table(stopped.states().drop("row_id").toArrow(), steady.states().drop("row_id").toArrow())
+    assert_same_table(stopped.states().toArrow(), steady.states().toArrow())
+    row_ids = steady.states().orderBy("state_id", "document_id", "pos").toPandas().row_id
+    assert list(row_ids) == list(range(len(row_ids)))
 
     before = log_likelihood(states, listing.where("NOT burn_in")).toPandas()
     after = log_likelihood(steady.states(), steady.sampler_states()).toPandas()

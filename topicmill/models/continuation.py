@@ -12,6 +12,7 @@ from topicmill.functions.predicates import present
 from topicmill.models.sampler import Chain, Sampler
 from topicmill.models.training import SWEEPS_PER_EXCHANGE
 from topicmill.operators.bounds import MAX_STATES, collect_bounded, local_table
+from topicmill.operators.numbering import with_ordinal
 from topicmill.operators.positions import POSITION, state_positions
 from topicmill.operators.selection import listed_rows
 from topicmill.operators.skew import lookup
@@ -41,7 +42,7 @@ class ContinuedChains:
         return self.listing.read()
 
     def states(self) -> DataFrame:
-        """The rows of the new states."""
+        """The rows of the new states. ``row_id`` is unique among them and follows the text."""
         return self.tokens.read(before=self.listing.next_version())
 
     def train(self, states: DataFrame, sampler_states: DataFrame, n_states: int = 2, exchanges: int = 1) -> None:
@@ -55,7 +56,8 @@ class ContinuedChains:
             if step > 0:
                 states, sampler_states = self.states(), self.sampler_states()
             tokens, listed = self._advance(states, sampler_states, free_ids, exchanges)
-            numbered = tokens.withColumn("row_id", F.monotonically_increasing_id())
+            in_order = with_ordinal(tokens, ["state_id", *POSITION])
+            numbered = in_order.withColumn("row_id", F.col("ordinal") + self.states().count())
             self.tokens.write(lookup(numbered, words, ["token_id"], "left"), step)
             self.listing.write(listed, step)
 
