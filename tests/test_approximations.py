@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,11 +102,7 @@ def test_the_sample_depends_on_the_seed_but_not_on_stored_order(spark, medium_di
     assert set(reading_sample(states, seed=1).collect()) != sample
 
 
-@pytest.mark.parametrize("cells", ["small", "divided again"])
-def test_similar_documents(spark, data_dir, monkeypatch, cells):
-    if cells == "divided again":
-        monkeypatch.setattr(neighbours, "MAX_CENTRE_CELLS", 100)
-        monkeypatch.setattr("topicmill.operators.cosines.FLAT_TARGETS", 4)
+def test_similar_documents(spark, data_dir):
     mixes = dense_mixes(data_dir)
     units = mixes.to_numpy() / np.linalg.norm(mixes, axis=1, keepdims=True)
     cosines = units @ units.T
@@ -122,6 +119,18 @@ def test_similar_documents(spark, data_dir, monkeypatch, cells):
         assert (result.similarity >= np.sort(cosines)[rows, -10] - 1e-9).mean() >= 0.94
 
 
+def test_recall_holds_in_cells_of_thousands(spark):
+    chance = np.random.default_rng(0)
+    counts = np.array([chance.multinomial(25, mix) for mix in chance.dirichlet([0.2] * 40, 15_000)])
+    documents, topics = (np.repeat(places, counts[counts > 0]) for places in np.nonzero(counts))
+    states = spark.createDataFrame(pa.table({"document_id": documents, "topic_id": topics}))
+    found = similar_documents(states, n_cells=6).toPandas().query("document_id < 1000")
+
+    units = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    tenth = np.sort(units[:1000] @ units.T)[:, -11]
+    assert len(found) == 10_000 and (found.similarity >= tenth[found.document_id] - 1e-9).mean() >= 0.94
+
+
 def test_neighbours_do_not_depend_on_tiles_or_stored_order(spark, medium_dir, many_partitions, monkeypatch):
     states = read_table(spark, medium_dir, "state_tokens")
     whole = similar_documents(states).toArrow()

@@ -4,13 +4,12 @@ Documents are divided into cells around centres, and each is shuffled only to th
 that takes depends on the data, so it is measured: the exact neighbours of a few hundred documents are found in one
 pass, and every document probes as many cells as those needed to reach the recall that was asked for.
 
-Where the centres or the members of a cell are many, a task divides them once more in the same way. A document's work
-then grows only with the fourth root of the corpus.
+Within the cells that it probes, a document is compared with every member. Probing is thus the only loss at any size,
+and the measured recall is that of the result.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +19,9 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.numeric import TIE_DECIMALS, uniform_hash
 from topicmill.functions.predicates import present
-from topicmill.operators.bounds import local_table
+from topicmill.operators.bounds import TooLargeError, local_table
 from topicmill.operators.centres import MAX_CENTRE_CELLS, CellStatistics, cell_statistics
-from topicmill.operators.cosines import exact_matches, probed_matches, unit
+from topicmill.operators.cosines import exact_matches, unit
 from topicmill.operators.ranking import require_positive, top_per_group
 from topicmill.operators.sharding import shard_of
 from topicmill.operators.skew import lookup
@@ -30,9 +29,6 @@ from topicmill.operators.vectors import BLOCK_CELLS, TopicAxis, as_vectors
 from topicmill.operators.weights import document_mixes
 from topicmill.storage.scratch import materialize
 
-MEASURED_DOCUMENTS = 500
-SAMPLE_PER_CELL = 64
-
 TILE_CELLS = 2**23
 """About the most documents times topics on either side of one comparison. Busier cells are cut into tiles."""
 
@@ -41,9 +37,16 @@ _FOUND_COLUMNS = ("document_id", "neighbor_ids", "similarities")
 _FOUND = "document_id long, neighbor_ids array<long>, similarities array<double>"
 
 
-def similar_documents(states: DataFrame, n_neighbours: int = 10, recall: float = 0.97) -> DataFrame:
-    """For every document, ``n_neighbours`` others by descending cosine; about ``recall`` of them are the true ones."""
+def similar_documents(
+    states: DataFrame, n_neighbours: int = 10, recall: float = 0.97, n_cells: int | None = None, n_measured: int = 500
+) -> DataFrame:
+    """For every document, ``n_neighbours`` others by descending cosine; about ``recall`` of them are the true ones.
+
+    ``n_cells`` trades the work of routing against that of comparing, and defaults to the square root of the number of
+    documents. The centres are fitted to all of them. Recall is measured on ``n_measured`` random ones.
+    """
     require_positive("n_neighbours", n_neighbours)
+    require_positive("n_measured", n_measured)
     with_self = n_neighbours + 1
     documents = materialize(_with_lots(as_vectors(document_mixes(states), "document_id"), with_self))
     n_documents, n_candidates = documents.agg(F.count("*"), F.count("lot")).first()
@@ -51,14 +54,15 @@ def similar_documents(states: DataFrame, n_neighbours: int = 10, recall: float =
         return local_table(states.sparkSession, [], _RANKED)
 
     axis = TopicAxis.of(documents.select(F.inline("entries")))
-    centres = _centres(documents, n_candidates, axis, with_self)
-    n_probes = _probes_needed(documents, axis, centres, n_neighbours, recall)
+    centres = _centres(documents, n_candidates, n_cells or math.isqrt(n_candidates), axis, with_self)
+    measured = documents.orderBy(uniform_hash(2, "document_id")).limit(n_measured).toArrow()
+    n_probes = _probes_needed(measured, documents, axis, centres, n_neighbours, recall)
     routed = materialize(_route(documents, axis, centres, n_probes))
-    return _ranked(_search_cells(routed, axis, with_self, n_probes), n_documents * n_probes, n_neighbours)
+    return _ranked(_search_cells(routed, axis, with_self), n_documents * n_probes, n_neighbours)
 
 
 def _with_lots(vectors: DataFrame, n_copies: int) -> DataFrame:
-    """Give every candidate a ``lot`` between 0 and 1, by which samples are taken.
+    """Give every candidate a ``lot`` between 0 and 1, by which the first centres are drawn.
 
     Ties go to the lower id, so of the documents with one and the same mix only the first few can be anyone's
     neighbour. The others get no lot. They still seek their own neighbours, but they crowd no cell.
@@ -69,25 +73,29 @@ def _with_lots(vectors: DataFrame, n_copies: int) -> DataFrame:
     return vectors.join(lots, "document_id", "left")
 
 
-def _centres(documents: DataFrame, n_candidates: int, axis: TopicAxis, min_members: int) -> np.ndarray:
-    """Random documents, moved once to the mean of their cell. Every cell has enough members, or there is only one."""
-    n_cells = min(math.isqrt(n_candidates), MAX_CENTRE_CELLS // len(axis))
-    sample = documents.where(F.col("lot") < SAMPLE_PER_CELL * n_cells / n_candidates)
+def _centres(documents: DataFrame, n_candidates: int, n_cells: int, axis: TopicAxis, min_members: int) -> np.ndarray:
+    """Random candidates, moved once to the mean of their cell. Cells too small to fill a result are given up."""
+    min_members = min(min_members, n_candidates)
+    # With no more cells than this, at least one of them must be large enough.
+    n_cells = min(n_cells, n_candidates // min_members)
+    if n_cells * len(axis) > MAX_CENTRE_CELLS:
+        raise TooLargeError(f"{n_cells} centres of {len(axis)} topics are too many to broadcast; pass fewer n_cells")
+    candidates = documents.where(present("lot"))
 
     def around(centres: np.ndarray) -> CellStatistics:
-        homes = _route(sample, axis, centres, 1).withColumns({"cell": F.get("cells", 0), "distance": F.lit(0.0)})
+        homes = _route(candidates, axis, centres, 1).withColumns({"cell": F.get("cells", 0), "distance": F.lit(0.0)})
         return cell_statistics(homes, axis, len(centres))
 
-    seeds = sample.where(F.col("lot") < (2 * n_cells + 50) / n_candidates).orderBy("lot").limit(n_cells).toArrow()
+    seeds = candidates.where(F.col("lot") < (2 * n_cells + 50) / n_candidates).orderBy("lot").limit(n_cells).toArrow()
     first = around(_unit_vectors(seeds, axis))
     centres = unit(first.means[first.sizes > 0])
-    sizes = around(centres).sizes
-    return centres[sizes >= min_members] if sizes.max() >= min_members else centres[:1]
+    return centres[around(centres).sizes >= min_members]
 
 
-def _probes_needed(documents: DataFrame, axis: TopicAxis, centres: np.ndarray, n_neighbours: int, recall: float) -> int:
+def _probes_needed(
+    measured: pa.Table, documents: DataFrame, axis: TopicAxis, centres: np.ndarray, n_neighbours: int, recall: float
+) -> int:
     """How many of their nearest cells the measured documents must visit to find ``recall`` of their neighbours."""
-    measured = documents.orderBy(uniform_hash(2, "document_id")).limit(MEASURED_DOCUMENTS).toArrow()
     neighbours = _exact_neighbours(measured, documents, axis, n_neighbours)
     homes, _ = exact_matches(_unit_vectors(neighbours, axis), centres, 1)
     depths = []
@@ -100,11 +108,10 @@ def _probes_needed(documents: DataFrame, axis: TopicAxis, centres: np.ndarray, n
 
 def _exact_neighbours(measured: pa.Table, documents: DataFrame, axis: TopicAxis, n_neighbours: int) -> pa.Table:
     """``n_neighbours`` rows per measured document, each with a true neighbour's ``entries``."""
-    matches = partial(exact_matches, k=n_neighbours + 1)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _found(measured, pa.Table.from_batches([batch]), axis, matches).to_batches()
+            yield from _found(measured, pa.Table.from_batches([batch]), axis, n_neighbours + 1).to_batches()
 
     pairs = F.inline(F.arrays_zip("neighbor_ids", "similarities")).alias("neighbor_id", "similarity")
     found = documents.mapInArrow(compare, _FOUND).select("document_id", pairs).where("neighbor_id != document_id")
@@ -118,15 +125,14 @@ def _route(documents: DataFrame, axis: TopicAxis, centres: np.ndarray, n_probes:
     shared = documents.sparkSession.sparkContext.broadcast(centres)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            mixes = unit(axis.dense(batch["entries"]))
-            cells, _ = probed_matches(mixes, shared.value, n_probes, _local_probes(n_probes))
-            yield batch.append_column("cells", _as_lists(cells.astype(np.int32), cells >= 0))
+        for rows, mixes in axis.blocks(batches):
+            cells, _ = exact_matches(unit(mixes), shared.value, n_probes)
+            yield rows.append_column("cells", _as_lists(cells.astype(np.int32)))
 
     return documents.mapInArrow(choose, f"{documents.schema.toDDL()}, cells array<int>")
 
 
-def _search_cells(routed: DataFrame, axis: TopicAxis, k: int, n_probes: int) -> DataFrame:
+def _search_cells(routed: DataFrame, axis: TopicAxis, k: int) -> DataFrame:
     """Cut each cell's seekers into rows and its members into columns, and compare them tile by tile."""
     visits = routed.select("document_id", "entries", "lot", F.posexplode("cells").alias("place", "cell"))
     is_member = (F.col("place") == 0) & present("lot")
@@ -143,8 +149,7 @@ def _search_cells(routed: DataFrame, axis: TopicAxis, k: int, n_probes: int) ->
         return copies.select(names).toDF(*names).groupBy("cell", "row", "column")
 
     def compare(seekers: pa.Table, members: pa.Table) -> pa.Table:
-        matches = partial(probed_matches, k=k, n_groups=_local_probes(n_probes))
-        return _found(seekers, members, axis, matches) if len(seekers) and len(members) else pa.table({})
+        return _found(seekers, members, axis, k) if len(seekers) and len(members) else pa.table({})
 
     tiles = tiled(with_cuts, "row", "column").cogroup(tiled(with_cuts.where(is_member), "column", "row"))
     return tiles.applyInArrow(compare, _FOUND)
@@ -167,22 +172,17 @@ def _ranked(found: DataFrame, n_visits: int, n_neighbours: int) -> DataFrame:
     return found.withColumn("shard", shard).groupBy("shard").applyInArrow(merge, _RANKED)
 
 
-def _found(seekers: pa.Table, members: pa.Table, axis: TopicAxis, matches: Callable) -> pa.Table:
-    """One row per seeker with the members that ``matches`` picks for it."""
+def _found(seekers: pa.Table, members: pa.Table, axis: TopicAxis, k: int) -> pa.Table:
+    """One row per seeker with the ``k`` members that are nearest to it."""
     members = members.sort_by("document_id")
-    best, cosines = matches(_unit_vectors(seekers, axis), _unit_vectors(members, axis))
-    neighbor_ids = _as_lists(members["document_id"].to_numpy()[best], best >= 0)
-    return pa.table([seekers["document_id"], neighbor_ids, _as_lists(cosines, best >= 0)], names=_FOUND_COLUMNS)
-
-
-def _local_probes(n_probes: int) -> int:
-    """What a task loses by dividing its targets again isn't part of the measured recall, so it probes generously."""
-    return 2 * n_probes + 8
+    best, cosines = exact_matches(_unit_vectors(seekers, axis), _unit_vectors(members, axis), k)
+    neighbor_ids = _as_lists(members["document_id"].to_numpy()[best])
+    return pa.table([seekers["document_id"], neighbor_ids, _as_lists(cosines)], names=_FOUND_COLUMNS)
 
 
 def _unit_vectors(documents: pa.Table, axis: TopicAxis) -> np.ndarray:
     return unit(axis.dense(documents["entries"].combine_chunks()))
 
 
-def _as_lists(values: np.ndarray, filled: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.concatenate([[0], filled.sum(axis=1).cumsum()]), values[filled])
+def _as_lists(values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1) * values.shape[1], values.ravel())

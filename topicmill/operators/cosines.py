@@ -1,14 +1,9 @@
 """Within one task: the best matches of unit vectors among other unit vectors."""
 
-import math
-
 import numpy as np
 
 from topicmill.operators.vectors import BLOCK_CELLS, best_columns
 
-FLAT_TARGETS = 2048
-"""Up to this many targets, a point is compared with each of them."""
-
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     """The vectors scaled to length 1."""
@@ -23,24 +18,3 @@ def exact_matches(points: np.ndarray, targets: np.ndarray, k: int) -> tuple[np.n
         indices.append(best_columns(scores, k))
         cosines.append(np.take_along_axis(scores, indices[-1], axis=1))
     return np.concatenate(indices), np.concatenate(cosines)
-
-
-def probed_matches(points: np.ndarray, targets: np.ndarray, k: int, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """Like :func:`exact_matches`, but many targets are grouped around pivots and a point tries only ``n_groups``.
-
-    Where those hold fewer than ``k`` targets, the remaining indices are -1.
-    """
-    if len(targets) <= FLAT_TARGETS:
-        return exact_matches(points, targets, k)
-    pivots = targets[:: math.isqrt(len(targets))]
-    homes, _ = exact_matches(targets, pivots, 1)
-    visits, _ = exact_matches(points, pivots, n_groups)
-
-    best, cosines = np.full((len(points), k), -1), np.full((len(points), k), -1.0)
-    for pivot in np.unique(homes):
-        group, rows = np.flatnonzero(homes == pivot), np.flatnonzero((visits == pivot).any(axis=1))
-        local, scores = exact_matches(points[rows], targets[group], k)
-        known, scores = np.hstack([best[rows], group[local]]), np.hstack([cosines[rows], scores])
-        kept = best_columns(scores, k)
-        best[rows], cosines[rows] = np.take_along_axis(known, kept, axis=1), np.take_along_axis(scores, kept, axis=1)
-    return best, cosines
