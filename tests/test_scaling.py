@@ -13,9 +13,11 @@ from tests.test_statements import QUERIES
 from topicmill.operators.bounds import BROADCAST_SETTING, TooLargeError, collect_bounded, fits_broadcast, local_table
 from topicmill.operators.components import component_roots
 from topicmill.operators.numbering import with_ordinal
-from topicmill.operators.positions import BLOCK_SIZE
+from topicmill.operators.positions import BLOCK_SIZE, rows_near
 from topicmill.operators.ranking import top_per_group
+from topicmill.operators.sharding import route, shard_requests
 from topicmill.operators.skew import lookup, with_group_values
+from topicmill.operators.vocabulary import enumerate_types
 from topicmill.plans import statement
 
 ROWS = 20_000
@@ -67,6 +69,37 @@ def test_lookup_salts_hot_keys_whose_entries_are_too_large(spark, skewed, config
     assert largest_partition(result) < ROWS / 5
 
 
+def test_a_word_that_all_shards_want_is_sent_by_many_tasks(spark, configure, many_partitions):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    requests = shard_requests(spark.range(ROWS).selectExpr("0L AS key", "int(id % 10000) AS shard"), 10_000)
+    assert requests.agg(F.max(F.size("shards"))).first()[0] == 100
+    routed = route(local_table(spark, [(0, "counts"), (1, "unwanted")], "key long, entries string"), requests)
+    assert_rows(routed, [(0, "counts", shard) for shard in range(10_000)])
+    assert largest_partition(routed) < 10_000 / 4
+
+
+def test_enumeration_beyond_the_broadcast_budget_needs_no_scan_for_hot_words(spark, configure):
+    configure(BROADCAST_SETTING, 1000)
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = spark.range(1000).selectExpr("id AS row_id", "0L AS state_id", "string(id % 100) AS token")
+    numbered = enumerate_types(rows.mapInArrow(counting, rows.schema)).collect()
+    assert sorted((row.row_id, row.type_id) for row in numbered) == [(i, i % 100) for i in range(1000)]
+    # Once for the dictionary, once for the rows of hot words, and once for the others.
+    assert scanned.value <= 3 * 1000
+
+
+def test_only_text_near_a_place_is_picked(spark):
+    rows = spark.range(-5000, 5000).selectExpr("1L AS document_id", "id AS pos")
+    near = {row.pos for row in rows_near(rows, rows.where("pos IN (-1, 4090)"), 5).collect()}
+    assert near >= {*range(-6, 5), *range(4085, 4096)} and len(near) <= 64
+
+
 def test_the_broadcast_check_weighs_nested_values(spark, configure):
     configure(BROADCAST_SETTING, 1000)
     assert fits_broadcast(local_table(spark, [(["a", None],), (None,)], "words array<string>"))

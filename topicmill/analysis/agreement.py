@@ -1,6 +1,6 @@
 """How far states agree, token by token and in their top words."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -14,6 +14,10 @@ from topicmill.operators.positions import POSITION, assignments, state_positions
 from topicmill.operators.ranking import most_frequent_words
 from topicmill.operators.selection import listed_rows, settled
 from topicmill.operators.weights import TOPIC_TOKEN, pair_counts
+from topicmill.storage.scratch import materialize
+
+BATCH_CELLS = 2**16
+"""A task hands on its counts for pairs of states whenever it has this many."""
 
 _STATE_PAIR = ["state_a", "state_b"]
 
@@ -89,27 +93,34 @@ def consensus_state(states: DataFrame, sampler_states: DataFrame, state_id: int
 
 def top_word_stability(states: DataFrame, n_words: int = 20) -> DataFrame:
     """Per topic: the Jaccard overlap of its top words between states, and how many are at the top in all of them."""
-    top = most_frequent_words(pair_counts(states, *TOPIC_TOKEN), n_words, ["topic_id", "state_id"])
-    top_sets = top.groupBy("topic_id", "state_id").agg(F.collect_list("token_id").alias("words"))
-    topics = top_sets.groupBy("topic_id").agg(F.count("*").alias("n_states"), F.collect_list("words").alias("sets"))
-
-    def overlaps_with_earlier(words: Column, place: Column) -> Column:
-        return F.transform(F.slice("sets", 1, place), lambda other: jaccard(words, other))
-
-    compared = topics.withColumn("overlaps", F.flatten(F.transform("sets", overlaps_with_earlier)))
-    overlap_sum = F.aggregate("overlaps", F.lit(0.0), lambda total, overlap: total + overlap)
-    core = F.aggregate("sets", F.get("sets", 0), lambda common, words: F.array_intersect(common, words))
-    return compared.select(
-        "topic_id",
-        "n_states",
-        F.try_divide(overlap_sum, F.size("overlaps")).alias("mean_overlap"),
-        F.array_min("overlaps").alias("min_overlap"),
-        F.size(core).cast("long").alias("n_core"),
-    )
+    top = materialize(most_frequent_words(pair_counts(states, *TOPIC_TOKEN), n_words, ["topic_id", "state_id"]))
+    sets = top.groupBy("topic_id", "state_id").agg(F.collect_list("token_id").alias("words"))
+    pairs = sets.join(sets.toDF("topic_id", "other_state", "other_words"), "topic_id").where("state_id < other_state")
+    overlaps = pairs.withColumn("overlap", jaccard(F.col("words"), F.col("other_words"))).groupBy("topic_id")
+    compared = overlaps.agg(F.avg("overlap").alias("mean_overlap"), F.min("overlap").alias("min_overlap"))
+
+    words = top.groupBy(*TOPIC_TOKEN).agg(F.count("*").alias("n"), F.count_if(F.col("rank") == 1).alias("leads"))
+    words = words.withColumn("n_states", F.sum("leads").over(Window.partitionBy("topic_id")))
+    topics = words.groupBy("topic_id", "n_states").agg(F.count_if(F.col("n") == F.col("n_states")).alias("n_core"))
+    stability = topics.join(compared, "topic_id", "left")
+    return stability.select("topic_id", "n_states", "mean_overlap", "min_overlap", "n_core")
 
 
 def _cross_tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count a batch of positions into one topic-by-topic table per pair of states; only the counts leave the task."""
+    names = [*_STATE_PAIR, "topic_a", "topic_b", "n"]
+    tables, n_cells = [], 0
+    for table in _pair_tables(batches):
+        tables.append(table)
+        n_cells += table.shape[1]
+        if n_cells >= BATCH_CELLS:
+            yield pa.record_batch(list(np.hstack(tables)), names)
+            tables, n_cells = [], 0
+    if tables:
+        yield pa.record_batch(list(np.hstack(tables)), names)
+
+
+def _pair_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         trails = batch.column("trail")
         visits = trails.flatten()
@@ -118,11 +129,8 @@ def _cross_tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         grid = np.full((len(state_ids), len(trails)), -1)
         grid[states, np.repeat(np.arange(len(trails)), trails.value_lengths().to_numpy())] = topics
 
-        tables: list[Sequence[np.ndarray]] = []
         for a, b in combinations(range(len(state_ids)), 2):
             shared = (grid[a] >= 0) & (grid[b] >= 0)
             cells, n = np.unique(grid[a, shared] * len(topic_ids) + grid[b, shared], return_counts=True)
             topic_a, topic_b = np.divmod(cells, len(topic_ids))
-            tables.append(np.broadcast_arrays(state_ids[a], state_ids[b], topic_ids[topic_a], topic_ids[topic_b], n))
-        if tables:
-            yield pa.record_batch(list(np.hstack(tables)), names=[*_STATE_PAIR, "topic_a", "topic_b", "n"])
+            yield np.stack(np.broadcast_arrays(state_ids[a], state_ids[b], topic_ids[topic_a], topic_ids[topic_b], n))

@@ -16,7 +16,7 @@ from topicmill.functions.numeric import TIE_DECIMALS
 from topicmill.functions.predicates import is_positive, present
 from topicmill.operators.bounds import TooLargeError
 from topicmill.operators.skew import lookup
-from topicmill.operators.vectors import MAX_TOPICS, TopicAxis, as_vectors, word_vectors
+from topicmill.operators.vectors import MAX_TOPICS, TopicAxis, as_vectors, first_maximum, word_vectors
 from topicmill.operators.weights import TOPIC_TOKEN, pair_counts
 from topicmill.storage.scratch import materialize
 
@@ -91,9 +91,10 @@ def _match_greedily(topics: pa.Table, products: pa.Table, axis: TopicAxis) -> pa
     partners: list[int | None] = [None] * len(topics)
     scores: list[float | None] = [None] * len(topics)
     ranking = similarity.round(TIE_DECIMALS)
+    bounds = ranking.max(axis=1, initial=-np.inf)
     for _ in range(min(ranking.shape)):
         # The first maximum has the lowest saved topic, then the lowest current one: the rule for ties.
-        saved, current = np.unravel_index(ranking.argmax(), ranking.shape)
+        saved, current = first_maximum(ranking, bounds)
         partners[saved], scores[saved] = axis.ids[current], similarity[saved, current]
         ranking[saved, :] = ranking[:, current] = -np.inf
     matched = topics.select(_SAVED_TOPIC).append_column("topic_id", pa.array(partners, pa.int64()))

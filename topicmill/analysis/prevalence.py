@@ -12,7 +12,7 @@ from topicmill.functions.predicates import present
 from topicmill.operators.numbering import with_ordinal
 from topicmill.operators.ranking import top_per_group
 from topicmill.operators.skew import lookup, with_group_values
-from topicmill.operators.vectors import TopicAxis
+from topicmill.operators.vectors import with_every_topic
 from topicmill.operators.vocabulary import first_words, with_tokens
 from topicmill.operators.weights import DOCUMENT_TOPIC, TOPIC_TOKEN, averaged_weights, pair_counts
 from topicmill.storage.scratch import materialize
@@ -22,13 +22,10 @@ def topic_trends(states: DataFrame, document_index: DataFrame, smoothing_years:
     """Each topic's mean averaged weight per year, and over ``smoothing_years`` to either side."""
     dated = document_index.where(present("spoken_on")).select("document_id", F.year("spoken_on").alias("year"))
     sums = materialize(_weight_sums(_document_weights(states).join(dated, "document_id"), "year"))
-    years = sums.groupBy("year").agg(
-        F.sum("documents").alias("n_documents"),
-        F.map_from_entries(F.collect_list(F.struct("topic_id", "mass"))).alias("masses"),
-    )
-    mass = F.coalesce(F.try_element_at("masses", F.col("topic_id")), F.lit(0.0))
+    years = sums.groupBy("year").agg(F.sum("documents").alias("n_documents"))
+    mass = F.coalesce("mass", F.lit(0.0))
     around = Window.partitionBy("topic_id").orderBy("year").rangeBetween(-smoothing_years, smoothing_years)
-    return years.withColumn("topic_id", F.explode(TopicAxis.of(sums).column())).select(
+    return with_every_topic(years, sums).join(sums, ["year", "topic_id"], "left").select(
         "year",
         "topic_id",
         "n_documents",

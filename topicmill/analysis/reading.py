@@ -11,6 +11,7 @@ from topicmill.operators.positions import (
     block_window,
     corpus,
     in_blocks,
+    rows_near,
     state_positions,
 )
 from topicmill.operators.ranking import top_per_group
@@ -44,7 +45,10 @@ def annotated_documents(states: DataFrame) -> DataFrame:
 
 
 def concordance(states: DataFrame, search_terms: DataFrame, width: int = 5) -> DataFrame:
-    """Every occurrence of a searched word, in any case, with its topic and ``width`` positions to either side."""
+    """Every occurrence of a searched word, in any case, with its topic and ``width`` positions to either side.
+
+    The searched words are found first, and only the text around them is put together.
+    """
     window = block_window()
 
     def context(steps: range) -> Column:
@@ -54,9 +58,11 @@ def concordance(states: DataFrame, search_terms: DataFrame, width: int = 5) -> D
             words.append(F.when(distance <= width, F.lead("token", step).over(window)))
         return F.concat_ws(" ", *words)
 
-    text = in_blocks(corpus(states, "token", "topic_id"), behind=width, ahead=width)
-    lines = text.withColumns({"left_text": context(range(-width, 0)), "right_text": context(range(1, width + 1))})
     terms = search_terms.where(present("word")).select("search_id", lower_case("word").alias("word")).distinct()
+    spellings = states.select(*POSITION, lower_case("token").alias("word"))
+    mentions = lookup(spellings, terms.select("word").distinct(), ["word"])
+    text = in_blocks(corpus(rows_near(states, mentions, width), "token", "topic_id"), behind=width, ahead=width)
+    lines = text.withColumns({"left_text": context(range(-width, 0)), "right_text": context(range(1, width + 1))})
     hits = lookup(lines.where("at_home").withColumn("word", lower_case("token")), terms, ["word"])
     return hits.select("search_id", *POSITION, "token", "topic_id", "left_text", "right_text")
 

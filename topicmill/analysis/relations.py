@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.numeric import TIE_DECIMALS, denoise
-from topicmill.operators.vectors import gram, mix_vectors, sum_topic_pairs, with_diagonals, word_vectors
+from topicmill.operators.vectors import first_maximum, gram, mix_vectors, sum_topic_pairs, with_diagonals, word_vectors
 
 
 def topic_distances(states: DataFrame) -> DataFrame:
@@ -75,16 +75,17 @@ def _merge_closest(pairs: pd.DataFrame) -> pd.DataFrame:
     linkage[a, b] = linkage[b, a] = pairs["similarity"]
     np.fill_diagonal(linkage, -np.inf)
     ranking = linkage.round(TIE_DECIMALS)
-    sizes = np.ones(len(ids), dtype=np.int64)
+    sizes, bounds = np.ones(len(ids), dtype=np.int64), ranking.max(axis=1)
 
     merges = []
     for step in range(1, len(ids)):
         # The first maximum of a symmetric matrix has the lowest row, then the lowest column: the rule for ties.
-        low, high = np.unravel_index(ranking.argmax(), ranking.shape)
+        low, high = first_maximum(ranking, bounds)
         merges.append((step, ids[low], ids[high], linkage[low, high], sizes[low] + sizes[high]))
         merged = np.average(linkage[[low, high]], axis=0, weights=sizes[[low, high]])
         sizes[low] += sizes[high]
         for matrix, values in ((linkage, merged), (ranking, merged.round(TIE_DECIMALS))):
             matrix[low, :] = matrix[:, low] = values
             matrix[high, :] = matrix[:, high] = -np.inf
+        np.maximum(bounds, ranking[low], out=bounds)
     return pd.DataFrame(merges, columns=["step", "group_a", "group_b", "similarity", "n_topics"])

@@ -1,38 +1,40 @@
 """Search through topics: a document can rank high for a word that it never uses (Wei and Croft, 2006)."""
 
-from collections.abc import Iterator
-from functools import reduce
-from itertools import groupby, islice
+import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.numeric import TIE_DECIMALS
 from topicmill.functions.predicates import present
 from topicmill.functions.text import lower_case
-from topicmill.operators.bounds import TooLargeError, broadcast_budget, collect_bounded, local_table
+from topicmill.operators.bounds import TooLargeError, collect_bounded
 from topicmill.operators.ranking import require_positive, top_per_group
-from topicmill.operators.vectors import MAX_TOPICS, TopicAxis, as_vectors, best_columns
+from topicmill.operators.sharding import MIN_SHARDS, apply_to_shards, shard_of
+from topicmill.operators.skew import lookup
+from topicmill.operators.vectors import MAX_TOPICS, TopicAxis, as_vectors
 from topicmill.operators.weights import DOCUMENT_TOPIC, document_mixes
 from topicmill.storage.scratch import materialize
 
 MAX_SEARCH_TERMS = 10_000
-_SCORES = "search_id long, document_id long, score double"
+"""The most known words in one search, which a task holds together."""
+
+TILE_CELLS = 2**22
+"""About the most documents, or search terms, times topics on either side of a tile."""
 
-Searches = dict[int, np.ndarray]
-"""Per search, a row for each term with its probability in every topic."""
+_SCORES = "search_id long, document_id long, score double"
 
 
 def topic_search(states: DataFrame, search_terms: DataFrame, n_documents: int = 20, beta: float = 0.01) -> DataFrame:
     """The documents under whose topic mix each search's known words are most probable, ignoring case.
 
-    The searches travel to the documents, as many at a time as the broadcast budget allows. Every task scores its
-    documents with one matrix product and passes on only its own best.
+    Blocks of searches meet shards of documents in tiles of bounded size. A tile is scored by matrix products and passes
+    on only its own best, and the plan is the same for any number of searches.
     """
     require_positive("n_documents", n_documents)
-    spark = states.sparkSession
     rows = states.where(present(*DOCUMENT_TOPIC, "token"))
     spellings = rows.groupBy("token", "topic_id").count().withColumn("word", lower_case("token"))
     words = materialize(spellings.groupBy("word", "topic_id").agg(F.sum("count").alias("weight")))
@@ -43,57 +45,47 @@ def topic_search(states: DataFrame, search_terms: DataFrame, n_documents: int =
     axis = TopicAxis.from_ids(divisors)
 
     terms = search_terms.select("search_id", lower_case("word").alias("word")).distinct()
-    term_counts = as_vectors(terms.join(words, "word"), "search_id", "word")
+    terms = materialize(lookup(terms, as_vectors(words, "word"), ["word"]).withColumnRenamed("entries", "counts"))
+    lengths = terms.groupBy("search_id").count().agg(F.sum("count"), F.max("count"))
+    n_terms, longest = (value or 0 for value in lengths.first())
+    if longest > MAX_SEARCH_TERMS:
+        raise TooLargeError(f"a search has more than {MAX_SEARCH_TERMS} known words")
+
     vectors = materialize(as_vectors(document_mixes(rows), "document_id"))
-    scores = [local_table(spark, [], _SCORES)]
-    for searches in _in_loads(_probabilities(term_counts, axis, divisors, beta), broadcast_budget(spark)):
-        scores.append(_leading_scores(vectors, axis, searches, n_documents))
+    n_blocks = max(math.ceil(n_terms * len(axis) / TILE_CELLS), 1)
+    n_shards = max(math.ceil(vectors.count() * len(axis) / TILE_CELLS), MIN_SHARDS)
+
+    def tiled(side: DataFrame, own: Column, n_others: int, stride: int) -> DataFrame:
+        return side.withColumn("shard", F.explode(F.sequence(own, own + (n_others - 1) * stride, F.lit(stride))))
+
+    score = partial(_leading_scores, axis, np.array([divisors[topic] for topic in axis.ids]), beta, n_documents)
+    documents = tiled(vectors, shard_of(n_shards, "document_id"), n_blocks, n_shards)
+    searches = tiled(terms, shard_of(n_blocks, "search_id") * n_shards, n_shards, 1)
+    scores = apply_to_shards(documents, searches, n_shards * n_blocks, score, _SCORES)
     order = [F.round("score", TIE_DECIMALS).desc(), "document_id"]
-    top = top_per_group(reduce(DataFrame.union, scores), ["search_id"], order, n_documents)
+    top = top_per_group(scores, ["search_id"], order, n_documents)
     return top.select("search_id", "rank", "document_id", "score")
 
 
-def _probabilities(
-    term_counts: DataFrame, axis: TopicAxis, divisors: dict[int, float], beta: float
-) -> Iterator[tuple[int, np.ndarray]]:
-    divisor = np.array([divisors[topic_id] for topic_id in axis.ids])
-    ordered = term_counts.orderBy("search_id", "word").toLocalIterator()
-    for search_id, group in groupby(ordered, key=lambda term: term.search_id):
-        terms = list(islice(group, MAX_SEARCH_TERMS + 1))
-        if len(terms) > MAX_SEARCH_TERMS:
-            raise TooLargeError(f"search {search_id} has more than {MAX_SEARCH_TERMS} known words")
-        yield search_id, (axis.dense(pa.array([term.asDict(True)["entries"] for term in terms])) + beta) / divisor
-
-
-def _in_loads(searches: Iterator[tuple[int, np.ndarray]], budget: int) -> Iterator[Searches]:
-    load: Searches = {}
-    size = 0
-    for search_id, probabilities in searches:
-        if load and size + probabilities.nbytes > budget:
-            yield load
-            load, size = {}, 0
-        load[search_id] = probabilities
-        size += probabilities.nbytes
-    if load:
-        yield load
-
-
-def _leading_scores(vectors: DataFrame, axis: TopicAxis, searches: Searches, k: int) -> DataFrame:
-    search_ids = np.array(list(searches))
-    starts = np.cumsum([0, *map(len, searches.values())])[:-1]
-    shared = vectors.sparkSession.sparkContext.broadcast(np.vstack(list(searches.values())))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_id = (batch.sort_by("document_id") for batch in batches)
-        for rows, block in axis.blocks(by_id, width=len(shared.value)):
-            scores = np.add.reduceat(np.log(shared.value @ block.T), starts)
-            best = best_columns(scores, k)
-            yield pa.record_batch(
-                {
-                    "search_id": np.repeat(search_ids, best.shape[1]),
-                    "document_id": rows["document_id"].to_numpy()[best].ravel(),
-                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
-                }
-            )
-
-    return vectors.mapInArrow(score, _SCORES)
+def _leading_scores(
+    axis: TopicAxis, divisors: np.ndarray, beta: float, k: int, documents: pa.Table, terms: pa.Table
+) -> pa.Table:
+    """The ``k`` best of a tile's documents for each of its searches."""
+    if not len(documents) or not len(terms):
+        return pa.table({})
+    documents, terms = documents.sort_by("document_id"), terms.sort_by("word").sort_by("search_id")
+    mixes, counts = axis.dense(documents["entries"].combine_chunks()), terms["counts"].combine_chunks()
+    search_ids, owners = np.unique(terms["search_id"].to_numpy(), return_inverse=True)
+
+    step, found = max(TILE_CELLS // max(mixes.shape), 1), []
+    for first in range(0, len(search_ids), step):
+        ids = search_ids[first : first + step]
+        scores = np.zeros((len(ids), len(mixes)))
+        start, stop = np.searchsorted(owners, [first, first + step])
+        for some in (slice(at, min(at + step, stop)) for at in range(start, stop, step)):
+            searches, starts = np.unique(owners[some] - first, return_index=True)
+            scores[searches] += np.add.reduceat(np.log((axis.dense(counts[some]) + beta) / divisors @ mixes.T), starts)
+        best = np.argsort(-scores.round(TIE_DECIMALS), kind="stable")[:, :k]
+        leading = documents["document_id"].to_numpy()[best].ravel(), np.take_along_axis(scores, best, axis=1).ravel()
+        found.append(pa.table([np.repeat(ids, best.shape[1]), *leading], ["search_id", "document_id", "score"]))
+    return pa.concat_tables(found)

@@ -51,7 +51,10 @@ def dictionary_frequencies(states: DataFrame) -> DataFrame:
 def folded_topic_weights(states: DataFrame) -> DataFrame:
     """Pooled topic-word weights by trimmed, lower-cased, composed word, for states whose ids or spellings differ."""
     spellings = states.where(present("topic_id", "token")).groupBy("topic_id", "token_id", "token").count()
-    folded = spellings.withColumn("word", composed(lower_case(F.trim("token")))).groupBy("topic_id", "word")
+    lowered = materialize(spellings.withColumn("token", lower_case(F.trim("token"))))
+    beyond_ascii = lowered.where(F.octet_length("token") > F.length("token")).select("token").distinct()
+    forms = beyond_ascii.withColumn("form", composed(F.col("token")))
+    folded = lowered.join(forms, "token", "left").groupBy("topic_id", F.coalesce("form", "token").alias("word"))
     cells = materialize(folded.agg(F.sum("count").alias("n"), F.count_distinct("token_id").alias("n_ids")))
     totalled = with_total(cells.where(F.col("word") != ""), ["topic_id"], "word")
     return totalled.select("topic_id", "word", "n", "n_ids", (F.col("n") / F.col("total")).alias("weight"))

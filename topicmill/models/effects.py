@@ -2,7 +2,7 @@
 
 A document has one party, so given the intercept and the slope, each party's coefficient follows from its own sums.
 Putting that into the normal equations leaves two equations per topic, however many parties there are. The exact
-solution thus takes only grouped sums, and nothing is collected but the list of topics.
+solution thus takes only grouped sums.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.numeric import denoise
 from topicmill.functions.predicates import present
 from topicmill.operators.skew import lookup
-from topicmill.operators.vectors import TopicAxis, as_vectors
+from topicmill.operators.vectors import as_vectors, with_every_topic
 from topicmill.operators.weights import document_mixes
 from topicmill.storage.scratch import materialize
 
@@ -62,13 +62,10 @@ def _party_sums(states: DataFrame, document_index: DataFrame, base_year: int) ->
             once_per_document(F.lit(1)).alias("n"),
             once_per_document(time).alias("x"),
             once_per_document(time * time).alias("xx"),
-            F.struct(F.sum(weight).alias("y"), F.sum(time * weight).alias("xy")).alias("response"),
+            F.sum(weight).alias("y"),
+            F.sum(time * weight).alias("xy"),
         )
     )
-    parties = sums.groupBy("party").agg(
-        *(F.sum(name).alias(name) for name in ("n", "x", "xx")),
-        F.map_from_entries(F.collect_list(F.struct("topic_id", "response"))).alias("responses"),
-    )
-    dense = parties.withColumn("topic_id", F.explode(TopicAxis.of(sums).column()))
-    response = F.try_element_at("responses", F.col("topic_id"))
-    return dense.withColumns({name: F.coalesce(response[name], F.lit(0.0)) for name in ("y", "xy")}).drop("responses")
+    parties = sums.groupBy("party").agg(*(F.sum(name).alias(name) for name in ("n", "x", "xx")))
+    dense = with_every_topic(parties, sums).join(sums.drop("n", "x", "xx"), ["party", "topic_id"], "left")
+    return dense.fillna({"y": 0.0, "xy": 0.0})

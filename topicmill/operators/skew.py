@@ -43,20 +43,28 @@ def with_group_values(cells: DataFrame, keys: Sequence[str], spread_by: str, **v
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", hot_keys: int = HOT_KEYS
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot_keys: int = HOT_KEYS,
+    frequency: str | None = None,
 ) -> DataFrame:
     """Join ``facts``, however skewed, to a ``table`` with few rows per key. ``how`` is "inner" or "left".
 
     A table within the broadcast budget is broadcast. Of a larger one, only the entries of the most frequent keys
     are, so the facts with those keys, or with a null key, never move; the long tail is joined by an even shuffle.
     If even those entries are too large, their keys are salted. ``table`` is read more than once: pass a stored or
-    materialized one.
+    materialized one. If it has a column that counts each key's facts, name it as ``frequency`` to save a scan of them.
     """
     on = list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), on, how)
 
-    frequencies = facts.where(present(*on)).groupBy(*on).agg(F.count("*").alias("_rows"))
+    if frequency is None:
+        frequencies = facts.where(present(*on)).groupBy(*on).agg(F.count("*").alias("_rows"))
+    else:
+        frequencies = table.groupBy(*on).agg(F.max(frequency).alias("_rows"))
     hot = materialize(frequencies.orderBy(F.desc("_rows"), *on).limit(hot_keys))
     marked = facts.join(F.broadcast(hot), on, "left")
     is_hot = F.col("_rows").isNotNull() | ~present(*on)

@@ -120,7 +120,8 @@ def gram(block: np.ndarray) -> np.ndarray:
 def sum_topic_pairs(vectors: DataFrame, axis: TopicAxis, **measures: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """One row per ``topic_a <= topic_b`` with each measure summed over all vectors.
 
-    A measure maps a dense block of vectors to a topic-by-topic matrix, of which the upper triangle is used.
+    A measure maps a dense block of vectors to a topic-by-topic matrix, of which the upper triangle is used. A task
+    hands on one row per topic, and cells become rows only where they are added up.
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,14 +129,24 @@ def sum_topic_pairs(vectors: DataFrame, axis: TopicAxis, **measures: Callable[[n
         for _, block in axis.blocks(batches):
             for name, measure in measures.items():
                 sums[name] = sums.get(name, 0.0) + measure(block)
-        if sums:
-            a, b = np.triu_indices(len(axis))
-            triangles = {name: matrix[a, b] for name, matrix in sums.items()}
-            yield pa.record_batch({"topic_a": axis.ids[a], "topic_b": axis.ids[b], **triangles})
+        height = max(1, BLOCK_CELLS // max(len(axis), 1))
+        for first in range(0, len(axis) if sums else 0, height):
+            topics = range(first, min(first + height, len(axis)))
+            rows = {name: [matrix[topic, topic:] for topic in topics] for name, matrix in sums.items()}
+            yield pa.record_batch({"a": pa.array(topics, pa.int32()), **rows})
 
-    schema = ", ".join(["topic_a long", "topic_b long", *(f"{name} double" for name in measures)])
-    partial = vectors.select("entries").mapInArrow(add_up, schema)
-    return partial.groupBy("topic_a", "topic_b").agg(*(F.sum(name).alias(name) for name in measures))
+    schema = ", ".join(["a int", *(f"{name} array<double>" for name in measures)])
+    partial = vectors.select("entries").mapInArrow(add_up, schema).repartition("a")
+    cells = partial.select("a", F.posexplode(F.arrays_zip(*measures)).alias("step", "cell"))
+    sums = cells.groupBy("a", "step").agg(*(F.sum(F.col("cell")[name]).alias(name) for name in measures))
+    topic_a, topic_b = (F.get(axis.column(), place) for place in (F.col("a"), F.col("a") + F.col("step")))
+    return sums.select(topic_a.alias("topic_a"), topic_b.alias("topic_b"), *measures)
+
+
+def with_every_topic(groups: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each row of ``groups`` once for every ``topic_id`` of ``cells``, of which there may be any number."""
+    topics = cells.agg(F.collect_set("topic_id")).scalar()
+    return groups.withColumn("topic_id", topics).withColumn("topic_id", F.explode("topic_id"))
 
 
 def with_diagonals(pairs: DataFrame, *measures: str) -> DataFrame:
@@ -147,6 +158,20 @@ def with_diagonals(pairs: DataFrame, *measures: str) -> DataFrame:
     return pairs.where(~own)
 
 
+def first_maximum(scores: np.ndarray, bounds: np.ndarray) -> tuple[int, int]:
+    """The row and column of the highest score; ties go to the lowest row, then the lowest column.
+
+    ``bounds`` holds an upper bound for each row and is tightened on the way. While scores only fall, it can be kept
+    from call to call, and only the rows that might lead are looked at again.
+    """
+    while True:
+        row = bounds.argmax()
+        column = scores[row].argmax()
+        if scores[row, column] == bounds[row]:
+            return row, column
+        bounds[row] = scores[row, column]
+
+
 def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
     """Per row, the columns of the ``k`` highest scores in descending order. Ties go to the lower column."""
     width = scores.shape[1]

@@ -52,13 +52,12 @@ def label_tokens(rows: DataFrame, entries: DataFrame) -> DataFrame:
 
 def type_dictionary(states: DataFrame) -> DataFrame:
     """Number each state's distinct non-null words from 0 by first appearance: ``state_id, type_id, token``."""
-    words = _first_rows(states.where(present("token")), "token")
-    return with_ordinal(words, ["row_id"], within=["state_id"], name="type_id").select("state_id", "type_id", "token")
+    return _counted_types(states).drop("_uses")
 
 
 def enumerate_types(states: DataFrame) -> DataFrame:
     """Put its word's number from :func:`type_dictionary` on every row as ``type_id``; null for a null word."""
-    numbered = lookup(states, type_dictionary(states), ["state_id", "token"], "left")
+    numbered = lookup(states, _counted_types(states), ["state_id", "token"], "left", frequency="_uses")
     return numbered.select(*states.columns, "type_id")
 
 
@@ -69,5 +68,11 @@ def pruned_type_weights(cells: DataFrame, types: DataFrame, min_weight: float =
     return kept.join(types, ["state_id", "token"]).select("state_id", "topic_id", "type_id", "weight")
 
 
+def _counted_types(states: DataFrame) -> DataFrame:
+    words = _first_rows(states.where(present("token")), "token")
+    numbered = with_ordinal(words, ["row_id"], within=["state_id"], name="type_id")
+    return numbered.select("state_id", "type_id", "token", "_uses")
+
+
 def _first_rows(states: DataFrame, *keys: str) -> DataFrame:
-    return states.groupBy("state_id", *keys).agg(F.min("row_id").alias("row_id"))
+    return states.groupBy("state_id", *keys).agg(F.min("row_id").alias("row_id"), F.count("*").alias("_uses"))
