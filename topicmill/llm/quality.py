@@ -62,8 +62,7 @@ def judge_quality(
     null language or source is a value like any other. Null and empty texts have counts of 0 and fail. Repeated rows
     each count, and other columns are ignored.
     """
-    group = F.struct("lang", "source").alias("group")
-    measured = docs.select(*row_key(), "doc_id", group, F.inline(F.array(text_counts(F.col("text")))))
+    measured = docs.select(*row_key(), "doc_id", _group(), F.inline(F.array(text_counts(F.col("text")))))
     measured = stage(measured, "measures")
     metrics = {name: rule.ratio() for name, rule in rules.items()} | {"n_words": F.col("n_words")}
     thresholds = _pooled_quartiles(stage(quantiles.sketch(measured, ["group"], metrics), "sketches"), min_group)
@@ -89,7 +88,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, unchanged."""
     rejected = judge_quality(docs, rules, fence, min_group).where(~F.col("kept")).select(*ROW, "group")
-    rows = pack(docs, *row_key(), F.struct("lang", "source").alias("group"))
+    rows = pack(docs, *row_key(), _group())
     return unpack(rows.join(broadcast_if_small(stage(rejected, "rejected")), [*ROW, "group"], "left_anti"))
 
 
@@ -118,6 +117,10 @@ def text_counts(text: Column) -> Column:
     return let(F.struct(words(text).alias("words"), lines.alias("lines")), counts)
 
 
+def _group() -> Column:
+    return F.struct(*(F.col(name).cast("string").alias(name) for name in ("lang", "source"))).alias("group")
+
+
 def _run_hashes(all_words: Column) -> Column:
     """A 64-bit hash of each run of 8 words, made by joining runs of 1, 2 and 4."""
 

@@ -28,8 +28,8 @@ def pack(rows: DataFrame, *working: Column) -> DataFrame:
 def unpack(packed: DataFrame, *results: str, **computed: Column) -> DataFrame:
     """Undo :func:`pack` and add result columns, each in the place of any original column of its name."""
     originals = {name.lower(): F.col("row")[name].alias(name) for name in packed.schema["row"].dataType.names}
-    added = {name: F.col(name) for name in results} | {name: value.alias(name) for name, value in computed.items()}
-    return packed.select(*(originals | added).values())
+    added = {name: F.col(name) for name in (*results, *computed)}
+    return packed.withColumns(computed).select(*(originals | added).values())
 
 
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:

@@ -8,9 +8,11 @@ steps: first within each split, then between the splits, where only one pointer
 import gzip
 import io
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -170,5 +172,5 @@ def _member_end(archive: BinaryIO) -> int | None:
 
 
 def _open(uri: str) -> BinaryIO:
-    store, path = fs.FileSystem.from_uri(uri)
+    store, path = fs.FileSystem.from_uri(quote(uri, safe=string.punctuation))
     return io.BufferedReader(store.open_input_file(path), 2**20)
