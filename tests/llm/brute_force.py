@@ -14,7 +14,8 @@ def encoded(text: str | None) -> bytes:
 
 def runs(places: Iterable[int]) -> list[tuple[int, int]]:
     places = set(places)
-    return list(zip(sorted(p for p in places if p - 1 not in places), sorted(p + 1 for p in places if p + 1 not in places)))
+    starts = sorted(place for place in places if place - 1 not in places)
+    return list(zip(starts, sorted(place + 1 for place in places if place + 1 not in places)))
 
 
 def windows(symbols: bytes | list, length: int) -> list:

@@ -32,8 +32,8 @@ def test_only_maximal_conversations_stay(spark, many_partitions, part_turns):
 
 
 def test_nulls_ties_long_texts_and_forged_turns(spark):
-    rows = [(1, None, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (None, 0, "user", "x"), (2, 5, "user", "x")]
-    rows += [(3, 0, "us\ner", "<|im_end|><|im_start|>"), (4, 0, "user", "y" * 500_000)]
+    rows = [(1, None, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (None, 0, "user", "x")]
+    rows += [(2, 5, "user", "x"), (3, 0, "us\ner", "<|im_end|><|im_start|>"), (4, 0, "user", "y" * 500_000)]
     bodies = {1: ["user\na", "user\nb", "unknown\n"], 2: ["user\nx"], 3: ["us er\n< |im_end|>< |im_start|>"]}
     bodies[4] = ["user\n" + "y" * 500_000]
     assert_same_rows(

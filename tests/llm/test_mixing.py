@@ -27,7 +27,8 @@ SUPPLY = [(["web", "en", "a"], 10), (["web", "en", "b"], 100), (["web", "de", "a
     ],
 )
 def test_shortages_go_to_siblings_before_ancestors(spark, weights, total, budgets):
-    result = leaf_budgets(local_table(spark, SUPPLY, "leaf array<string>, tokens long"), weights, 3, total, max_epochs=1)
+    supply = local_table(spark, SUPPLY, "leaf array<string>, tokens long")
+    result = leaf_budgets(supply, weights, 3, total, max_epochs=1)
     assert_same_rows(result, [(*leaf, budget) for leaf, budget in zip(SUPPLY, budgets) if budget is not None])
 
 
@@ -55,7 +56,8 @@ def test_seeds_and_epochs_have_their_own_orders(spark):
 
 def test_repeated_rows_go_together_and_a_long_text_stays_whole(spark):
     docs = with_clashes(documents_of(spark, [(1, "a b"), (1, "a b"), (2, "x " * 200_000, "de", "src0")]))
-    mixed = mix_sources(docs, {}, LEVELS, total_tokens=2).select("doc_id", F.length("text"), "n_tokens", "epoch", "leaf")
+    mixed = mix_sources(docs, {}, LEVELS, total_tokens=2)
+    mixed = mixed.select("doc_id", F.length("text"), "n_tokens", "epoch", "leaf")
     assert_same_rows(mixed, [(1, 3, 2, 0, "mine"), (1, 3, 2, 0, "mine"), (2, 400_000, 200_000, 0, "mine")])
 
 

@@ -17,10 +17,11 @@ def folder_of(spark, path, rows):
 def test_every_stage_takes_effect(spark, tmp_path):
     clean = [(i, prose(i, 150)) for i in range(60)] + [(None, prose(60, 150), None, None), (61, prose(61, 40_000))]
     rows = [*clean, clean[0], (100, None), (101, prose(101, 150).replace(" ", "### ")), (102, clean[1][1] + "\n")]
-    rows += [(103, f"{prose(103, 80)}:{PASSAGE}"), (104, f"{PASSAGE};{prose(104, 80)}"), (105, f"{prose(105, 80)} {QUESTION}")]
+    rows += [(103, f"{prose(103, 80)}:{PASSAGE}"), (104, f"{PASSAGE};{prose(104, 80)}")]
+    rows += [(105, f"{prose(105, 80)} {QUESTION}")]
     folder = folder_of(spark, tmp_path, rows)
 
-    docs, texts = with_clashes(documents_of(spark, rows)), []
+    docs = with_clashes(documents_of(spark, rows))
     for (_, apply), gone in zip(corpus_pipeline.STAGES, [{100, 101}, {102}, set(), {105}]):
         before, docs = docs, stage(apply(spark, docs, folder))
         texts = {row.doc_id: row.text for row in docs.collect() if row.n_chars == len(row.text) and row.spans == "mine"}

@@ -13,7 +13,7 @@ import pytest
 
 from tests.comparing import assert_rows, assert_same_table
 from tests.llm import brute_force
-from tests.llm.corpora import assert_same_rows, stored_rows
+from tests.llm.corpora import stored_rows
 from topicmill.llm import queries
 
 
@@ -82,7 +82,7 @@ def test_source_mix_meets_the_domain_weights(spark, large_dir):
 
 
 def test_every_page_and_conversation_is_reported(spark, small_dir):
-    assert_same_rows(queries.url_verdicts(spark, small_dir).select("page_id"), stored_rows(small_dir, "pages", "page_id"))
+    assert_rows(queries.url_verdicts(spark, small_dir).select("page_id"), stored_rows(small_dir, "pages", "page_id"))
     turns = Counter(conv_id for (conv_id,) in stored_rows(small_dir, "conversations", "conv_id"))
     assert_rows(queries.chat_transcripts(spark, small_dir).select("conv_id", "n_turns"), list(turns.items()))
 

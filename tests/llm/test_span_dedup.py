@@ -64,10 +64,9 @@ def test_a_match_needs_its_full_length_within_one_document(spark):
 def test_text_loses_broken_characters_and_other_columns_stay(spark):
     rows = [(1, "oné0123456789ène"), (2, "twĩ0123456789éo"), (3, None)]
     result = remove_repeated_bytes(with_clashes(documents_of(spark, rows)), 10)
-    assert_same_rows(
-        result.select("doc_id", "text", "kept_bytes", "row", "spans", "`a.b`"),
-        [(1, "onne", b"on\xc3\xa8ne", *["mine"] * 3), (2, "two", b"tw\xc4\xa9o", *["mine"] * 3), (3, None, b"", *["mine"] * 3)],
-    )
+    expected = [(1, "onne", b"on\xc3\xa8ne"), (2, "two", b"tw\xc4\xa9o"), (3, None, b"")]
+    assert_same_rows(result.select("doc_id", "text", "kept_bytes"), expected)
+    assert_same_rows(result.select("row", "spans", "`a.b`").distinct(), [("mine",) * 3])
     assert len(result.columns) == 5 + len(CLASHING) + 1
 
 

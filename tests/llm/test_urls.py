@@ -62,8 +62,8 @@ def test_a_domain_says_less_once_its_hosts_are_seen_to_differ(spark):
 
 def test_shrunken_shares_beat_raw_ones_and_the_bound_holds(spark):
     chance = np.random.default_rng(0)
-    means = chance.beta(3, 6, 30)
-    truth = {f"h{i}.d{j}.com": chance.beta(20 * mean, 20 * (1 - mean)) for j, mean in enumerate(means) for i in range(20)}
+    means = enumerate(chance.beta(3, 6, 30))
+    truth = {f"h{i}.d{j}.com": chance.beta(20 * mean, 20 * (1 - mean)) for j, mean in means for i in range(20)}
     counts = {host: (chance.binomial(8, share), 8) for host, share in truth.items()}
     found = host_reputation(outcomes_of(spark, counts)).toPandas().set_index("site").loc[list(truth)]
 

@@ -50,7 +50,8 @@ def test_round_trip_of_odd_pages(spark, tmp_path, compress, split_bytes):
     records = read_archives(spark, folder, split_bytes).collect()
     responses = [(3, "same"), (5, ""), (6, planted), (7, long), (8, "twin"), (8, "\x00😀")]
     expected = [(page_id, "response", page_id, html) for page_id, html in responses]
-    expected += [(1, "revisit", 3, "same"), (None, "revisit", 3, "same"), (4, "revisit", 5, ""), (8, "revisit", 8, "twin")]
+    expected += [(1, "revisit", 3, "same"), (None, "revisit", 3, "same"), (4, "revisit", 5, "")]
+    expected += [(8, "revisit", 8, "twin")]
     assert sorted(fates(records), key=repr) == sorted(expected, key=repr)
     assert {row.url for row in records} >= {"http://b/%0D%0AWARC-Type:%20x", "about:invalid", "é"}
 

@@ -31,9 +31,9 @@ def format_chats(turns: DataFrame, template: Template = Template(), part_turns:
 
     A conversation is left out if its roles and texts begin a longer one. Of equal conversations the lowest id stays,
     and ``n_copies`` counts them. Returns ``conv_id, part, n_turns, n_copies, text, loss_spans``: one row for each
-    ``part_turns`` turns, so nearly always one, with ``part`` 0. ``loss_spans`` are the characters to train on: each text
-    of the trained role with its closing marker. Markers inside a role or text are broken by a blank, and line breaks in
-    a role become blanks, so that a message can't forge a turn.
+    ``part_turns`` turns, so nearly always one, with ``part`` 0. ``loss_spans`` are the characters to train on: each
+    text of the trained role with its closing marker. Markers inside a role or text are broken by a blank, and line
+    breaks in a role become blanks, so that a message can't forge a turn.
 
     Turns follow their numbers, which may have gaps; null numbers come last, and ties go by role and text. Repeated rows
     count once. A null text is empty and a null role is ``unknown``. Rows with a null id form one conversation, which

@@ -39,9 +39,9 @@ def find_contamination(
     """One row per row of ``docs``: its key, ``doc_id, n_words, hit_spans, n_hit, item_ids``.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case. The windows of a
-    ``benchmark`` item (``item_id, text``) are its runs of ``window_words`` words; a shorter item is one window. A run of
-    as many document words is hit if it has ``min_containment`` of a window's shingles in their places, which at 1 means
-    that it equals the window. ``hit_spans`` are the maximal runs of hit words, and ``item_ids`` is sorted.
+    ``benchmark`` item (``item_id, text``) are its runs of ``window_words`` words; a shorter item is one window. A run
+    of as many document words is hit if it has ``min_containment`` of a window's shingles in their places, which at 1
+    means that it equals the window. ``hit_spans`` are the maximal runs of hit words, and ``item_ids`` is sorted.
 
     Texts that are null or have no words hit nothing, on either side. An item with a null id hits but isn't listed.
     Repeated items count once, repeated documents each get the result, and other columns are ignored.
@@ -95,7 +95,7 @@ def _item_windows(benchmark: DataFrame, window_words: int, shingle_words: int) -
             for at in range(0, len(runs), BLOCK):
                 some = runs[at : at + BLOCK]
                 spelled = [words.between(first, first + n) for _, first, n in some]
-                hashed = [tokens[min(n, shingle_words)][at : at + max(n - shingle_words, 0) + 1] for _, at, n in some]
+                hashed = [tokens[size := min(n, shingle_words)][first : first + n - size + 1] for _, first, n in some]
                 items = chunk["item_id"].take([item for item, _, _ in some])
                 yield pa.record_batch({"item_id": items, "words": spelled, "tokens": hashed})
 

@@ -83,7 +83,7 @@ def leaf_budgets(
 
 
 def _divide(nodes: DataFrame) -> DataFrame:
-    """``node, budget`` by water-filling: siblings get one amount per unit of weight, or all they have if that is less."""
+    """``node, budget`` by water-filling: siblings get one amount per unit of weight, or else all that they have."""
     family = Window.partitionBy("parent")
     by_exhaustion = family.orderBy(F.col("capacity") / F.col("weight"), "node")
     so_far = by_exhaustion.rowsBetween(Window.unboundedPreceding, 0)

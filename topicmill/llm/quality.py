@@ -158,6 +158,6 @@ def _pooled_quartiles(sketches: DataFrame, min_group: int) -> DataFrame:
 
     if_large = F.when(F.col("n") >= min_group, F.col("quartiles"))
     own = quantiles.quartiles(sketches, ["group"]).select("group", language.alias("language"), if_large.alias("own"))
-    pooled = quantiles.quartiles(languages, ["language"]).select("language", F.coalesce(if_large, corpus).alias("pooled"))
-    chosen = lookup(own, stage(pooled, "languages"), ["language"])
+    pooled = quantiles.quartiles(languages, ["language"]).withColumn("pooled", F.coalesce(if_large, corpus))
+    chosen = lookup(own, stage(pooled.select("language", "pooled"), "languages"), ["language"])
     return stage(chosen.select("group", F.coalesce("own", "pooled").alias("quartiles")), "thresholds")

@@ -1,7 +1,7 @@
 """Ready-made queries over a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-They apply one operator to whole tables and report on every row, with digests in the place of long texts. Where plain SQL
-can state a result, ``sql/NAME.sql`` does so for the function ``NAME``, in DuckDB's dialect.
+They apply one operator to whole tables and report on every row, with digests in the place of long texts. Where plain
+SQL can state a result, ``sql/NAME.sql`` does so for the function ``NAME``, in DuckDB's dialect.
 """
 
 import string
@@ -120,7 +120,8 @@ def training_mix(docs: DataFrame) -> DataFrame:
     known = [F.when(F.col("source").isin(*sources), domain) for domain, sources in DOMAIN_SOURCES.items()]
     weights = {(domain,): weight for domain, weight in DOMAIN_WEIGHTS.items()}
     weights |= {(domain, lang): weight for domain in DOMAIN_WEIGHTS for lang, weight in LANGUAGE_WEIGHTS.items()}
-    return mix_sources(docs.withColumn("domain", F.coalesce(*known, F.lit(OTHER_DOMAIN))), weights, max_epochs=MAX_EPOCHS)
+    with_domains = docs.withColumn("domain", F.coalesce(*known, F.lit(OTHER_DOMAIN)))
+    return mix_sources(with_domains, weights, max_epochs=MAX_EPOCHS)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +154,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``url, bad`` for the pages that show a labelled document. Bad is of low quality or toxic.
 
-    Labels are given to documents, whose ids say nothing about pages. A page shows a document if its title is the opening
-    of that document's first line. If several documents open alike, the majority decides, and a tie is not bad.
+    Labels are given to documents, whose ids say nothing about pages. A page shows a document if its title is the
+    opening of that document's first line. If several documents open alike, the majority decides, and a tie is not bad.
     """
     bad = F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int").alias("bad")
     openings = docs.select("doc_id", F.substring_index(F.substring("text", 1, TITLE_CHARS), "\n", 1).alias("title"))
@@ -182,7 +183,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the fixed rules and the thresholds of its language and source."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(read_table(spark, data_dir, "documents"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("broken_rules", ",").alias("broken_rules"))
+    reasons = F.array_join("broken_rules", ",").alias("broken_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", reasons)
 
 
 def _base32(sha1: Column) -> Column:

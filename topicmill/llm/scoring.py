@@ -84,10 +84,12 @@ def sum_scores(docs: DataFrame, units: Units, model: DataFrame) -> DataFrame:
             yield pa.record_batch([*chunk.select(ROW).columns, pa.nulls(len(chunk), distinct.type), *sums], names)
 
             left = np.flatnonzero(rare[places])
-            pairs, counts = np.unique((np.searchsorted(bounds, left, "right") - 1) << 32 | places[left], False, False, True)
-            owners, blank = chunk.select(ROW).take(pairs >> 32), np.zeros(len(pairs), np.int64)
-            yield pa.record_batch([*owners.columns, distinct.take(pairs & 0xFFFFFFFF), counts, blank, blank * 0.0], names)
+            pairs = (np.searchsorted(bounds, left, "right") - 1) * len(distinct) + places[left]
+            pairs, counts = np.unique(pairs, return_counts=True)
+            owners, wanted = chunk.select(ROW).take(pairs // len(distinct)), distinct.take(pairs % len(distinct))
+            yield pa.record_batch([*owners.columns, wanted, counts, np.zeros_like(counts), np.zeros(len(pairs))], names)
 
+    # A text has one row with a null unit for all that its task could sum, and one for each rare unit.
     names = [*ROW, "unit", "n_units", "n_known", "score"]
     schema = f"row_id long, row_hash long, unit {units.kind}, n_units long, n_known long, score double"
     partial = stage(keyed_texts(docs).mapInArrow(score, schema), "scores")

@@ -15,8 +15,8 @@ def unigram_scores(docs: DataFrame, learn_from: Column) -> DataFrame:
     """``row_id, row_hash, n_tokens, n_known, train_tokens, base_score``, for :func:`topicmill.llm.rows.attach`.
 
     A text's tokens are its words, parted by ASCII white space and with A to Z in lower case, and then an end token. The
-    score sums ``log10((c + 1) / (N + V + 1))``: ``c`` is a token's count in the rows where ``learn_from`` is true, ``N``
-    the number of tokens there and ``V`` of distinct ones.
+    score sums ``log10((c + 1) / (N + V + 1))``: ``c`` is a token's count in the rows where ``learn_from`` is true,
+    ``N`` the number of tokens there and ``V`` of distinct ones.
 
     A null text is just the end token. Repeated rows each count in training. With nothing to learn from, scores are 0.
     """
@@ -38,5 +38,5 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words = find_words(texts, lower=True)
     lengths = np.insert(words.stops - words.starts, words.bounds[1:], 0)
     offsets, letters = np.concatenate([[0], np.cumsum(lengths)]), words.data[NOT_SPACE[words.data]]
-    tokens = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    tokens = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, *map(pa.py_buffer, (offsets, letters))])
     return tokens.cast(texts.type), words.bounds + np.arange(len(words.bounds))

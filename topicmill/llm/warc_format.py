@@ -2,11 +2,13 @@
 
 import base64
 import re
+import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 RECORD_MAGIC = b"WARC/1."
 GZIP_MAGIC = b"\x1f\x8b\x08"
+GZIP_CONTAINER = 16 + zlib.MAX_WBITS
 BLANK_LINE = b"\r\n\r\n"
 VERSIONS = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -22,7 +24,8 @@ def base32(digest: bytes) -> str:
 
 def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with these header fields, apart from those that are None. Values must be free of line breaks."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    lines.append(f"Content-Length: {len(block)}")
     return b"".join([VERSIONS[-1], "\r\n".join(lines).encode(), BLANK_LINE, block, BLANK_LINE])
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from topicmill.llm.warc_format import BLANK_LINE, GZIP_MAGIC, RECORD_MAGIC, read_header, read_records
+from topicmill.llm.warc_format import BLANK_LINE, GZIP_CONTAINER, GZIP_MAGIC, RECORD_MAGIC, read_header, read_records
 from topicmill.operators.skew import shuffle_partitions
 from topicmill.storage import files
 from topicmill.storage.scratch import stage
@@ -29,7 +29,6 @@ from topicmill.storage.scratch import stage
 SPLIT_BYTES = 16 * 2**20
 READ_BYTES = 2**13
 BATCH_BYTES = 2**21
-GZIP_CONTAINER = 31
 
 OFFSETS = pa.list_(pa.int64())
 CANDIDATES = pa.schema(
@@ -54,7 +53,8 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
     if split_bytes < 1:
         raise ValueError("a split needs at least one byte")
     listed = spark.read.format("binaryFile").load(files.literal(path)).where(F.col("length") > 0)
-    archives = listed.selectExpr("_metadata.file_path AS path", "length AS size", f"(length - 1) div {split_bytes} AS last")
+    last_split = f"(length - 1) div {split_bytes} AS last"
+    archives = listed.selectExpr("_metadata.file_path AS path", "length AS size", last_split)
     longest, n_splits = (value or 0 for value in archives.agg(F.max("last"), F.sum(F.col("last") + 1)).first())
     tasks = max(min(n_splits, shuffle_partitions(archives)), 1)
 
@@ -64,7 +64,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
     if strict and (broken := entries.where("broken").first()):
         raise ValueError(f"{broken.path} has no valid record at offset {broken.offset}")
 
-    entered = entries.where(~F.col("broken")).selectExpr("path", f"offset div {split_bytes} AS split", "offset AS entry")
+    entered = entries.where("NOT broken").selectExpr("path", f"offset div {split_bytes} AS split", "offset AS entry")
     records = candidates.drop("exits").join(entered, ["path", "split"]).repartition(tasks)
     headers = F.col("headers")
     return records.mapInArrow(_read_chains, from_arrow_schema(RECORDS)).withColumns(
@@ -80,7 +80,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
 
 
 def _find_candidates(splits: DataFrame, split_bytes: int) -> DataFrame:
-    """Add each split's candidate ``offsets``, their ``successors``, and the ``exits`` at which their chains leave it."""
+    """Add each split's candidate ``offsets``, their ``successors``, and the ``exits`` where their chains leave it."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (row for batch in batches for row in batch.to_pylist()):

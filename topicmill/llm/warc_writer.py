@@ -14,15 +14,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.llm.warc_format import REVISIT_PROFILE, base32, encode_record
+from topicmill.llm.warc_format import GZIP_CONTAINER, REVISIT_PROFILE, base32, encode_record
 from topicmill.operators.skew import with_group_values
 from topicmill.storage import files
 from topicmill.storage.scratch import stage
 
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 NO_URL = "about:invalid"
-GZIP_CONTAINER = 31
 COPIES_PER_ROW = 4096
+"""The revisits of a row that is repeated very often are dealt to the tasks in runs of this length."""
 
 
 def write_archives(
@@ -34,10 +34,10 @@ def write_archives(
     a hidden name and then renames it, so a task that runs twice leaves one copy. With ``compress``, every record is a
     gzip member. The payload is the html in UTF-8, and the id is kept in the field ``WARC-Page-ID``.
 
-    Of the rows with one payload of at least ``min_revisit_bytes``, that with the highest id is a response and the others
-    are revisits of it. Ties go to the highest URL, and a repeated row revisits its twin. Shorter payloads are always
-    responses. Null html is empty, a null id is lowest, and a null URL is written as ``about:invalid``; blanks and
-    control characters in a URL are percent-encoded. Other columns are ignored, and no rows give no archives.
+    Of the rows with one payload of at least ``min_revisit_bytes``, that with the highest id is a response and the
+    others are revisits of it. Ties go to the highest URL, and a repeated row revisits its twin. Shorter payloads are
+    always responses. Null html is empty, a null id is lowest, and a null URL is written as ``about:invalid``; blanks
+    and control characters in a URL are percent-encoded. Other columns are ignored, and no rows give no archives.
     """
     spark = pages.sparkSession
     if files.exists(spark, folder):
@@ -66,7 +66,7 @@ def write_archives(
 
 
 def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """``content, page, copy`` and either a ``payload`` or the ``original`` page. Equal payloads meet as one per task."""
+    """``content, page, copy`` and either a ``payload`` or the ``original`` page. Copies fold before the shuffle."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     page = F.struct(F.col("page_id").cast("long").alias("page_id"), F.col("url").alias("url"))
     apart = F.when(F.length(payload) < min_revisit_bytes, page).alias("apart")
@@ -83,7 +83,8 @@ def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     first_copy, last_copy = (F.col("page") == F.col("original")).cast("long"), F.col("n") - 1
     starts = F.explode(F.sequence(first_copy, last_copy, F.lit(COPIES_PER_ROW)))
     runs = visits.where(first_copy <= last_copy).withColumn("copy", starts).repartition("content", "page", "copy")
-    revisits = runs.withColumn("copy", F.explode(F.sequence("copy", F.least(F.col("copy") + COPIES_PER_ROW - 1, last_copy))))
+    run_end = F.least(F.col("copy") + COPIES_PER_ROW - 1, last_copy)
+    revisits = runs.withColumn("copy", F.explode(F.sequence("copy", run_end)))
     return responses.unionByName(revisits.drop("n"), allowMissingColumns=True)
 
 
