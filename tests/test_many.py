@@ -14,7 +14,8 @@ from topicmill.operators.vectors import first_maximum
 
 def test_trends_and_effects_of_six_thousand_topics(spark):
     states = spark.range(6000).selectExpr("0L AS state_id", "id % 2 AS document_id", "id AS topic_id")
-    index = spark.range(2).selectExpr("id AS document_id", "make_date(2000 + 10 * id, 1, 1) AS spoken_on", "'a' AS party")
+    facts = ["id AS document_id", "make_date(2000 + 10 * id, 1, 1) AS spoken_on", "'a' AS party"]
+    index = spark.range(2).selectExpr(*facts)
     trends = topic_trends(states, index).groupBy("year", F.col("topic_id") % 2, F.round("mean_weight", 12)).count()
     share = round(1 / 3000, 12)
     assert_rows(trends, [(2000, 0, share, 3000), (2000, 1, 0, 3000), (2010, 0, 0, 3000), (2010, 1, share, 3000)])

@@ -108,7 +108,8 @@ def read_lines(spark: SparkSession, states: Sequence[StateFile]) -> DataFrame:
     parts = local_table(spark, listing, "uri string, state_id long, offset long").withColumns(_file_key()).drop("uri")
     layouts = local_table(spark, headers, "state_id long, stride long, header string")
     layouts = layouts.withColumn("layout", header_layout(F.col("header")))
-    if len(listing) * _PART_BYTES + sum(_STATE_BYTES + len(state.header) for state in states) <= broadcast_budget(spark):
+    listed_bytes = len(listing) * _PART_BYTES + sum(_STATE_BYTES + len(state.header) for state in states)
+    if listed_bytes <= broadcast_budget(spark):
         parts, layouts = F.broadcast(parts), F.broadcast(layouts)
 
     scanned = _scan(spark, {part for state in states for part in state.parts}).withColumns(_file_key())
