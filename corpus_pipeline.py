@@ -1,7 +1,7 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and mix.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the one before it
-kept. :mod:`topicmill.llm` and the operators say what becomes of nulls, repeated rows and further columns.
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the one before
+it kept. :mod:`topicmill.llm` and the operators say what becomes of nulls, repeated rows and further columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
