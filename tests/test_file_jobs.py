@@ -6,13 +6,26 @@ from datetime import datetime
 import pytest
 
 from tests.comparing import assert_rows
-from tests.examples import HEADER, STATE_A, STATE_B, lines_of, table_lines, with_topics, write_lines, write_state
+from tests.examples import (
+    HEADER,
+    STATE_A,
+    STATE_B,
+    lines_of,
+    states_of,
+    table_lines,
+    with_topics,
+    write_lines,
+    write_state,
+)
 from topicmill import __main__ as command_line
 from topicmill.jobs import bundle
 from topicmill.jobs.bundle import read_bundle, write_bundle
 from topicmill.jobs.importing import import_states
+from topicmill.jobs.origins import list_documents
 from topicmill.jobs.pooled import write_pooled
 from topicmill.jobs.running import stack_tables
+from topicmill.jobs.screening import screen_states
+from topicmill.jobs.state_export import export_states
 from topicmill.jobs.summary import summarize_states
 from topicmill.operators.vocabulary import dictionary
 
@@ -185,3 +198,43 @@ def test_old_counts_are_not_left_beside_new_weights(spark, tmp_path, paths):
     with pytest.raises(FileExistsError, match="older document_topic_sufficient_statistics"):
         write_bundle(spark, paths[:1], tmp_path / "bundle")
     assert len(read_bundle(spark, str(tmp_path / "bundle")).tables) == 6
+
+
+def test_screening_gives_every_verdict(spark, tmp_path, paths):
+    texts = {
+        "copy.gz": [HEADER, *lines_of(STATE_A)],
+        "reversed.txt": [HEADER, *lines_of(STATE_A[::-1])],
+        "all.txt": [HEADER, *lines_of(STATE_A + STATE_B), "9 NA 0 1 cut"],
+        "header.txt": [HEADER],
+        "quoted.txt": [HEADER.replace("topic", '"topic"'), *lines_of(STATE_A)],
+        "bare.txt": lines_of(STATE_A),
+        "nothing.txt": [],
+    }
+    listed = [*paths, *(write_lines(tmp_path / name, lines) for name, lines in texts.items())]
+    expected = [("incomplete", None, 6, 2, 1, None), ("incomplete", None, 3, 2, 1, None), ("copy", None, 6, 2, 1, 0)]
+    expected += [("incomplete", None, 6, 2, 1, None), ("ok", None, 9, 3, 0, None), ("empty", None, 0, 0, 3, None)]
+    expected += [("missing_column", lacking, 0, 0, 3, None) for lacking in ("topic", *["#doc typeindex topic"] * 2)]
+    assert_rows(screen_states(spark, listed), [(state_id, *row) for state_id, row in enumerate(expected)])
+    with pytest.raises(ValueError, match="quoted.txt: the header lacks topic"):
+        write_bundle(spark, listed[:7], tmp_path / "bundle", strict=True)
+
+
+def test_documents_get_the_source_of_their_first_line(spark, tmp_path):
+    first = [HEADER, '1 "a b" 0 0 w 0', "1 c 00 0 w 0", "2 NA x 0 w 0", "3 bad 0 x w 0"]
+    second = ["#doc pos source typeindex topic", "2 x late 0 0", "1 7 c 0 0"]
+    paths = [write_lines(tmp_path / name, lines) for name, lines in (("z.txt", first), ("a.gz", second))]
+    found = list_documents(spark, [*paths, paths[0]], tmp_path / "documents")
+    assert_rows(found.documents, [(1, "a b", 2, 3, 2), (2, None, 1, 3, 0)])
+    assert found.rows.where("source_name = 'c'").count() == 3
+
+
+def test_exported_parts_join_up_to_the_state_and_a_rerun_replaces_them(spark, tmp_path, many_partitions):
+    listing, state = spark.range(2).toDF("state_id"), with_topics(range(100))
+    export_states(states_of(spark, STATE_A, STATE_B), listing, tmp_path)
+    odd = [(None, None, 1, 'a b\t"\r\n', None), (1, 2, None, None, 3)]
+    assert export_states(states_of(spark, state + odd, [], STATE_A), listing, tmp_path, compress=False).n_altered == 1
+
+    expected = [[HEADER, *lines_of(state), ' NA  1 a_b_"__ ', "1 NA 2   3"], [HEADER]]
+    folders = [sorted(folder.glob("part-*")) for folder in sorted(tmp_path.glob("state_id=*"))]
+    assert ["".join(part.read_text() for part in parts).splitlines() for parts in folders] == expected
+    assert len(folders[0]) > 4

@@ -90,3 +90,17 @@ def test_alignment_undoes_a_renumbering(spark, medium_dir):
     shuffled = states.withColumn("topic_id", (F.col("topic_id") + 7 * F.col("state_id")) % 40)
     restored = matching.relabel_topics(shuffled, matching.align_states(shuffled))
     assert_same_table(restored.toArrow(), states.toArrow())
+
+
+def test_restarts_averaged_after_alignment_keep_the_first_chains_topics(spark, large_dir):
+    averaged = chains.average_restarts(spark, large_dir).toPandas().set_index(list(TOPIC_TOKEN)).weight
+    np.testing.assert_allclose(averaged.groupby("topic_id").sum(), 1)
+
+    listing = load(large_dir, "restart_states").query("not burn_in")
+    rows = load(large_dir, "restart_tokens", *TOPIC_TOKEN).merge(listing).query("0 <= topic_id < n_topics")
+    first, unaligned = (
+        some.groupby("topic_id").token_id.value_counts(normalize=True)
+        for some in (rows[rows.state_id == rows.state_id.min()], rows)
+    )
+    assert set(averaged.index.unique("topic_id")) == set(first.index.unique("topic_id"))
+    assert np.sqrt(first * averaged).sum() > 1.1 * np.sqrt(first * unaligned).sum()

@@ -1,13 +1,14 @@
 """Reports on cases small enough to work out by hand, each with a tie or a value on a boundary."""
 
 from datetime import date
-from math import log, sqrt
+from math import log, log2, sqrt
 
 from tests.comparing import assert_rows
 from tests.examples import states_of, with_topics
 from topicmill.analysis.agreement import state_agreement, topic_flows
 from topicmill.analysis.coherence import document_coherence, nearby_coherence
 from topicmill.analysis.convergence import log_likelihood, running_average_change, scale_reduction
+from topicmill.analysis.novelty import document_novelty
 from topicmill.analysis.prevalence import party_keywords, topic_bursts, topic_trends
 from topicmill.analysis.search import topic_search
 from topicmill.analysis.topics import topic_diagnostics
@@ -110,3 +111,11 @@ def test_search_ranks_a_document_without_the_word_like_one_with_it(spark):
     terms = local_table(spark, [(7, "WORD1"), (7, "word1"), (7, "new"), (8, "new")], "search_id long, word string")
     expected = [(7, 1, 1, log(1.01 / 2.03)), (7, 2, 2, log(1.01 / 2.03)), (7, 3, 0, log(0.01 / 1.03))]
     assert_rows(topic_search(states, terms), expected)
+
+
+def test_novelty_reaches_365_days_and_skips_the_same_day(spark):
+    states = states_of(spark, with_topics([0], [1], [0], [1]))
+    index = index_of(spark, [date(2001, 1, 1), date(2002, 1, 1), date(2002, 1, 1), date(2002, 1, 2)])
+    apart = 0.99 * log2(0.995 / 0.005)
+    expected = [(0, 0, 2, None, apart / 2, None), (1, 1, 1, apart, 0, apart), (2, 1, 1, 0, apart, -apart)]
+    assert_rows(document_novelty(states, index), [*expected, (3, 2, 0, apart / 2, None, None)])

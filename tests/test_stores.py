@@ -1,5 +1,8 @@
 """Jobs that update stored tables can be stopped and run again."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.comparing import assert_rows, assert_same_table
 from tests.examples import STATE_A, STATE_B, states_of
 from tests.stopping import stopped_at_step
@@ -7,6 +10,7 @@ from topicmill.analysis.agreement import consensus_state
 from topicmill.jobs.cleaning import clean_states
 from topicmill.jobs.incremental import IncrementalBundle
 from topicmill.jobs.publishing import PublishedDictionary, PublishedWeights
+from topicmill.jobs.withdrawal import RevisableStore
 from topicmill.operators.bounds import local_table
 from topicmill.operators.vocabulary import dictionary
 from topicmill.operators.weights import DOCUMENT_TOPIC, averaged_weights
@@ -78,3 +82,24 @@ def test_the_consensus_is_a_state_like_any_other(spark):
     consensus = consensus_state(states_of(spark, STATE_A, STATE_B, STATE_B), listing)
     assert_rows(averaged_weights(consensus, *DOCUMENT_TOPIC), [(0, 0, 0.5), (0, 1, 0.5), (1, 1, 1), (2, 2, 1)])
     assert_rows(dictionary(consensus), [(0, "bank", 0), (1, "loan", 0), (2, "river", 0), (3, "tax", 0)])
+
+
+@pytest.mark.parametrize("stop", [2, 4])
+def test_withdrawals_in_turns_and_after_a_stop(spark, tmp_path, stop):
+    def index(*ids):
+        return local_table(spark, zip(ids), "document_id long")
+
+    states = states_of(spark, STATE_A, [*STATE_B, (None, 0, 0, "bank", 0)]).withColumn("source_name", F.lit("NA"))
+    RevisableStore(spark, str(tmp_path)).start_from(states, spark.range(4).toDF("state_id"))
+    with stopped_at_step(stop):
+        RevisableStore(spark, str(tmp_path)).withdraw(index(0, 1))
+    store = RevisableStore(spark, str(tmp_path))
+    assert store.states().count() == 10 and store.withdrawn_documents().isEmpty()
+
+    for _ in range(2):
+        store.withdraw(index(1))
+    assert_rows(store.withdrawn_documents(), [(2, 1, 1), (0, 6, 2)])
+    assert_rows(store.states().select("state_id", "document_id"), [(0, 1), (0, 1), (1, None)])
+    remaining = [(0, 0, 2, 1, 0.25), (1, 0, 1, 0.5, 0.25), (1, 1, 0, 0.5, 0.25)]
+    assert_rows(store.report(), remaining + [(*pair, 1, None, None) for pair in [(0, 1), (0, 2), (1, 2), (2, 3)]])
+    assert store.topic_words().count() == len(remaining)

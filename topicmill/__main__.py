@@ -7,15 +7,19 @@ from collections.abc import Sequence
 from topicmill.jobs.bundle import write_bundle
 from topicmill.jobs.importing import import_states
 from topicmill.jobs.pooled import write_pooled
+from topicmill.jobs.screening import screen_states
 from topicmill.operators.ranking import TOP_WORDS
 from topicmill.session import cluster_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the folder that it wrote."""
+    """Run one job and print its report, or the folder that it wrote."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = cluster_session(f"topicmill {options.job}")
+    if options.job == "screen":
+        screen_states(spark, options.states).orderBy("state_id").show(len(options.states), truncate=False)
+        return
     folder, strict = options.target_folder, not options.lenient
     if options.job == "bundle":
         folder = write_bundle(spark, options.states, folder, options.with_counts, options.top_words, strict).folder
@@ -37,9 +41,11 @@ def _parser() -> argparse.ArgumentParser:
     pooled.add_argument("--target-folder", default=".", help="default: the working directory")
     importing = jobs.add_parser("import", help="a typed Parquet table of the states")
     importing.add_argument("--target-folder", required=True)
+    screening = jobs.add_parser("screen", help="report which states are fit to combine")
     for job in (bundle, pooled, importing):
-        job.add_argument("states", nargs="+", help="state files or folders of parts, in order")
         job.add_argument("--lenient", action="store_true", help="read ids that a header lacks as null, with a warning")
+    for job in (bundle, pooled, importing, screening):
+        job.add_argument("states", nargs="+", help="state files or folders of parts, in order")
     return parser
 
 

@@ -17,7 +17,7 @@ from topicmill.functions.predicates import is_positive, present
 from topicmill.operators.bounds import TooLargeError
 from topicmill.operators.skew import lookup
 from topicmill.operators.vectors import MAX_TOPICS, TopicAxis, as_vectors, first_maximum, word_vectors
-from topicmill.operators.weights import TOPIC_TOKEN, pair_counts
+from topicmill.operators.weights import TOPIC_TOKEN, averaged_weights, pair_counts
 from topicmill.storage.scratch import materialize
 
 _SAVED_TOPIC = ["model_id", "saved_topic_id"]
@@ -61,6 +61,11 @@ def relabel_topics(states: DataFrame, alignment: DataFrame) -> DataFrame:
     return aligned.withColumn("topic_id", F.col("aligned_topic_id")).select(states.columns)
 
 
+def aligned_topic_weights(states: DataFrame) -> DataFrame:
+    """Topic-word weights averaged over states that number their topics differently, in the first state's numbering."""
+    return averaged_weights(relabel_topics(states, align_states(states)), *TOPIC_TOKEN)
+
+
 def _root_products(words: DataFrame, axis: TopicAxis) -> DataFrame:
     """Per saved and current topic with words in common, the sum of the square roots of their weights' products."""
 

@@ -1,5 +1,6 @@
 """Splitting the lines of a state file into fields, and reading numbers from them."""
 
+import re
 from enum import StrEnum
 
 from pyspark.sql import Column
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep the regex engine from recursing on very long fields.
 _QUOTED = r'"(?:[^"]++|"")*+"'
+_QUOTED_FIELD = f"({_QUOTED}|[^ ]*) "
+_SPACED_FIELD = rf"({_QUOTED}|[^ \t]+)(?![^ \t])"
 _INTEGER = r"\A-?[0-9]{1,18}\z"
 _NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
@@ -31,10 +34,10 @@ def split_fields(line: Column, dialect: Dialect) -> Column:
         return by_space
     if dialect == Dialect.QUOTED:
         irregular = line.contains('"')
-        by_pattern = F.regexp_extract_all(F.concat(line, F.lit(" ")), F.lit(f"({_QUOTED}|[^ ]*) "), 1)
+        by_pattern = F.regexp_extract_all(F.concat(line, F.lit(" ")), F.lit(_QUOTED_FIELD), 1)
     else:
         irregular = line.contains('"') | line.contains("\t") | line.contains("  ") | line.startswith(" ")
-        by_pattern = F.regexp_extract_all(line, F.lit(rf"({_QUOTED}|[^ \t]+)(?=[ \t]|\z)"), 1)
+        by_pattern = F.regexp_extract_all(line, F.lit(_SPACED_FIELD), 1)
     # Nearly all lines split the same way in every dialect, and a plain split is several times faster.
     return F.when(irregular, by_pattern).otherwise(by_space)
 
@@ -49,6 +52,14 @@ def field_value(field: Column, dialect: Dialect) -> Column:
     return F.when(quoted, F.when(field != '""', inner)).otherwise(value)
 
 
+def has_heading(header: str, heading: str, dialect: Dialect) -> bool:
+    """Whether :func:`split_fields` and :func:`field_value` would find a plain ``heading`` in a header line."""
+    if dialect == Dialect.PLAIN:
+        return heading in header.split(" ")
+    fields = re.findall(_QUOTED_FIELD if dialect == Dialect.QUOTED else _SPACED_FIELD, header + " ")
+    return heading in fields or f'"{heading}"' in fields
+
+
 def as_integer(text: Column) -> Column:
     """An optional minus and 1 to 18 ASCII digits as a bigint; null for anything else."""
     return F.when(text.rlike(_INTEGER), text.cast("long"))

@@ -54,7 +54,7 @@ def write_bundle(
     and nothing is written.
     """
     require_positive("n_tokens", n_tokens)
-    states = locate_states(spark, paths, strict)
+    states = locate_states(spark, paths, Dialect.PLAIN, strict)
     folder = _checked_folder(spark, target_folder, with_counts)
     tally, dropped = tally_files(spark, states, Dialect.PLAIN, _SPELLING)
     sources = [

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.fields import Dialect
-from topicmill.operators.bounds import local_table
 from topicmill.sources.state_files import StatePaths, locate_states, read_lines, with_line_numbers
 from topicmill.sources.state_lines import ACCEPTED, HEADINGS, REJECTED, parse_lines
 from topicmill.storage import files
-from topicmill.storage.parquet import write_parquet
+from topicmill.storage.parquet import replace_partitions
 
 _STORED = "line_no long, document_id long, pos long, token_id long, token string, topic_id long, line_text string"
 
@@ -36,26 +35,12 @@ def import_states(
     mapping from ``state_id``. Each line is read and parsed once, and the rows are not sorted. With ``strict``, a
     header that lacks an id column is an error.
     """
-    states = locate_states(spark, paths, strict)
-    partitions = [
-        files.join(folder, f"status={status}", f"state_id={state.state_id}")
-        for status in (ACCEPTED, REJECTED)
-        for state in states
-    ]
-    for partition in partitions:
-        files.require_table_folder(spark, partition)
-    older = {partition: files.list_names(spark, partition) for partition in partitions}
-
+    states = locate_states(spark, paths, dialect, strict)
     parsed = parse_lines(with_line_numbers(read_lines(spark, states)), dialect)
     bad_text = F.when(F.col("status") == REJECTED, F.col("line_text")).alias("line_text")
     rows = parsed.where(F.col("status").isin(ACCEPTED, REJECTED))
-    writer = rows.select("line_no", *HEADINGS, bad_text, "status", "state_id").write.partitionBy("status", "state_id")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(str(folder))
-
-    # Spark replaces only the partitions that get rows. Where a state now has none, its older rows are still there.
-    for partition, names in older.items():
-        if names and names == files.list_names(spark, partition):
-            write_parquet(local_table(spark, [], _STORED), partition)
+    partitions = {"status": [ACCEPTED, REJECTED], "state_id": [state.state_id for state in states]}
+    replace_partitions(rows.select("line_no", *HEADINGS, bad_text, *partitions), folder, partitions)
     return read_imported(spark, folder)
 
 

@@ -21,7 +21,7 @@ def write_pooled(spark: SparkSession, paths: StatePaths, target_folder: str, str
     The states are read in the quoted dialect. A rerun replaces older or half-written tables. With ``strict``, a header
     that lacks an id column is an error.
     """
-    states = locate_states(spark, paths, strict)
+    states = locate_states(spark, paths, Dialect.QUOTED, strict)
     tally, dropped = tally_files(spark, states, Dialect.QUOTED, ["token_id"])
     matrices = {
         "doc_topic_weights": (tally.document_cells(), DOCUMENT_TOPIC),

@@ -19,7 +19,7 @@ def summarize_states(
     appearance. Weights below ``min_weight`` are left out, and the others are not rescaled. With ``strict``, a header
     that lacks an id column is an error.
     """
-    states = locate_states(spark, paths, strict)
+    states = locate_states(spark, paths, Dialect.WHITESPACE, strict)
     tally, dropped = tally_files(spark, states, Dialect.WHITESPACE, ["token"])
     types = type_dictionary(tally.spellings())
     tables = {

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.analysis import agreement, convergence, matching
+from topicmill.operators.selection import rows_in_range, settled
 from topicmill.sources.tables import read_table, read_tables
 from topicmill.storage.parquet import write_parquet
 from topicmill.storage.scratch import new_folder
@@ -53,3 +54,9 @@ def top_word_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_state_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's topics matched to those of the first state, to find and undo renumbering before averaging."""
     return matching.align_states(read_table(spark, data_dir, "state_tokens"))
+
+
+def average_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's words, averaged over the settled states of chains that started apart, once they are aligned."""
+    states, listing = read_tables(spark, data_dir, "restart_tokens", "restart_states")
+    return matching.aligned_topic_weights(rows_in_range(states, settled(listing)))

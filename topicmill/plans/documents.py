@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicmill.analysis import documents, neighbours, reading, search
+from topicmill.analysis import documents, neighbours, novelty, reading, search
 from topicmill.sources.tables import read_table, read_tables
 
 
@@ -54,3 +54,8 @@ def annotated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages that stay on one topic."""
     return reading.topic_passages(read_table(spark, data_dir, "state_tokens"))
+
+
+def document_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each speech departs from the topics of the year before it and of the year after."""
+    return novelty.document_novelty(*read_tables(spark, data_dir, "state_tokens", "document_index"))

@@ -10,6 +10,8 @@ from topicmill.jobs.exports import export_keyed, export_numbered, export_plain
 from topicmill.jobs.incremental import IncrementalBundle
 from topicmill.jobs.publishing import PublishedDictionary, PublishedWeights
 from topicmill.jobs.running import stack_tables
+from topicmill.jobs.state_export import export_states
+from topicmill.jobs.withdrawal import RevisableStore
 from topicmill.operators.bounds import MAX_STATES, collect_bounded
 from topicmill.operators.ranking import top_tokens, topic_overview
 from topicmill.operators.selection import settled
@@ -87,3 +89,18 @@ def clean_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the states into a clean table and a quarantine, and sum up both."""
     states, listing = read_tables(spark, data_dir, "state_tokens", "sampler_states")
     return cleaning.clean_states(states, listing, new_folder(spark, "cleaned")).summary()
+
+
+def export_state_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed states as a sampler's text files, line by line."""
+    states, listing = read_tables(spark, data_dir, "state_tokens", "sampler_states")
+    return export_states(states, listing, new_folder(spark, "state-files")).lines(spark)
+
+
+def withdraw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the documents that the index lacks out of a stored copy of the listed states, and report on the topics."""
+    states, listing, index = read_tables(spark, data_dir, "state_tokens", "sampler_states", "document_index")
+    store = RevisableStore(spark, new_folder(spark, "revisable"))
+    store.start_from(states, listing)
+    store.withdraw(index)
+    return store.report()

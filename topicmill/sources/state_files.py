@@ -16,7 +16,7 @@ from itertools import accumulate, groupby
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicmill.functions.fields import Dialect, as_integer, field_value, split_fields
+from topicmill.functions.fields import Dialect, as_integer, field_value, has_heading, split_fields
 from topicmill.operators.bounds import broadcast_budget, local_table
 from topicmill.operators.skew import lookup, shuffle_partitions
 from topicmill.sources.state_lines import (
@@ -53,23 +53,26 @@ StatePaths = Sequence[str] | Mapping[int, str]
 
 @dataclass(frozen=True)
 class StateFile:
-    """A listed state: its files in reading order and its header."""
+    """A listed state: its files in reading order, its header, and the id columns that the header lacks."""
 
     state_id: int
     path: str
     parts: tuple[files.Entry, ...]
     header: str
+    missing_headings: list[str]
 
-    @property
-    def missing_headings(self) -> list[str]:
-        """The id columns that the header doesn't name. A file without a header lacks them all."""
-        return [HEADINGS[name] for name in ID_FIELDS if HEADINGS[name] not in self.header.replace('"', "").split()]
 
-
-def locate_states(spark: SparkSession, paths: StatePaths, strict: bool = False) -> list[StateFile]:
+def locate_states(
+    spark: SparkSession,
+    paths: StatePaths,
+    dialect: Dialect = Dialect.PLAIN,
+    strict: bool = False,
+    allow_empty: bool = False,
+) -> list[StateFile]:
     """Check the list of states and read their headers. An empty list or a missing path is an error.
 
-    With ``strict``, so is a header that lacks an id column. Otherwise those ids are read as null, with a warning.
+    So is a file without any line, unless ``allow_empty``. A header in which the ``dialect`` misses an id column is an
+    error with ``strict``. Otherwise those ids are read as null, with a warning.
     """
     if isinstance(paths, str):
         raise TypeError("pass a list of state paths, not a single string")
@@ -79,7 +82,7 @@ def locate_states(spark: SparkSession, paths: StatePaths, strict: bool = False)
     missing = [str(path) for _, path in numbered if not files.exists(spark, path)]
     if missing:
         raise FileNotFoundError(f"state files not found: {', '.join(missing)}")
-    states = [_locate(spark, state_id, str(path)) for state_id, path in numbered]
+    states = [_locate(spark, state_id, str(path), dialect, allow_empty) for state_id, path in numbered]
     for state in (state for state in states if state.missing_headings):
         fault = f"{state.path}: the header lacks {', '.join(state.missing_headings)}"
         if strict:
@@ -124,7 +127,7 @@ def read_lines(spark: SparkSession, states: Sequence[StateFile]) -> DataFrame:
 
 def parse_states(spark: SparkSession, paths: StatePaths, dialect: Dialect = Dialect.PLAIN) -> DataFrame:
     """Every line with its typed fields and its status; see :func:`topicmill.sources.state_lines.parse_lines`."""
-    return parse_lines(read_lines(spark, locate_states(spark, paths)), dialect)
+    return parse_lines(read_lines(spark, locate_states(spark, paths, dialect)), dialect)
 
 
 def read_states(
@@ -140,7 +143,7 @@ def read_states(
     Lines with an id that is no integer are left out. An ``observation`` gets their number as ``rejected`` once the
     table has been read. With ``strict`` such a line is an error, as is a header that lacks an id column.
     """
-    lines = parse_lines(read_lines(spark, locate_states(spark, paths, strict)), dialect)
+    lines = parse_lines(read_lines(spark, locate_states(spark, paths, dialect, strict)), dialect)
     accepted = _watched(lines, F.col("status") == REJECTED, strict, observation).where(F.col("status") == ACCEPTED)
     return accepted.select("state_id", "row_id", *HEADINGS, *([source_name(dialect)] if with_source else []))
 
@@ -204,7 +207,7 @@ def _file_key() -> dict[str, Column]:
 def _scan(spark: SparkSession, parts: set[files.Entry]) -> DataFrame:
     """The lines of the files, with their file, the offset of their split and their place in the task that read them."""
     value = F.col("value")
-    scans = []
+    scans = [] if parts else [local_table(spark, [], "uri string, start long, place long, line_text string")]
     for must_deal, group in groupby(sorted(parts, key=lambda part: (_must_deal(part), part.path)), _must_deal):
         lines = spark.read.text([files.literal(part.path) for part in group], lineSep="\n").select(
             F.col("_metadata.file_path").alias("uri"),
@@ -222,7 +225,7 @@ def _must_deal(part: files.Entry) -> bool:
     return part.name.endswith(_UNSPLITTABLE) and part.size > LARGE_COMPRESSED_BYTES
 
 
-def _locate(spark: SparkSession, state_id: int, path: str) -> StateFile:
+def _locate(spark: SparkSession, state_id: int, path: str, dialect: Dialect, allow_empty: bool) -> StateFile:
     entries = [entry for entry in files.list_entries(spark, path) if not files.is_hidden(entry.name)]
     if any(entry.is_folder for entry in entries):
         raise ValueError(f"{path} holds folders; a state is a file or a folder of part files")
@@ -231,12 +234,10 @@ def _locate(spark: SparkSession, state_id: int, path: str) -> StateFile:
     parts = sorted((entry for entry in entries if entry.size), key=lambda entry: _natural_order(entry.name))
     first_lines = (files.first_line(spark, part.path) for part in parts)
     header = next((line for line in first_lines if line is not None), None)
-    if header is None:
+    if header is None and not allow_empty:
         raise ValueError(f"{path} is empty or has a name that Spark skips, one that starts with '_' or '.'")
-    lacking = [HEADINGS[name] for name in ID_FIELDS if HEADINGS[name] not in header.replace('"', "").split()]
-    if lacking:
-        log.warning("%s: the header lacks %s, so those ids are read as null", path, ", ".join(lacking))
-    return StateFile(state_id, path, tuple(parts), header)
+    lacking = [HEADINGS[name] for name in ID_FIELDS if not has_heading(header or "", HEADINGS[name], dialect)]
+    return StateFile(state_id, path, tuple(parts), header or "", lacking)
 
 
 def _natural_order(name: str) -> list[str | int]:

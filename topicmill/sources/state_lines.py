@@ -13,7 +13,7 @@ from topicmill.operators.skew import lookup
 
 # The headings that samplers give to the columns of a state.
 HEADINGS = {"document_id": "#doc", "pos": "pos", "token_id": "typeindex", "token": "type", "topic_id": "topic"}
-SOURCE_HEADING = "source"
+SOURCE_HEADING, NO_SOURCE = "source", "NA"
 WORD_FIELD = 4
 """Where the word is, from 0. Only the whitespace dialect looks for its heading instead."""
 
@@ -65,9 +65,9 @@ def parse_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
 
 
 def source_name(dialect: Dialect) -> Column:
-    """The origin of a line's document, as the sampler wrote it; null if the header or the line has none."""
+    """The origin of a line's document, as the sampler wrote it; null if there is none, or it is ``NA``."""
     field = F.get(split_fields(F.col("line_text"), dialect), F.col(f"layout.{dialect}.source_name"))
-    return field_value(field, dialect).alias("source_name")
+    return F.nullif(field_value(field, dialect), F.lit(NO_SOURCE)).alias("source_name")
 
 
 def _places(header: Column, dialect: Dialect) -> Column:

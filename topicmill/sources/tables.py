@@ -13,6 +13,10 @@ SCHEMAS = {
         "state_id long, chain_name string, iteration int, burn_in boolean, n_topics int, alpha double, beta double,"
         " saved_at timestamp"
     ),
+    "restart_tokens": (
+        "row_id long, state_id long, document_id long, pos long, token_id long, token string, topic_id long"
+    ),
+    "restart_states": "state_id long, chain_name string, iteration int, burn_in boolean, n_topics int",
     "state_files": "state_id long, file_path string, header_line string",
     "state_lines": "line_id long, file_path string, line_text string",
     "document_index": "document_id long, title string, spoken_on date, speaker_id long, party string, subject string",

@@ -1,4 +1,7 @@
-"""Plain Parquet tables that a job writes whole."""
+"""Plain Parquet tables that a job writes whole, or one partition at a time."""
+
+from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -11,3 +14,20 @@ def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
     files.require_table_folder(spark, folder)
     rows.write.mode("overwrite").parquet(str(folder))
     return spark.read.schema(rows.schema).parquet(files.literal(folder))
+
+
+def replace_partitions(rows: DataFrame, folder: str, partitions: Mapping[str, Sequence]) -> None:
+    """Make ``rows`` the content of all partitions with these values of these columns, and leave the others alone."""
+    spark = rows.sparkSession
+    levels = ([f"{column}={value}" for value in values] for column, values in partitions.items())
+    paths = [files.join(folder, *names) for names in product(*levels)]
+    for path in paths:
+        files.require_table_folder(spark, path)
+    older = {path: files.list_names(spark, path) for path in paths}
+    writer = rows.write.partitionBy(*partitions).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(str(folder))
+
+    # Spark replaces only the partitions that get rows. Where there are none now, the older rows are still there.
+    for path, names in older.items():
+        if names and names == files.list_names(spark, path):
+            write_parquet(rows.drop(*partitions).limit(0), path)
