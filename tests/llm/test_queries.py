@@ -9,11 +9,12 @@ from statistics import mean
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_rows, assert_same_table
 from tests.llm import brute_force
-from tests.llm.corpora import stored_rows
+from tests.llm.corpora import documents_of, repetitive_rows, stored_rows
 from topicmill.llm import queries
 
 
@@ -22,13 +23,26 @@ def documents(small_dir):
     return stored_rows(small_dir, "documents", "doc_id", "text")
 
 
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    texts = [text for _, text in repetitive_rows()] + ["  a \t b\r\nc\x0cd\u00a0e\x1f \n"]
+    docs = documents_of(spark, list(enumerate(texts)))
+    pq.write_table(docs.toArrow(), folder / "documents.parquet")
+    items = docs.where("doc_id < 11").selectExpr("doc_id AS item_id", "text")
+    pq.write_table(items.toArrow(), folder / "benchmark.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.phrase_dedup])
-def test_query_matches_its_statement(spark, small_dir, query):
+def test_query_matches_its_statement(spark, request, folder, query):
+    data_dir = request.getfixturevalue(folder)
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark"):
-            connection.read_parquet(str(Path(small_dir, f"{name}.parquet"))).create_view(name)
+            connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
         expected = pa.table(connection.sql(queries.statement(query.__name__)))
-    assert_same_table(query(spark, small_dir).toArrow(), expected)
+    assert_same_table(query(spark, data_dir).toArrow(), expected)
 
 
 def test_warc_round_trip(spark, small_dir):

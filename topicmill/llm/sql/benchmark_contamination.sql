@@ -5,14 +5,17 @@ WITH texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
+), placed AS (
+    SELECT row_no, id, is_document, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS start
+    FROM split
+), following AS (
+    SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM placed
 ), windows AS (
-    SELECT id AS item_id, least(len(words), 10) AS n,
-        unnest([array_to_string(words[i + 1:i + 10], ' ') FOR i IN range(greatest(len(words) - 9, 1))]) AS phrase
-    FROM split WHERE NOT is_document AND len(words) > 0
+    SELECT id AS item_id, len(ahead) AS n, ahead AS phrase
+    FROM following WHERE NOT is_document AND len(ahead) = least(n_words, 10)
 ), runs AS (
-    SELECT row_no, n, unnest(range(len(words) - n + 1)) AS start,
-        unnest([array_to_string(words[i + 1:i + n], ' ') FOR i IN range(len(words) - n + 1)]) AS phrase
-    FROM split, (SELECT DISTINCT n FROM windows) WHERE is_document
+    SELECT row_no, n, start, ahead[:n] AS phrase FROM following, (SELECT DISTINCT n FROM windows) WHERE is_document
 ), hits AS (
     SELECT row_no, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS items
     FROM (SELECT row_no, item_id, unnest(range(start, start + n)) AS place FROM runs JOIN windows USING (n, phrase))
