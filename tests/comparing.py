@@ -8,15 +8,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from topicmill.sources.tables import SCHEMAS
-
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
