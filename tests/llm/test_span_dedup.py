@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING, assert_same_rows, documents_of, prose, repetitive_rows, with_clashes
@@ -54,6 +55,15 @@ def test_chance_repeats_over_two_symbols(spark, length):
     assert_phrases_removed(spark, list(enumerate(map(" ".join, symbols))), length)
 
 
+def test_very_long_periodic_texts(spark):
+    rows = [(1, "x" * 2_000_000), (2, f"<{'word ' * 300_000}>"), (3, "one two three " * 50_000)]
+    ends = F.col("removed_spans.start"), F.col("removed_spans.stop")
+    by_bytes = remove_repeated_bytes(documents_of(spark, rows)).select("text", *ends)
+    assert_same_rows(by_bytes, [("", [0], [2_000_000]), ("<>", [1], [1_500_001]), ("", [0], [700_000])])
+    by_words = remove_repeated_phrases(documents_of(spark, rows)).where("doc_id > 1").select("text", *ends)
+    assert_same_rows(by_words, [("<word word >", [2], [300_000]), ("one two three ", [3], [150_000])])
+
+
 def test_a_match_needs_its_full_length_within_one_document(spark):
     text = prose(0, 200).encode("ascii", "ignore").decode()
     rows = [(1, text[:399]), (2, text[:399]), (3, text[399:]), (4, f"<{text[400:800]}>")]

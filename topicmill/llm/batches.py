@@ -25,6 +25,17 @@ class Words(NamedTuple):
     stops: np.ndarray
     bounds: np.ndarray
 
+    def single_spaced(self) -> "Words":
+        """The same words, each followed by exactly one blank."""
+        data = self.data.copy()
+        data[self.stops] = ord(" ")
+        surplus = self.starts - np.concatenate([[0], self.stops + 1])[:-1]
+        wide = np.flatnonzero(surplus)
+        gaps, steps = spread(surplus[wide])
+        dropped = np.cumsum(surplus)
+        data = np.delete(data, self.starts[wide][gaps] - steps - 1)
+        return Words(data, self.starts - dropped, self.stops - dropped, self.bounds)
+
     def between(self, first: int, stop: int) -> list[bytes]:
         """The words numbered from ``first`` up to ``stop``."""
         return [self.data[a:b].tobytes() for a, b in zip(self.starts[first:stop], self.stops[first:stop])]
@@ -105,11 +116,16 @@ def find_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool
     """The maximal runs of ``word_bytes``, a truth table that must leave out the blank."""
     data, bounds = flatten(texts, b" ")
     if lower:
-        data = LOWER_CASE[data]
-    edges = np.flatnonzero(np.diff(word_bytes[data], prepend=False))
+        data = translated(data, LOWER_CASE)
+    edges = np.flatnonzero(np.diff(translated(data, word_bytes), prepend=False))
     return Words(data, edges[::2], edges[1::2], np.searchsorted(edges, bounds) // 2)
 
 
+def translated(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """``table[data]`` for a table of 256 one-byte values, without widening the bytes to indices."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), table.dtype)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The places where any of the columns differs from the place before, and the first place."""
     changed = np.ones(len(columns[0]), bool)

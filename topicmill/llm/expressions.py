@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 SPACE = r"\x20\x09-\x0D"
 WORD = rf"[^{SPACE}]+"
+IRREGULAR_SPACE = rf"[{SPACE}](?:[{SPACE}]+|(?<! ))"
+"""Any run of white space other than a single blank."""
+
 SPANS = "array<struct<start: int, stop: int>>"
 
 

@@ -8,7 +8,8 @@ have equal anchors. Neighbouring windows mostly share theirs, and travel togethe
 3. Pieces are bucketed by anchor. A crowded bucket is divided by longer and longer parts of its windows.
 4. A matcher searches a few whole buckets at a time, and its finds go back to all places of each piece.
 
-Hashes only route pieces: a collision puts more of them side by side and changes no result.
+Anchors only route pieces: a collision puts more of them side by side and changes no result. Pieces are folded and
+matched by their bytes, and named by a 128-bit hash on the way back.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,13 +26,14 @@ from topicmill.llm.batches import BLOCK, RollingHash, chunks, find_words, flatte
 from topicmill.llm.expressions import merged, span
 from topicmill.llm.rows import ROW, keyed_texts
 from topicmill.operators.bounds import broadcast_if_small
+from topicmill.operators.skew import lookup
 from topicmill.storage.scratch import stage
 
 BUCKET_PIECES = 8192
 """The most distinct pieces that are searched as one bucket. More are divided, never dropped."""
 
 NARROWING = 8
-SALTS = 64
+_NAME = ["name_0", "name_1"]
 
 Matcher = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 """Takes pieces (``bucket, lead, body, copies``; ``lead`` is the anchor's place in the body). Returns every occurrence
@@ -76,13 +78,14 @@ class Search(NamedTuple):
 
 
 class _Runs(NamedTuple):
-    """Runs of windows with one anchor: its hash and place, the text and first window, and the bytes that they span."""
+    """Runs of windows with one anchor: its hash and place, the text and windows, and the bytes that they span."""
 
     anchors: np.ndarray
     leads: np.ndarray
     texts: np.ndarray
     starts: np.ndarray
-    data: np.ndarray
+    stops: np.ndarray
+    data: bytes
     extents: np.ndarray
 
 
@@ -94,10 +97,10 @@ def recurring_windows(docs: DataFrame, search: Search) -> DataFrame:
     """
     texts = keyed_texts(docs)
     places = stage(_shared_pieces(texts, stage(_lone_pieces(texts, search.windows), "lone"), search.windows), "pieces")
-    first = F.struct(*ROW, "start").alias("first")
-    places = places.select("bucket", "lead", "body", F.lit(1).alias("copies"), first, F.struct(*ROW).alias("owner"))
-    found = _search(places.withColumn("shift", F.col("first.start")), search, search.windows.reach)
-    return found.select("owner.*", "start", "n_windows", "earliest")
+    first, owner = F.struct(*ROW, "start").alias("first"), F.struct(*ROW, "further").alias("owner")
+    places = places.select("bucket", "lead", "body", "copies", first, owner, F.col("start").alias("shift"))
+    found = _search(places, search, search.windows.reach).select("owner.*", "start", "n_windows", "earliest")
+    return found.withColumn("n_windows", F.col("n_windows") + F.col("further")).drop("further")
 
 
 def covered_spans(runs: DataFrame, length: int) -> DataFrame:
@@ -113,9 +116,7 @@ def _lone_pieces(texts: DataFrame, windows: Windows) -> DataFrame:
     """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = RollingHash()
-        for chunk in chunks(batches):
-            runs = _winnow(chunk["text"], windows, hasher)
+        for chunk, runs in _winnow(batches, windows):
             columns = {name: chunk[name].take(runs.texts) for name in ROW}
             yield pa.record_batch(columns | {"start": runs.starts.astype(np.int32), "anchor": runs.anchors})
 
@@ -126,52 +127,63 @@ def _lone_pieces(texts: DataFrame, windows: Windows) -> DataFrame:
 
 
 def _shared_pieces(texts: DataFrame, lone: DataFrame, windows: Windows) -> DataFrame:
+    """The pieces that aren't lone, with their places.
+
+    A periodic text has the same piece many times in a row. All but the first of those are one row, which counts them as
+    ``copies`` and reaches ``further`` windows beyond its own.
+    """
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = RollingHash()
-        for chunk in chunks(batches):
-            runs = _winnow(chunk["text"], windows, hasher)
+        for chunk, runs in _winnow(batches, windows):
             owners = np.repeat(np.arange(len(chunk)), pc.list_value_length(chunk["lone"]).fill_null(0))
-            alone = np.isin(runs.texts << 32 | runs.starts, owners << 32 | chunk["lone"].flatten().to_numpy(), True)
-            shared, data = np.flatnonzero(~alone), runs.data.tobytes()
-            for at in range(0, len(shared), BLOCK):
-                some = shared[at : at + BLOCK]
-                bodies = [data[first:stop] for first, stop in runs.extents[some].tolist()]
-                if windows.of_words:
-                    bodies = [b" ".join(body.split()) for body in bodies]
-                columns = {name: chunk[name].take(runs.texts[some]) for name in ROW}
-                columns |= {"start": runs.starts[some].astype(np.int32), "lead": runs.leads[some].astype(np.int32)}
-                columns |= {"bucket": runs.anchors[some], "body": pa.array(bodies, chunk["text"].type)}
-                yield pa.record_batch(columns)
-
-    schema = "row_id long, row_hash long, start int, lead int, bucket long, body binary"
+            lone_places = owners << 32 | chunk["lone"].flatten().to_numpy()
+            shared = np.flatnonzero(~np.isin(runs.texts << 32 | runs.starts, lone_places, assume_unique=True))
+            texts, starts, stops = runs.texts[shared], runs.starts[shared], runs.stops[shared]
+            bodies = pa.array([runs.data[a:b] for a, b in zip(*runs.extents[:, shared].tolist())], chunk["text"].type)
+
+            again = np.zeros(len(shared), bool)
+            again[1:] = pc.equal(bodies[1:], bodies[:-1]).to_numpy(zero_copy_only=False)
+            again[1:] &= (texts[1:] == texts[:-1]) & (starts[1:] == stops[:-1])
+            kept = np.flatnonzero(~(again & np.roll(again, 1)))
+            copies = np.diff(kept, append=len(shared))
+
+            numbers = {"start": starts[kept], "further": stops[kept + copies - 1] - stops[kept]}
+            numbers["lead"] = runs.leads[shared[kept]]
+            yield pa.record_batch(
+                {name: chunk[name].take(texts[kept]) for name in ROW}
+                | {name: values.astype(np.int32) for name, values in numbers.items()}
+                | {"copies": copies, "bucket": runs.anchors[shared[kept]], "body": bodies.take(kept)}
+            )
+
+    schema = "row_id long, row_hash long, start int, further int, lead int, copies long, bucket long, body binary"
     return texts.join(lone, ROW, "left").mapInArrow(cut, schema)
 
 
-def _winnow(texts: pa.Array, windows: Windows, hasher: RollingHash) -> _Runs:
-    """Cut texts into pieces. A text's pieces don't depend on which others come with it."""
-    if windows.of_words:
-        words = find_words(texts)
-        data, symbols, bounds = words.data, hasher.of_words(words), words.bounds
-    else:
-        data, bounds = flatten(texts)
-        symbols = data
-
-    firsts, places, anchors = _anchor_changes(symbols, windows, hasher)
-    owners = np.searchsorted(bounds, places, "right") - 1
-    stops = np.minimum(np.append(firsts, len(symbols))[1:], bounds[owners + 1] - windows.length + 1)
-    firsts = np.maximum(firsts, bounds[owners])
-    firsts, stops, places, anchors, owners = np.stack([firsts, stops, places, anchors, owners])[:, firsts < stops]
-
-    lasts = stops + windows.length - 2
-    extents = (words.starts[firsts], words.stops[lasts]) if windows.of_words else (firsts, lasts + 1)
-    return _Runs(anchors, places - firsts, owners, firsts - bounds[owners], data, np.stack(extents, axis=1))
-
-
-def _anchor_changes(symbols: np.ndarray, windows: Windows, hasher: RollingHash) -> np.ndarray:
-    """Three rows: each window whose anchor isn't that of the one before, the anchor's place, and its hash."""
+def _winnow(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[tuple[pa.RecordBatch, _Runs]]:
+    """Cut texts into pieces, a bounded number at a time. A text's pieces don't depend on which others come with it."""
+    hasher = RollingHash()
+    for chunk in chunks(batches):
+        if windows.of_words:
+            words = find_words(chunk["text"]).single_spaced()
+            data, symbols, bounds = words.data.tobytes(), hasher.of_words(words), words.bounds
+        else:
+            symbols, bounds = flatten(chunk["text"])
+            data = symbols.tobytes()
+
+        for (firsts, places, anchors), stops in _anchor_changes(symbols, windows, hasher):
+            texts = np.searchsorted(bounds, places, "right") - 1
+            firsts, stops = np.maximum(firsts, bounds[texts]), np.minimum(stops, bounds[texts + 1] - windows.length + 1)
+            firsts, stops, places, anchors, texts = np.stack([firsts, stops, places, anchors, texts])[:, firsts < stops]
+            lasts, origins = stops + windows.length - 2, bounds[texts]
+            extents = np.stack((words.starts[firsts], words.stops[lasts]) if windows.of_words else (firsts, lasts + 1))
+            yield chunk, _Runs(anchors, places - firsts, texts, firsts - origins, stops - origins, data, extents)
+
+
+def _anchor_changes(symbols: np.ndarray, windows: Windows, hasher: RollingHash) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of windows with one anchor: rows of their first windows, anchor places and hashes, and their ends."""
     steps = np.arange(BLOCK + windows.reach, dtype=np.uint64)
     place_bits = np.uint64(2 ** len(steps).bit_length() - 1)
-    found = [np.empty((3, 0), np.int64)]
+    changes = np.empty((3, 0), np.int64)
     for origin in range(0, len(symbols) - windows.length + 1, BLOCK):
         hashes = hasher.of_windows(symbols[origin : origin + BLOCK + windows.length - 1], windows.anchor_length)
         # With its place in the low bits, the least hash also tells where it is, and ties go to the leftmost.
@@ -181,9 +193,13 @@ def _anchor_changes(symbols: np.ndarray, windows: Windows, hasher: RollingHash)
             least, width = np.minimum(least[:-step], least[step:]), width + step
         firsts = run_starts(least)
         places = (least[firsts] & place_bits).view(np.int64)
-        found.append(np.stack([firsts + origin, places + origin, hashes[places].view(np.int64)]))
-    changes = np.hstack(found)
-    return changes[:, run_starts(changes[1])]
+        found = np.stack([firsts + origin, places + origin, hashes[places].view(np.int64)])
+        goes_on = origin > 0 and found[1, 0] == changes[1, -1]
+        changes = np.hstack([changes, found[:, int(goes_on) :]])
+        if changes.shape[1] > BLOCK:
+            yield changes[:, :-1], changes[0, 1:]
+            changes = changes[:, -1:]
+    yield changes, np.append(changes[0], len(symbols))[1:]
 
 
 def _search(places: DataFrame, search: Search, width: int) -> DataFrame:
@@ -191,12 +207,10 @@ def _search(places: DataFrame, search: Search, width: int) -> DataFrame:
 
     Within a bucket, the anchor has at most ``width`` different places in the windows.
     """
-    places = places.withColumn("salt", F.pmod(F.xxhash64("first"), F.lit(SALTS)).cast("int"))
-    salts = F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
-    folded = places.groupBy("bucket", "lead", "body")
-    pieces = stage(folded.agg(F.sum("copies").alias("copies"), F.min("first").alias("first"), salts), "distinct")
-    digest = F.unhex(F.substring(F.sha2("body", 256), 1, 32)).alias("digest")
-    pieces = pieces.withColumn("owner", F.struct(digest, "salts", "first")).drop("salts")
+    name = [F.xxhash64(F.lit(seed), "body").alias(half) for seed, half in enumerate(_NAME)]
+    equal = places.groupBy("bucket", "lead", "body")
+    pieces = stage(equal.agg(F.sum("copies").alias("copies"), F.min("first").alias("first")), "distinct")
+    pieces = pieces.withColumn("owner", F.struct(*name, "copies", "first"))
 
     sizes = pieces.groupBy("bucket").count()
     crowded = stage(sizes.where(F.col("count") > search.bucket_pieces).select("bucket"), "crowded")
@@ -208,10 +222,9 @@ def _search(places: DataFrame, search: Search, width: int) -> DataFrame:
         bands = _bands(pieces.join(crowded, "bucket", "left_semi"), search.windows, narrower)
         finds = _match(pieces.join(crowded, "bucket", "left_anti"), search).union(_search(bands, search, narrower))
 
-    in_use = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.bit_get("owner.salts", salt) == 1)
     origin = F.when(F.col("earliest"), F.col("owner.first")).alias("origin")
-    finds = finds.select("owner.digest", F.explode(in_use).alias("salt"), "start", "n_windows", origin)
-    placed = places.select(digest, "salt", "owner", "shift", "first").join(finds, ["digest", "salt"])
+    finds = stage(finds.select("owner.*", "start", "n_windows", origin).drop("first"), "finds")
+    placed = lookup(places.select(*name, "owner", "shift", "first"), finds, _NAME, frequency="copies")
     earliest = F.col("first").eqNullSafe(F.col("origin")).alias("earliest")
     return placed.select("owner", (F.col("shift") + F.col("start")).alias("start"), "n_windows", earliest)
 

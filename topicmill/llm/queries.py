@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from topicmill.llm.chat import format_chats
 from topicmill.llm.decontamination import find_contamination
-from topicmill.llm.expressions import covered, words
+from topicmill.llm.expressions import IRREGULAR_SPACE, covered
 from topicmill.llm.mixing import mix_sources
 from topicmill.llm.phrase_dedup import remove_repeated_phrases
 from topicmill.llm.ppm import ppm_scores
@@ -171,11 +171,13 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
 def phrase_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all runs of 20 words that the corpus has had before are removed."""
     cleaned = remove_repeated_phrases(read_table(spark, data_dir, "documents"), min_words=20)
-    return cleaned.select("doc_id", words("text").alias("kept"), covered("removed_spans").alias("n_removed")).select(
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), IRREGULAR_SPACE, " ")).alias("kept")
+    n_blanks = F.octet_length("kept") - F.octet_length(F.replace("kept", F.lit(" ")))
+    return cleaned.select("doc_id", kept, covered("removed_spans").alias("n_removed")).select(
         "doc_id",
-        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        (F.when(F.col("kept") != "", n_blanks + 1).otherwise(0) + F.col("n_removed")).alias("n_words"),
         "n_removed",
-        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+        F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 
