@@ -52,15 +52,29 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts``, however skewed, to a ``table`` with few rows per key. ``how`` is "inner" or "left".
 
-    A table within the broadcast budget is broadcast. Of a larger one, only the entries of the most frequent keys
-    are, so the facts with those keys, or with a null key, never move; the long tail is joined by an even shuffle.
-    If even those entries are too large, their keys are salted. ``table`` is read more than once: pass a stored or
-    materialized one. If it has a column that counts each key's facts, name it as ``frequency`` to save a scan of them.
+    A table within the broadcast budget is broadcast, and a larger one takes :func:`large_lookup`. ``table`` is read
+    more than once: pass a stored or materialized one.
     """
-    on = list(on)
     if fits_broadcast(table):
-        return facts.join(F.broadcast(table), on, how)
+        return facts.join(F.broadcast(table), list(on), how)
+    return large_lookup(facts, table, on, how, hot_keys, frequency)
+
+
+def large_lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot_keys: int = HOT_KEYS,
+    frequency: str | None = None,
+) -> DataFrame:
+    """Like :func:`lookup`, for a table that grows with the facts and so isn't worth measuring.
 
+    Only the entries of the most frequent keys are broadcast, so the facts with those keys, or with a null key, never
+    move; the long tail is joined by an even shuffle. If even those entries are too large, their keys are salted. If the
+    table has a column that counts each key's facts, name it as ``frequency`` to save a scan of them.
+    """
+    on = list(on)
     if frequency is None:
         frequencies = facts.where(present(*on)).groupBy(*on).agg(F.count("*").alias("_rows"))
     else:
