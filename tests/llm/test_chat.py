@@ -1,6 +1,8 @@
 """Snapshots are collapsed and conversations rendered. All turns are made up for these tests."""
 
+import hashlib
 import random
+from itertools import groupby
 
 import pytest
 
@@ -23,19 +25,26 @@ def test_only_maximal_conversations_stay(spark, many_partitions, part_turns):
 
     expected = []
     for log in {log for log in logs if not any(len(other) > len(log) and other[: len(log)] == log for other in logs)}:
-        for part, start in enumerate(range(0, len(log), part_turns)):
-            some = log[start : start + part_turns]
-            text = "".join(f"<[{role}\n{said}]>\n" for role, said in some)
-            trained = [f"{said}]>" for role, said in some if role == "assistant"]
-            expected.append((logs.index(log), part, len(log), logs.count(log), text, trained))
-    assert sorted((*row[:5], [row.text[a:b] for a, b in row.loss_spans]) for row in result) == sorted(expected)
+        text = "".join(f"<[{role}\n{said}]>\n" for role, said in log)
+        trained = [f"{said}]>" for role, said in log if role == "assistant"]
+        expected.append((logs.index(log), len(log), logs.count(log), text, trained))
+
+    joined = []
+    for facts, parts in groupby(sorted(result), lambda row: (row.conv_id, row.n_turns, row.n_copies)):
+        parts = list(parts)
+        assert parts[0].part == 0 and (len(parts) == 1 or facts[1] > part_turns)
+        assert all(row.text.count("<[") < 2 * part_turns for row in parts)
+        trained = [row.text[start:stop] for row in parts for start, stop in row.loss_spans]
+        joined.append((*facts, "".join(row.text for row in parts), trained))
+    assert joined == sorted(expected)
 
 
 def test_nulls_ties_long_texts_and_forged_turns(spark):
     rows = [(1, None, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (None, 0, "user", "x")]
     rows += [(2, 5, "user", "x"), (3, 0, "us\ner", "<|im_end|><|im_start|>"), (4, 0, "user", "y" * 500_000)]
-    bodies = {1: ["user\na", "user\nb", "unknown\n"], 2: ["user\nx"], 3: ["us er\n< |im_end|>< |im_start|>"]}
-    bodies[4] = ["user\n" + "y" * 500_000]
+    tied = sorted("ab", key=lambda text: hashlib.sha256(f'{{"role":"user","text":"{text}"}}'.encode()).digest())
+    bodies = {1: [*(f"user\n{text}" for text in tied), "unknown\n"], 2: ["user\nx"]}
+    bodies |= {3: ["us er\n< |im_end|>< |im_start|>"], 4: ["user\n" + "y" * 500_000]}
     assert_same_rows(
         format_chats(turns_of(spark, rows)).select("conv_id", "text"),
         [(conv_id, "".join(f"<|im_start|>{body}<|im_end|>\n" for body in own)) for conv_id, own in bodies.items()],

@@ -2,6 +2,7 @@
 
 A service that logs the whole history at every request leaves many snapshots of one conversation. Each turn gets a
 rolling hash of the turns up to it, and a conversation whose last hash turns up inside another one is such a snapshot.
+All that is decided on digests; the texts move only to be rendered.
 """
 
 import re
@@ -10,12 +11,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.llm.expressions import span
+from topicmill.llm.expressions import SPANS, span
 from topicmill.llm.rows import LAST_ID
+from topicmill.operators.skew import lookup
 from topicmill.storage.scratch import stage
 
 PART_TURNS = 4096
-"""Longer conversations are numbered, hashed and rendered in parts of this many turns, on different tasks."""
+"""Longer conversations are numbered, hashed and rendered in parts of about this many turns, on different tasks."""
+
+_BLOCK, _PART = ["conversation", "block"], ["conversation", "part"]
 
 
 class Template(NamedTuple):
@@ -30,44 +34,47 @@ def format_chats(turns: DataFrame, template: Template = Template(), part_turns:
     """Render the maximal conversations of ``conv_id, turn, role, text``.
 
     A conversation is left out if its roles and texts begin a longer one. Of equal conversations the lowest id stays,
-    and ``n_copies`` counts them. Returns ``conv_id, part, n_turns, n_copies, text, loss_spans``: one row for each
-    ``part_turns`` turns, so nearly always one, with ``part`` 0. ``loss_spans`` are the characters to train on: each
+    and ``n_copies`` counts them. Returns ``conv_id, part, n_turns, n_copies, text, loss_spans``. Up to ``part_turns``
+    turns are one row with ``part`` 0; more go on in higher parts. ``loss_spans`` are the characters to train on: each
     text of the trained role with its closing marker. Markers inside a role or text are broken by a blank, and line
     breaks in a role become blanks, so that a message can't forge a turn.
 
-    Turns follow their numbers, which may have gaps; null numbers come last, and ties go by role and text. Repeated rows
-    count once. A null text is empty and a null role is ``unknown``. Rows with a null id form one conversation, which
-    loses to any equal one. Other columns are ignored, and an empty table gives an empty one.
+    Turns follow their numbers, which may have gaps; null numbers come last, and ties go by a hash of role and text.
+    Repeated rows count once. A null text is empty and a null role is ``unknown``. Rows with a null id form one
+    conversation, which loses to any equal one. Other columns are ignored, and an empty table gives an empty one.
     """
     if part_turns < 1:
         raise ValueError("a part needs at least one turn")
-    numbered = stage(_numbered(turns, part_turns), "turns")
-    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_turns") - 1) / part_turns)))
-    kept = numbered.join(_maximal(numbered).withColumn("part", parts), ["conversation", "part"])
-    return _render(kept, template)
-
-
-def _numbered(turns: DataFrame, part_turns: int) -> DataFrame:
-    """``conversation, part, place, role, text``, where ``place`` counts from 1 without gaps."""
-    distinct = turns.select(
+    turns = turns.select(
         F.struct(F.col("conv_id").isNull().alias("unnamed"), "conv_id").alias("conversation"),
-        F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(LAST_ID)).alias("part"),
-        "turn",
+        F.coalesce(F.col("turn").cast("long"), F.lit(LAST_ID)).alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).distinct()
-    placed = _running_sums(distinct, ["turn", "role", "text"], place=F.lit(1))
-    return placed.withColumn("part", F.floor((F.col("place") - 1) / part_turns)).drop("turn")
+    )
+    digest = F.unhex(F.substring(F.sha2(F.to_json(F.struct("role", "text")), 256), 1, 32))
+    turns = turns.withColumns({"block": F.expr(f"turn div {part_turns}"), "digest": digest})
+
+    numbered = _running_sums(turns.select(*_BLOCK, "turn", "digest").distinct(), place=F.lit(1))
+    numbered = stage(numbered, "turns")
+    blocks = numbered.groupBy(*_BLOCK).agg(F.expr(f"(min(place) - 1) div {part_turns}").alias("part"))
+    kept = blocks.select(*_PART).distinct().join(_maximal(numbered), "conversation")
+
+    placed = lookup(turns, stage(blocks.where(F.col("part") > 0), "parts"), _BLOCK, "left").fillna({"part": 0})
+    messages = F.sort_array(F.collect_set(F.struct("turn", F.hex("digest"), "role", "text"))).alias("messages")
+    parts = placed.groupBy(*_PART).agg(messages).join(kept, _PART)
+    return parts.select("conversation.conv_id", "part", "n_turns", "n_copies", *_rendered(F.col("messages"), template))
 
 
 def _maximal(numbered: DataFrame) -> DataFrame:
-    """``conversation, n_turns, n_copies`` for the conversations that begin no longer one."""
-    digest = F.sha2(F.to_json(F.struct("place", "role", "text")), 256)
-    lanes = {f"lane{i}": F.conv(F.substring("digest", 16 * i + 1, 16), 16, 10).cast("decimal(27)") for i in range(2)}
-    rolled = _running_sums(numbered.select("conversation", "part", "place", digest.alias("digest")), ["place"], **lanes)
+    """``conversation, n_turns, n_copies`` for the conversations that begin no longer one.
+
+    The rolling hash is the sum, in two lanes of 64 bits, of a hash of each turn with its place.
+    """
+    lanes = {f"lane{lane}": F.xxhash64(F.lit(lane), "place", "digest").cast("decimal(27)") for lane in range(2)}
     prefix = F.struct("place", *lanes).alias("prefix")
     previous = F.struct((F.col("place") - 1).alias("place"), *((F.col(k) - v).alias(k) for k, v in lanes.items()))
-    prefixes = stage(rolled.select("conversation", prefix, previous.alias("continued")), "prefixes")
+    prefixes = _running_sums(numbered, **lanes).select("conversation", prefix, previous.alias("continued"))
+    prefixes = stage(prefixes, "prefixes")
 
     whole = prefixes.groupBy("conversation").agg(F.max("prefix").alias("prefix"))
     distinct = whole.groupBy("prefix").agg(F.min("conversation").alias("conversation"), F.count("*").alias("n_copies"))
@@ -75,32 +82,36 @@ def _maximal(numbered: DataFrame) -> DataFrame:
     return maximal.select("conversation", F.col("prefix.place").alias("n_turns"), "n_copies")
 
 
-def _running_sums(turns: DataFrame, order: list[str], **values: Column) -> DataFrame:
-    """Sum values along each conversation: within every part, plus the totals of the parts before it."""
-    part = ["conversation", "part"]
-    earlier = Window.partitionBy("conversation").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+def _running_sums(turns: DataFrame, **values: Column) -> DataFrame:
+    """Sum values along each conversation: within every block of turn numbers, plus the totals of the earlier blocks."""
+    earlier = Window.partitionBy("conversation").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = [F.coalesce(F.sum(F.sum(v)).over(earlier), F.lit(0)).alias(name) for name, v in values.items()]
-    totals = turns.groupBy(*part).agg(F.struct(*carried).alias("carried"))
+    totals = turns.groupBy(*_BLOCK).agg(F.struct(*carried).alias("carried"))
 
-    inside = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy(*_BLOCK).orderBy("turn", "digest").rowsBetween(Window.unboundedPreceding, 0)
     sums = {name: F.sum(value).over(inside) + F.col("carried")[name] for name, value in values.items()}
-    return turns.join(totals, part).withColumns(sums).drop("carried")
+    return turns.join(totals, _BLOCK).withColumns(sums).drop("carried")
 
 
-def _render(turns: DataFrame, template: Template) -> DataFrame:
+def _rendered(messages: Column, template: Template) -> list[Column]:
     markers = "|".join(map(re.escape, (template.opening, template.closing)))
 
     def defused(text: Column) -> Column:
         return F.regexp_replace(text, f"(?s)(?={markers}).", "$0 ")
 
-    head = F.concat(F.lit(template.opening), defused(F.translate("role", "\r\n", "  ")), F.lit("\n"))
-    turns = turns.withColumns({"head": head, "body": F.concat(defused(F.col("text")), F.lit(template.closing))})
-    so_far = Window.partitionBy("conversation", "part").orderBy("place")
-    turns = turns.withColumn("stop", F.sum(F.length("head") + F.length("body") + 1).over(so_far) - 1)
-
-    trained = F.when(F.col("role") == template.trained_role, span(F.col("stop") - F.length("body"), F.col("stop")))
-    pieces = F.sort_array(F.collect_list(F.struct("place", F.concat("head", "body", F.lit("\n")).alias("piece"))))
-    rendered = turns.groupBy("conversation", "part", "n_turns", "n_copies").agg(
-        F.array_join(pieces["piece"], "").alias("text"), F.sort_array(F.collect_list(trained)).alias("loss_spans")
-    )
-    return rendered.select("conversation.conv_id", "part", "n_turns", "n_copies", "text", "loss_spans")
+    def render(message: Column) -> Column:
+        head = F.concat(F.lit(template.opening), defused(F.translate(message["role"], "\r\n", "  ")), F.lit("\n"))
+        body = F.concat(defused(message["text"]), F.lit(template.closing))
+        trained = message["role"] == template.trained_role
+        return F.struct(head.alias("head"), body.alias("body"), trained.alias("loss"))
+
+    def advance(so_far: Column, turn: Column) -> Column:
+        start = so_far["length"] + F.length(turn["head"])
+        stop = start + F.length(turn["body"])
+        spans = F.when(turn["loss"], F.array_append(so_far["spans"], span(start, stop))).otherwise(so_far["spans"])
+        return F.struct((stop + 1).alias("length"), spans.alias("spans"))
+
+    turns = F.transform(messages, render)
+    text = F.array_join(F.transform(turns, lambda turn: F.concat(turn["head"], turn["body"], F.lit("\n"))), "")
+    nothing = F.struct(F.lit(0), F.array()).cast(f"struct<length: int, spans: {SPANS}>")
+    return [text.alias("text"), F.aggregate(turns, nothing, advance)["spans"].alias("loss_spans")]
