@@ -8,15 +8,12 @@ steps: first within each split, then between the splits, where only one pointer
 import gzip
 import io
 import re
-import string
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -24,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from topicmill.llm.warc_format import BLANK_LINE, GZIP_CONTAINER, GZIP_MAGIC, RECORD_MAGIC, read_header, read_records
 from topicmill.operators.skew import shuffle_partitions
 from topicmill.storage import files
+from topicmill.storage.direct import open_file
 from topicmill.storage.scratch import stage
 
 SPLIT_BYTES = 16 * 2**20
@@ -84,7 +82,7 @@ def _find_candidates(splits: DataFrame, split_bytes: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (row for batch in batches for row in batch.to_pylist()):
-            with _open(split["path"]) as archive:
+            with open_file(split["path"]) as archive:
                 offsets, successors = _links(archive, split["split"] * split_bytes, split_bytes, split["size"])
             *_, last = _jumps(offsets, successors)
             found = {"offsets": offsets, "successors": successors, "exits": successors[last]}
@@ -97,7 +95,8 @@ def _chain_entries(candidates: DataFrame, last_split: int) -> DataFrame:
     """``path, offset, broken``: where the chain from each file's start enters a split, or finds no record."""
     place = ["path", "offset"]
     targets = candidates.select("path", "size", F.explode(F.array_union("exits", F.array(F.lit(0)))).alias("offset"))
-    exits = candidates.select("path", F.inline(F.arrays_zip("offsets", "exits"))).toDF(*place, "jump")
+    # Spark's estimate doesn't see that this has a row per record, and would let it be broadcast.
+    exits = candidates.select("path", F.inline(F.arrays_zip("offsets", "exits"))).toDF(*place, "jump").hint("merge")
     nodes = targets.where(F.col("offset") < F.col("size")).select(*place).distinct().join(exits, place, "left")
     nodes = stage(nodes.withColumns({"broken": F.col("jump").isNull(), "reached": F.col("offset") == 0}), "chain")
 
@@ -118,7 +117,7 @@ def _read_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for jump in _jumps(offsets, successors):
             reached[jump[reached]] = True
 
-        with _open(split["path"]) as archive:
+        with open_file(split["path"]) as archive:
             archive.seek(split["entry"])
             for offset, successor in zip(offsets[reached].tolist(), successors[reached].tolist()):
                 stored = archive.read(successor - offset)
@@ -169,8 +168,3 @@ def _member_end(archive: BinaryIO) -> int | None:
         except zlib.error:
             return None
     return archive.tell() - len(member.unused_data) if member.eof and opening == RECORD_MAGIC else None
-
-
-def _open(uri: str) -> BinaryIO:
-    store, path = fs.FileSystem.from_uri(quote(uri, safe=string.punctuation))
-    return io.BufferedReader(store.open_input_file(path), 2**20)

@@ -9,7 +9,6 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from topicmill.llm.warc_format import GZIP_CONTAINER, REVISIT_PROFILE, base32, encode_record
 from topicmill.operators.skew import with_group_values
 from topicmill.storage import files
+from topicmill.storage.direct import resolve
 from topicmill.storage.scratch import stage
 
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -49,7 +49,7 @@ def write_archives(
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
         if (first := next(rows, None)) is None:
             return
-        task, (store, place) = TaskContext.get(), fs.FileSystem.from_uri(uri)
+        task, (store, place) = TaskContext.get(), resolve(uri)
         name = f"part-{task.partitionId():05d}.warc{'.gz' if compress else ''}"
         draft = f"{place}/_{name}.{task.taskAttemptId()}"
         store.create_dir(place)
