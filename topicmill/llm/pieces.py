@@ -26,7 +26,7 @@ from topicmill.llm.batches import BLOCK, RollingHash, chunks, find_words, flatte
 from topicmill.llm.expressions import merged, span
 from topicmill.llm.rows import ROW, keyed_texts
 from topicmill.operators.bounds import broadcast_if_small
-from topicmill.operators.skew import lookup
+from topicmill.operators.skew import large_lookup
 from topicmill.storage.scratch import stage
 
 BUCKET_PIECES = 8192
@@ -224,7 +224,7 @@ def _search(places: DataFrame, search: Search, width: int) -> DataFrame:
 
     origin = F.when(F.col("earliest"), F.col("owner.first")).alias("origin")
     finds = stage(finds.select("owner.*", "start", "n_windows", origin).drop("first"), "finds")
-    placed = lookup(places.select(*name, "owner", "shift", "first"), finds, _NAME, frequency="copies")
+    placed = large_lookup(places.select(*name, "owner", "shift", "first"), finds, _NAME, frequency="copies")
     earliest = F.col("first").eqNullSafe(F.col("origin")).alias("earliest")
     return placed.select("owner", (F.col("shift") + F.col("start")).alias("start"), "n_windows", earliest)
 
