@@ -2,24 +2,29 @@
 
 A service that logs the whole history at every request leaves many snapshots of one conversation. Each turn gets a
 rolling hash of the turns up to it, and a conversation whose last hash turns up inside another one is such a snapshot.
-All that is decided on digests; the texts move only to be rendered.
+All that is decided on digests; the texts move once, to be rendered.
+
+No task holds a whole conversation. Turns are gathered in *cells*, runs of bounded length whose keys sort in the order
+of the turns, and only one row of totals per cell meets the rest of its conversation.
 """
 
 import re
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from topicmill.llm.expressions import SPANS, span
 from topicmill.llm.rows import LAST_ID
+from topicmill.operators.bounds import fits_broadcast
 from topicmill.operators.skew import lookup
 from topicmill.storage.scratch import stage
 
 PART_TURNS = 4096
 """Longer conversations are numbered, hashed and rendered in parts of about this many turns, on different tasks."""
 
-_BLOCK, _PART = ["conversation", "block"], ["conversation", "part"]
+_CELL, _PART = ["conversation", "cell"], ["conversation", "part"]
+_LANES = ["lane_0", "lane_1"]
 
 
 class Template(NamedTuple):
@@ -51,46 +56,88 @@ def format_chats(turns: DataFrame, template: Template = Template(), part_turns:
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    digest = F.unhex(F.substring(F.sha2(F.to_json(F.struct("role", "text")), 256), 1, 32))
-    turns = turns.withColumns({"block": F.expr(f"turn div {part_turns}"), "digest": digest})
+    turns = _with_cells(turns, part_turns)
+    digest = _digest(F.col("role"), F.col("text")).alias("digest")
+    digests = F.sort_array(F.collect_set(F.struct("turn", digest)))["digest"].alias("digests")
+    cells = stage(turns.groupBy(*_CELL).agg(digests), "cells")
+
+    offsets = cells.select(*_CELL, F.sum(F.size("digests")).over(_earlier(["conversation"], "cell")).alias("before"))
+    offsets = stage(offsets.where(F.col("before") > 0), "offsets")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        rows = lookup(rows, offsets, _CELL, "left").fillna({"before": 0})
+        return rows.withColumn("part", F.expr(f"before div {part_turns}"))
+
+    cells = placed(cells)
+    fates = stage(cells.select(*_PART).distinct().join(_maximal(cells), "conversation", "left"), "fates")
+    superseded = fates.where(F.col("n_copies").isNull()).select("conversation")
+    # This only spares the shuffle their texts: the last join leaves them out in any case.
+    if fits_broadcast(superseded):
+        turns = turns.join(F.broadcast(superseded), "conversation", "left_anti")
+
+    parts = placed(turns).groupBy(*_PART).agg(F.collect_set(F.struct("turn", "role", "text")).alias("messages"))
+    parts = parts.join(fates.where(F.col("n_copies").isNotNull()).hint("shuffle_hash"), _PART)
+    rendered = _rendered(_in_order(F.col("messages")), template)
+    return parts.select("conversation.conv_id", "part", "n_turns", "n_copies", *rendered)
 
-    numbered = _running_sums(turns.select(*_BLOCK, "turn", "digest").distinct(), place=F.lit(1))
-    numbered = stage(numbered, "turns")
-    blocks = numbered.groupBy(*_BLOCK).agg(F.expr(f"(min(place) - 1) div {part_turns}").alias("part"))
-    kept = blocks.select(*_PART).distinct().join(_maximal(numbered), "conversation")
 
-    placed = lookup(turns, stage(blocks.where(F.col("part") > 0), "parts"), _BLOCK, "left").fillna({"part": 0})
-    messages = F.sort_array(F.collect_set(F.struct("turn", F.hex("digest"), "role", "text"))).alias("messages")
-    parts = placed.groupBy(*_PART).agg(messages).join(kept, _PART)
-    return parts.select("conversation.conv_id", "part", "n_turns", "n_copies", *_rendered(F.col("messages"), template))
+def _with_cells(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add ``cell``: a block of turn numbers or, where ties crowd the block, a range of the digests of one number."""
+    block, number = ["conversation", "block"], ["conversation", "turn"]
+    turns = turns.withColumn("block", F.expr(f"turn div {part_turns}"))
+    crowded = stage(turns.groupBy(*block).count().where(F.col("count") > 2 * part_turns).drop("count"), "crowded")
+    ranges = lookup(turns, crowded, block).groupBy(*number).agg(F.ceil(F.count("*") / part_turns).alias("n_ranges"))
 
+    fraction = F.conv(F.hex(F.substring(_digest(F.col("role"), F.col("text")), 1, 6)), 16, 10).cast("long") / 2**48
+    within = F.when(F.col("n_ranges").isNotNull(), F.array("turn", F.floor(fraction * F.col("n_ranges"))))
+    divided = lookup(turns, stage(ranges, "ranges"), number, "left")
+    return divided.withColumn("cell", F.struct("block", within.alias("within"))).drop("block", "n_ranges")
 
-def _maximal(numbered: DataFrame) -> DataFrame:
+
+def _maximal(cells: DataFrame) -> DataFrame:
     """``conversation, n_turns, n_copies`` for the conversations that begin no longer one.
 
-    The rolling hash is the sum, in two lanes of 64 bits, of a hash of each turn with its place.
+    The rolling hash is the exclusive or, in two lanes of 64 bits, of a hash of each turn with its place.
     """
-    lanes = {f"lane{lane}": F.xxhash64(F.lit(lane), "place", "digest").cast("decimal(27)") for lane in range(2)}
-    prefix = F.struct("place", *lanes).alias("prefix")
-    previous = F.struct((F.col("place") - 1).alias("place"), *((F.col(k) - v).alias(k) for k, v in lanes.items()))
-    prefixes = _running_sums(numbered, **lanes).select("conversation", prefix, previous.alias("continued"))
-    prefixes = stage(prefixes, "prefixes")
-
-    whole = prefixes.groupBy("conversation").agg(F.max("prefix").alias("prefix"))
-    distinct = whole.groupBy("prefix").agg(F.min("conversation").alias("conversation"), F.count("*").alias("n_copies"))
-    maximal = distinct.join(prefixes.select(F.col("continued").alias("prefix")).distinct(), "prefix", "left_anti")
-    return maximal.select("conversation", F.col("prefix.place").alias("n_turns"), "n_copies")
-
-
-def _running_sums(turns: DataFrame, **values: Column) -> DataFrame:
-    """Sum values along each conversation: within every block of turn numbers, plus the totals of the earlier blocks."""
-    earlier = Window.partitionBy("conversation").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = [F.coalesce(F.sum(F.sum(v)).over(earlier), F.lit(0)).alias(name) for name, v in values.items()]
-    totals = turns.groupBy(*_BLOCK).agg(F.struct(*carried).alias("carried"))
-
-    inside = Window.partitionBy(*_BLOCK).orderBy("turn", "digest").rowsBetween(Window.unboundedPreceding, 0)
-    sums = {name: F.sum(value).over(inside) + F.col("carried")[name] for name, value in values.items()}
-    return turns.join(totals, _BLOCK).withColumns(sums).drop("carried")
+
+    def steps(rows: DataFrame) -> DataFrame:
+        rows = rows.select("*", F.posexplode("digests").alias("step", "digest")).drop("digests")
+        rows = rows.withColumn("place", F.col("before") + F.col("step"))
+        return rows.withColumns({lane: F.xxhash64(F.lit(lane), "place", "digest") for lane in _LANES})
+
+    def rolled(lane: str, earlier: WindowSpec) -> Column:
+        return F.coalesce(F.bit_xor(lane).over(earlier), F.lit(0))
+
+    folded = [F.bit_xor(lane).alias(lane) for lane in _LANES]
+    totals = stage(steps(cells).groupBy(*_CELL).agg(F.count("*").alias("n_turns"), *folded), "totals")
+    carried = F.struct(*(rolled(lane, _earlier(["conversation"], "cell")).alias(lane) for lane in _LANES))
+    resumed = steps(cells.repartition(*_CELL).join(totals.select(*_CELL, carried.alias("carried")), _CELL))
+    so_far = (rolled(lane, _earlier(_CELL, "place")).bitwiseXOR(F.col("carried")[lane]).alias(lane) for lane in _LANES)
+    continued = resumed.select(F.col("place").alias("n_turns"), *so_far).distinct()
+
+    whole = totals.groupBy("conversation").agg(F.sum("n_turns").alias("n_turns"), *folded)
+    copies = F.min("conversation").alias("conversation"), F.count("*").alias("n_copies")
+    distinct = whole.groupBy(*continued.columns).agg(*copies)
+    return distinct.join(continued, continued.columns, "left_anti").drop(*_LANES)
+
+
+def _earlier(group: list[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _digest(role: Column, text: Column) -> Column:
+    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(role.alias("role"), text.alias("text"))), 256), 1, 32))
+
+
+def _in_order(messages: Column) -> Column:
+    """Sort distinct messages by turn number. Digests are computed only where numbers tie."""
+
+    def keyed(message: Column) -> Column:
+        digest = _digest(message["role"], message["text"])
+        return F.struct(message["turn"].alias("turn"), digest.alias("digest"), message.alias("message"))
+
+    untied = F.size(F.array_distinct(messages["turn"])) == F.size(messages)
+    return F.when(untied, F.sort_array(messages)).otherwise(F.sort_array(F.transform(messages, keyed))["message"])
 
 
 def _rendered(messages: Column, template: Template) -> list[Column]:
