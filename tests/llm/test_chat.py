@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpora import assert_same_rows, with_clashes
 from topicmill.llm.chat import Template, format_chats
+from topicmill.llm.queries import read_table
 from topicmill.operators.bounds import BROADCAST_SETTING, local_table
 
 
@@ -68,5 +69,12 @@ def test_a_conversation_of_tied_turns_is_cut_into_small_parts(spark, configure,
     assert "".join(row.text for row in parts) == "".join(f"<[user\n{text}]>\n" for text in ordered)
 
 
+def test_texts_are_shuffled_once(spark, configure, small_dir, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    format_chats(read_table(spark, small_dir, "conversations")).explain()
+    # One exchange for the texts, and one for the list of the conversations that stay.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_an_empty_table(spark):
     assert_same_rows(format_chats(turns_of(spark, [])), [])

@@ -50,8 +50,10 @@ def format_chats(turns: DataFrame, template: Template = Template(), part_turns:
     """
     if part_turns < 1:
         raise ValueError("a part needs at least one turn")
+    # The flag is nullable, as it is in a stored key. Otherwise a join would cast and shuffle the texts again.
+    conversation = F.struct(F.when(F.col("conv_id").isNull(), True).alias("unnamed"), "conv_id")
     turns = turns.select(
-        F.struct(F.col("conv_id").isNull().alias("unnamed"), "conv_id").alias("conversation"),
+        conversation.alias("conversation"),
         F.coalesce(F.col("turn").cast("long"), F.lit(LAST_ID)).alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
