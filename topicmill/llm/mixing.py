@@ -18,8 +18,9 @@ from topicmill.storage.scratch import stage
 Weights = Mapping[tuple[str | None, ...], float]
 """A node's weight among its siblings, by its path from the root, such as ``("web", "en")``. The default is 1."""
 
-COARSE_SHIFT = 48
-"""The search first sums tokens by the leading 16 bits of the draws, then looks into the one range that it needs."""
+RADIX_SHIFTS = (56, 48, 0)
+"""The search sums a leaf's tokens by the first byte of the draws, then by the second and at last by the whole draw,
+each time within the one range where the budget runs out."""
 
 
 def mix_sources(
@@ -107,10 +108,11 @@ def _with_last_draws(sizes: DataFrame, epochs: DataFrame, seed: int) -> DataFram
         steps = steps.withColumn("wanted", F.col("wanted") - before)
         return steps.where(F.col("wanted").between(1, F.col("n"))).drop("n")
 
-    draw = _draw(seed, "whole")
-    coarse = F.shiftright(draw, COARSE_SHIFT)
-    ranges = stage(crossing(lookup(sizes, epochs, ["leaf"]), coarse), "ranges")
-    last = crossing(lookup(sizes, ranges, ["leaf"]).where(coarse == F.col("step")), draw)
+    *coarse, draw = (F.shiftright(_draw(seed, "whole"), shift) for shift in RADIX_SHIFTS)
+    searched = lookup(sizes, epochs, ["leaf"])
+    for step in coarse:
+        searched = lookup(sizes, stage(crossing(searched, step), "ranges"), ["leaf"]).where(step == F.col("step"))
+    last = crossing(searched, draw)
     return stage(epochs.drop("wanted").join(last.selectExpr("leaf", "step AS last_draw"), "leaf", "left"), "plan")
 
 
