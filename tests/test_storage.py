@@ -9,6 +9,7 @@ from tests.comparing import assert_rows
 from tests.examples import table_lines
 from topicmill.jobs.exports import export_keyed, export_numbered, export_plain
 from topicmill.operators.bounds import local_table
+from topicmill.storage.direct import arrow_uri
 from topicmill.storage.scratch import CHECKPOINT_SETTING, shared_folder
 from topicmill.storage.versioned import VersionedTable
 
@@ -90,6 +91,11 @@ def test_a_reader_sees_later_steps_and_no_step_can_be_skipped(spark, tmp_path):
         writer.write(rows, 3)
 
 
+def test_addresses_are_respelled_for_pyarrow():
+    assert arrow_uri("s3a://example/a%20b/é.gz") == "s3://example/a%20b/%C3%A9.gz"
+    assert arrow_uri("hdfs://example:8020/s3a:1") == "hdfs://example:8020/s3a:1"
+
+
 def stand_in_session(master, settings):
     chosen = []
     context = SimpleNamespace(

@@ -7,10 +7,19 @@ from urllib.parse import quote
 
 from pyarrow import fs
 
+# Hadoop's schemes for the stores that pyarrow knows by another.
+SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(uri: str) -> str:
+    """An address as pyarrow spells it. Spark uses Hadoop's schemes and leaves characters beyond ASCII unescaped."""
+    scheme, colon, rest = uri.partition(":")
+    return quote(SCHEMES.get(scheme, scheme) + colon + rest, safe=string.punctuation)
+
 
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    """The store and path behind an address as Spark spells it, which leaves characters beyond ASCII unescaped."""
-    return fs.FileSystem.from_uri(quote(uri, safe=string.punctuation))
+    """The store and path behind an address as Spark spells it. Credentials come from the executor's environment."""
+    return fs.FileSystem.from_uri(arrow_uri(uri))
 
 
 def open_file(uri: str) -> BinaryIO:
