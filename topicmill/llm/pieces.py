@@ -3,7 +3,7 @@
 A window's *anchor* is its part with the lowest hash (winnowing; Schleimer, Wilkerson and Aiken, 2003), so equal windows
 have equal anchors. Neighbouring windows mostly share theirs, and travel together as one *piece* of text.
 
-1. Anchors are counted. A piece whose anchor occurs once in the corpus can't repeat and stays where it is.
+1. Anchors are counted. A piece whose anchor occurs once in the corpus can't repeat and is never cut out.
 2. Equal pieces are folded into one row, so the size of a group of copies doesn't matter.
 3. Pieces are bucketed by anchor. A crowded bucket is divided by longer and longer parts of its windows.
 4. A matcher searches a few whole buckets at a time, and its finds go back to all places of each piece.
