@@ -16,6 +16,7 @@ from topicmill.analysis.convergence import log_likelihood
 from topicmill.jobs.cleaning import with_outcome
 from topicmill.models.continuation import ContinuedChains
 from topicmill.models.sampler import Chain, Sampler
+from topicmill.models.sweeps import Chooser
 from topicmill.models.topic_count import compare_topic_counts
 from topicmill.models.training import refit_model, train
 from topicmill.models.variates import keyed_gamma
@@ -23,6 +24,7 @@ from topicmill.operators.bounds import local_table
 from topicmill.operators.positions import BLOCK_SIZE
 from topicmill.plans import models
 from topicmill.sources.tables import read_table, read_tables
+from topicmill.storage import scratch
 
 
 def planted(n_documents, seed, long_document=0):
@@ -37,6 +39,18 @@ def planted(n_documents, seed, long_document=0):
     return state
 
 
+def stored_partitions(monkeypatch, target):
+    """A list that gets the rows per partition of every table that goes through the storing function ``target``."""
+    sizes, store = [], getattr(scratch, target.rpartition(".")[2])
+
+    def measuring(rows, *more):
+        sizes.append(rows.rdd.glom().map(len).collect())
+        return store(rows, *more)
+
+    monkeypatch.setattr(target, measuring)
+    return sizes
+
+
 def test_planted_topics_are_found_whatever_the_partitioning(spark, configure):
     states = states_of(spark, planted(1200, seed=0, long_document=BLOCK_SIZE + 50))
     result = train(states.drop("topic_id"), {0: Chain(6)}, exchanges=2).toArrow()
@@ -179,3 +193,20 @@ def test_an_empty_corpus_gives_no_rows(spark, empty_dir, query):
 def test_impossible_chains_are_refused(settings):
     with pytest.raises(ValueError):
         Chain(*settings)
+
+
+def test_an_exchange_stores_no_row_per_token(spark, monkeypatch):
+    tokens = states_of(spark, planted(200, seed=0))
+    sampler = Sampler(tokens, {0: Chain(4)})
+    sizes = stored_partitions(monkeypatch, "topicmill.models.sampler.materialize")
+    sampler.run(exchanges=1, sweeps=1)
+    assert 0 < sum(map(sum, sizes)) < 200 and sampler.tokens.count() == 8000
+
+
+@pytest.mark.parametrize("n_topics", [1, 2, 10, 60, 5000])
+def test_choosing_by_groups_finds_the_topic_of_a_plain_running_sum(n_topics):
+    chance, chooser = np.random.default_rng(0), Chooser(n_topics)
+    odds, chances = chance.gamma(0.1, size=(500, n_topics)), chance.random(500)
+    sums = odds.cumsum(axis=1)
+    expected = (sums >= chances[:, None] * sums[:, -1:]).argmax(axis=1)
+    assert np.array_equal(chooser.choose(chooser.padded(odds), chances), expected)
