@@ -22,6 +22,7 @@ from topicmill.models.training import refit_model, train
 from topicmill.models.variates import keyed_gamma
 from topicmill.operators.bounds import local_table
 from topicmill.operators.positions import BLOCK_SIZE
+from topicmill.operators.skew import TASK_ROWS_SETTING
 from topicmill.plans import models
 from topicmill.sources.tables import read_table, read_tables
 from topicmill.storage import scratch
@@ -210,3 +211,11 @@ def test_choosing_by_groups_finds_the_topic_of_a_plain_running_sum(n_topics):
     sums = odds.cumsum(axis=1)
     expected = (sums >= chances[:, None] * sums[:, -1:]).argmax(axis=1)
     assert np.array_equal(chooser.choose(chooser.padded(odds), chances), expected)
+
+
+def test_the_corpus_is_picked_in_tasks_of_bounded_size(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 1)
+    configure(TASK_ROWS_SETTING, 500)
+    sizes = stored_partitions(monkeypatch, "topicmill.models.sampler.stage")
+    train(states_of(spark, planted(50, seed=0), planted(50, seed=1)), {0: Chain(2)}, exchanges=0)
+    assert sum(sizes[0]) == 2000 and max(sizes[0]) < 500
