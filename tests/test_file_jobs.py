@@ -3,6 +3,7 @@
 import re
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_rows
@@ -27,6 +28,7 @@ from topicmill.jobs.running import stack_tables
 from topicmill.jobs.screening import screen_states
 from topicmill.jobs.state_export import export_states
 from topicmill.jobs.summary import summarize_states
+from topicmill.operators.skew import TASK_ROWS_SETTING
 from topicmill.operators.vocabulary import dictionary
 
 BAD_LINE = "0 NA 9 x word 0"
@@ -238,3 +240,12 @@ def test_exported_parts_join_up_to_the_state_and_a_rerun_replaces_them(spark, tm
     folders = [sorted(folder.glob("part-*")) for folder in sorted(tmp_path.glob("state_id=*"))]
     assert ["".join(part.read_text() for part in parts).splitlines() for parts in folders] == expected
     assert len(folders[0]) > 4
+
+
+def test_a_long_state_is_imported_by_tasks_of_bounded_size(spark, tmp_path, configure):
+    configure("spark.sql.leafNodeDefaultParallelism", 1)
+    configure(TASK_ROWS_SETTING, 10_000)
+    path = write_state(tmp_path / "long.txt", with_topics(range(100_000)))
+    tokens = import_states(spark, [path], tmp_path / "table").tokens
+    assert tokens.where("line_no = pos + 2").count() == tokens.count() == 100_000
+    assert max(pq.read_metadata(part).num_rows for part in tmp_path.rglob("part-*.parquet")) < 50_000

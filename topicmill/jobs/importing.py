@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.fields import Dialect
+from topicmill.operators.skew import task_count
 from topicmill.sources.state_files import StatePaths, locate_states, read_lines, with_line_numbers
 from topicmill.sources.state_lines import ACCEPTED, HEADINGS, REJECTED, parse_lines
 from topicmill.storage import files
 from topicmill.storage.parquet import replace_partitions
 
 _STORED = "line_no long, document_id long, pos long, token_id long, token string, topic_id long, line_text string"
+_STRETCH_BITS = 14
 
 
 @dataclass(frozen=True)
@@ -36,11 +38,15 @@ def import_states(
     header that lacks an id column is an error.
     """
     states = locate_states(spark, paths, dialect, strict)
-    parsed = parse_lines(with_line_numbers(read_lines(spark, states)), dialect)
+    lines = with_line_numbers(read_lines(spark, states))
+    parsed = parse_lines(lines, dialect)
     bad_text = F.when(F.col("status") == REJECTED, F.col("line_text")).alias("line_text")
     rows = parsed.where(F.col("status").isin(ACCEPTED, REJECTED))
     partitions = {"status": [ACCEPTED, REJECTED], "state_id": [state.state_id for state in states]}
-    replace_partitions(rows.select("line_no", *HEADINGS, bad_text, *partitions), folder, partitions)
+    stored = rows.select("line_no", *HEADINGS, bad_text, *partitions)
+    # A task holds all its rows to sort them by folder, so it gets a bounded number, in stretches of consecutive lines.
+    n_tasks, turn = task_count(lines), F.hash("state_id") + F.shiftright("line_no", _STRETCH_BITS)
+    replace_partitions(stored.repartitionById(n_tasks, F.pmod(turn, F.lit(n_tasks)).cast("int")), folder, partitions)
     return read_imported(spark, folder)
 
 
