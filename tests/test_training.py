@@ -219,3 +219,15 @@ def test_the_corpus_is_picked_in_tasks_of_bounded_size(spark, configure, monkeyp
     sizes = stored_partitions(monkeypatch, "topicmill.models.sampler.stage")
     train(states_of(spark, planted(50, seed=0), planted(50, seed=1)), {0: Chain(2)}, exchanges=0)
     assert sum(sizes[0]) == 2000 and max(sizes[0]) < 500
+
+
+def test_new_states_are_numbered_in_bounded_tasks_and_scored_without_copies(spark, configure, monkeypatch, tmp_path):
+    configure("spark.sql.shuffle.partitions", 1)
+    configure(TASK_ROWS_SETTING, 500)
+    sizes = stored_partitions(monkeypatch, "topicmill.operators.numbering.materialize")
+    chains = ContinuedChains(spark, str(tmp_path))
+    listing = local_table(spark, [(0, "a", 10, False, 4, 0.1, 0.05)], chains.listing.schema)
+    chains.train(states_of(spark, planted(50, seed=0)), listing, n_states=1)
+    assert sum(sizes[0]) == 2000 and max(sizes[0]) < 1000
+    scores = log_likelihood(chains.states(), chains.sampler_states())
+    assert "Expand" not in scores._jdf.queryExecution().optimizedPlan().toString()

@@ -1,5 +1,7 @@
 """Has the sampler settled, and how many states does an average need?"""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from topicmill.functions.numeric import denoise, log_gamma, zero_filled_min, zer
 from topicmill.functions.predicates import is_positive, present
 from topicmill.operators.bounds import MAX_STATES, collect_bounded
 from topicmill.operators.selection import listed_rows, rows_in_range, settled
-from topicmill.operators.weights import DOCUMENT_TOPIC, count_cells, group_totals, pair_counts, shares
+from topicmill.operators.weights import DOCUMENT_TOPIC, TOPIC_TOKEN, count_cells, group_totals, pair_counts, shares
 from topicmill.storage.scratch import materialize
 
 
@@ -18,14 +20,13 @@ def log_likelihood(states: DataFrame, sampler_states: DataFrame) -> DataFrame:
     """
     priors = sampler_states.where(is_positive("alpha") & is_positive("beta"))
     rows = rows_in_range(states.where(present("document_id", "token_id")), priors)
-    sets = [["document_id", "topic_id"], ["document_id"], ["topic_id", "token_id"], ["topic_id"], ["token_id"]]
-    counts = rows.groupingSets([["state_id", *ids] for ids in sets], "state_id", *DOCUMENT_TOPIC, "token_id").count()
-    kind = (
-        F.when(present("document_id"), F.when(present("topic_id"), "document_cell").otherwise("document"))
-        .when(present("topic_id"), F.when(present("token_id"), "topic_cell").otherwise("topic"))
-        .otherwise("word")
-    )
-    by_value = counts.groupBy("state_id", kind.alias("kind"), F.col("count").alias("n"))
+    # Totals are added up from the cells, which are far fewer than the rows.
+    by_document, by_word = pair_counts(rows, *DOCUMENT_TOPIC), pair_counts(rows, *TOPIC_TOKEN)
+    counts = {"document_cell": by_document, "topic_cell": by_word}
+    margins = [("document", by_document, "document_id"), ("topic", by_word, "topic_id"), ("word", by_word, "token_id")]
+    counts |= {kind: cells.groupBy("state_id", key).agg(F.sum("n").alias("n")) for kind, cells, key in margins}
+    kinds = (table.select("state_id", F.lit(kind).alias("kind"), "n") for kind, table in counts.items())
+    by_value = reduce(DataFrame.union, kinds).groupBy("state_id", "kind", "n")
     histogram = by_value.agg(F.count("*").alias("times"))
 
     def summed(kinds: list[str], value: Column) -> Column:

@@ -13,9 +13,9 @@ from topicmill.models.sampler import Chain, Sampler
 from topicmill.models.training import SWEEPS_PER_EXCHANGE
 from topicmill.operators.bounds import MAX_STATES, collect_bounded, local_table
 from topicmill.operators.numbering import with_ordinal
-from topicmill.operators.positions import POSITION, state_positions
+from topicmill.operators.positions import POSITION, by_position, state_positions
 from topicmill.operators.selection import listed_rows
-from topicmill.operators.skew import lookup
+from topicmill.operators.skew import lookup, task_count
 from topicmill.operators.vocabulary import first_words
 from topicmill.storage import files
 from topicmill.storage.scratch import materialize
@@ -55,16 +55,19 @@ class ContinuedChains:
         for step in range(self.listing.next_version(), n_states):
             if step > 0:
                 states, sampler_states = self.states(), self.sampler_states()
-            tokens, listed = self._advance(states, sampler_states, free_ids, exchanges)
-            in_order = with_ordinal(tokens, ["state_id", *POSITION])
+            tokens, listed = self._advance(states, sampler_states, free_ids, exchanges, distinct=step > 0)
+            in_order = with_ordinal(tokens, ["state_id", *POSITION], n_tasks=task_count(tokens))
             numbered = in_order.withColumn("row_id", F.col("ordinal") + self.states().count())
             self.tokens.write(lookup(numbered, words, ["token_id"], "left"), step)
             self.listing.write(listed, step)
 
     def _advance(
-        self, states: DataFrame, listing: DataFrame, free_ids: Iterator[int], exchanges: int
+        self, states: DataFrame, listing: DataFrame, free_ids: Iterator[int], exchanges: int, distinct: bool
     ) -> tuple[DataFrame, DataFrame]:
-        """The tokens and the list of one more state per chain. Tokens without a valid topic are given one."""
+        """The tokens and the list of one more state per chain. Tokens without a valid topic are given one.
+
+        ``distinct`` says that ``states`` has one row per state and position, as the stored ones do.
+        """
         usable = states.where(present(*POSITION, "token_id"))
         filled = listing.join(usable.select("state_id").distinct(), "state_id", "left_semi")
         last = F.max_by(F.struct(*self.listing.schema.names), F.struct("iteration", "state_id")).alias("last")
@@ -82,6 +85,6 @@ class ContinuedChains:
         topic_id = F.when((F.col("topic_id") >= 0) & (F.col("topic_id") < F.col("n_topics")), F.col("topic_id"))
         start = listed_rows(usable, renaming, "new_id", "n_topics")
         start = start.withColumns({"state_id": F.col("new_id"), "topic_id": topic_id})
-        sampler = Sampler(state_positions(start, "token_id", "topic_id"), chains)
+        sampler = Sampler(start if distinct else state_positions(by_position(start), "token_id", "topic_id"), chains)
         sampler.run(exchanges, SWEEPS_PER_EXCHANGE)
         return sampler.tokens, local_table(self.spark, listed, self.listing.schema)

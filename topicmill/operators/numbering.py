@@ -13,18 +13,23 @@ MAX_RUNS = 1_000_000
 
 
 def with_ordinal(
-    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), name: str = "ordinal"
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    within: Sequence[str] = (),
+    name: str = "ordinal",
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Sort ``rows`` and lead them with a number that counts from 0, anew for each value of ``within``.
 
     The sort is by range, so it is parallel even inside one group. The sorted rows are checkpointed, which fixes every
     row's place also when executors are lost. All that is collected is the length of each run of one group in one
     partition. ``order`` must leave no ties, and ``within`` must have few values, none of them null.
+    ``n_tasks`` share the sort; by default Spark chooses how many.
     """
+    keys = [*within, *order]
+    ordered = rows.repartitionByRange(n_tasks, *keys).sortWithinPartitions(keys) if n_tasks else rows.orderBy(keys)
     placed = materialize(
-        rows.orderBy(*within, *order).withColumns(
-            {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
+        ordered.withColumns({"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     runs = placed.groupBy("_partition", *within).agg(F.min("_place").alias("_shift"), F.count("*").alias("_length"))
 
