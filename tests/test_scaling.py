@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.comparing import assert_rows, assert_same_table, run_sql
 from tests.test_statements import QUERIES
+from topicmill.operators import weights
 from topicmill.operators.bounds import BROADCAST_SETTING, TooLargeError, collect_bounded, fits_broadcast, local_table
 from topicmill.operators.components import component_roots
 from topicmill.operators.numbering import with_ordinal
 from topicmill.operators.positions import BLOCK_SIZE, rows_near
 from topicmill.operators.ranking import top_per_group
 from topicmill.operators.sharding import route, shard_requests
-from topicmill.operators.skew import lookup, with_group_values
+from topicmill.operators.skew import TASK_ROWS_SETTING, lookup, with_group_values
 from topicmill.operators.vocabulary import enumerate_types
 from topicmill.plans import statement
 
@@ -183,3 +184,16 @@ def test_top_words_are_cut_before_the_shuffle(spark, small_dir):
 
 def test_an_empty_graph_has_no_components(spark):
     assert_rows(component_roots(local_table(spark, [(1, 1)], "a long, b long")), [])
+
+
+@pytest.mark.parametrize("pair", [("token_id", "document_id"), ("document_id", "token_id"), ("token_id", "topic_id")])
+def test_conditional_weights_take_more_tasks_for_more_rows(skewed, configure, monkeypatch, pair):
+    configure("spark.sql.shuffle.partitions", 1)
+    configure(TASK_ROWS_SETTING, 2000)
+    monkeypatch.setattr(weights, "SLICE_ROWS", 200)
+    ids = ["key AS token_id", "nullif(id % 7001, 0) AS document_id", "id % 5 AS topic_id"]
+    states = skewed.selectExpr("id div 19000 AS state_id", *ids)
+    result = weights.conditional_weights(states, *pair)
+    expected = weights.shares(weights.count_cells(states, *pair), *pair).toArrow()
+    assert_same_table(result.toArrow(), expected)
+    assert largest_partition(result) < len(expected) / 4

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.numeric import from_fixed_point, to_fixed_point
 from topicmill.functions.predicates import is_finite, present
-from topicmill.operators.skew import SALT, salted, with_group_values
+from topicmill.operators.skew import SALT, salted, task_count, with_group_values
 
 ID_COLUMNS = ("document_id", "topic_id", "token_id")
 DOCUMENT_TOPIC = ("document_id", "topic_id")
@@ -27,6 +27,9 @@ TOPIC_TOKEN = ("topic_id", "token_id")
 PER_STATE = ("state_id",)
 MIN_WEIGHT = 0.001
 
+SLICE_ROWS = 2**14
+"""A document, topic or word with more rows in a state is cut into slices of about this many."""
+
 
 def count_cells(rows: DataFrame, a: str, b: str, within: Sequence[str] = PER_STATE) -> DataFrame:
     """Rows per ``(a, b)`` as ``n``. The cells whose ``b`` is null stay, because totals need them."""
@@ -60,9 +63,16 @@ def shares(cells: DataFrame, a: str, b: str, within: Sequence[str] = PER_STATE)
 
 
 def conditional_weights(states: DataFrame, a: str, b: str) -> DataFrame:
-    """The weight of ``b`` given ``a`` in each state, for any ordered pair of the three id columns."""
+    """The weight of ``b`` given ``a`` in each state, for any ordered pair of the three id columns.
+
+    The rows are counted first, so that the number of tasks grows with them and a task's memory doesn't.
+    """
     if a == b or not {a, b} <= set(ID_COLUMNS):
         raise ValueError(f"choose two different columns of {ID_COLUMNS}, not {(a, b)}")
+    if b == "topic_id":
+        return shares(count_cells(states, a, b).repartition(task_count(states), "state_id", a), a, b)
+    if "document_id" in (a, b):
+        return _sliced_shares(states, a, b)
     return shares(count_cells(states, a, b), a, b)
 
 
@@ -142,6 +152,22 @@ def _share(b: str) -> Column:
     return F.when(F.col(b).isNotNull(), F.col("n") / F.col("total"))
 
 
+def _sliced_shares(states: DataFrame, a: str, b: str) -> DataFrame:
+    """Like :func:`shares`, where the cells grow with the rows, so that counting before a shuffle would hold a split.
+
+    The rows are shuffled once, and counted and totalled where they land. Only large groups are spread over tasks.
+    Their totals are broadcast, and there is at most one for every :data:`SLICE_ROWS` rows.
+    """
+    group = ["state_id", a]
+    large = group_totals(states, a).where(F.col("total") > SLICE_ROWS)
+    rows = states.where(present(*group)).select(*group, b).join(F.broadcast(large), group, "left")
+    sliced = rows.withColumn(SALT, F.pmod(F.xxhash64(b), F.ceil(F.col("total") / SLICE_ROWS)))
+    dealt = sliced.repartition(task_count(states), *group, SALT)
+    cells = dealt.groupBy(*group, SALT, b).agg(F.count("*").alias("n"), F.max("total").alias("total"))
+    totalled = cells.withColumn("total", F.coalesce("total", F.sum("n").over(Window.partitionBy(*group, SALT))))
+    return totalled.withColumn("weight", _share(b)).where(present("weight")).select(*group, b, "n", "total", "weight")
+
+
 def _with_margins(cells: DataFrame, a: str, b: str) -> DataFrame:
     """Add the rows of ``a`` in the state (``total``) and in all states (``size``), and the sum of its shares."""
     paired = F.when(F.col(b).isNotNull(), F.col("n")).otherwise(0)
