@@ -249,3 +249,13 @@ def test_a_long_state_is_imported_by_tasks_of_bounded_size(spark, tmp_path, conf
     tokens = import_states(spark, [path], tmp_path / "table").tokens
     assert tokens.where("line_no = pos + 2").count() == tokens.count() == 100_000
     assert max(pq.read_metadata(part).num_rows for part in tmp_path.rglob("part-*.parquet")) < 50_000
+
+
+def test_a_long_state_is_exported_in_parts_of_bounded_size(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    configure(TASK_ROWS_SETTING, 100)
+    state = with_topics(range(1000))
+    export_states(states_of(spark, state), spark.range(1).toDF("state_id"), tmp_path, compress=False)
+    parts = [part.read_text().splitlines() for part in sorted(tmp_path.glob("state_id=0/part-*"))]
+    assert [line for part in parts for line in part] == [HEADER, *lines_of(state)]
+    assert max(map(len, parts)) < 200

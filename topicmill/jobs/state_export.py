@@ -1,18 +1,22 @@
 """Write a state table as a sampler's text files, for tools that read nothing else."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.operators.bounds import MAX_STATES, collect_bounded
 from topicmill.operators.selection import listed_rows
+from topicmill.operators.skew import task_count
 from topicmill.sources.state_files import locate_states, read_lines, with_line_numbers
 from topicmill.sources.state_lines import NO_SOURCE
 from topicmill.storage import files
 
 HEADER = "#doc source pos typeindex type topic"
 _SEPARATORS = " \t\r\n"
+_ORDER = ("state_id", "row_id")
 
 
 @dataclass(frozen=True)
@@ -44,18 +48,25 @@ def export_states(states: DataFrame, sampler_states: DataFrame, folder: str, com
         files.require_table_folder(spark, path)
 
     source = F.col("source_name") if "source_name" in states.columns else F.lit("")
-    values = ["document_id", F.when(source != "", source).otherwise(NO_SOURCE), "pos", "token_id", "token", "topic_id"]
-    altered = F.concat_ws("", source, "token").rlike(f"[{_SEPARATORS}]").alias("altered")
-    line = F.concat_ws(" ", *map(_field, values)).alias("line")
+    origin = F.when(source != "", _field(source)).otherwise(NO_SOURCE)
+    values = ["document_id", origin, "pos", "token_id", _field(F.concat_ws("", "token")), "topic_id"]
+    altered = _has_separator(F.concat_ws("", source, "token")).alias("altered")
+    line = F.concat_ws(" ", *(F.concat_ws("", value) for value in values)).alias("line")
     body = listed_rows(states, sampler_states).select("state_id", "row_id", line, altered)
     lines = body.union(sampler_states.select("state_id", F.lit(None), F.lit(HEADER), F.lit(False)))
 
     observation = Observation()
-    ordered = lines.orderBy("state_id", "row_id").observe(observation, F.count_if("altered").alias("n"))
+    # Ranges of bounded length are sorted in memory, so the text isn't spilled on its way to the files.
+    ranges = lines.repartitionByRange(task_count(body), *_ORDER).sortWithinPartitions(*_ORDER)
+    ordered = ranges.observe(observation, F.count_if("altered").alias("n"))
     writer = ordered.select("state_id", "line").write.partitionBy("state_id").mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").text(str(folder), compression="gzip" if compress else "none")
     return ExportedStates(paths, observation.get["n"])
 
 
-def _field(value: Column | str) -> Column:
-    return F.translate(F.concat_ws("", value), _SEPARATORS, "_" * len(_SEPARATORS))
+def _has_separator(text: Column) -> Column:
+    return reduce(or_, (text.contains(separator) for separator in _SEPARATORS))
+
+
+def _field(text: Column) -> Column:
+    return F.when(_has_separator(text), F.translate(text, _SEPARATORS, "_" * len(_SEPARATORS))).otherwise(text)
