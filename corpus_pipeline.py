@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.llm.decontamination import drop_contaminated
+from topicmill.llm.phrase_dedup import remove_repeated_phrases
 from topicmill.llm.quality import drop_low_quality
 from topicmill.llm.queries import read_table, training_mix
 from topicmill.llm.rows import pack, unpack
@@ -27,9 +28,15 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that occurs twice. All rows stay, and ``n_chars`` follows a changed text."""
-    cleaned = remove_repeated_bytes(pack(docs, F.col("doc_id"), F.col("text")), min_bytes=400)
-    n_chars = F.when(F.size("removed_spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    """Cut out every string of 400 bytes that occurs twice, and then every run of 50 words that also starts earlier.
+
+    Fifty words are often fewer than 400 bytes. All rows stay, and ``n_chars`` follows a changed text.
+    """
+    cut, others = F.size("removed_spans") > 0, F.col("row").withField("text", F.lit("")).alias("row")
+    shortened = remove_repeated_bytes(pack(docs, F.col("doc_id"), F.col("text")), min_bytes=400)
+    shortened = stage(shortened.select(others, "doc_id", "text", cut.alias("shortened")), "shortened")
+    cleaned = remove_repeated_phrases(shortened, min_words=50)
+    n_chars = F.when(F.col("shortened") | cut, F.length("text")).otherwise(F.col("row.n_chars"))
     return unpack(cleaned, "text", n_chars=n_chars)
 
 

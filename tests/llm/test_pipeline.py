@@ -36,3 +36,12 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_of(spark, tmp_path, [])).isEmpty()
+
+
+def test_a_repeated_passage_of_short_words_is_cut(spark):
+    passage = " ".join(f"w{number}" for number in range(55))
+    rows = [(i, f"{prose(i, 60)} before{i} {passage} after{i}") for i in range(3)] + [(3, prose(3, 60)), (4, None)]
+    kept = corpus_pipeline.deduplicate_passages(spark, documents_of(spark, rows), "").collect()
+    assert len(passage.encode()) < 400 and all(row.n_chars == len(row.text) for row in kept if row.text)
+    expected = dict(rows) | {i: f"{prose(i, 60)} before{i} after{i}" for i in (1, 2)}
+    assert {row.doc_id: row.text for row in kept} == expected
