@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import assert_same_rows, documents_of, edited, prose, repetitive_rows, with_clashes
+from topicmill.llm import simhash
 from topicmill.llm.simhash import drop_near_duplicates, linked_fingerprints, near_duplicate_groups
 from topicmill.operators.bounds import local_table
 
@@ -33,6 +34,20 @@ def test_no_link_is_lost_or_invented(spark, radius, bucket):
     assert_same_rows(links, [(value, min(group)) for value, group in groups.items() if value != min(group)])
 
 
+def test_dividing_ends_when_several_buckets_narrow_to_the_same_one(spark, monkeypatch):
+    narrower_masks = simhash._narrower_masks
+
+    def strictly_narrower(free, max_distance):
+        masks = narrower_masks(free, max_distance)
+        assert free not in masks, "a bucket that can't be divided was taken for crowded"
+        return masks
+
+    monkeypatch.setattr(simhash, "_narrower_masks", strictly_narrower)
+    prints = [0, 1, 2**16, 2**32, 2**32 + 1]
+    links = linked_fingerprints(local_table(spark, zip(prints), "fingerprint long"), max_distance=2, bucket_prints=4)
+    assert_same_rows(links, [(value, 0) for value in prints[1:]])
+
+
 def test_one_row_of_each_group_stays(spark):
     first, second, third = (prose(seed, 60) for seed in range(3))
     rows = [(None, first), (5, first), (7, first), (7, second), (7, second), (None, third), (8, None), (9, " ")]

@@ -69,6 +69,9 @@ def linked_fingerprints(prints: DataFrame, max_distance: int, bucket_prints: int
         choices = [(mask, _narrower_masks(mask, max_distance)) for mask in masks]
         tables = F.broadcast(local_table(prints.sparkSession, choices, "free long, masks array<long>"))
         entries = pending.join(tables, "free").select("fingerprint", F.explode("masks").alias("free"))
+        if len(masks) > 1:
+            # Several masks can narrow to the same one, and repeats of a print would keep its bucket crowded for ever.
+            entries = entries.distinct()
         entries = entries.withColumn("fixed", F.col("fingerprint").bitwiseAND(F.bitwise_not("free")))
 
         sizes = entries.groupBy("free", "fixed").count()
