@@ -41,10 +41,19 @@ def later_places(ids: list[int | None], sequences: list, length: int) -> list[se
     return [covering((i for i, w in enumerate(own) if first[w] < (rank, i)), length) for rank, own in ranked]
 
 
+def word_bytes(text: bytes, places: set[int]) -> set[int]:
+    words = list(re.finditer(rb"\S+", text))
+    return {at for first, stop in runs(places) for at in range(words[first].start(), words[stop - 1].end())}
+
+
 def without(symbols: bytes | list, places: set[int]) -> list:
     return [symbol for place, symbol in enumerate(symbols) if place not in places]
 
 
+def whole_characters_without(text: bytes, places: set[int]) -> str:
+    return "".join(text[start:stop].decode(errors="ignore") for start, stop in runs(set(range(len(text))) - places))
+
+
 def simhash(text: str | None, length: int = 3) -> int:
     words = encoded(text).lower().split()
     shingles = windows(words, min(length, len(words))) if words else []

@@ -58,13 +58,31 @@ def test_warc_round_trip(spark, small_dir):
 
 def test_suffix_dedup(spark, small_dir, documents):
     texts = [text.encode() for _, text in documents]
+    passages = map(brute_force.word_bytes, texts, brute_force.repeated_places([text.split() for text in texts], 50))
     expected = []
-    for (doc_id, _), text, cut in zip(documents, texts, brute_force.repeated_places(texts, 400)):
+    for (doc_id, _), text, cut, passage in zip(documents, texts, brute_force.repeated_places(texts, 400), passages):
         digest = hashlib.sha256(bytes(brute_force.without(text, cut))).hexdigest()
-        expected.append((doc_id, len(text), len(cut), len(brute_force.runs(cut)), digest))
+        cleaned = brute_force.whole_characters_without(text, cut | passage)
+        by_words = len(passage), hashlib.sha256(cleaned.encode()).hexdigest()
+        expected.append((doc_id, len(text), len(cut), len(brute_force.runs(cut)), digest, *by_words))
     assert_rows(queries.suffix_dedup(spark, small_dir), expected)
 
 
+def test_suffix_dedup_finds_fifty_words_of_under_400_bytes(spark, tmp_path):
+    def digest(text):
+        return hashlib.sha256(brute_force.encoded(text)).hexdigest()
+
+    fifty, fewer = " ".join(f"a{i}" for i in range(50)), " ".join(f"b{i}" for i in range(49))
+    texts = [f"one {fifty} two", f"{fifty}\nthree", f"four {fewer}", f"{fewer} five", None]
+    pq.write_table(documents_of(spark, list(enumerate(texts))).toArrow(), tmp_path / "documents.parquet")
+    by_words = [(len(fifty), "one  two"), (len(fifty), "\nthree"), *((0, text) for text in texts[2:])]
+    expected = [
+        (doc_id, len(text or ""), 0, 0, digest(text), n_cut, digest(cleaned))
+        for doc_id, (text, (n_cut, cleaned)) in enumerate(zip(texts, by_words))
+    ]
+    assert_rows(queries.suffix_dedup(spark, str(tmp_path)), expected)
+
+
 def test_simhash_groups(spark, small_dir, documents):
     expected = [(doc_id, f"{value:016x}", lowest) for doc_id, value, lowest in brute_force.simhash_groups(documents)]
     assert_rows(queries.simhash_groups(spark, small_dir), expected)

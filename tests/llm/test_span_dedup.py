@@ -2,6 +2,7 @@
 
 import os
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -37,11 +38,35 @@ def assert_phrases_removed(spark, rows, length, **options):
     assert sorted(actual, key=repr) == sorted(expected, key=repr)
 
 
+def assert_passages_removed(spark, rows, min_bytes, min_words, keep_first=False, **options):
+    ids, texts = [row[0] for row in rows], [brute_force.encoded(row[1]) for row in rows]
+    places = partial(brute_force.later_places, ids) if keep_first else brute_force.repeated_places
+    passages = map(brute_force.word_bytes, texts, places([text.split() for text in texts], min_words))
+    expected = []
+    for (doc_id, original), text, cut, passage in zip(rows, texts, places(texts, min_bytes), passages):
+        cleaned = original and brute_force.whole_characters_without(text, cut | passage)
+        expected.append((doc_id, spans(cut), bytes(brute_force.without(text, cut)), spans(passage), cleaned))
+    result = remove_repeated_bytes(documents_of(spark, rows), min_bytes, keep_first, min_words=min_words, **options)
+    assert_same_rows(result.select("doc_id", "removed_spans", "kept_bytes", "passage_spans", "text"), expected)
+
+
 @pytest.mark.parametrize("options", [{}, {"bucket_pieces": 3}, {"keep_first": True, "bucket_pieces": 10}])
 def test_repeated_bytes(spark, many_partitions, options):
     assert_bytes_removed(spark, repetitive_rows(), 400, **options)
 
 
+@pytest.mark.parametrize("options", [{}, {"keep_first": True, "bucket_pieces": 10}])
+def test_repeated_bytes_and_passages(spark, many_partitions, no_broadcasts, options):
+    assert_passages_removed(spark, repetitive_rows(), 400, 50, **options)
+
+
+@pytest.mark.parametrize("n_texts, min_words", [(0, 10), (60, 1), (60, 10)])
+def test_chance_passages_overlap_repeated_bytes(spark, n_texts, min_words):
+    chance = random.Random(min_words)
+    words = [chance.choices(["é ", "éè ", "é\t\n"], [9, 9, 1], k=chance.randrange(60)) for _ in range(n_texts)]
+    assert_passages_removed(spark, list(enumerate(map("".join, words))), 40, min_words)
+
+
 @pytest.mark.parametrize("options", [{}, {"bucket_pieces": 2}])
 def test_repeated_phrases(spark, many_partitions, no_broadcasts, options):
     assert_phrases_removed(spark, repetitive_rows(), 20, **options)

@@ -99,13 +99,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all strings of 400 bytes that occur twice are removed."""
-    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=400).select(
+    """What each document loses when all strings of 400 bytes that occur twice are removed.
+
+    Fifty words are often fewer than 400 bytes, so two more columns follow: ``n_passage_bytes`` counts the bytes in runs
+    of 50 words that occur twice, and ``cleaned_sha256`` is the digest of the text without either kind of repeat.
+    """
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=400, min_words=50).select(
         "doc_id",
         (F.length("kept_bytes") + covered("removed_spans")).alias("n_bytes"),
         covered("removed_spans").alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        covered("passage_spans").alias("n_passage_bytes"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("cleaned_sha256"),
     )
 
 

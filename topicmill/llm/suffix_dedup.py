@@ -3,29 +3,37 @@
 :mod:`topicmill.llm.pieces` lines up equal strings at their anchor. A task then sorts the suffixes that start at the
 anchors, and the reversed prefixes that end there. Two strings that begin ``t`` bytes before their anchors are equal if
 they lie in one interval of depth ``t`` of the prefix array and in one of the remaining depth of the suffix array.
+Runs of words are found in the same way, with a number in the place of each word.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.llm.batches import flatten, run_starts, spread
-from topicmill.llm.expressions import SPANS, gaps, let
+from topicmill.llm.batches import chunks, find_words, flatten, run_starts, spread
+from topicmill.llm.expressions import SPANS, gaps, let, merged, span
 from topicmill.llm.pieces import BUCKET_PIECES, Search, Windows, covered_spans, recurring_windows
-from topicmill.llm.rows import ROW, pack, row_key, unpack
+from topicmill.llm.rows import ROW, keyed_texts, pack, row_key, unpack
 from topicmill.llm.suffix_sort import SuffixSorter
 from topicmill.operators.bounds import broadcast_if_small
 from topicmill.storage.scratch import stage
 
 ANCHOR_BYTES = 64
+ANCHOR_WORDS = 12
 SHARD_PIECES = 1024
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 400, keep_first: bool = False, bucket_pieces: int = BUCKET_PIECES
+    docs: DataFrame,
+    min_bytes: int = 400,
+    keep_first: bool = False,
+    bucket_pieces: int = BUCKET_PIECES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Cut from every text each byte that lies in a string of ``min_bytes`` that also starts anywhere else.
 
@@ -35,50 +43,98 @@ def remove_repeated_bytes(
     Returns every row of ``docs`` with ``removed_spans`` (the maximal runs cut, in bytes of the input), ``kept_bytes``
     (all other bytes) and a new ``text``: those bytes without the characters that a cut has broken.
 
+    A passage of many short words can stay under ``min_bytes``. With ``min_words``, the ``text`` also loses each run of
+    that many words that starts anywhere else in the input, whatever ASCII white space parts them. ``passage_spans``
+    gives the maximal runs of those words, in bytes of the input. They may overlap ``removed_spans``, which like
+    ``kept_bytes`` goes by ``min_bytes`` alone.
+
     A null text stays null and has no kept bytes. Repeated rows are copies of each other, and lose their text if it is
     long enough; with ``keep_first`` they share one fate. See :mod:`topicmill.llm` for ids and other columns.
     """
-    windows = Windows(min_bytes, min(ANCHOR_BYTES, (min_bytes + 1) // 2), of_words=False)
-    matcher = partial(_repeated_strings, SuffixSorter(), min_bytes)
+    strings = Windows(min_bytes, min(ANCHOR_BYTES, (min_bytes + 1) // 2), of_words=False)
+    rows = pack(docs, *row_key()).join(_repeated_spans(docs, strings, keep_first, bucket_pieces), ROW, "left")
+
+    text, spans, no_spans = F.col("row.text"), F.col("spans"), F.array().cast(SPANS)
+    kept = F.when(spans.isNull(), F.coalesce(text, F.lit(""))).otherwise(_without(text, spans, False))
+    results = {"removed_spans": F.coalesce(spans, no_spans), "kept_bytes": kept.cast("binary")}
+    cuts = results["removed_spans"]
+    if min_words is not None:
+        runs = Windows(min_words, min(ANCHOR_WORDS, (min_words + 1) // 2), of_words=True)
+        passages = _in_bytes(docs, _repeated_spans(docs, runs, keep_first, bucket_pieces))
+        rows = rows.join(passages.withColumnRenamed("spans", "passages"), ROW, "left")
+        results["passage_spans"] = F.coalesce("passages", no_spans)
+        cuts = _united(cuts, results["passage_spans"])
+    return unpack(rows, text=F.when(F.size(cuts) == 0, text).otherwise(_without(text, cuts, True)), **results)
+
+
+def _repeated_spans(docs: DataFrame, windows: Windows, keep_first: bool, bucket_pieces: int) -> DataFrame:
+    matcher = partial(_repeated_strings, SuffixSorter(), windows)
     repeats = recurring_windows(docs, Search(windows, matcher, SHARD_PIECES, bucket_pieces))
     if keep_first:
         repeats = repeats.where(~F.col("earliest"))
-    spans = broadcast_if_small(stage(covered_spans(repeats, min_bytes), "spans"))
+    return broadcast_if_small(stage(covered_spans(repeats, windows.length), "spans"))
+
+
+def _in_bytes(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Spans of words as spans of bytes, from the start of the first word to the end of the last."""
 
-    text, untouched = F.col("row.text"), F.col("spans").isNull()
-    kept = F.when(untouched, F.coalesce(text, F.lit(""))).otherwise(_without(text, F.col("spans"), False))
-    return unpack(
-        pack(docs, *row_key()).join(spans, ROW, "left"),
-        text=F.when(untouched, text).otherwise(_without(text, F.col("spans"), True)),
-        removed_spans=F.coalesce("spans", F.array().cast(SPANS)),
-        kept_bytes=kept.cast("binary"),
-    )
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words, runs = find_words(chunk["text"]), chunk["spans"].flatten()
+            texts = spread(pc.list_value_length(chunk["spans"]).to_numpy())[0]
+            starts = words.starts[words.bounds[texts] + runs.field("start").to_numpy()]
+            stops = words.stops[words.bounds[texts] + runs.field("stop").to_numpy() - 1]
+            origins = flatten(chunk["text"], b" ")[1][texts]
+            columns = {name: chunk[name].take(texts) for name in ROW}
+            yield pa.record_batch(columns | {"start": starts - origins, "n_windows": stops - starts})
+
+    schema = "row_id long, row_hash long, start long, n_windows long"
+    located = keyed_texts(docs).join(spans, ROW).mapInArrow(locate, schema)
+    return broadcast_if_small(stage(covered_spans(located, 1), "passages"))
 
 
 def _repeated_strings(
-    sorter: SuffixSorter, length: int, pieces: pa.RecordBatch
+    sorter: SuffixSorter, windows: Windows, pieces: pa.RecordBatch
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    data, bounds = flatten(pieces["body"])
+    data, bounds = _numbered_words(pieces["body"]) if windows.of_words else flatten(pieces["body"])
     leads = pieces["lead"].to_numpy().astype(np.int64)
     anchors = bounds[:-1] + leads
     buckets = np.diff(run_starts(pieces["bucket"].to_numpy()), append=len(pieces))
 
-    rows, starts = spread(np.diff(bounds) - length + 1)
+    def sort(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        spelled, width = np.ascontiguousarray(symbols).view(np.uint8), symbols.itemsize
+        order, shared = sorter.sort(spelled, starts * width, lengths * width, buckets)
+        return order, shared // width
+
+    rows, starts = spread(np.diff(bounds) - windows.length + 1)
     before = leads[rows] - starts
-    left = _intervals(*sorter.sort(data[::-1], len(data) - anchors, leads, buckets), rows, before)
-    right = _intervals(*sorter.sort(data, anchors, bounds[1:] - anchors, buckets), rows, length - before)
+    left = _intervals(*sort(data[::-1], len(data) - anchors, leads), rows, before)
+    right = _intervals(*sort(data, anchors, bounds[1:] - anchors), rows, windows.length - before)
 
     strings = pa.array((before * len(pieces) + left) * len(pieces) + right).dictionary_encode().indices.to_numpy()
     repeated = (np.bincount(strings, pieces["copies"].to_numpy()[rows]) > 1)[strings]
     return rows[repeated], starts[repeated], strings[repeated]
 
 
+def _numbered_words(bodies: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all pieces, equal ones as equal numbers, and the bounds between the pieces."""
+    words = pc.split_pattern(bodies, " ")
+    return words.flatten().dictionary_encode().indices.to_numpy(), words.offsets.to_numpy()
+
+
 def _intervals(order: np.ndarray, shared: np.ndarray, suffixes: np.ndarray, depths: np.ndarray) -> np.ndarray:
     """For each suffix and depth, the number of the interval of the array in which all agree to that depth."""
     numbers = np.cumsum(shared[:, None] < np.arange(depths.max() + 1), axis=0, dtype=np.int32)
     return numbers[np.argsort(order)[suffixes], depths] - 1
 
 
+def _united(some: Column, others: Column) -> Column:
+    """The maximal runs that two lists of spans cover."""
+    both = F.concat(some, others)
+    # Pairing the sorted starts with the sorted stops covers the same places, and leaves no span inside another.
+    return merged(F.zip_with(F.sort_array(both["start"]), F.sort_array(both["stop"]), span))
+
+
 def _without(text: Column, spans: Column, whole_characters: bool) -> Column:
     def border(data: Column, at: Column, step: int) -> Column:
         """The nearest place from ``at``, going by ``step``, that isn't inside a character."""
