@@ -7,6 +7,7 @@ from pathlib import Path
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.operators.bounds import local_table
@@ -33,6 +34,18 @@ def states_of(spark: SparkSession, *states: list[tuple]) -> DataFrame:
     return local_table(spark, [(row_id, *row) for row_id, row in enumerate(rows)][::-1], schema)
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that rises by one whenever any of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema), reads
+
+
 def with_topics(*documents: list[int | None]) -> list[tuple]:
     """A state in which only the topics matter."""
     return [

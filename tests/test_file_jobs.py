@@ -11,6 +11,7 @@ from tests.examples import (
     HEADER,
     STATE_A,
     STATE_B,
+    counting_reads,
     lines_of,
     states_of,
     table_lines,
@@ -28,6 +29,7 @@ from topicmill.jobs.running import stack_tables
 from topicmill.jobs.screening import screen_states
 from topicmill.jobs.state_export import export_states
 from topicmill.jobs.summary import summarize_states
+from topicmill.operators.bounds import local_table
 from topicmill.operators.skew import TASK_ROWS_SETTING
 from topicmill.operators.vocabulary import dictionary
 
@@ -259,3 +261,48 @@ def test_a_long_state_is_exported_in_parts_of_bounded_size(spark, tmp_path, conf
     parts = [part.read_text().splitlines() for part in sorted(tmp_path.glob("state_id=0/part-*"))]
     assert [line for part in parts for line in part] == [HEADER, *lines_of(state)]
     assert max(map(len, parts)) < 200
+
+
+def exported_parts(folder, state_id):
+    return [part.read_text().splitlines() for part in sorted(folder.glob(f"state_id={state_id}/part-*"))]
+
+
+def test_an_export_reads_the_list_once_and_the_states_twice(spark, tmp_path):
+    state = with_topics(range(100))
+    states, state_reads = counting_reads(states_of(spark, state, state))
+    listing, list_reads = counting_reads(spark.range(2, numPartitions=1).toDF("state_id"))
+    export_states(states, listing, tmp_path)
+    assert (list_reads.value, state_reads.value) == (2, 2 * 200)
+
+
+@pytest.mark.parametrize(
+    "row_ids",
+    [
+        range(-200, 200),
+        [*range(300), *range(1400, 1500)],
+        range(2**63 - 400, 2**63),
+        [-(2**63), *range(398), 2**63 - 1],
+        sorted([*range(200)] * 2),
+    ],
+    ids=["negative", "a gap", "highest", "wide gaps", "repeated"],
+)
+def test_exported_parts_are_ordered_and_bounded_whatever_the_row_ids(spark, tmp_path, configure, row_ids):
+    configure("spark.sql.shuffle.partitions", 1)
+    configure(TASK_ROWS_SETTING, 50)
+    rows = [(state_id, row_id, None, row_id, None, None, None) for state_id in (7, -1, 9, None) for row_id in row_ids]
+    schema = "state_id long, row_id long, document_id long, pos long, token_id long, token string, topic_id long"
+    listing = local_table(spark, [(7,), (3,), (-1,)], "state_id long")
+    export_states(local_table(spark, rows[::-1], schema), listing, tmp_path, compress=False)
+
+    assert len(list(tmp_path.glob("state_id=*"))) == 3 and exported_parts(tmp_path, 3) == [[HEADER]]
+    for state_id in (7, -1):
+        parts = exported_parts(tmp_path, state_id)
+        assert [line for part in parts for line in part] == [HEADER, *(f" NA {row_id}   " for row_id in row_ids)]
+        assert max(map(len, parts)) < 100
+
+
+def test_a_state_that_is_listed_twice_is_exported_with_every_line_twice(spark, tmp_path):
+    listing = local_table(spark, [(0,), (0,)], "state_id long")
+    export_states(states_of(spark, STATE_A), listing, tmp_path, compress=False)
+    written = [line for part in exported_parts(tmp_path, 0) for line in part]
+    assert written == [line for line in [HEADER, *lines_of(STATE_A)] for _ in range(2)]

@@ -1,5 +1,6 @@
 """Write a state table as a sampler's text files, for tools that read nothing else."""
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -7,7 +8,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.operators.bounds import MAX_STATES, collect_bounded
+from topicmill.functions.predicates import present
+from topicmill.operators.bounds import MAX_STATES, collect_bounded, local_table
 from topicmill.operators.selection import listed_rows
 from topicmill.operators.skew import task_count
 from topicmill.sources.state_files import locate_states, read_lines, with_line_numbers
@@ -17,6 +19,7 @@ from topicmill.storage import files
 HEADER = "#doc source pos typeindex type topic"
 _SEPARATORS = " \t\r\n"
 _ORDER = ("state_id", "row_id")
+_MAX_IDS_PER_ROW = 4
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,8 @@ def export_states(states: DataFrame, sampler_states: DataFrame, folder: str, com
     break in a source or word becomes an underscore.
     """
     spark = states.sparkSession
-    listed = collect_bounded(sampler_states.select("state_id"), MAX_STATES, "states")
+    ids = sampler_states.select("state_id")
+    listed = collect_bounded(ids, MAX_STATES, "states")
     paths = {state_id: files.join(folder, f"state_id={state_id}") for (state_id,) in listed}
     if not paths:
         return ExportedStates(paths, 0)
@@ -52,18 +56,44 @@ def export_states(states: DataFrame, sampler_states: DataFrame, folder: str, com
     values = ["document_id", origin, "pos", "token_id", _field(F.concat_ws("", "token")), "topic_id"]
     altered = _has_separator(F.concat_ws("", source, "token")).alias("altered")
     line = F.concat_ws(" ", *(F.concat_ws("", value) for value in values)).alias("line")
-    body = listed_rows(states, sampler_states).select("state_id", "row_id", line, altered)
-    lines = body.union(sampler_states.select("state_id", F.lit(None), F.lit(HEADER), F.lit(False)))
+    listing = local_table(spark, listed, ids.schema)
+    body = listed_rows(states, listing).select("state_id", "row_id", line, altered)
+    lines = body.union(listing.select("state_id", F.lit(None), F.lit(HEADER), F.lit(False)))
 
     observation = Observation()
     # Ranges of bounded length are sorted in memory, so the text isn't spilled on its way to the files.
-    ranges = lines.repartitionByRange(task_count(body), *_ORDER).sortWithinPartitions(*_ORDER)
+    ranges = _in_ranges(lines).sortWithinPartitions(*_ORDER)
     ordered = ranges.observe(observation, F.count_if("altered").alias("n"))
     writer = ordered.select("state_id", "line").write.partitionBy("state_id").mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").text(str(folder), compression="gzip" if compress else "none")
     return ExportedStates(paths, observation.get["n"])
 
 
+def _in_ranges(lines: DataFrame) -> DataFrame:
+    """Deal the lines to tasks in order and in ranges of bounded length, after one pass over their keys.
+
+    A ``row_id`` is unique in its state. With the states' ids laid end to end, a range therefore has no more rows than
+    ids. Where gaps would leave such ranges mostly empty, Spark finds the bounds, for which it builds every line twice.
+    """
+    extents = lines.where(present("row_id")).groupBy("state_id").agg(F.min("row_id"), F.max("row_id"), F.count("*"))
+    spans, n_ids, n_rows = [], 0, 0
+    for state_id, first, last, length in sorted(collect_bounded(extents, MAX_STATES, "states")):
+        spans.append((state_id, first, last, n_ids))
+        n_ids += last - first + 1
+        n_rows += length
+    n_tasks = task_count(lines, n_rows)
+    if not spans or n_ids > _MAX_IDS_PER_ROW * n_rows:
+        return lines.repartitionByRange(n_tasks, *_ORDER)
+
+    width = math.ceil(min(n_ids, n_rows) / n_tasks)
+    layout = local_table(lines.sparkSession, spans, "state_id long, first long, last long, start long")
+    # A header has no id and goes with its state's first row, or to the first task if there is none.
+    place = F.least(F.greatest("row_id", "first"), "last") - F.col("first") + F.col("start")
+    task = F.coalesce(F.floor(place / width), F.lit(0)).cast("int").alias("task")
+    placed = lines.join(F.broadcast(layout), "state_id", "left").select(*lines.columns, task)
+    return placed.repartitionById(math.ceil(n_ids / width), "task").drop("task")
+
+
 def _has_separator(text: Column) -> Column:
     return reduce(or_, (text.contains(separator) for separator in _SEPARATORS))
 

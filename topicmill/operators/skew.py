@@ -27,14 +27,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def task_count(rows: DataFrame) -> int:
-    """How many tasks keep the cores busy and each one's share of ``rows`` bounded. This counts the rows.
+def task_count(rows: DataFrame, n_rows: int | None = None) -> int:
+    """How many tasks keep the cores busy and each one's share of ``rows`` bounded. Without ``n_rows`` this counts them.
 
     The session's number of shuffle partitions is fixed, and adaptive execution only merges them, by compressed bytes.
     Left to those, a task's sort or hash table grows with the corpus until it spills.
     """
     spark = rows.sparkSession
-    needed = math.ceil(rows.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    n_rows = rows.count() if n_rows is None else n_rows
+    needed = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
     return max(needed, min(shuffle_partitions(rows), spark.sparkContext.defaultParallelism))
 
 
