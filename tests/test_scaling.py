@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.comparing import assert_rows, assert_same_table, run_sql
 from tests.test_statements import QUERIES
-from topicmill.operators import weights
+from topicmill.analysis.reading import topic_phrases
+from topicmill.operators import positions, weights
 from topicmill.operators.bounds import BROADCAST_SETTING, TooLargeError, collect_bounded, fits_broadcast, local_table
 from topicmill.operators.components import component_roots
 from topicmill.operators.numbering import with_ordinal
@@ -162,6 +163,45 @@ def test_blocks_leave_no_trace_in_a_long_document(spark, long_document_dir, many
     assert_same_table(QUERIES[name](spark, long_document_dir).toArrow(), run_sql(long_document_dir, statement(name)))
 
 
+def test_phrases_shuffle_the_text_once(spark, small_dir):
+    plan = final_plan(QUERIES["topic_phrases"](spark, small_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*document_id", plan)) == 1
+
+
+@pytest.mark.parametrize(("crowded_rows", "budget"), [(10**6, 10**6), (12, 10**6), (12, 0), (0, 10**6)])
+def test_phrases_of_odd_rows_do_not_depend_on_crowding(
+    spark, tmp_path, configure, many_partitions, monkeypatch, crowded_rows, budget
+):
+    monkeypatch.setattr(positions, "CROWDED_ROWS", crowded_rows)
+    configure(BROADCAST_SETTING, budget)
+    chance = random.Random(4)
+    places = [None, *range(-3, 3), *range(BLOCK_SIZE - 3, BLOCK_SIZE + 3)]
+    states, documents = [-1, 0, 1, 15, 16, 40], [None, *range(20)]
+    words, topics = [None, "", "a b", *"aabbcc"], [None, 0, 0, 0, 0, 1]
+    rows = [
+        (row_id, *map(chance.choice, (states, documents, [None], places, [None], words, topics)))
+        for row_id in chance.sample(range(10**6), 3000)
+    ]
+    folder = awkward.write_tables(tmp_path, {"state_tokens": rows})
+    assert_same_table(QUERIES["topic_phrases"](spark, folder).toArrow(), run_sql(folder, statement("topic_phrases")))
+
+
+@pytest.mark.parametrize(
+    ("state_id", "pos"),
+    [("0L", "id % 2"), ("id div 100", "id % 100"), ("id % 5", "id div 5")],
+    ids=["repeats", "many states", "a long document"],
+)
+def test_no_task_is_dealt_most_of_one_document(spark, configure, state_id, pos):
+    configure("spark.sql.shuffle.partitions", 1)
+    configure(TASK_ROWS_SETTING, 500)
+    columns = [f"{state_id} AS state_id", f"{pos} AS pos", "0L AS document_id", "'a' AS token", "0L AS topic_id"]
+    states = spark.range(ROWS).selectExpr("id AS row_id", *columns)
+    dealt, *_ = positions.by_block(states, ahead=0)
+    assert largest_partition(dealt) < ROWS / 4
+    n_pairs = states.select("state_id", "pos").where("pos > 0").distinct().count()
+    assert_rows(topic_phrases(states, max_words=2), [(0, 2, 1, "a a", n_pairs)])
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [

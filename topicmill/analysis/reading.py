Shuffle the text of topic_phrases once

Symptom: topic_phrases shuffled 744 MB for 10.2 million state rows that take 0.08 GB on disk.
Evidence: Every row moved twice, by position to drop repeats (306 MB) and by block to meet its neighbours (250 MB). A document's states went to different tasks, so few phrases added up before the last shuffle (187 MB).
Fix: Rows are dealt once, by a block of 256 positions in 16 states, and repeats, neighbours and partial counts are all handled in that task. A narrow count per block sets the number of tasks and finds blocks crowded with repeats, which still fold before they move.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1050 -> 852 s, shuffle 8.13 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.62 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 705 -> 738 MB; at 6 GB of input CPU 5352 -> 3871 s, shuffle 49.44 -> 21.02 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.73 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 1028 -> 920 s, shuffle 6.38 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.33 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 537 -> 638 MB.

@@ -1,5 +1,7 @@
 """Views of the text itself, rebuilt from the positions in the states."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from topicmill.operators.positions import (
     POSITION,
     block_of,
     block_window,
+    by_block,
     corpus,
     in_blocks,
     rows_near,
@@ -98,8 +101,7 @@ def topic_phrases(states: DataFrame, n_phrases: int = 20, max_words: int = 3) ->
     """Each topic's most frequent phrases of every length from two words: consecutive words that all have the topic."""
     if max_words < 2:
         raise ValueError(f"a phrase has at least 2 words, not {max_words}")
-    window = block_window(["state_id"])
-    rows = state_positions(states, "topic_id", "token").where(present("topic_id") & is_word(F.col("token")))
+    window = block_window(["state_id", "cohort"])
 
     phrase, phrases = F.col("token"), []
     for step in range(1, max_words):
@@ -108,8 +110,14 @@ def topic_phrases(states: DataFrame, n_phrases: int = 20, max_words: int = 3) ->
         phrase = F.when(adjacent & same_topic, F.concat(phrase, F.lit(" "), F.lead("token", step).over(window)))
         phrases.append(F.struct(F.lit(step + 1).alias("n_words"), phrase.alias("phrase")))
 
-    starts = in_blocks(rows, ahead=max_words - 1).withColumn("phrases", F.array(*phrases)).where("at_home")
-    occurrences = starts.select("topic_id", F.inline("phrases")).where(present("phrase"))
-    counts = occurrences.groupBy("topic_id", "n_words", "phrase").agg(F.count("*").alias("n"))
+    def occurrences(blocks: DataFrame) -> DataFrame:
+        rows = state_positions(blocks, "topic_id", "token", per_block=True)
+        words = rows.where(present("topic_id") & is_word(F.col("token")))
+        starts = words.withColumn("phrases", F.array(*phrases)).where("at_home")
+        return starts.select("topic_id", F.inline("phrases")).where(present("phrase"))
+
+    # States share their text, so many of a block's phrases add up in the task that has it, before they are shuffled.
+    found = reduce(DataFrame.union, map(occurrences, by_block(states, ahead=max_words - 1)))
+    counts = found.groupBy("topic_id", "n_words", "phrase").agg(F.count("*").alias("n"))
     top = top_per_group(counts, ["topic_id", "n_words"], [F.desc("n"), "phrase"], n_phrases)
     return top.select("topic_id", "n_words", "rank", "phrase", "n")
