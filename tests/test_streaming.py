@@ -6,10 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_rows, assert_same_table, run_sql
+from tests.examples import STATE_A, STATE_B, counting_reads, states_of
 from tests.stopping import stopped_at_step
+from topicmill.operators.bounds import local_table
 from topicmill.plans import statement
-from topicmill.sources.tables import read_table, stream_folder, stream_table
+from topicmill.sources.tables import SCHEMAS, read_table, stream_folder, stream_table
 from topicmill.streaming.documents import DocumentScorer, VocabularyDrift
 from topicmill.streaming.lines import StateLineFollower
 from topicmill.streaming.states import LiveAssignmentChanges, LiveDictionary, LiveDocumentWeights, LiveTopWords
@@ -56,6 +58,40 @@ def test_state_rows(follow, awkward_dir, job_class, n_tables, name):
     assert_same_table(job.read().toArrow(), run_sql(awkward_dir, statement(name)))
 
 
+def test_topic_changes_read_a_batch_once_and_cache_only_what_is_used_again(spark, tmp_path, monkeypatch):
+    batch, reads = counting_reads(states_of(spark, STATE_A, STATE_B))
+    persist, kept = type(batch).persist, []
+    monkeypatch.setattr(type(batch), "persist", lambda rows: kept.append(rows.columns) or persist(rows))
+    job = LiveAssignmentChanges(spark, str(tmp_path))
+
+    job.apply(batch, 0)
+    assert len(kept) == 1
+    job.apply(batch, 1)
+    assert not any("old" in columns for columns in kept)
+    assert reads.value == 2 * len(STATE_A + STATE_B)
+
+
+@pytest.mark.parametrize("step", [1, 2])
+def test_topic_changes_of_odd_rows_survive_a_stop_in_the_first_batch(spark, tmp_path, step):
+    def batch(*votes):
+        rows = [(*ids, None, pos, None, None, topic_id) for *ids, pos, topic_id in votes]
+        return local_table(spark, rows, SCHEMAS["state_tokens"])
+
+    # row, state, document, position, topic
+    incomplete = [(1, 0, None, 0, 5), (2, 0, 3, None, 5), (3, 0, 1, 0, None)]
+    first = batch(*incomplete, (5, 0, 1, 0, 7), (5, 0, 1, 0, 7), (6, 0, 1, 0, 8), (9, 2, 1, 0, 8), (7, 0, 2, 0, 1))
+    job = LiveAssignmentChanges(spark, str(tmp_path))
+    with stopped_at_step(step):
+        job.apply(first, 0)
+    job.apply(first, 0)
+    assert_rows(job.read(), [(1, 1, 1, 1, 1.0), (2, 1, 0, 0, None)])
+
+    job.apply(batch(), 1)
+    # An earlier row overrules the topic in state 2, and state 1 comes late.
+    job.apply(batch((8, 2, 1, 0, 7), (10, 1, 1, 0, 7), (11, 1, 2, 1, 1)), 2)
+    assert_rows(job.read(), [(1, 1, 2, 0, 0.0), (2, 2, 0, 0, None)])
+
+
 def test_lines_are_appended_once(follow, awkward_dir):
     job = follow(StateLineFollower, "state_lines", 3, "state_files")
     assert_same_table(job.read().toArrow(), run_sql(awkward_dir, statement("stream_state_files")))

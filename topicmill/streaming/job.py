Cache less between the steps of stream_assignment_changes

Symptom: stream_assignment_changes scans its input once, but then copied each batch into three caches and read them back in stages of their own.
Evidence: On 10.2 million state rows in one batch, the plans held 5 cache scans that read 1,333 MB. Two caches serve only to pick stored rows, of which a first batch has none, and the third held old and new trails just to work out their difference.
Fix: The first batch skips those two caches. In every batch, a position's gains are worked out while its trail is merged, so the old trail isn't cached and the sums read no arrays.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 977 -> 1036 s, shuffle 4.38 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 14.15 -> 9.67 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 5213 -> 4882 s, shuffle 26.80 -> 26.80 GB, spill 7.06 -> 6.88 GB, read 81.13 -> 55.05 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1030 -> 957 s, shuffle 3.71 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 8.33 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -61,6 +61,9 @@ class StreamJob(ABC):
 
 def add_to_stored(table: VersionedTable, increments: DataFrame, batch_id: int) -> None:
     """Add a batch's figures, one row per key, to those stored. Only the keys that it touches are written."""
+    if batch_id == 0:
+        table.write(increments, batch_id)
+        return
     figures = [name for name in table.schema.names if name not in table.key]
     with cached(increments):
         stored = table.read(before=batch_id, matching=increments.select(table.key))

@@ -1,6 +1,7 @@
 """Tables that follow a stream of state rows. Rows may come in any order and none is ever too late."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,14 +112,18 @@ class LiveAssignmentChanges(StreamJob):
         in_state = batch.where(present(*POSITION, "topic_id")).groupBy("state_id", *POSITION)
         votes = in_state.agg(F.min("row_id").alias("row_id"), F.min_by("topic_id", "row_id").alias("topic_id"))
         visits = F.collect_list(F.struct("state_id", "row_id", "topic_id")).alias("arrived")
-        with cached(votes.repartition(*POSITION).groupBy(*POSITION).agg(visits)) as arrived:
+        arrived = votes.repartition(*POSITION).groupBy(*POSITION).agg(visits)
+        # Picking the stored trails reads the arrived ones again. The first batch has none to pick.
+        with cached(arrived) if batch_id > 0 else nullcontext():
             stored = self.trails.read(before=batch_id, matching=arrived.select(*POSITION))
             both = arrived.join(stored.withColumnRenamed("trail", "old"), list(POSITION), "left")
             in_order = F.sort_array(F.coalesce(F.concat("old", "arrived"), "arrived"))
             merged = both.withColumn("visits", in_order).withColumn("trail", _turns("visits", "state_id"))
-            with cached(merged.select(*POSITION, "old", "trail")) as trails:
+            gains = _gains()
+            with cached(merged.withColumns(gains).select(*POSITION, "trail", *gains)) as trails:
                 self.trails.write(trails, batch_id)
-                add_to_stored(self.figures, _gains(trails), batch_id)
+                totals = trails.groupBy("document_id").agg(*(F.sum(name).alias(name) for name in gains))
+                add_to_stored(self.figures, totals, batch_id)
 
     def read(self) -> DataFrame:
         return self.figures.read().withColumn("change_rate", F.try_divide("n_changes", "n_comparisons"))
@@ -129,14 +134,14 @@ def _turns(trail: str, field: str) -> Column:
     return F.filter(trail, lambda visit, place: ~visit[field].eqNullSafe(F.get(trail, place - 1)[field]))
 
 
-def _gains(trails: DataFrame) -> DataFrame:
-    """Per document, how much the figures of the new trails exceed those of the ``old`` ones."""
+def _gains() -> dict[str, Column]:
+    """How much the figures of a position's new ``trail`` exceed those of the ``old`` one."""
 
     def gain(length: Callable[[str], Column]) -> Column:
-        return F.sum(length("trail") - F.coalesce(length("old"), F.lit(1)))
+        return length("trail") - F.coalesce(length("old"), F.lit(1))
 
-    return trails.groupBy("document_id").agg(
-        F.count_if(F.col("old").isNull()).alias("n_positions"),
-        gain(F.array_size).alias("n_comparisons"),
-        gain(lambda trail: F.array_size(_turns(trail, "topic_id"))).alias("n_changes"),
-    )
+    return {
+        "n_positions": F.col("old").isNull().cast("int"),
+        "n_comparisons": gain(F.array_size),
+        "n_changes": gain(lambda trail: F.array_size(_turns(trail, "topic_id"))),
+    }
