@@ -306,3 +306,11 @@ def test_a_state_that_is_listed_twice_is_exported_with_every_line_twice(spark, t
     export_states(states_of(spark, STATE_A), listing, tmp_path, compress=False)
     written = [line for part in exported_parts(tmp_path, 0) for line in part]
     assert written == [line for line in [HEADER, *lines_of(STATE_A)] for _ in range(2)]
+
+
+def test_only_the_text_of_exported_lines_is_stored_to_number_them(spark, tmp_path):
+    states, listing = states_of(spark, [(None, None, None, None, None)]), spark.range(2).toDF("state_id")
+    lines = export_states(states, listing, tmp_path).lines(spark)
+    assert_rows(lines, [(0, 1, HEADER), (0, 2, " NA    "), (1, 1, HEADER)])
+    stored = spark.read.parquet(*(path for path in lines.inputFiles() if "/lines-" in path))
+    assert stored.columns == ["state_id", "row_id", "line_text"]

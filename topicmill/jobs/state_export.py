@@ -32,7 +32,9 @@ class ExportedStates:
     def lines(self, spark: SparkSession) -> DataFrame:
         """``state_id, line_no, line_text`` as read back."""
         states = locate_states(spark, self.paths) if self.paths else []
-        return with_line_numbers(read_lines(spark, states)).select("state_id", "line_no", "line_text")
+        # Numbering stores every column that it is given, and nothing here parses the lines.
+        text = read_lines(spark, states).select("state_id", "row_id", "line_text")
+        return with_line_numbers(text).select("state_id", "line_no", "line_text")
 
 
 def export_states(states: DataFrame, sampler_states: DataFrame, folder: str, compress: bool = True) -> ExportedStates:
